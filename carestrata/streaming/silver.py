@@ -1,0 +1,121 @@
+"""Silver tables that grow by appending, and the keys that each batch affects in the gold tables above them."""
+
+from __future__ import annotations
+
+from abc import abstractmethod
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carestrata.functions.text import ColumnOrName
+from carestrata.operators.lookup import lookup
+from carestrata.operators.merge import replace_by_key
+from carestrata.operators.shape import project, union_all
+from carestrata.session import concurrently
+from carestrata.sources import ccda
+from carestrata.sources.feeds import Feeds
+from carestrata.sources.parsed import ARRIVAL, CCDA, Reads, Sources
+from carestrata.storage.scratch import stage
+from carestrata.storage.warehouse import Tables, Warehouse
+from carestrata.streaming.base import BatchwiseJob
+
+_DELIVERIES = "ccda_deliveries"
+
+
+class SilverLog:
+    """Append-only silver tables, in which rows of a replaced C-CDA delivery stay stored but are no longer read."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+
+    def append(self, tables: Tables, documents: DataFrame, batch: int) -> Tables:
+        """Store one batch's silver rows, and which deliveries it read, whether or not they gave any row."""
+        tables = {**tables, _DELIVERIES: ccda.deliveries(documents).select("file_name", "load_ts")}
+        appends = [partial(self.warehouse.append, name, rows, batch) for name, rows in tables.items()]
+        return dict(zip(tables, concurrently(self.warehouse.spark, appends)))
+
+    def current(self, table: str) -> DataFrame:
+        rows = self.warehouse.read(table)
+        from_document = F.col(f"{ARRIVAL}.feed") == CCDA
+        delivery = {"file_name": f"{ARRIVAL}.file", "load_ts": f"{ARRIVAL}.load_ts"}
+        replaced = ccda.superseded(self.warehouse.read(_DELIVERIES))
+        return rows.where(~from_document).unionByName(lookup(rows.where(from_document), replaced, delivery, "left_anti"))
+
+    def changed(self, table: str, added: Tables) -> DataFrame:
+        """The rows that a batch added, and all rows of the documents that it delivered, which it may have replaced."""
+        documented = self.warehouse.read(table).where(F.col(f"{ARRIVAL}.feed") == CCDA)
+        redelivered = lookup(documented, added[_DELIVERIES], {"file_name": f"{ARRIVAL}.file"}, "left_semi")
+        return added[table].unionByName(redelivered)
+
+
+class SilverBatch:
+    """One appended batch, as the gold tables see it."""
+
+    def __init__(self, log: SilverLog, added: Tables, is_first: bool):
+        self.log, self.added, self.is_first = log, added, is_first
+
+    def current(self, table: str) -> DataFrame:
+        return self.added[table] if self.is_first else self.log.current(table)
+
+    def affecting(self, key: Mapping[str, ColumnOrName], *changes: str | DataFrame) -> AffectedKeys:
+        """The values of `key` in the changed rows of the named tables, and in any other rows given."""
+        if self.is_first:
+            return AffectedKeys(self, key, None)
+        changed = (self.log.changed(rows, self.added) if isinstance(rows, str) else rows for rows in changes)
+        return AffectedKeys(self, key, stage(union_all(*(project(rows, **key) for rows in changed)).distinct()))
+
+
+class AffectedKeys:
+    """The patients, months or slices whose gold rows must be computed again; None stands for all of them.
+
+    A gold table whose rows for a key depend only on the silver rows of that key stays equal to its definition if
+    just these keys are recomputed. All other keys are neither shuffled nor joined again.
+    """
+
+    def __init__(self, batch: SilverBatch, key: Mapping[str, ColumnOrName], values: DataFrame | None):
+        self._batch, self._key, self._values = batch, key, values
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows of the affected keys, ready to be read more than once."""
+        if self._values is None:
+            return rows
+        return stage(lookup(rows, self._values, self._key, "left_semi", nulls_match=True))
+
+    def read(self, *tables: str) -> list[DataFrame]:
+        """All current rows of the affected keys in each of the silver tables."""
+        reads = [lambda table=table: self.among(self._batch.current(table)) for table in tables]
+        return concurrently(self._batch.log.warehouse.spark, reads)
+
+    def replace_in(self, table: str, recomputed: DataFrame) -> DataFrame:
+        """Publish a gold table with the rows of the affected keys replaced, and return all of it."""
+        warehouse = self._batch.log.warehouse
+        if self._values is None:
+            return warehouse.publish(table, recomputed)
+        stored = warehouse.published(table, like=recomputed)
+        return warehouse.publish(table, replace_by_key(stored, recomputed, self._values))
+
+
+class SilverStream(BatchwiseJob):
+    """A job that parses only new input into a `SilverLog`, and then refreshes its gold tables, if it has any."""
+
+    reads: Reads
+
+    @abstractmethod
+    def silver_tables(self, sources: Sources) -> Tables:
+        """The silver rows of one batch by table name, each with its `arrival`."""
+
+    def refresh_gold(self, batch: SilverBatch, sources: Sources) -> None:
+        """Bring the gold tables up to date with a batch that has been appended."""
+
+    def process(self, feeds: Feeds, batch: int) -> None:
+        log, sources = SilverLog(self.warehouse), Sources(feeds).parsed_once(self.reads)
+        added = log.append(self.silver_tables(sources), feeds["ccda_files"], batch)
+        self.refresh_gold(SilverBatch(log, added, is_first=batch == 0), sources)
+
+    def silver(self, table: str) -> DataFrame:
+        return SilverLog(self.warehouse).current(table).drop(ARRIVAL)
+
+    def gold(self, table: str) -> DataFrame:
+        return self.warehouse.read(table)
