@@ -36,7 +36,7 @@ def load_hl7(sources: Sources, warehouse: Warehouse, run_time: datetime) -> Tabl
     partition. Torn lines can have any text as their type, so all unknown types share one partition.
     """
     kind = F.col("segment_type")
-    stamped = hl7.stamped_lines(sources.messages())
+    stamped = hl7.stamped_lines(sources.messages)
     grouped = stamped.withColumn("segment_group", F.when(kind.isin(*SEGMENTS), kind).otherwise("OTHER"))
     lines = warehouse.overwrite(HL7_LINES, grouped, partition_by=["segment_group"])
 

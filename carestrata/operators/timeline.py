@@ -9,7 +9,7 @@ that asked. Rows with a null key or time take no part. Both inputs are read more
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +23,9 @@ from carestrata.operators.shape import project, union_all
 
 BUCKET_SECONDS = 30 * DAY
 
+# Where rows look a limited time ahead, a bucket spans at least this many such times, so few events are repeated.
+REACHES_PER_BUCKET = 3
+
 # Cell sizes for `nearest_span`, in seconds. Each is at most 60 times the one before.
 GRID_WIDTHS = (1, MINUTE, HOUR, 2 * DAY, 60 * DAY)
 
@@ -54,29 +57,18 @@ def next_event_times(
         events, *keys, _at=event_time, **{name: F.when(test, F.col(event_time)) for name, test in kinds.items()}
     )
     marks = union_all(happened, project(rows, *keys, _at=row_time, _asked=F.lit(True))).dropna(subset=[*keys, "_at"])
-    width = BUCKET_SECONDS if within is None else max(BUCKET_SECONDS, int(within.total_seconds()) + 1)
-    marks = marks.withColumn("_bucket", F.floor(_seconds(marks, "_at") / width))
-    earliest = [F.min(name).alias(name) for name in kinds]
-
-    # What lies beyond a bucket enters it as one extra row without a time. The window that carries it back has one
-    # row per bucket, so the calendar bounds its size.
-    later_buckets = Window.partitionBy(*keys).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        marks.groupBy(*keys, "_bucket")
-        .agg(F.max("_asked").alias("_asked"), *earliest)
-        .withColumns({name: F.min(name).over(later_buckets) for name in kinds})
-        .where("_asked")
-        .drop("_asked")
-        .dropna(how="all", subset=list(kinds))
-    )
-    timeline = marks.groupBy(*keys, "_bucket", "_at").agg(F.max("_asked").alias("_asked"), *earliest)
+    if within is None:
+        timeline = _timeline_with_carry(marks, keys, list(kinds))
+    else:
+        reach = int(within.total_seconds())
+        timeline = _earliest(_in_reach(marks, _seconds(marks, "_at"), reach, BUCKET_SECONDS), [*keys, "_at"], kinds)
 
     later = (
         Window.partitionBy(*keys, "_bucket")
         .orderBy(F.desc_nulls_first("_at"))
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
-    answers = union_all(timeline, carried).withColumns({name: F.min(name).over(later) for name in kinds})
+    answers = timeline.withColumns({name: F.min(name).over(later) for name in kinds})
     if within is not None:
         limit = _seconds(answers, "_at") + int(within.total_seconds())
         answers = answers.withColumns({name: F.when(_seconds(answers, name) <= limit, F.col(name)) for name in kinds})
@@ -84,6 +76,35 @@ def next_event_times(
     return _answer(rows, answers, keys, row_time)
 
 
+def _earliest(marks: DataFrame, keys: Sequence[str], kinds: Iterable[str]) -> DataFrame:
+    earliest = (F.min(name).alias(name) for name in kinds)
+    return marks.groupBy(*keys, "_bucket").agg(F.max("_asked").alias("_asked"), *earliest)
+
+
+def _in_reach(marks: DataFrame, clock: Column, reach: int, least_width: int) -> DataFrame:
+    """Give marks their `_bucket`. An event early in one is also shown to the bucket before, which can reach it."""
+    width = max(least_width, REACHES_PER_BUCKET * reach)
+    seen_from = F.nvl2("_asked", clock, clock - reach)
+    return marks.withColumn("_bucket", F.explode(F.sequence(F.floor(seen_from / width), F.floor(clock / width))))
+
+
+def _timeline_with_carry(marks: DataFrame, keys: Sequence[str], kinds: list[str]) -> DataFrame:
+    """A timeline in which all that lies beyond a bucket enters it as one extra row without a time.
+
+    The window that carries events back has one row per bucket, so the calendar bounds its size.
+    """
+    marks = marks.withColumn("_bucket", F.floor(_seconds(marks, "_at") / BUCKET_SECONDS))
+    later_buckets = Window.partitionBy(*keys).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        _earliest(marks, keys, kinds)
+        .withColumns({name: F.min(name).over(later_buckets) for name in kinds})
+        .where("_asked")
+        .drop("_asked")
+        .dropna(how="all", subset=kinds)
+    )
+    return union_all(_earliest(marks, [*keys, "_at"], kinds), carried)
+
+
 def events_in_next_hours(
     rows: DataFrame, events: DataFrame, keys: Sequence[str], row_time: str, event_time: str, label: str, hours: int
 ) -> DataFrame:
@@ -95,13 +116,9 @@ def events_in_next_hours(
         project(events, *keys, _at=event_time, _label=label, _events=F.lit(1)),
         project(rows, *keys, _at=row_time, _asked=F.lit(True)),
     ).dropna(subset=[*keys, "_at"])
-    width = max(BUCKET_SECONDS // HOUR, hours + 1)
     hour = F.floor(_seconds(marks, "_at") / HOUR)
-
-    # An event early in a bucket is also shown to the bucket before, whose last rows can reach it.
-    reach = F.nvl2("_events", F.lit(hours), F.lit(0))
     timeline = (
-        marks.withColumn("_bucket", F.explode(F.sequence(F.floor((hour - reach) / width), F.floor(hour / width))))
+        _in_reach(marks, hour, hours, BUCKET_SECONDS // HOUR)
         .groupBy(*keys, "_bucket", "_at")
         .agg(F.sum("_events").alias("_events"), F.min("_label").alias("_label"), F.max("_asked").alias("_asked"))
         .withColumn("_hour", hour)
@@ -138,18 +155,15 @@ def nearest_span(
     A span covers the whole seconds from `padding` before its start to `padding` after its end, and a null end
     counts as the start. Ties go to the least label. Spans may overlap, last for years or end before they start.
     """
-    spans = lookup(spans.dropna(subset=[*keys, start, label]), rows.select(*keys).distinct(), keys, "left_semi")
+    pad = int(padding.total_seconds())
+    asked = project(rows, *keys, _at=_seconds(rows, row_time), _asked=F.lit(True)).dropna()
     spans = spans.withColumn(end, F.coalesce(end, start))
-    bounds = project(spans, *keys, label, _start=_seconds(spans, start), _end=_seconds(spans, end))
-    edges = _cell_edges(_halves(bounds, label, int(padding.total_seconds())), keys)
+    bounds = project(spans, *keys, label, _start=_seconds(spans, start), _end=_seconds(spans, end)).dropna()
+    edges = _cell_edges(_halves(_near_a_question(bounds, asked, keys, pad), label, pad), keys)
 
     # A row asks in its own cell of every grid, once for spans that have begun and once for those to come.
-    questions = (
-        project(rows, *keys, _at=_seconds(rows, row_time), _asked=F.lit(True))
-        .dropna()
-        .withColumn("_width", F.explode(F.lit(list(GRID_WIDTHS))))
-        .withColumn("_sign", F.explode(F.lit([1, -1])))
-    )
+    questions = asked.withColumn("_width", F.explode(F.lit(list(GRID_WIDTHS))))
+    questions = questions.withColumn("_sign", F.explode(F.lit([1, -1])))
     cell = [*keys, "_sign", "_width", "_cell"]
     timeline = (
         union_all(edges, questions.withColumn("_cell", F.floor(F.col("_at") / F.col("_width"))))
@@ -168,6 +182,17 @@ def nearest_span(
     return _answer(rows, answers, keys, _seconds(rows, row_time))
 
 
+def _near_a_question(spans: DataFrame, asked: DataFrame, keys: Sequence[str], padding: int) -> DataFrame:
+    """The spans that touch a bucket in which their key asks, usually a small share. The calendar bounds the set."""
+
+    def bucket(seconds: Column) -> Column:
+        return F.floor(seconds / BUCKET_SECONDS)
+
+    buckets = asked.groupBy(*keys).agg(F.collect_set(bucket(F.col("_at"))).alias("_buckets"))
+    touched = F.sequence(bucket(F.col("_start") - padding), bucket(F.col("_end") + padding))
+    return lookup(spans, buckets, keys, "inner").where(F.arrays_overlap("_buckets", touched)).drop("_buckets")
+
+
 def _halves(spans: DataFrame, label: str, padding: int) -> DataFrame:
     """Cut what each span covers at its start, and rank the halves.
 

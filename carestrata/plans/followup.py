@@ -82,14 +82,13 @@ def encounter_union(sources: Sources, patient_map: DataFrame | None = None) -> D
 
 def discharge_notifications(sources: Sources, patient_map: DataFrame | None = None) -> DataFrame:
     """HL7 discharge events, once for each visit in their message, and every C-CDA plan-of-care item."""
-    event = field_columns("EVN", split_line("evn"), ["event_type_code", "event_occurred_tz"], sources.layout)
-    visit = field_columns("PV1", split_line("pv1"), ["visit_number"], sources.layout)
+    event = field_columns("EVN", "evn", ["event_type_code", "event_occurred_tz"], sources.layout)
+    visit = field_columns("PV1", "pv1", ["visit_number"], sources.layout)
     discharges = (
-        sources.messages()
-        .where("message_row IS NOT NULL")
-        .withColumn("evn", F.explode(segments_of_type("lines", "EVN")))
+        sources.messages.where("message_row IS NOT NULL")
+        .withColumn("evn", F.explode(F.transform(segments_of_type("lines", "EVN"), split_line)))
         .where(event["event_type_code"].endswith(DISCHARGE_EVENT))
-        .withColumn("pv1", F.explode(segments_of_type("lines", "PV1")))
+        .withColumn("pv1", F.explode(F.transform(segments_of_type("lines", "PV1"), split_line)))
     )
     messages = project(
         discharges,

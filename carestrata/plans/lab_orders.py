@@ -20,8 +20,7 @@ def _results_with_request(sources: Sources) -> DataFrame:
     """Each OBX line with the nearest OBR above it, found by cutting its message before every OBR."""
     opening = F.get("items", 0)
     results = (
-        sources.messages()
-        .select("*", F.inline(split_before(F.col("lines"), lambda line: is_segment(line, "OBR"))))
+        sources.messages.select("*", F.inline(split_before(F.col("lines"), lambda line: is_segment(line, "OBR"))))
         .withColumn("request", F.when(F.isnotnull("message_row") & is_segment(opening, "OBR"), split_line(opening)))
         .select("*", F.posexplode_outer("items").alias("offset", "line"))
         .where(is_segment("line", "OBX"))

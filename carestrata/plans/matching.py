@@ -8,6 +8,7 @@ exactly the clusters that comparing all pairs would, with work linear in the rec
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +31,8 @@ class Rule(NamedTuple):
         method: the name that the match is reported under.
         confidence: the score of a match whose records agree in everything they both state.
         equal: fields that must be present and equal.
-        overlap: an array field of which the records must share a member.
+        shared_id: whether the records must also list one identifier in common.
+        similar: a name field that must be present, and may differ by one slip of the keyboard.
         unambiguous: fields that may be missing; but if any two holders of the key differ in one, the key is void.
             This keeps twins, and parents named like their children, apart.
     """
@@ -38,24 +40,28 @@ class Rule(NamedTuple):
     method: str
     confidence: float
     equal: tuple[str, ...]
-    overlap: str | None = None
+    shared_id: bool = False
+    similar: str | None = None
     unambiguous: tuple[str, ...] = ()
 
 
 RULES = (
-    Rule("SHARED_ID", 1.0, ("dob",), overlap="identifiers"),
-    Rule("SHARED_ID", 0.98, ("last_name",), overlap="identifiers"),
-    Rule("SHARED_ID", 0.96, ("first_name",), overlap="identifiers"),
+    Rule("SHARED_ID", 1.0, ("dob",), shared_id=True),
+    Rule("SHARED_ID", 0.98, ("last_name",), shared_id=True),
+    Rule("SHARED_ID", 0.96, ("first_name",), shared_id=True),
     Rule("NAME_DOB", 0.97, ("first_name", "last_name", "dob", "sex")),
     Rule("NAME_DOB", 0.95, ("both_names", "dob"), unambiguous=("sex",)),
-    Rule("SIMILAR_NAME_DOB", 0.9, ("last_name", "dob"), overlap="first_spellings", unambiguous=("sex",)),
-    Rule("SIMILAR_NAME_DOB", 0.9, ("first_name", "dob"), overlap="last_spellings", unambiguous=("sex",)),
+    Rule("SIMILAR_NAME_DOB", 0.9, ("last_name", "dob"), similar="first_name", unambiguous=("sex",)),
+    Rule("SIMILAR_NAME_DOB", 0.9, ("first_name", "dob"), similar="last_name", unambiguous=("sex",)),
     Rule("NAME_ADDRESS", 0.85, ("first_name", "last_name", "street", "postal_code"), unambiguous=("dob", "sex")),
     Rule("PART_NAME_DOB_ADDRESS", 0.85, ("first_name", "dob", "street", "postal_code"), unambiguous=("sex",)),
     Rule("PART_NAME_DOB_ADDRESS", 0.8, ("last_name", "dob", "street", "postal_code"), unambiguous=("first_name", "sex")),
 )
 UNMATCHED = "UNMATCHED"
 
+# The fields that a rule can want unambiguous.
+GUARDS = ("first_name", "dob", "sex")
+
 # How much each field counts when two matched records are compared.
 FIELD_WEIGHTS = {"first_name": 3, "last_name": 3, "dob": 4, "sex": 1, "street": 1, "postal_code": 1}
 FREE_TEXT_FIELDS = ("first_name", "last_name", "street")
@@ -82,42 +88,71 @@ def _spellings(name: str) -> Column:
     """A name and each way of dropping one letter. Names one slip of the keyboard apart share one of these."""
     length = F.length(name)
     dropped = F.transform(F.sequence(F.lit(1), length), lambda at: F.overlay(name, F.lit(""), at, 1))
-    return F.when(length.between(*FUZZY_NAME_LENGTHS), F.array_union(F.array(name), dropped))
+    return F.when(length.between(*FUZZY_NAME_LENGTHS), F.array_union(F.array(name), dropped)).otherwise(F.array(name))
 
 
 def _variants(sources: Sources) -> DataFrame:
     """Every distinct way in which each source id (`node`) was described, so one clean record is enough to match."""
-    return project(
+    described = project(
         identity_records(sources),
         node=F.concat_ws("|", *SOURCE_KEY),
         identifiers=usable_identifiers("identifiers"),
         **{name: _folded(name) for name in (*FREE_TEXT_FIELDS, "postal_code")},
         dob=F.col("dob").cast("string"),
         sex=empty_to_null(F.regexp_extract(F.upper(F.trim("sex")), r"\A([MF])(?:ALE|EMALE)?\z", 1)),
-    ).distinct()
+    )
+    return described.groupBy(*described.columns).agg(F.count("*").alias("records"))
 
 
-def _match_keys(variants: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """One row per variant and key, as a 128-bit hash, with the number of the `rule` that made it."""
+def _digest(*parts: Column | str) -> Column:
+    return F.unhex(F.md5(F.concat_ws("|", *parts)))
 
-    def keys(number: int, rule: Rule) -> Column:
-        fixed = F.concat(F.lit(str(number)), *(part for name in rule.equal for part in (F.lit("|"), name)))
-        members = F.col(rule.overlap) if rule.overlap else F.array(F.lit(""))
-        hashed = F.transform(members, lambda member: F.unhex(F.md5(F.concat_ws("|", fixed, member))))
-        return F.when(F.isnotnull(fixed), hashed)
 
+def _match_keys(variants: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row per variant and 128-bit key, with the `rule` that made it, hashes of the fields that this rule wants
+    unambiguous and, for a rule about similar names, the `name` that is still to be compared."""
     names = ("first_name", "last_name")
-    derived = variants.withColumns(
-        {
-            "both_names": F.when(F.isnotnull(F.concat(*names)), F.concat_ws("|", F.least(*names), F.greatest(*names))),
-            "first_spellings": _spellings("first_name"),
-            "last_spellings": _spellings("last_name"),
-        }
+    in_any_order = F.when(F.isnotnull(F.concat(*names)), F.concat_ws("|", F.least(*names), F.greatest(*names)))
+
+    def holding(number: int, rule: Rule) -> Column:
+        guards = (
+            F.when(F.lit(name in rule.unambiguous) & F.isnotnull(name), F.xxhash64(name)).alias(name) for name in GUARDS
+        )
+        return F.struct(
+            F.lit(number).alias("rule"),
+            F.when(F.isnotnull(F.concat(*rule.equal, rule.similar or "node")), F.concat_ws("|", *rule.equal)).alias("equal"),
+            (F.col("identifiers") if rule.shared_id else F.array(F.lit(""))).alias("identifiers"),
+            (F.col(rule.similar) if rule.similar else F.lit(None)).alias("name"),
+            *guards,
+        )
+
+    holdings = F.inline(F.array(*(holding(number, rule) for number, rule in enumerate(rules))))
+    return (
+        variants.withColumn("both_names", in_any_order)
+        .select("node", holdings)
+        .where("equal IS NOT NULL")
+        .withColumn("identifier", F.explode("identifiers"))
+        .select("node", "rule", "name", *GUARDS, _digest("rule", "equal", "identifier").alias("key"))
     )
-    by_rule = F.posexplode(F.array(*(keys(number, rule) for number, rule in enumerate(rules))))
-    return derived.select(F.struct("node", *FIELD_WEIGHTS).alias("own"), by_rule.alias("rule", "keys")).select(
-        "own", "rule", F.explode("keys").alias("key")
+
+
+def _varies(column: Column | str) -> Column:
+    return or_default(F.min(column) != F.max(column), False)
+
+
+def _shared_keys(holders: DataFrame) -> DataFrame:
+    """The holders of keys that several nodes have, with a key of its own for each spelling of a similar name.
+
+    Spellings multiply the rows, so they are made only where different names meet on the other fields of a rule.
+    """
+    shared = (
+        holders.groupBy("key")
+        .agg(_varies(F.xxhash64("node")).alias("is_shared"), _varies(F.xxhash64("name")).alias("names_differ"))
+        .where("is_shared")
     )
+    spellings = F.when(F.col("names_differ"), _spellings("name")).otherwise(F.array(F.lit("")))
+    spelt = lookup(holders, shared, ["key"], "inner").withColumn("spelling", F.explode(spellings))
+    return spelt.select("node", "rule", *GUARDS, F.concat("key", F.encode("spelling", "UTF-8")).alias("key"))
 
 
 def _agreement() -> Column:
@@ -134,46 +169,44 @@ def _agreement() -> Column:
     return F.try_divide(sum(scores), sum(weights))
 
 
-def _links(variants: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """For every valid key, each holder with one other holder, the method and the confidence."""
-    holders = _match_keys(variants, rules)
-    guarded = sorted({name for rule in rules for name in rule.unambiguous})
-    shared = holders.groupBy("rule", "key").agg(
-        F.min("own").alias("first"),
-        F.max("own").alias("last"),
-        *(F.equal_null(F.min(f"own.{name}"), F.max(f"own.{name}")).alias(f"one_{name}") for name in guarded),
+def _links(holders: DataFrame) -> DataFrame:
+    """Each holder of a valid key tied to one other holder, under the most confident rule that ties the two."""
+    ambiguous = F.greatest(*map(_varies, GUARDS))
+    valid = (
+        holders.groupBy("key")
+        .agg(F.min("node").alias("first"), F.max("node").alias("last"), ambiguous.alias("ambiguous"))
+        .where("first != last AND NOT ambiguous")
     )
-    valid = F.col("first.node") != F.col("last.node")
-    for name in guarded:
-        guarding = [number for number, rule in enumerate(rules) if name in rule.unambiguous]
-        valid &= F.col(f"one_{name}") | ~F.col("rule").isin(guarding)
-
-    pairs = lookup(holders, shared.where(valid).select("key", "first", "last"), ["key"], "inner").withColumn(
-        "other", F.expr("IF(own.node = first.node, last, first)")
-    )
-    confidence = F.get(F.lit([rule.confidence for rule in rules]), "rule") * _agreement()
-    return project(
-        pairs,
-        node="own.node",
-        partner="other.node",
-        match_method=F.get(F.lit([rule.method for rule in rules]), "rule"),
-        confidence_score=F.round(confidence, 4),
+    return (
+        lookup(holders, valid, ["key"], "inner")
+        .groupBy("node", F.expr("IF(node = first, last, first) AS partner"))
+        .agg(F.min("rule").alias("rule"))
     )
 
 
-def patient_matches(sources: Sources, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def _scored(links: DataFrame, usual: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    for end, described in (("node", "own"), ("partner", "other")):
+        links = lookup(links, usual.withColumnRenamed("description", described), {"node": end}, "inner")
+    confidence = F.get(F.lit([rule.confidence for rule in rules]), "rule") * or_default(_agreement(), 1.0)
+    method = F.get(F.lit([rule.method for rule in rules]), "rule")
+    return project(links, "node", "partner", match_method=method, confidence_score=F.round(confidence, 4))
+
+
+def patient_matches(sources: Sources, rules: Sequence[Rule] = RULES) -> DataFrame:
     """A patient map with one row per source id, and the strongest match that ties the id into its cluster.
 
-    `confidence_score` is the rule's confidence times how well the two records agree. An id without a match has the
-    method 'UNMATCHED', no score and a master id of its own.
+    `confidence_score` is the rule's confidence times how well the most frequent descriptions of the two ids agree.
+    An id without a match has the method 'UNMATCHED', no score and a master id of its own.
     """
+    rules = sorted(rules, key=lambda rule: -rule.confidence)
     variants = stage(_variants(sources))
-    strongest_first = [F.desc("confidence_score"), "match_method", "partner"]
-    links = stage(keep_best(_links(variants, rules), ["node", "partner"], strongest_first))
+    holders = stage(_shared_keys(_match_keys(variants, rules)))
+    links = stage(_links(holders))
+    usual = keep_best(variants, ["node"], [F.desc("records"), *map(F.asc_nulls_last, FIELD_WEIGHTS)])
+    usual = project(usual, "node", description=F.struct(*FIELD_WEIGHTS))
     described = (
-        variants.select("node")
-        .distinct()
-        .join(keep_best(links, ["node"], strongest_first), "node", "left")
+        usual.select("node")
+        .join(_scored(keep_best(links, ["node"], ["rule", "partner"]), usual, rules), "node", "left")
         .join(connected_components(links, "node", "partner"), "node", "left")
     )
 

@@ -13,7 +13,7 @@ from carestrata.storage.scratch import scratch_warehouse
 
 
 def _segment_table(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return hl7.segment_table(hl7.stamped_lines(Sources.from_tables(spark, data_dir).messages()), kind)
+    return hl7.segment_table(hl7.stamped_lines(Sources.from_tables(spark, data_dir).messages), kind)
 
 
 def hl7_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def hl7_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hl7_best_patient_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message with the best identifier from its patient's list."""
-    messages = Sources.from_tables(spark, data_dir).messages().where("message_row IS NOT NULL")
+    messages = Sources.from_tables(spark, data_dir).messages.where("message_row IS NOT NULL")
     return messages.select("filename", "message_row", "message_id", "patient_id_list", *hl7.PATIENT_COLUMNS)
 
 

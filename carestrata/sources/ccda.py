@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.arrays import let
+from carestrata.functions.reuse import built_once
 from carestrata.functions.text import classify, first_filled, or_default, or_empty
 from carestrata.functions.times import cda_wall_clock, leading_wall_clock
 from carestrata.operators.lookup import lookup
+from carestrata.operators.ranking import keep_best
 from carestrata.operators.shape import project, spread
 from carestrata.sources import ccda_narrative, ccda_paths, xml_paths
-from carestrata.sources.ccda_paths import DOMAINS, Domain
+from carestrata.sources.ccda_paths import DOMAINS
 from carestrata.sources.xml_paths import Each, Record
 
 PARSED, REJECTED, FAILED = "parsed", "rejected", "failed"
@@ -36,7 +38,6 @@ _PART_SHAPES = {
         ),
     ),
     NARRATIVES: Each(ccda_paths.SECTIONS, item=ccda_paths.NARRATIVE_TABLE),
-    **{name: domain.shape() for name, domain in DOMAINS.items()},
 }
 
 # The allergy table describes a substance, and has reaction columns that documents do not fill.
@@ -48,17 +49,15 @@ def deliveries(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_name").endswith(".xml"))
 
 
-def superseded(files: DataFrame) -> DataFrame:
-    """`file_name` and `load_ts` of every delivery that a later one of the same name replaces."""
-    names = deliveries(files).select("file_name", "load_ts")
-    redelivered = names.groupBy("file_name").agg(F.max("load_ts").alias("latest"), F.count("*").alias("times"))
-    earlier = lookup(names, redelivered.where("times > 1"), ["file_name"], "inner").where("load_ts < latest")
-    return earlier.select("file_name", "load_ts")
+def latest_documents(files: DataFrame, parts: Iterable[str]) -> DataFrame:
+    """`shred` for the latest delivery of each name. Others are dropped after parsing, so XML is not shuffled."""
+    return keep_best(shred(files, parts), ["file_name"], [F.desc("load_ts")])
 
 
-def latest_documents(files: DataFrame, parts: Iterable[str]) -> DataFrame:
-    """`shred` for the latest delivery of each name. Others are dropped after parsing, so XML is never joined."""
-    return lookup(shred(files, parts), superseded(files), ["file_name", "load_ts"], "left_anti")
+def of_latest_delivery(rows: DataFrame, delivered: DataFrame, file: str, load_ts: str) -> DataFrame:
+    """The rows that came with the latest delivery of their `file`, by a log of `file_name` and `load_ts`."""
+    latest = delivered.groupBy("file_name").agg(F.max("load_ts").alias("load_ts"))
+    return lookup(rows, latest, {"file_name": file, "load_ts": load_ts}, "left_semi")
 
 
 def shred(files: DataFrame, parts: Iterable[str]) -> DataFrame:
@@ -67,30 +66,44 @@ def shred(files: DataFrame, parts: Iterable[str]) -> DataFrame:
     A part is a domain, whose column is the array of the document's rows, or `DEMOGRAPHICS`, `SECTIONS` or
     `NARRATIVES`. Ids and parts are null unless the status is 'parsed'.
     """
-    shapes = {name: _PART_SHAPES[name] for name in parts}
+    parts = list(dict.fromkeys(parts))
+    domains = [name for name in parts if name in DOMAINS]
+    shapes = {name: _PART_SHAPES[name] for name in parts if name not in DOMAINS}
+    if domains:
+        shapes["domains"] = ccda_paths.domain_sections(domains)
     shape = Record(own_id=ccda_paths.DOCUMENT_ID, patient_ids=ccda_paths.PATIENT_IDS, **shapes)
+    reads_narrative = NARRATIVES in parts or any(DOMAINS[name].description_headers for name in domains)
+
     texts = spread(deliveries(files)).withColumn("doc_md5", F.md5("doc"))
-    read = xml_paths.project_xml(texts, "doc", shape, ccda_paths.NARRATIVE_ELEMENTS)
+    read = xml_paths.project_xml(texts, "doc", shape, ccda_paths.NARRATIVE_ELEMENTS if reads_narrative else {})
+    return read.select("file_name", "load_ts", *_verdict_and_ids(), *map(_part_column, ["patient_ids", *parts]))
+
 
-    outcome, is_clinical = F.col("doc.outcome"), F.col("doc.root").endswith("ClinicalDocument")
+def _is_clinical() -> Column:
+    return F.col("doc.root").endswith("ClinicalDocument")
+
+
+@built_once
+def _verdict_and_ids() -> list[Column]:
+    outcome = F.col("doc.outcome")
     reasons = [
         (outcome == xml_paths.EMPTY, "empty input"),
         (outcome == xml_paths.MALFORMED, "XML parse failed"),
-        (is_clinical, "OK"),
+        (_is_clinical(), "OK"),
         (outcome == xml_paths.READ, "Root element is not ClinicalDocument."),
     ]
-    content = {name: F.col(f"doc.content.{name}") for name in ("patient_ids", *shapes)}
-    content |= {name: _entries(content[name], DOMAINS[name]) for name in shapes if name in DOMAINS}
-    content["patient_id"] = _patient_id(content["patient_ids"])
-    content["document_id"] = first_filled("doc.content.own_id.extension", "doc.content.own_id.root", "doc_md5")
-    return project(
-        read,
-        "file_name",
-        "load_ts",
-        status=classify([(is_clinical, PARSED), (outcome == xml_paths.FAILED, FAILED)], REJECTED),
-        reason=classify(reasons, F.col("doc.error")),
-        **{name: F.when(is_clinical, value) for name, value in content.items()},
-    )
+    document_id = first_filled("doc.content.own_id.extension", "doc.content.own_id.root", "doc_md5")
+    return [
+        classify([(_is_clinical(), PARSED), (outcome == xml_paths.FAILED, FAILED)], REJECTED).alias("status"),
+        classify(reasons, F.col("doc.error")).alias("reason"),
+        F.when(_is_clinical(), _patient_id(F.col("doc.content.patient_ids"))).alias("patient_id"),
+        F.when(_is_clinical(), document_id).alias("document_id"),
+    ]
+
+
+@built_once
+def _part_column(name: str) -> Column:
+    return F.when(_is_clinical(), _entries(name) if name in DOMAINS else F.col(f"doc.content.{name}")).alias(name)
 
 
 def _patient_id(ids: Column) -> Column:
@@ -102,8 +115,9 @@ def _patient_id(ids: Column) -> Column:
     )
 
 
-def _entries(sections: Column, domain: Domain) -> Column:
+def _entries(name: str) -> Column:
     """A document's rows for one domain, in document order."""
+    domain, sections = DOMAINS[name], F.col(f"doc.content.domains.{name}")
 
     def statements(section: Column) -> Column:
         found = section["found"]
@@ -193,27 +207,33 @@ def demographics(documents: DataFrame) -> DataFrame:
 
 def domain_table(documents: DataFrame, *names: str) -> DataFrame:
     """The table of one domain, or of several with the same columns, with typed times and document lineage."""
-    lineage = ("patient_id", "document_id", "patient_ids_all", "load_ts")
-    by_domain = F.stack(F.lit(len(names)), *(part for name in names for part in (F.lit(name), name)))
-    stacked = documents.withColumn("patient_ids_all", _ids_as_json()).select("*", by_domain.alias("record_type", "rows"))
-    entries = _numbered(stacked, "rows", "entry_no", "file_name", "record_type", *lineage)
-
-    columns = DOMAINS[names[0]].columns
-    times = [name for name in columns if name.endswith("_raw")]
-    described: dict[str, Column | str] = {name: name for name in columns if name not in times}
-    if names == ("allergies",):
-        described = {_SUBSTANCE_COLUMNS[name]: name for name in described} | dict.fromkeys(_REACTION_COLUMNS, F.lit(""))
-    return project(
-        entries,
-        "file_name",
-        "record_type",
-        "entry_no",
-        *times,
-        **{name.replace("_raw", "_iso"): cda_wall_clock(name) for name in times},
-        **described,
-        **{name: name for name in lineage},
-        source_system=F.lit("CCDA"),
+    by_domain = ", ".join(f"'{name}', {name}" for name in names)
+    entries = (
+        documents.withColumn("patient_ids_all", _ids_as_json())
+        .selectExpr("*", f"stack({len(names)}, {by_domain}) AS (record_type, entries)")
+        .selectExpr("*", "posexplode_outer(entries) AS (position, entry)")
     )
+    return entries.where("position IS NOT NULL").select(_domain_columns(names[0]))
+
+
+@built_once
+def _domain_columns(domain: str) -> list[Column]:
+    fields = {name: F.col(f"entry.{name}") for name in DOMAINS[domain].columns}
+    raw_times = {name: value for name, value in fields.items() if name.endswith("_raw")}
+    described = {name: value for name, value in fields.items() if name not in raw_times}
+    if domain == "allergies":
+        described = {_SUBSTANCE_COLUMNS[name]: value for name, value in described.items()}
+        described |= dict.fromkeys(_REACTION_COLUMNS, F.lit(""))
+    columns = {
+        **{name: F.col(name) for name in ("file_name", "record_type")},
+        "entry_no": F.col("position") + 1,
+        **raw_times,
+        **{name.replace("_raw", "_iso"): cda_wall_clock(value) for name, value in raw_times.items()},
+        **described,
+        **{name: F.col(name) for name in ("patient_id", "document_id", "patient_ids_all", "load_ts")},
+        "source_system": F.lit("CCDA"),
+    }
+    return [value.alias(name) for name, value in columns.items()]
 
 
 def part_table(documents: DataFrame, part: str) -> DataFrame:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from carestrata.functions.text import first_filled
-from carestrata.sources.xml_paths import Attribute, Each, NestedText, Record, Text
+from carestrata.sources.xml_paths import Attribute, Each, NestedText, Record, Routed, Text
 
 NAMESPACE = "urn:hl7-org:v3"
 
@@ -181,14 +181,13 @@ class Domain:
     description_headers: tuple[str, ...] = ()
     reads_list: bool = False
 
-    def shape(self) -> Each:
-        where = [(SECTION_TITLE, self.title), *((SECTION_CODE, rf"^\s*{code}\s*$") for code in self.section_codes)]
+    def section_shape(self) -> Record:
         parts = {"found": self.found}
         if self.description_headers:
             parts["table"] = NARRATIVE_TABLE
         if self.reads_list:
             parts["items"] = NARRATIVE_ITEMS
-        return Each(SECTIONS, item=Record(**parts), where=where)
+        return Record(**parts)
 
 
 def _measurements(title: str) -> Domain:
@@ -283,3 +282,15 @@ DOMAINS = {
         reads_list=True,
     ),
 }
+
+
+def domain_sections(names: Sequence[str]) -> Routed:
+    """The sections of each of the named domains. One section can belong to several."""
+    tests = [(name, re.compile(DOMAINS[name].title).search, DOMAINS[name].section_codes) for name in names]
+
+    def domains_of(title_and_code: tuple[str | None, str | None]) -> list[str]:
+        title, code = (title_and_code[0] or "").lower(), (title_and_code[1] or "").strip()
+        return [name for name, in_title, codes in tests if in_title(title) or code in codes]
+
+    shapes = {name: DOMAINS[name].section_shape() for name in names}
+    return Routed(SECTIONS, Record(title=SECTION_TITLE, code=SECTION_CODE), domains_of, **shapes)

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestrata.functions.arrays import split_before
+from carestrata.functions.arrays import let, split_before
+from carestrata.functions.reuse import built_once
 from carestrata.functions.text import ColumnOrName, or_empty
 from carestrata.operators.shape import project
 from carestrata.sources.hl7_fields import SEGMENTS, component, field_columns, repetitions, split_line
@@ -39,12 +40,23 @@ def _accepted(files: DataFrame) -> DataFrame:
 
 
 def _file_lines() -> Column:
-    """Lines end at CR, LF or CRLF, and a final line end adds no line."""
-    line_feed = F.lit("\n")
-    text = F.replace(F.replace("file_text", F.lit("\r\n"), line_feed), F.lit("\r"), line_feed)
-    return F.split(F.left(text, F.length(text) - F.endswith(text, line_feed).cast("int")), "\n")
+    """Lines end at CR, LF or CRLF, and a final line end adds no line.
 
+    Most files use one kind of line end, and splitting at a single character needs no regular expression.
+    """
+    line_end = (
+        F.when(~F.col("file_text").contains("\r"), "\n")
+        .when(~F.col("file_text").contains("\n"), "\r")
+        .otherwise("[\r\n](?:(?<=\r)\n)?")
+    )
+
+    def without_final_end(lines: Column) -> Column:
+        return F.slice(lines, 1, F.array_size(lines) - (F.element_at(lines, -1) == "").cast("int"))
 
+    return let(F.split("file_text", line_end), without_final_end)
+
+
+@built_once
 def _line_columns(text: str) -> dict[str, Column]:
     line = F.when(~F.col(text).isin("", "NULL"), F.col(text))
     return {"segment_type": F.substring_index(line, "|", 1), "line": line}
@@ -63,9 +75,13 @@ def messages(files: DataFrame) -> DataFrame:
     A message is identified by `filename` and `message_row`, never by `message_id`, which senders reuse. Lines
     before a file's first MSH make a row of their own, in which all message and patient columns are null.
     """
-    blocks = F.inline(split_before(_file_lines(), lambda line: is_segment(line, "MSH")))
-    framed = _accepted(files).select("filename", "load_ts", blocks)
-    return _identified(project(framed, "filename", "load_ts", first_row=F.col("start").cast("long"), lines="items"))
+    framed = _accepted(files).select("filename", "load_ts", _message_blocks())
+    return _identified(framed.selectExpr("filename", "load_ts", "CAST(start AS BIGINT) AS first_row", "items AS lines"))
+
+
+@built_once
+def _message_blocks() -> Column:
+    return F.inline(split_before(_file_lines(), lambda line: is_segment(line, "MSH")))
 
 
 def messages_from_lines(lines: DataFrame) -> DataFrame:
@@ -85,23 +101,27 @@ def messages_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def _identified(blocks: DataFrame) -> DataFrame:
+    for columns in _identification_steps():
+        blocks = blocks.withColumns(columns)
+    return blocks.drop("pid", "best_id")
+
+
+@built_once
+def _identification_steps() -> list[dict[str, Column]]:
+    """The message and patient columns of a block of `lines`; each step builds on those before it."""
     opening = F.get("lines", 0)
     is_message = is_segment(opening, "MSH")
-    id_list = F.when(F.isnotnull("pid"), or_empty(F.get(split_line("pid"), 3)))
-    return (
-        blocks.withColumn("pid", F.when(is_message, F.get(segments_of_type("lines", "PID"), 0)))
-        .withColumns(
-            {
-                "message_row": F.when(is_message, F.col("first_row")),
-                "message_id": F.when(is_message, or_empty(F.get(split_line(opening), 9))),
-                "first_pid_row": F.col("first_row") + F.array_position("lines", F.col("pid")) - 1,
-                "patient_id_list": id_list,
-            }
-        )
-        .withColumn("best_id", _best_identifier("patient_id_list"))
-        .withColumns({name: component("best_id", number) for name, number in PATIENT_COLUMNS.items()})
-        .drop("pid", "best_id")
-    )
+    return [
+        {"pid": F.when(is_message, F.get(segments_of_type("lines", "PID"), 0))},
+        {
+            "message_row": F.when(is_message, F.col("first_row")),
+            "message_id": F.when(is_message, or_empty(F.get(split_line(opening), 9))),
+            "first_pid_row": F.col("first_row") + F.array_position("lines", F.col("pid")) - 1,
+            "patient_id_list": F.when(F.isnotnull("pid"), or_empty(F.get(split_line("pid"), 3))),
+        },
+        {"best_id": _best_identifier("patient_id_list")},
+        {name: component("best_id", number) for name, number in PATIENT_COLUMNS.items()},
+    ]
 
 
 def _best_identifier(id_list: str) -> Column:
@@ -115,7 +135,8 @@ def _best_identifier(id_list: str) -> Column:
             identifier.alias("identifier"),
         )
 
-    return F.array_max(F.transform(repetitions(id_list), ranked))["identifier"]
+    best = F.array_max(F.transform(repetitions(id_list), ranked))["identifier"]
+    return F.when(F.col(id_list).contains("~"), best).otherwise(F.col(id_list))
 
 
 def stamped_lines(framed: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carestrata.functions.reuse import built_once
 from carestrata.functions.text import ColumnOrName, empty_to_null, matches, or_empty
 from carestrata.functions.times import hl7_instant, leading_wall_clock
 
@@ -262,16 +262,15 @@ LAYOUTS: dict[str, dict[str, dict[int, int]]] = {
 }
 
 
-def field_columns(kind: str, fields: ColumnOrName, names: Iterable[str], layout: str = "standard") -> dict[str, Column]:
-    """The named columns of a segment type, computed from the array `fields` that `split_line` gives."""
-    moved = LAYOUTS[layout].get(kind, {})
+def field_columns(kind: str, fields: str, names: Iterable[str], layout: str = "standard") -> dict[str, Column]:
+    """The named columns of a segment type, computed from the column `fields`, which `split_line` has filled."""
+    return {name: _field_column(kind, fields, name, layout) for name in names}
 
-    @cache
-    def whole(number: int) -> Column:
-        return or_empty(F.get(fields, moved.get(number, number)))
 
-    def column(field: Field) -> Column:
-        text = component(whole(field.number), field.component) if field.component else whole(field.number)
-        return field.convert(text) if field.convert else text
-
-    return {name: column(SEGMENTS[kind][name]) for name in names}
+@built_once
+def _field_column(kind: str, fields: str, name: str, layout: str) -> Column:
+    field = SEGMENTS[kind][name]
+    text = or_empty(F.get(fields, LAYOUTS[layout].get(kind, {}).get(field.number, field.number)))
+    if field.component:
+        text = component(text, field.component)
+    return field.convert(text) if field.convert else text

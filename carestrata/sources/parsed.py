@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.functions.text import ColumnOrName, as_column
+from carestrata.functions.reuse import built_once
+from carestrata.operators.shape import spread
 from carestrata.session import concurrently
 from carestrata.sources import ccda, extracts, hl7
 from carestrata.sources.feeds import SPLIT_ENTITIES, Feeds
@@ -20,9 +22,10 @@ CSV, HL7, CCDA = "CSV", "HL7", "CCDA"
 ARRIVAL = "arrival"
 
 
-def arrival(feed: str, file: str, position: ColumnOrName) -> Column:
-    parts = {"load_ts": "load_ts", "file": file, "position": as_column(position).cast("long"), "feed": F.lit(feed)}
-    return F.named_struct(*(part for name, value in parts.items() for part in (F.lit(name), value)))
+@built_once
+def arrival(feed: str, file: str, position: str | None) -> Column:
+    place = (F.col(position) if position else F.lit(0)).cast("long")
+    return F.struct("load_ts", F.col(file).alias("file"), place.alias("position"), F.lit(feed).alias("feed"))
 
 
 @dataclass(frozen=True)
@@ -66,12 +69,14 @@ class Sources:
         rows = self.feeds[f"csv_{entity}"] if split else extracts.read_entity(self.feeds["csv_lines"], entity)
         return rows.withColumn(ARRIVAL, arrival(CSV, *extracts.LINEAGE))
 
+    @cached_property
     def messages(self) -> DataFrame:
-        return hl7.messages(self.feeds["hl7_files"]) if self.framed is None else self.framed
+        """The HL7 messages, each with all its lines."""
+        return hl7.messages(spread(self.feeds["hl7_files"])) if self.framed is None else self.framed
 
     def segment(self, kind: str, *columns: str) -> DataFrame:
         """The HL7 lines of one type with their message's columns and the named columns of their own."""
-        lines = self.lines[kind] if kind in self.lines else hl7.stamped_lines(self.messages())
+        lines = self.lines[kind] if kind in self.lines else hl7.stamped_lines(self.messages)
         rows = hl7.with_fields(lines, kind, columns, self.layout)
         return rows.withColumn(ARRIVAL, arrival(HL7, "filename", "file_row_number"))
 
@@ -81,7 +86,7 @@ class Sources:
             rows = self.documents[part]
         else:
             rows = ccda.part_table(ccda.latest_documents(self.feeds["ccda_files"], [part]), part)
-        position = F.lit(0) if part == ccda.DEMOGRAPHICS else "entry_no"
+        position = None if part == ccda.DEMOGRAPHICS else "entry_no"
         return rows.withColumn(ARRIVAL, arrival(CCDA, ccda.file_column(part), position))
 
     def parsed_once(self, *plans: Reads) -> Sources:
@@ -97,7 +102,7 @@ class Sources:
     def _staged_lines(self, kinds: list[str]) -> dict[str, DataFrame]:
         if len(kinds) < 2:
             return {}
-        wanted = hl7.stamped_lines(self.messages()).where(F.col("segment_type").isin(kinds))
+        wanted = hl7.stamped_lines(self.messages).where(F.col("segment_type").isin(kinds))
         return dict.fromkeys(kinds, stage(wanted, partition_by=["segment_type"]))
 
     def _staged_documents(self, parts: list[str]) -> dict[str, DataFrame]:

@@ -10,9 +10,8 @@ value, so they do not need the package installed.
 
 from __future__ import annotations
 
-import re
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -86,25 +85,34 @@ class Record(Shape):
 
 
 class Each(Shape):
-    """An array with `item` for every match of the last step, in document order.
+    """An array with `item` for every match of the last step, in document order."""
 
-    With `where`, only matches are read for which one of its lower-cased values contains its pattern.
-    """
-
-    def __init__(self, *steps: str, item: Shape, where: Sequence[tuple[Shape, str]] = ()):
+    def __init__(self, *steps: str, item: Shape):
         super().__init__(*steps[:-1])
         self.path, self.item = steps[-1], item
-        self.where = [(shape, re.compile(pattern)) for shape, pattern in where]
         self.data_type = ArrayType(item.data_type)
 
     def value(self, element):
-        found = element.findall(self.path)
-        if self.where:
-            found = filter(self._wanted, found)
-        return [self.item.read(match) for match in found]
+        return [self.item.read(match) for match in element.findall(self.path)]
+
+
+class Routed(Shape):
+    """A struct with an array for each of `items`, which gets those matches of `path` that are routed to it.
 
-    def _wanted(self, element: Element) -> bool:
-        return any(pattern.search((shape.read(element) or "").lower()) for shape, pattern in self.where)
+    `routes` names, for the value of a match's `key`, the arrays that want the match. Others do not read it at all.
+    """
+
+    def __init__(self, path: str, key: Shape, routes: Callable[[Hashable], Iterable[str]], **items: Shape):
+        super().__init__()
+        self.path, self.key, self.routes, self.items = path, key, routes, items
+        self.data_type = StructType([StructField(name, ArrayType(item.data_type)) for name, item in items.items()])
+
+    def value(self, element):
+        arrays = {name: [] for name in self.items}
+        for match in element.findall(self.path):
+            for name in self.routes(self.key.read(match)):
+                arrays[name].append(self.items[name].read(match))
+        return tuple(arrays.values())
 
 
 def _read_text(text: str | None, shape: Record, renamed: Mapping[str, str]) -> tuple:

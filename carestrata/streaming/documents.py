@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from carestrata.jobs.documents import MANIFEST, STORED_PARTS, append_manifest, table_name
-from carestrata.operators.lookup import lookup
 from carestrata.operators.shape import union_all
 from carestrata.session import concurrently
 from carestrata.sources import ccda
@@ -52,5 +51,4 @@ class DocumentStream(BatchwiseJob):
     def read(self, *parts: str) -> DataFrame:
         """The current rows of the demographics table, or of one or more domain tables stacked."""
         rows = union_all(*self.warehouse.read_all(map(table_name, parts)).values())
-        latest = self.manifest().groupBy("file_name").agg({"load_ts": "max"}).toDF("file_name", "load_ts")
-        return lookup(rows, latest, {"file_name": ccda.file_column(parts[0]), "load_ts": "load_ts"}, "left_semi")
+        return ccda.of_latest_delivery(rows, self.manifest(), ccda.file_column(parts[0]), "load_ts")

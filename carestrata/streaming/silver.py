@@ -39,9 +39,9 @@ class SilverLog:
     def current(self, table: str) -> DataFrame:
         rows = self.warehouse.read(table)
         from_document = F.col(f"{ARRIVAL}.feed") == CCDA
-        delivery = {"file_name": f"{ARRIVAL}.file", "load_ts": f"{ARRIVAL}.load_ts"}
-        replaced = ccda.superseded(self.warehouse.read(_DELIVERIES))
-        return rows.where(~from_document).unionByName(lookup(rows.where(from_document), replaced, delivery, "left_anti"))
+        delivery = f"{ARRIVAL}.file", f"{ARRIVAL}.load_ts"
+        documented = ccda.of_latest_delivery(rows.where(from_document), self.warehouse.read(_DELIVERIES), *delivery)
+        return rows.where(~from_document).unionByName(documented)
 
     def changed(self, table: str, added: Tables) -> DataFrame:
         """The rows that a batch added, and all rows of the documents that it delivered, which it may have replaced."""
