@@ -8,17 +8,25 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from carestrata.sources.feeds import SCHEMAS
 
 Rows = list[dict]
 
 
-def collect(frame: DataFrame) -> Rows:
+def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping | tuple]) -> DataFrame:
+    """A DataFrame from dicts or tuples. Instants must be given with a zone."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def collect(rows: DataFrame) -> Rows:
     """Rows as dicts. Going through Arrow keeps instants zoned, whatever the machine's time zone is."""
-    return frame.toArrow().to_pylist()
+    return rows.toArrow().to_pylist()
 
 
 def _comparable(value):
@@ -27,10 +35,15 @@ def _comparable(value):
     return tuple(value) if isinstance(value, list) else value
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[Mapping], ordered: bool = False) -> None:
-    """The frame holds exactly the expected rows. Those may have more columns, which are ignored."""
-    columns = frame.columns
-    actual, wanted = ([tuple(_comparable(row[name]) for name in columns) for row in rows] for rows in (collect(frame), expected))
+def assert_rows(result: DataFrame, expected: Iterable[Mapping | tuple]) -> None:
+    """The result holds exactly the expected rows, in any order. Dicts may have more columns, which are ignored."""
+    columns = result.columns
+    named = [row if isinstance(row, Mapping) else dict(zip(columns, row, strict=True)) for row in expected]
+    assert_same_rows(columns, collect(result), named)
+
+
+def assert_same_rows(columns: list[str], found: Rows, expected: Rows, ordered: bool = False) -> None:
+    actual, wanted = ([tuple(_comparable(row[name]) for name in columns) for row in rows] for rows in (found, expected))
     unexpected, missing = Counter(actual) - Counter(wanted), Counter(wanted) - Counter(actual)
     assert not unexpected and not missing, (
         f"{columns}\n{unexpected.total()} unexpected, such as {sorted(unexpected, key=repr)[:3]}"
