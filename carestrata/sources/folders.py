@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from carestrata.functions.text import ColumnOrName, or_default
@@ -26,6 +27,11 @@ XML_GLOB = "*.xml"
 CSV_GLOB = "*.csv"
 
 
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A stream reader for which no file is too late. By default Spark skips those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def _relative_name(spark: SparkSession, folder: str, uri: ColumnOrName = "_metadata.file_path") -> Column:
     encoded_path = F.regexp_replace(uri, r"\A[^/]*:(?://[^/]*)?", "")
     path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
@@ -33,7 +39,7 @@ def _relative_name(spark: SparkSession, folder: str, uri: ColumnOrName = "_metad
 
 
 def _whole_files(spark: SparkSession, folder: str, glob: str, streaming: bool) -> DataFrame:
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream_reader(spark) if streaming else spark.read
     return reader.text(str(folder), wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from carestrata.operators.shape import union_all
 from carestrata.sources.feeds import SCHEMAS, Feeds, table_path
+from carestrata.sources.folders import file_stream_reader
 from carestrata.storage.location import Location
 from carestrata.storage.scratch import scratch_scope
 from carestrata.storage.warehouse import Warehouse
@@ -29,7 +30,7 @@ def table_streams(spark: SparkSession, folder: str, names: Iterable[str], files_
             # A file source takes a folder or a pattern, so a single file is given as a pattern that only it matches.
             path = re.sub(r".\Z", r"[\g<0>]", path)
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
+        return file_stream_reader(spark).schema(SCHEMAS[name]).options(**options).parquet(path)
 
     return {name: stream(name) for name in names}
 

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from carestrata import Warehouse
 from carestrata.sources.feeds import SCHEMAS
 
 Rows = list[dict]
@@ -64,3 +68,37 @@ def write_tables(folder: Path, tables: Mapping[str, Rows], part: str = "part-0")
         rows = pa.Table.from_pylist(list(tables.get(name, [])), to_arrow_schema(schema))
         pq.write_table(rows, folder / f"{name}.parquet" / f"{part}.parquet")
     return str(folder)
+
+
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+@contextmanager
+def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at(table: str) -> Iterator[None]:
+    """Expect the block to be stopped, as by a lost cluster, just before it writes the named table."""
+    write = Warehouse._write
+
+    def stop(warehouse, folder, *arguments):
+        if table in folder.path.split("/"):
+            raise InterruptedError("stopped for the test")
+        return write(warehouse, folder, *arguments)
+
+    with mock.patch.object(Warehouse, "_write", stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
