@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from carestrata.operators.merge import upsert, with_audit_times
-from carestrata.plans import encounters, identity, patients
+from carestrata.plans import directories, encounters, identity, patients
 from carestrata.plans.directories import Directory
+from carestrata.session import concurrently
 from carestrata.sources.parsed import ARRIVAL, Sources
+from carestrata.storage.scratch import scratch_scope
 from carestrata.storage.warehouse import Warehouse
 
 PATIENTS = "silver_patient"
 ENCOUNTERS = "silver_encounters"
 PATIENT_MAP = "patient_map"
 
+# A plan that makes a patient map.
+Link = Callable[[Sources], DataFrame]
+
 
 def _merge_into(warehouse: Warehouse, table: str, incoming: DataFrame, key: str, keep_known: bool = False) -> DataFrame:
     return warehouse.publish(table, upsert(warehouse.published(table, like=incoming), incoming, [key], keep_known))
@@ -31,9 +38,10 @@ def load_encounters(sources: Sources, warehouse: Warehouse) -> DataFrame:
     return warehouse.overwrite(ENCOUNTERS, encounters.silver_encounters(sources).drop(ARRIVAL))
 
 
-def load_patient_map(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Refresh `patient_map` by exact demographics. Any job with a `patient_map` argument accepts the result."""
-    return warehouse.overwrite(PATIENT_MAP, identity.patient_crosswalk(sources))
+def load_patient_map(sources: Sources, warehouse: Warehouse, link: Link = identity.patient_crosswalk) -> DataFrame:
+    """Refresh `patient_map`, by default by exact demographics. Jobs with a `patient_map` argument accept it."""
+    with scratch_scope(warehouse.spark):
+        return warehouse.overwrite(PATIENT_MAP, link(sources))
 
 
 def merge_patients(sources: Sources, warehouse: Warehouse, run_time: datetime) -> DataFrame:
@@ -51,3 +59,12 @@ def upsert_patient_dim(sources: Sources, warehouse: Warehouse, patient_map: Data
 def upsert_directory(directory: Directory, sources: Sources, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Upsert the crosswalk of providers, facilities or payers."""
     return _merge_into(warehouse, directory.table, with_audit_times(directory.plan(sources), run_time), directory.key)
+
+
+def merge_all(sources: Sources, warehouse: Warehouse, run_time: datetime) -> None:
+    """Run all the merges and upserts above, parsing each feed once."""
+    with scratch_scope(warehouse.spark):
+        sources = sources.parsed_once(patients.READS, identity.READS, directories.READS)
+        merges = [partial(merge_patients, sources, warehouse, run_time), partial(upsert_patient_dim, sources, warehouse)]
+        merges += [partial(upsert_directory, one, sources, warehouse, run_time) for one in directories.DIRECTORIES]
+        concurrently(warehouse.spark, merges)

@@ -74,6 +74,7 @@ class _Progress:
         resumable = earlier and earlier[-1].endswith(label) and not (runs / earlier[-1] / self._FINISHED).exists()
         self._folder = runs / (earlier[-1] if resumable else f"{len(earlier):08d}-{label}")
         (self._folder / "started").touch()
+        log.info("%s the refresh as of %s", "Resuming" if resumable else "Starting", run_time.isoformat())
 
     def run(self, **steps: Callable[[], object]) -> None:
         """Run, side by side, those of some independent steps that have not finished yet."""
@@ -96,9 +97,12 @@ def full_refresh(spark: SparkSession, input_folder: str, output_folder: str, run
 
 
 def refresh_warehouse(
-    raw: Sources, warehouse: Warehouse, run_time: datetime, patient_map: DataFrame | None = None
+    raw: Sources, warehouse: Warehouse, run_time: datetime, link: master_data.Link | None = None
 ) -> DataFrame:
-    """Rebuild the warehouse and report its row counts. Each feed is parsed once; later steps read stored tables."""
+    """Rebuild the warehouse and report its row counts. Each feed is parsed once; later steps read stored tables.
+
+    With `link`, follow-up and adverse events are measured on the master ids of the patient map that it makes.
+    """
     progress, read = _Progress(warehouse, run_time), warehouse.read
     progress.run(
         hl7=lambda: bronze.load_hl7(raw, warehouse, run_time),
@@ -112,7 +116,9 @@ def refresh_warehouse(
         patients=lambda: master_data.load_patients(sources, warehouse, run_time),
         encounters=lambda: master_data.load_encounters(sources, warehouse),
     )
-    encounters = read(master_data.ENCOUNTERS)
+    if link:
+        progress.run(patient_map=lambda: master_data.load_patient_map(sources, warehouse, link))
+    encounters, patient_map = read(master_data.ENCOUNTERS), read(master_data.PATIENT_MAP) if link else None
     progress.run(
         medication_errors=lambda: measures.build_medication_errors(sources, warehouse, run_time, encounters),
         followup=lambda: measures.build_followup(sources, warehouse, patient_map),

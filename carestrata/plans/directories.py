@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.text import ColumnOrName, first_filled, hash_key, or_empty
 from carestrata.operators.shape import project, union_all
-from carestrata.sources.parsed import CSV, HL7, Sources
+from carestrata.sources.parsed import CSV, HL7, Reads, Sources
+
+READS = Reads(segments=("PV1", "IN1"))
 
 # A visit's clinicians, in the order in which they stand for its provider.
 CLINICIAN_ROLES = ("attending", "referring", "consulting", "admitting")
@@ -96,3 +98,4 @@ class Directory(NamedTuple):
 PROVIDERS = Directory("provider_crosswalk", "mpi_provider_id", provider_crosswalk)
 FACILITIES = Directory("facility_crosswalk", "mpi_facility_id", facility_crosswalk)
 PAYERS = Directory("payer_crosswalk", "mpi_payer_id", payer_crosswalk)
+DIRECTORIES = (PROVIDERS, FACILITIES, PAYERS)

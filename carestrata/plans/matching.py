@@ -57,7 +57,7 @@ RULES = (
     Rule("PART_NAME_DOB_ADDRESS", 0.85, ("first_name", "dob", "street", "postal_code"), unambiguous=("sex",)),
     Rule("PART_NAME_DOB_ADDRESS", 0.8, ("last_name", "dob", "street", "postal_code"), unambiguous=("first_name", "sex")),
 )
-UNMATCHED = "UNMATCHED"
+UNMATCHED, CONFLICTING = "UNMATCHED", "CONFLICTING_RECORDS"
 
 # The fields that a rule can want unambiguous.
 GUARDS = ("first_name", "dob", "sex")
@@ -192,33 +192,43 @@ def _scored(links: DataFrame, usual: DataFrame, rules: Sequence[Rule]) -> DataFr
     return project(links, "node", "partner", match_method=method, confidence_score=F.round(confidence, 4))
 
 
+def _source_ids(variants: DataFrame) -> DataFrame:
+    """One row per node, with its most frequent `description` and whether it is `conflicting`.
+
+    An id whose records differ in both birth date and first name is shared by several people, as a sender's fallback
+    id is. Matching it would merge them all.
+    """
+    description = F.struct(*FIELD_WEIGHTS)
+    return variants.groupBy("node").agg(
+        F.max_by(description, F.struct("records", description)).alias("description"),
+        (_varies("dob") & _varies("first_name")).alias("conflicting"),
+    )
+
+
 def patient_matches(sources: Sources, rules: Sequence[Rule] = RULES) -> DataFrame:
     """A patient map with one row per source id, and the strongest match that ties the id into its cluster.
 
     `confidence_score` is the rule's confidence times how well the most frequent descriptions of the two ids agree.
-    An id without a match has the method 'UNMATCHED', no score and a master id of its own.
+    An id without a match has a master id of its own, no score, and the method 'UNMATCHED' or 'CONFLICTING_RECORDS'.
     """
     rules = sorted(rules, key=lambda rule: -rule.confidence)
     variants = stage(_variants(sources))
-    holders = stage(_shared_keys(_match_keys(variants, rules)))
-    links = stage(_links(holders))
-    usual = keep_best(variants, ["node"], [F.desc("records"), *map(F.asc_nulls_last, FIELD_WEIGHTS)])
-    usual = project(usual, "node", description=F.struct(*FIELD_WEIGHTS))
-    described = (
-        usual.select("node")
-        .join(_scored(keep_best(links, ["node"], ["rule", "partner"]), usual, rules), "node", "left")
-        .join(connected_components(links, "node", "partner"), "node", "left")
-    )
+    source_ids = stage(_source_ids(variants))
+    usable = lookup(variants, source_ids.where("conflicting"), ["node"], "left_anti")
+    links = stage(_links(stage(_shared_keys(_match_keys(usable, rules)))))
+
+    strongest = _scored(keep_best(links, ["node"], ["rule", "partner"]), source_ids.drop("conflicting"), rules)
+    clusters = connected_components(links, "node", "partner")
 
     def source_key(node: str) -> list[Column]:
         return [F.get(F.split(node, r"\|", 2), part) for part in (0, 1)]
 
     return project(
-        described,
+        source_ids.join(strongest, "node", "left").join(clusters, "node", "left"),
         **dict(zip(SOURCE_KEY, source_key("node"))),
         mpi_id=F.md5(F.coalesce("component", "node")),
         cluster_size=or_default("component_size", 1),
         **dict(zip(("matched_source_system", "matched_patient_id"), source_key("partner"))),
-        match_method=or_default("match_method", UNMATCHED),
+        match_method=F.coalesce("match_method", F.when(F.col("conflicting"), CONFLICTING).otherwise(UNMATCHED)),
         confidence_score="confidence_score",
     )

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carestrata.jobs import measures
 from carestrata.plans import adverse_events, allergies, identity
 from carestrata.queries import RUN_TIME
-from carestrata.sources.parsed import ARRIVAL, Sources
+from carestrata.sources.parsed import ARRIVAL, CCDA, Sources
 from carestrata.storage.scratch import scratch_warehouse, stage
 
 
@@ -20,6 +21,12 @@ def allergy_feeds_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     return allergies.conformed_allergies(Sources.from_tables(spark, data_dir)).drop(ARRIVAL)
 
 
+def allergy_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The HL7 and CSV allergies with common names, groups, categories and severities, before deduplication."""
+    normalized = allergies.normalized_allergies(allergies.conformed_allergies(Sources.from_tables(spark, data_dir)))
+    return normalized.where(F.col("source_system") != CCDA).drop(ARRIVAL)
+
+
 def silver_allergy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized, deduplicated allergies, stored clustered by patient and time."""
     return measures.load_allergies(Sources.from_tables(spark, data_dir), scratch_warehouse(spark))
@@ -39,12 +46,24 @@ def allergy_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return star["fact_allergy_event"]
 
 
+def dim_allergen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The allergens that the allergy fact refers to."""
+    sources = Sources.from_tables(spark, data_dir)
+    fact = allergies.allergy_fact(allergies.silver_allergy_from_feeds(sources), sources.feeds["allergen_map"])
+    return allergies.allergen_dimension(fact)
+
+
 def ade_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverse events, one per patient, day and agent, with those caused by drugs marked."""
     silver = allergies.silver_allergy_from_feeds(Sources.from_tables(spark, data_dir))
     return measures.build_ade_events(silver, scratch_warehouse(spark))["ade_events"]
 
 
+def ade_drug_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adverse events that were caused by drugs."""
+    return adverse_events.drug_events(_events(spark, data_dir))
+
+
 def ade_rate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the adverse event job, and return the monthly rate of distinct agents per 100 members."""
     sources = Sources.from_tables(spark, data_dir)

@@ -44,6 +44,11 @@ def ccda_reload_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def ccda_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document would be accepted, and if not why, without loading anything."""
+    return _documents(spark, data_dir).select("file_name", "load_ts", "status", "reason")
+
+
 def ccda_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chosen patient id and document id, and all its patient ids as JSON."""
     return ccda.identifiers(_documents(spark, data_dir))

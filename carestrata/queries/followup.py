@@ -15,6 +15,10 @@ def _stored_silver(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return list(measures.load_followup_silver(Sources.from_tables(spark, data_dir), scratch_warehouse(spark)).values())
 
 
+def _notifications_and_contacts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return stage_all(discharge_notifications(spark, data_dir), post_discharge_contacts(spark, data_dir))
+
+
 def encounter_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every encounter record with instants, facility, provider and payer."""
     return followup.encounter_union(Sources.from_tables(spark, data_dir)).drop(ARRIVAL)
@@ -45,10 +49,14 @@ def followup_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     return followup.recent_worklist(*_stored_silver(spark, data_dir), RUN_TIME)
 
 
+def followup_first_contact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each notification with the patient's first later contact. Unlike the flags, this needs no encounters."""
+    return followup.first_contacts(*_notifications_and_contacts(spark, data_dir))
+
+
 def followup_any_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each notification with the next contact of anybody, for reconciling with reports that linked that way."""
-    silver = stage_all(discharge_notifications(spark, data_dir), post_discharge_contacts(spark, data_dir))
-    return followup.first_contacts(*silver, keys=())
+    return followup.first_contacts(*_notifications_and_contacts(spark, data_dir), keys=())
 
 
 def followup_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,12 @@ def readmission_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.build_readmission_fact(stored, warehouse)
 
 
+def readmission_by_visit_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact as older reports had it, for reconciling: all CSV visits of one kind share an id and their flags."""
+    silver = encounters.silver_encounters(Sources.from_tables(spark, data_dir), csv_id_column="code")
+    return readmission.readmission_fact(stage(silver.select(*encounters.COLUMNS)), pool_by_encounter_id=True)
+
+
 def readmission_patient_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients of the readmission fact, with a reported gender and birth date keys."""
     sources = Sources.from_tables(spark, data_dir).parsed_once(patients.READS, encounters.READS)
@@ -59,6 +65,11 @@ def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return readmission_risk.score(model, readmission_risk.discharged_between(examples, TRAINING_TIME, settled_before))
 
 
+def monthly_denominators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct members and admissions per month."""
+    return encounters.monthly_denominators(encounters.stays(_encounters(spark, data_dir)))
+
+
 def monthly_members_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct members and admissions per month, and members to date."""
     return encounters.monthly_members_approx(encounters.stays(_encounters(spark, data_dir)))

@@ -13,6 +13,7 @@ from carestrata.plans import (
     allergies,
     directories,
     encounters,
+    feed_quality,
     followup,
     immunization,
     medication_errors,
@@ -86,6 +87,21 @@ def dq_ade_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.drug_allergy_records(allergies.silver_allergy_from_feeds(Sources.from_tables(spark, data_dir)))
 
 
+def dq_orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each clinical extract name a patient or encounter that no extract describes."""
+    return feed_quality.orphan_records(Sources.from_tables(spark, data_dir))
+
+
+def dq_hl7_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sending facility and message type, how many HL7 messages are resent, damaged or without a patient."""
+    return feed_quality.message_health(Sources.from_tables(spark, data_dir))
+
+
+def dq_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and month, how many encounters arrived only after their month had been reported."""
+    return feed_quality.lateness(encounters.silver_encounters(Sources.from_tables(spark, data_dir)))
+
+
 def kpi_scorecard_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five measures side by side, one row per month."""
     sources, warehouse = _parsed_sources(spark, data_dir, followup.READS, immunization.READS), scratch_warehouse(spark)

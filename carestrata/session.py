@@ -35,7 +35,9 @@ MAX_CONCURRENT_JOBS = 8
 def build_session(
     app_name: str = "carestrata", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
+    """The running session, or else a new one. Without `master`, the one given to spark-submit applies."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

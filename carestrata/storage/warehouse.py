@@ -78,6 +78,11 @@ class Warehouse:
         names = list(tables)
         return dict(zip(names, concurrently(self.spark, [partial(self.read, name) for name in names])))
 
+    def create_views(self, *tables: str) -> None:
+        """Make tables available to `spark.sql` under their names."""
+        for name, rows in self.read_all(tables).items():
+            rows.createOrReplaceTempView(name)
+
     def read_batch(self, table: str, batch: str | int) -> DataFrame:
         return self.spark.read.parquet((self.root / table / f"batch={batch}").path)
 

@@ -163,6 +163,15 @@ class Allergies(Visits):
             rows.append(row | mapping | {"standard_display": mapping["normalized_display"]})
         return rows
 
+    @cached_property
+    def dim_allergen(self):
+        allergens = grouped(self.allergy_star, "standard_system", "standard_code", "standard_display", "category")
+        return [rows[0] | {"is_active": True} for rows in allergens.values()]
+
+    @cached_property
+    def allergy_normalized(self):
+        return [normalized(row) for row in self.allergy_feeds_conformed if row["source_system"] != "CCDA"]
+
     @cached_property
     def dq_ade_proxy(self):
         return [row for row in self.silver_allergy if row["event_dt"] and _is_drug(row, PROXY_DRUGS)]

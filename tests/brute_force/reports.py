@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from tests.brute_force.medications import Medications
-from tests.brute_force.values import RUN_TIME, grouped, month
+from tests.brute_force.messages import piece
+from tests.brute_force.values import RUN_TIME, distinct, grouped, known, month
 from tests.brute_force.visits import rows_of
 
 REFRESHED = {
@@ -26,6 +28,9 @@ def _same_as(name):
 class Reports(Medications):
     """All results over raw tables given as lists of dicts; each is an attribute named like its query."""
 
+    ccda_validate = _same_as("ccda_silver_load")
+    followup_first_contact = _same_as("followup_flags")
+    monthly_denominators = _same_as("stream_monthly_denominators")
     stream_hl7_ingest = _same_as("hl7_bronze_load")
     stream_followup_refresh = _same_as("followup_monthly")
     stream_med_error_refresh = _same_as("med_error_rates_monthly")
@@ -96,6 +101,43 @@ class Reports(Medications):
             }
         ]
 
+    @cached_property
+    def dq_orphan_records(self):
+        found = []
+        for entity in ("encounters", "allergies", "medications", "conditions", "careplans", "immunizations"):
+            for target in ("patient", "encounter")[: 1 if entity == "encounters" else 2]:
+                ids, described = [row[target] for row in self.extract(entity)], self.latest_by_id(f"{target}s")
+                orphans = [one for one in ids if one and one not in described]
+                found.append((entity, target, len(ids), sum(not one for one in ids), len(orphans), len(set(orphans))))
+        return rows_of("entity refers_to total_rows blank_rows orphan_rows orphan_ids", [row for row in found if row[2]])
+
+    @cached_property
+    def dq_hl7_messages(self):
+        lines, messages = grouped(self.hl7_bronze_load, "filename", "message_row"), []
+        for message in self.hl7_best_patient_id:
+            own = [line for line in lines[message["filename"], message["message_row"]] if line["line"]]
+            kinds = [line["segment_type"] for line in own]
+            sender = piece(own[0]["line"], "|", 3), piece(piece(own[0]["line"], "|", 8), "^", 0)
+            damaged = any(not re.fullmatch("[A-Z][A-Z0-9]{2}", kind) for kind in kinds)
+            faults = not known(message["patient_id"]), kinds.count("PID") > 1, damaged
+            messages.append({"sender": sender, "text": tuple(line["line"] for line in own), "faults": faults})
+        return rows_of(
+            "sending_facility message_type messages resent without_patient with_several_patients with_damaged_lines",
+            [
+                (*sender, len(rows), len(rows) - distinct(rows, "text"), *map(sum, zip(*(r["faults"] for r in rows))))
+                for (sender,), rows in grouped(messages, "sender").items()
+            ],
+        )
+
+    @cached_property
+    def dq_feed_lateness(self):
+        dated, found = [row for row in self.silver_encounters if row["admit_ts"]], []
+        for (feed, start), rows in grouped(dated, "source_system", lambda row: month(row["admit_ts"])).items():
+            closed = month(start + timedelta(days=31))
+            delays = [max(0, (row["load_ts"].date() - closed).days) for row in rows]
+            found.append((feed, start, len(rows), *(sum(d > limit for d in delays) for limit in (0, 30, 90)), max(delays)))
+        return rows_of("source_system month_start encounters late late_over_30d late_over_90d max_days_late", found)
+
     @cached_property
     def kpi_scorecard_monthly(self):
         names = "discharges readmission_pct followup_eligible followup_48h_pct ade_per_100_drug med_errors_per_1000 shots"

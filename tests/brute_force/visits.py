@@ -45,19 +45,23 @@ def readmissions(encounters, patient, days=30):
     for row in filter(lambda row: row["discharge_ts"], classified):
         start, end = row["discharge_ts"], row["discharge_ts"] + timedelta(days=days)
         later = [other for other in admissions[row[patient],] if start < other["admit_ts"] <= end]
-        fact = row | {"discharge_date": start, "origin_class": row["class_norm"]}
-        fact["readmitted_in_30days_flag"] = int(bool(later))
-        fact["next_admit_ts_any"] = min((other["admit_ts"] for other in later), default=None)
-        for target in set(CLASSES.values()):
-            time = min((other["admit_ts"] for other in later if other["class_norm"] == target), default=None)
-            fact[f"next_admit_ts_to_{target.lower()}"] = time
-            fact[f"readmit_30d_to_{target.lower()}"] = int(bool(time))
-            for origin in set(CLASSES.values()):
-                fact[f"{origin}_to_{target}_readmission_flag".lower()] = int(bool(time) and row["class_norm"] == origin)
-        facts.append(fact)
+        facts.append(_with_flags(row, later))
     return facts
 
 
+def _with_flags(row, later):
+    fact = row | {"discharge_date": row["discharge_ts"], "origin_class": row["class_norm"], "later": later}
+    fact["readmitted_in_30days_flag"] = int(bool(later))
+    fact["next_admit_ts_any"] = min((other["admit_ts"] for other in later), default=None)
+    for target in set(CLASSES.values()):
+        time = min((other["admit_ts"] for other in later if other["class_norm"] == target), default=None)
+        fact[f"next_admit_ts_to_{target.lower()}"] = time
+        fact[f"readmit_30d_to_{target.lower()}"] = int(bool(time))
+        for origin in set(CLASSES.values()):
+            fact[f"{origin}_to_{target}_readmission_flag".lower()] = int(bool(time) and row["class_norm"] == origin)
+    return fact
+
+
 def early_readmits(encounters):
     admissions = grouped([row for row in encounters if known(row["mpi_id"]) and row["admit_ts"]], "mpi_id")
     found = []
@@ -131,7 +135,8 @@ class Visits(MasterData):
             found.append(("CCDA", *ids, r["start_iso"], r["stop_iso"], "OUTPATIENT", None, None))
         names = "source_system encounter_id patient_id own_id admit_ts discharge_ts stated preadmit_number facility_id"
         rows = rows_of(names, found)
-        for row in rows:
+        for row, source in zip(rows, self.extract("encounters") + self.hl7_pv1 + self.ccda_encounters):
+            row |= {"load_ts": source["arrival"][0], "visit_code": source.get("code")}
             row["encounter_class"] = row["stated"] and row["stated"].strip(" ").upper()
             row["class_norm"] = CLASSES.get(row["encounter_class"], "UNKNOWN")
             start, end = row["admit_ts"], row["discharge_ts"]
@@ -154,6 +159,16 @@ class Visits(MasterData):
     def readmission_fact(self):
         return readmissions(self.silver_encounters, "patient_id")
 
+    @cached_property
+    def readmission_by_visit_code(self):
+        facts = [r | {"encounter_id": r["visit_code"]} if r["source_system"] == "CSV" else r for r in self.readmission_fact]
+        pooled = []
+        for (encounter,), rows in grouped(facts, "encounter_id").items():
+            later = [] if encounter is None else [other for row in rows for other in row["later"]]
+            earliest = [min(group, key=lambda other: other["admit_ts"]) for group in grouped(later, "class_norm").values()]
+            pooled += [_with_flags(row, earliest) for row in rows]
+        return pooled
+
     @cached_property
     def readmission_patient_dim(self):
         rows = []

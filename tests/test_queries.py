@@ -2,25 +2,16 @@
 
 from __future__ import annotations
 
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
 
 import pytest
 
-from carestrata import queries
+from carestrata.queries.catalog import all_queries
 from tests.brute_force import BruteForce
 from tests.brute_force.values import grouped
 from tests.support import assert_same_rows, collect, read_tables
 
-QUERIES = {
-    name: function
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-    if function.__module__ == module.name and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    if not name.startswith("_")
-}
+QUERIES = all_queries()
 ORDERED = {"ade_summary", "followup_recent"}
 
 # These have no single right answer, and are held to bounds in tests of their own.
