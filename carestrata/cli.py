@@ -90,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         added.add_argument("--tables", required=tables_required, help="folder of feed tables, each <name>.parquet")
+        added.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
         return added
 
     jobs = {run: command(run, tables_required=False) for run in (_refresh, _reload, _merge)}
@@ -122,4 +123,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("carestrata").setLevel(logging.INFO)
-    options.run(build_session(), options)
+    options.run(build_session(settings=dict(setting.split("=", 1) for setting in options.conf)), options)

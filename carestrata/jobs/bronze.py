@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
@@ -20,6 +21,8 @@ from carestrata.sources.parsed import Sources
 from carestrata.storage.scratch import stage
 from carestrata.storage.warehouse import Tables, Warehouse, batch_label
 
+log = logging.getLogger(__name__)
+
 HL7_LINES = "hl7_lines"
 CSV_RECORDS = "csv_records"
 
@@ -90,6 +93,7 @@ def append_landed(
         )
         batch = f"{batch_label(load_time)}-{file_format}"
         warehouse.append(table, rows.observe(appended, F.count("*").alias("rows")), batch)
+        log.info("Appended %d rows of %s to %s", appended.get["rows"], file_format, table)
         return appended.get["rows"]
 
     return dict(zip(folders, concurrently(warehouse.spark, [partial(append, *landed) for landed in folders.items()])))

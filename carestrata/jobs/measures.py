@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carestrata.jobs.master_data import ENCOUNTERS, load_encounters
 from carestrata.operators.shape import clustered
@@ -22,7 +23,7 @@ from carestrata.plans import (
 from carestrata.plans.encounters import READS as ENCOUNTER_READS
 from carestrata.plans.encounters import monthly_denominators, stays
 from carestrata.session import concurrently
-from carestrata.sources.parsed import ARRIVAL, Sources
+from carestrata.sources.parsed import ARRIVAL, CCDA, Sources
 from carestrata.storage.scratch import scratch_scope
 from carestrata.storage.warehouse import Tables, Warehouse
 
@@ -79,10 +80,13 @@ def build_followup(sources: Sources, warehouse: Warehouse, patient_map: DataFram
 
 
 def load_allergies(sources: Sources, warehouse: Warehouse, patient_map: DataFrame | None = None) -> DataFrame:
-    """Refresh `allergy_normalized`, partitioned by feed, and return `silver_allergy`, clustered by patient and time."""
+    """Refresh `allergy_normalized` (HL7 and CSV), and return `silver_allergy`, clustered by patient and time."""
     normalized = allergies.normalized_allergies(allergies.conformed_allergies(sources, patient_map))
-    stored = warehouse.overwrite("allergy_normalized", normalized, partition_by=["source_system"])
-    return warehouse.overwrite("silver_allergy", clustered(allergies.silver_allergy(stored), "mpi_id", "event_dt"))
+    from_document = F.col("source_system") == CCDA
+    # Each filter removes whole branches of the union of feeds, so every feed is still read once.
+    stored = warehouse.overwrite("allergy_normalized", normalized.where(~from_document))
+    silver = allergies.silver_allergy(stored.unionByName(normalized.where(from_document)))
+    return warehouse.overwrite("silver_allergy", clustered(silver, "mpi_id", "event_dt"))
 
 
 def build_allergy_star(silver: DataFrame, allergen_map: DataFrame, warehouse: Warehouse) -> Tables:

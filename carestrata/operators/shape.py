@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from carestrata.functions.text import ColumnOrName
 
@@ -24,13 +24,12 @@ def union_all(*tables: DataFrame) -> DataFrame:
 def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of `schema`, matched by name in any case, with null for those that are missing."""
     present = {name.lower() for name in rows.columns}
-    return project(
-        rows,
-        **{
-            field.name: (F.col(field.name) if field.name.lower() in present else F.lit(None)).cast(field.dataType)
-            for field in schema
-        },
-    )
+
+    def column(field: StructField) -> str:
+        value = f"`{field.name}`" if field.name.lower() in present else "NULL"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
+
+    return rows.selectExpr(*map(column, schema))
 
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:

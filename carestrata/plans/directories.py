@@ -36,14 +36,19 @@ def _crosswalk(entity: str, prefix: str, messages: DataFrame, extract: DataFrame
     return merged.select(master_id.alias(f"mpi_{entity}_id"), hl7_id, csv_id, *attributes, feeds.alias("source_priority"))
 
 
-def provider_crosswalk(sources: Sources) -> DataFrame:
-    """Providers match on name and organization, spelt `LAST|FIRST|org` by HL7 and `NAME|org` by the directory."""
+def provider_crosswalk(sources: Sources, by_full_name: bool = False) -> DataFrame:
+    """Providers match on name and organization, spelt `LAST|FIRST|org` by HL7 and `NAME|org` by the directory.
+
+    The two spellings hardly ever meet. `by_full_name` spells HL7 names `FIRST LAST` so that they do, which changes
+    the master ids of HL7 providers.
+    """
     parts = {part: [f"{role}_{part}" for role in CLINICIAN_ROLES] for part in ("id", "last_name", "first_name")}
     last, first = (F.upper(first_filled(*parts[part])) for part in ("last_name", "first_name"))
+    name = [F.concat_ws(" ", first, last)] if by_full_name else [last, first]
     messages = project(
-        sources.segment("PV1", "loc_facility", *(name for names in parts.values() for name in names)),
+        sources.segment("PV1", "loc_facility", *(column for columns in parts.values() for column in columns)),
         id=first_filled(*parts["id"]),
-        match_key=hash_key(last, first, "loc_facility", separator="|"),
+        match_key=hash_key(*name, "loc_facility", separator="|"),
         provider_name=F.trim(F.concat_ws(", ", last, first)),
         organization_id="loc_facility",
     )

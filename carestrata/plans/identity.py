@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.functions.text import ColumnOrName, hash_key, is_identified, trim_to_null
+from carestrata.functions.text import ColumnOrName, as_column, hash_key, is_identified, trim_to_null
 from carestrata.functions.times import iso_wall_clock
 from carestrata.operators.components import connected_components
 from carestrata.operators.lookup import lookup
@@ -29,11 +29,18 @@ def with_master_id(
     Mapping never adds or drops a row: of several master ids for one source id, the least counts.
     """
     if patient_map is None:
-        return rows.withColumn("mpi_id", F.coalesce(fallback))
+        return rows.withColumn("mpi_id", as_column(fallback))
     masters = patient_map.groupBy(*SOURCE_KEY).agg(F.min("mpi_id").alias("master_id"))
     return lookup(rows, masters, SOURCE_KEY).withColumn("mpi_id", F.coalesce("master_id", fallback)).drop("master_id")
 
 
+def patient_map_from_columns(masters: DataFrame) -> DataFrame:
+    """A patient map from a table with one row per `mpi_id` and columns such as `hl7_patient_id` for the feeds' ids."""
+    columns = {f"{feed.lower()}_patient_id": feed for feed in (CSV, HL7, CCDA)}
+    by_feed = project(masters, "mpi_id", **{feed: name for name, feed in columns.items() if name in masters.columns})
+    return by_feed.unpivot("mpi_id", None, *SOURCE_KEY).where("source_patient_id IS NOT NULL")
+
+
 def identity_records(sources: Sources) -> DataFrame:
     """What each record that names a patient says about who that is. Of an HL7 message, the first PID counts."""
     extract = project(

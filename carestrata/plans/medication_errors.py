@@ -6,9 +6,10 @@ once, at its latest time; an undated occurrence counts as later than any other.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestrata.functions.numbers import rate
@@ -19,11 +20,15 @@ from carestrata.operators.lookup import lookup
 from carestrata.operators.ranking import keep_best
 from carestrata.operators.shape import project, union_all
 from carestrata.operators.timeline import nearest_span
+from carestrata.sources.feeds import SCHEMAS
 from carestrata.sources.parsed import ARRIVAL, HL7, Reads, Sources
 
 ENCOUNTER_PADDING = timedelta(hours=48)
 HORIZON_START = datetime(2008, 1, 1)
 
+# Sample pairs of a drug code and a diagnosis code, to start a rule table from. They are not clinical advice.
+SAMPLE_RULES = (("314076", "314529007"), ("106892", "73595000"), ("310798", "160903007"))
+
 # The clinical context of an error, reported as 'UNKNOWN' where its rule gives none.
 CONTEXT_COLUMNS = ("severity", "reaction", "ordering_provider_id")
 
@@ -150,6 +155,15 @@ def drug_allergy_errors(prescribed: DataFrame, allergic: DataFrame) -> DataFrame
     )
 
 
+def rule_table(spark: SparkSession, pairs: Iterable[tuple[str, str]] = SAMPLE_RULES) -> DataFrame:
+    """A `contraindication_rules` table from pairs of drug and diagnosis, numbered in the order given."""
+    rules = [
+        (drug, diagnosis, f"CONTRA_RULE_{number:03d}", f"Med {drug} contraindicated with Dx {diagnosis}")
+        for number, (drug, diagnosis) in enumerate(pairs, 1)
+    ]
+    return spark.createDataFrame(rules, SCHEMAS["contraindication_rules"])
+
+
 def contraindication_errors(prescribed: DataFrame, diagnosed: DataFrame, rules: DataFrame) -> DataFrame:
     """Medications that contain a rule's drug exactly, for patients who ever had its diagnosis in any case.
 

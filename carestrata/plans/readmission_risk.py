@@ -83,8 +83,8 @@ def examples(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     )
     history = _history(known)
     people = best_record_per_patient(patients).select("patient_id", "birth_date", "gender")
-    described = lookup(discharges, history, {"patient_id": "patient_id", "day": _day("discharge_date")})
-    described = lookup(described, people, {"patient_id": F.trim("patient_id")})
+    patient_days = lookup(history, people, {"patient_id": F.trim("patient_id")})
+    described = lookup(discharges, patient_days, {"patient_id": "patient_id", "day": _day("discharge_date")})
 
     age = F.least(F.greatest((_day("discharge_date") - _day("birth_date")) / 365.25, F.lit(0)), F.lit(110))
     features = {

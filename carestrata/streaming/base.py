@@ -15,7 +15,7 @@ from carestrata.operators.shape import union_all
 from carestrata.sources.feeds import SCHEMAS, Feeds, table_path
 from carestrata.sources.folders import file_stream_reader
 from carestrata.storage.location import Location
-from carestrata.storage.scratch import scratch_scope
+from carestrata.storage.scratch import scratch_scope, stage
 from carestrata.storage.warehouse import Warehouse
 
 Streams = Mapping[str, DataFrame]
@@ -73,7 +73,7 @@ class StreamJob(ABC):
 class BatchwiseJob(StreamJob):
     """A job that gets each micro-batch as `Feeds` and runs the ordinary batch plans on it.
 
-    All its feeds travel in one query, each in a column of its own, so one checkpoint gives a consistent cut.
+    All its feeds travel in one query, so one checkpoint gives a consistent cut.
     """
 
     @abstractmethod
@@ -81,15 +81,14 @@ class BatchwiseJob(StreamJob):
         """Apply one micro-batch. It may be called again with the same rows and number after a stop."""
 
     def _writer(self, streams: Streams) -> DataStreamWriter:
-        tagged = (streams[name].select(F.lit(name).alias("feed"), F.struct("*").alias(name)) for name in self.feeds)
+        tagged = (streams[name].withColumn("feed", F.lit(name)) for name in self.feeds)
         return union_all(*tagged).writeStream.foreachBatch(self._handle)
 
     def _handle(self, rows: DataFrame, batch: int) -> None:
         spark = self.warehouse.spark
-        rows.persist()
-        try:
-            tables = {name: rows.where(F.col("feed") == name).select(f"{name}.*") for name in self.feeds}
-            with scratch_scope(spark):
-                self.process(Feeds.from_frames(spark, tables, self._fixed), batch)
-        finally:
-            rows.unpersist()
+        with scratch_scope(spark):
+            if len(self.feeds) > 1:
+                # Spark hands a batch over as one opaque scan, so reading one feed of it would read them all.
+                rows = stage(rows, partition_by=["feed"])
+            tables = {name: rows.where(F.col("feed") == name) for name in self.feeds}
+            self.process(Feeds.from_frames(spark, tables, self._fixed), batch)

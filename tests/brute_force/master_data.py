@@ -14,7 +14,6 @@ from tests.brute_force.values import (
     known,
     md5,
     number,
-    pick,
     trim,
     upper,
     wall,

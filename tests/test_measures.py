@@ -5,10 +5,23 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
-from carestrata.plans import adverse_events, allergies, encounters, followup, immunization, medication_errors, readmission
+import pyarrow.parquet as pq
+
+from carestrata import Sources
+from carestrata.plans import (
+    adverse_events,
+    allergies,
+    directories,
+    encounters,
+    followup,
+    identity,
+    immunization,
+    medication_errors,
+    readmission,
+)
 from tests.brute_force.values import RUN_TIME, utc
-from tests.builders import extract, sources_of
-from tests.support import assert_rows, frame
+from tests.builders import csv_file, extract, hl7_file, msh, segment, sources_of
+from tests.support import assert_rows, frame, write_tables
 
 
 def visit(encounter_id, patient, start, stop=None, kind="inpatient", **others) -> dict:
@@ -76,6 +89,40 @@ def test_a_patient_map_with_repeated_ids_adds_no_rows(spark):
     assert_rows(followup.post_discharge_contacts(sources, patient_map).select("mpi_id"), [("M1",), ("B",)])
 
 
+def test_a_patient_map_can_be_given_with_one_column_per_feed(spark):
+    masters = frame(spark, "mpi_id string, hl7_patient_id string, csv_patient_id string", [("M1", "H", "C"), ("M2", None, "D")])
+    assert_rows(identity.patient_map_from_columns(masters), [("M1", "HL7", "H"), ("M1", "CSV", "C"), ("M2", "CSV", "D")])
+
+
+def test_providers_of_both_feeds_meet_when_matched_by_full_name(spark):
+    sources = sources_of(
+        spark,
+        hl7_files=[hl7_file("a.hl7", msh(), segment("PV1", {3: "^^^F1", 7: "D1^Roe^Alex"}))],
+        csv_lines=csv_file("providers.csv", "header", "C1,F1,Alex Roe"),
+    )
+    assert_rows(directories.provider_crosswalk(sources).select("source_priority"), [("CSV",), ("HL7",)])
+    assert_rows(directories.provider_crosswalk(sources, by_full_name=True).select("source_priority"), [("CSV>HL7",)])
+
+
+def test_a_column_that_the_allergy_table_lacks_is_null(spark, tmp_path):
+    folder = write_tables(tmp_path, {"csv_allergies": extract({"allergy_type": "allergy", "category": "food"})})
+    file = f"{folder}/csv_allergies.parquet/part-0.parquet"
+    pq.write_table(pq.read_table(file).drop_columns(["allergy_type"]), file)
+    assert_rows(allergies.conformed_allergies(Sources.from_tables(spark, folder)).select("category_raw"), [("food",)])
+
+
+def test_a_hand_written_rule_table(spark):
+    sources = sources_of(
+        spark,
+        csv_medications=extract(*({"patient": patient, "description": "Warfarin 5 mg"} for patient in "AB")),
+        csv_conditions=extract({"patient": "A", "code": "i61"}),
+    )
+    rules = medication_errors.rule_table(spark, [("WARFARIN", "I61"), ("Warfarin", "I61")])
+    inputs = medication_errors.medications(sources), medication_errors.diagnoses(sources)
+    found = medication_errors.contraindication_errors(*inputs, rules)
+    assert_rows(found.select("error_rule_code", "condition_code"), [("CONTRA_RULE_002", "i61")])
+
+
 def test_two_patients_reacting_to_one_drug_are_one_agent(spark):
     records = ({"patient": patient, "start_raw": "2024-01-05", "description": "Aspirin (substance)"} for patient in "AB")
     events = adverse_events.ade_events(allergies.silver_allergy_from_feeds(sources_of(spark, csv_allergies=extract(*records))))
