@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving and a half-hour offset, since no result may depend on the zone."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "1500m",
