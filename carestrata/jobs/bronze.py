@@ -64,7 +64,12 @@ def load_csv(lines: DataFrame, warehouse: Warehouse) -> Tables:
 
 
 def load_checked(
-    lines: DataFrame, warehouse: Warehouse, table: str, columns: Sequence[str], delimiter: str = ",", header: bool = True
+    lines: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    columns: Sequence[str],
+    delimiter: str = ",",
+    header: bool = True,
 ) -> Tables:
     """Write the lines that fit `columns` as `table`, and the others with their reason as `<table>_quarantine`."""
     rows = extracts.checked_rows(lines, columns, delimiter, header).withColumn("accepted", F.isnull("reject_reason"))

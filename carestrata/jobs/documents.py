@@ -37,7 +37,9 @@ class DocumentLoad:
     totals: dict[str, int]
 
 
-def load_documents(files: DataFrame, warehouse: Warehouse, run_time: datetime, keep_others: bool = True) -> DocumentLoad:
+def load_documents(
+    files: DataFrame, warehouse: Warehouse, run_time: datetime, keep_others: bool = True
+) -> DocumentLoad:
     """Apply the latest delivery of each document in `files` to the stored tables.
 
     Every such file loses its stored rows in all tables, also where it now has none or is rejected. Rows of other

@@ -65,6 +65,9 @@ def merge_all(sources: Sources, warehouse: Warehouse, run_time: datetime) -> Non
     """Run all the merges and upserts above, parsing each feed once."""
     with scratch_scope(warehouse.spark):
         sources = sources.parsed_once(patients.READS, identity.READS, directories.READS)
-        merges = [partial(merge_patients, sources, warehouse, run_time), partial(upsert_patient_dim, sources, warehouse)]
+        merges = [
+            partial(merge_patients, sources, warehouse, run_time),
+            partial(upsert_patient_dim, sources, warehouse),
+        ]
         merges += [partial(upsert_directory, one, sources, warehouse, run_time) for one in directories.DIRECTORIES]
         concurrently(warehouse.spark, merges)

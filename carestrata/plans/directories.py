@@ -32,8 +32,8 @@ def _crosswalk(entity: str, prefix: str, messages: DataFrame, extract: DataFrame
     )
     merged = records.groupBy("match_key").agg(*(F.max(name).alias(name) for name in (hl7_id, csv_id, *attributes)))
     feeds = F.concat_ws(">", F.when(F.isnotnull(csv_id), CSV), F.when(F.isnotnull(hl7_id), HL7))
-    master_id = hash_key(F.lit(prefix), "match_key")
-    return merged.select(master_id.alias(f"mpi_{entity}_id"), hl7_id, csv_id, *attributes, feeds.alias("source_priority"))
+    master_id = hash_key(F.lit(prefix), "match_key").alias(f"mpi_{entity}_id")
+    return merged.select(master_id, hl7_id, csv_id, *attributes, feeds.alias("source_priority"))
 
 
 def provider_crosswalk(sources: Sources, by_full_name: bool = False) -> DataFrame:

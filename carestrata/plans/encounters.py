@@ -88,7 +88,7 @@ def silver_encounters(sources: Sources, csv_id_column: str = "id") -> DataFrame:
 
 
 def stays(encounters: DataFrame, *kept: str) -> DataFrame:
-    """`silver_encounters` reduced to who stayed when, with the encounter id as `term`. Ids that name nothing are null."""
+    """`silver_encounters` as who stayed when, with the encounter id as `term`. Ids that name nothing are null."""
     return project(
         encounters,
         *kept,

@@ -15,7 +15,9 @@ from carestrata.sources.hl7_fields import component, split_line
 from carestrata.sources.parsed import ARRIVAL, Sources
 
 # The columns of an extract that hold the id of another entity.
-REFERENCES = {"patient": "patients", "encounter": "encounters"}
+FOREIGN_KEYS = {"patient": "patients", "encounter": "encounters"}
+
+SEGMENT_NAME = "[A-Z][A-Z0-9]{2}"
 
 
 def orphan_records(sources: Sources) -> DataFrame:
@@ -26,10 +28,10 @@ def orphan_records(sources: Sources) -> DataFrame:
     mentions = []
     for entity in SPLIT_ENTITIES:
         rows = sources.extract(entity)
-        labels = {column: F.lit(column) for column in REFERENCES if column in rows.columns}
-        mentions += [project(rows, entity=F.lit(entity), refers_to=labels[name], id=or_empty(name)) for name in labels]
+        held = [name for name in FOREIGN_KEYS if name in rows.columns]
+        mentions += [project(rows, entity=F.lit(entity), refers_to=F.lit(name), id=or_empty(name)) for name in held]
     mentioned = union_all(*mentions).groupBy("entity", "refers_to", "id").count()
-    ids = (project(sources.extract(entity), "id", refers_to=F.lit(name)) for name, entity in REFERENCES.items())
+    ids = (project(sources.extract(entity), "id", refers_to=F.lit(name)) for name, entity in FOREIGN_KEYS.items())
     described = union_all(*ids).distinct().withColumn("described", F.lit(True))
 
     blank = F.col("id") == ""
@@ -61,7 +63,7 @@ def message_health(sources: Sources) -> DataFrame:
         content=F.md5(F.array_join("lines", "\n")),
         without_patient=~or_default(is_identified("patient_id"), False),
         with_several_patients=F.array_size(segments_of_type("lines", "PID")) > 1,
-        with_damaged_lines=F.exists("lines", lambda line: ~matches(F.substring_index(line, "|", 1), "[A-Z][A-Z0-9]{2}")),
+        with_damaged_lines=F.exists("lines", lambda line: ~matches(F.substring_index(line, "|", 1), SEGMENT_NAME)),
     )
     faults = ("without_patient", "with_several_patients", "with_damaged_lines")
     return described.groupBy("sending_facility", "message_type").agg(

@@ -41,6 +41,11 @@ def _document_encounter_id() -> Column:
     return F.concat("code", F.lit(":"), key_text("start_iso"))
 
 
+def _by_master_id(records: DataFrame, patient_map: DataFrame | None) -> DataFrame:
+    described = records.drop("source_patient_id", ARRIVAL).columns
+    return with_master_id(records, patient_map).select("mpi_id", *described, ARRIVAL)
+
+
 def encounter_union(sources: Sources, patient_map: DataFrame | None = None) -> DataFrame:
     """One row per encounter record, with master id, instants, and the facility, provider and payer."""
     extract = project(
@@ -75,9 +80,7 @@ def encounter_union(sources: Sources, patient_map: DataFrame | None = None) -> D
         admit_ts=as_utc("start_iso"),
         discharge_ts=as_utc("stop_iso"),
     )
-    described = ("source_system", "encounter_class", "admit_ts", "discharge_ts", "facility_id", "provider_id", "payer_id")
-    records = with_master_id(union_all(extract, messages, documents), patient_map)
-    return records.select(*_ENCOUNTER_KEY, *described, ARRIVAL)
+    return _by_master_id(union_all(extract, messages, documents), patient_map)
 
 
 def discharge_notifications(sources: Sources, patient_map: DataFrame | None = None) -> DataFrame:
@@ -108,8 +111,7 @@ def discharge_notifications(sources: Sources, patient_map: DataFrame | None = No
         source_system=F.lit(CCDA),
         notif_type=F.lit("CCDA_DISCHARGE_INST"),
     )
-    records = with_master_id(union_all(messages, documents), patient_map)
-    return records.select(*_ENCOUNTER_KEY, "notif_ts", "source_system", "notif_type", ARRIVAL)
+    return _by_master_id(union_all(messages, documents), patient_map)
 
 
 def post_discharge_contacts(
@@ -126,8 +128,7 @@ def post_discharge_contacts(
         contact_type=F.when(matches(reason, FOLLOW_UP_REASONS, whole_reason), FOLLOW_UP).otherwise(OTHER),
         source_system=F.lit(CSV),
     )
-    records = with_master_id(contacts, patient_map)
-    return records.select(*_ENCOUNTER_KEY, "contact_ts", "contact_type", "source_system", ARRIVAL)
+    return _by_master_id(contacts, patient_map)
 
 
 SILVER_TABLES = {
@@ -190,7 +191,8 @@ def accountable_flags(flags: DataFrame, encounters: DataFrame) -> DataFrame:
     """Add the provider, facility and payer of each notification's encounter, from its latest admitted record."""
     usable = encounters.where(is_identified("mpi_id") & F.isnotnull("encounter_id"))
     order = [F.desc_nulls_last("admit_ts"), *map(F.asc_nulls_last, _ACCOUNTABLE)]
-    return lookup(flags, keep_best(usable, _ENCOUNTER_KEY, order).select(*_ENCOUNTER_KEY, *_ACCOUNTABLE), _ENCOUNTER_KEY)
+    latest = keep_best(usable, _ENCOUNTER_KEY, order).select(*_ENCOUNTER_KEY, *_ACCOUNTABLE)
+    return lookup(flags, latest, _ENCOUNTER_KEY)
 
 
 def followup_monthly(accountable: DataFrame) -> DataFrame:

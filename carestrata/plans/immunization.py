@@ -112,25 +112,26 @@ def bare_shots(sources: Sources) -> DataFrame:
 
 
 def immunization_union(sources: Sources) -> DataFrame:
-    """One row per shot, with `SHOT_COLUMNS` and `arrival`; repeats stay. Shots are dated by day, so `imm_ts` is null."""
+    """One row per shot, with `SHOT_COLUMNS` and `arrival`. Shots are dated by day, so `imm_ts` is null."""
     detailed = with_encounter_details(with_patient_details(extract_shots(sources), sources), sources)
     shots = with_document_shots(detailed, sources).withColumn("imm_ts", F.lit(None).cast("timestamp_ntz"))
     return shots.select(*SHOT_COLUMNS, ARRIVAL)
 
 
-def _listed(position: int) -> Column:
-    by_code = F.map_from_arrays(F.lit(list(VACCINES)), F.lit([vaccine[position] for vaccine in VACCINES.values()]))
-    return F.try_element_at(by_code, "code")
+def _listed(values: list[str]) -> Column:
+    """Of one value for each of `VACCINES`, that of the row's code; null for an unlisted code."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(VACCINES)), F.lit(values)), "code")
 
 
 def _clinical_group() -> Column:
-    return or_default(_listed(0), OTHER_GROUP)
+    return or_default(_listed([group for group, _ in VACCINES.values()]), OTHER_GROUP)
 
 
 def dim_vaccine(shots: DataFrame) -> DataFrame:
     """Each observed code with its group and name. An unlisted code is named by the least of its descriptions."""
     observed = shots.groupBy("code").agg(F.min("description").alias("description"))
-    return project(observed, "code", clinical_group=_clinical_group(), vaccine_name=F.coalesce(_listed(1), "description"))
+    name = F.coalesce(_listed([name for _, name in VACCINES.values()]), "description")
+    return project(observed, "code", clinical_group=_clinical_group(), vaccine_name=name)
 
 
 def dim_date(shots: DataFrame) -> DataFrame:
@@ -154,8 +155,8 @@ def dim_location(shots: DataFrame) -> DataFrame:
 
 def enriched_shots(shots: DataFrame, vaccines: DataFrame) -> DataFrame:
     """The dated shots, each with the group and name that `dim_vaccine` gives its code."""
-    dated = shots.where("imm_date IS NOT NULL")
-    return lookup(dated.select("patient_id", "patient_name", *SLICE, "encounter_id", "imm_date", "code"), vaccines, ["code"])
+    described = shots.select("patient_id", "patient_name", *SLICE, "encounter_id", "imm_date", "code")
+    return lookup(described.where("imm_date IS NOT NULL"), vaccines, ["code"])
 
 
 def coverage(shots: DataFrame) -> DataFrame:

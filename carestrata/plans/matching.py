@@ -55,7 +55,9 @@ RULES = (
     Rule("SIMILAR_NAME_DOB", 0.9, ("first_name", "dob"), similar="last_name", unambiguous=("sex",)),
     Rule("NAME_ADDRESS", 0.85, ("first_name", "last_name", "street", "postal_code"), unambiguous=("dob", "sex")),
     Rule("PART_NAME_DOB_ADDRESS", 0.85, ("first_name", "dob", "street", "postal_code"), unambiguous=("sex",)),
-    Rule("PART_NAME_DOB_ADDRESS", 0.8, ("last_name", "dob", "street", "postal_code"), unambiguous=("first_name", "sex")),
+    Rule(
+        "PART_NAME_DOB_ADDRESS", 0.8, ("last_name", "dob", "street", "postal_code"), unambiguous=("first_name", "sex")
+    ),
 )
 UNMATCHED, CONFLICTING = "UNMATCHED", "CONFLICTING_RECORDS"
 
@@ -104,26 +106,32 @@ def _variants(sources: Sources) -> DataFrame:
     return described.groupBy(*described.columns).agg(F.count("*").alias("records"))
 
 
+def _all_present(*fields: str) -> Column:
+    return F.isnotnull(F.concat(*fields))
+
+
 def _digest(*parts: Column | str) -> Column:
     return F.unhex(F.md5(F.concat_ws("|", *parts)))
 
 
 def _match_keys(variants: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per variant and 128-bit key, with the `rule` that made it, hashes of the fields that this rule wants
-    unambiguous and, for a rule about similar names, the `name` that is still to be compared."""
+    """One row per variant and 128-bit `key`, with the number of the `rule` that made it.
+
+    Each row also has hashes of the fields that its rule wants unambiguous and, under a rule about similar names,
+    the `name` that is still to be compared.
+    """
     names = ("first_name", "last_name")
-    in_any_order = F.when(F.isnotnull(F.concat(*names)), F.concat_ws("|", F.least(*names), F.greatest(*names)))
+    in_any_order = F.when(_all_present(*names), F.concat_ws("|", F.least(*names), F.greatest(*names)))
 
     def holding(number: int, rule: Rule) -> Column:
-        guards = (
-            F.when(F.lit(name in rule.unambiguous) & F.isnotnull(name), F.xxhash64(name)).alias(name) for name in GUARDS
-        )
+        applies = _all_present(*rule.equal, *([rule.similar] if rule.similar else []))
+        hashed = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in rule.unambiguous}
         return F.struct(
             F.lit(number).alias("rule"),
-            F.when(F.isnotnull(F.concat(*rule.equal, rule.similar or "node")), F.concat_ws("|", *rule.equal)).alias("equal"),
+            F.when(applies, F.concat_ws("|", *rule.equal)).alias("equal"),
             (F.col("identifiers") if rule.shared_id else F.array(F.lit(""))).alias("identifiers"),
             (F.col(rule.similar) if rule.similar else F.lit(None)).alias("name"),
-            *guards,
+            *(hashed.get(name, F.lit(None)).alias(name) for name in GUARDS),
         )
 
     holdings = F.inline(F.array(*(holding(number, rule) for number, rule in enumerate(rules))))
@@ -184,9 +192,9 @@ def _links(holders: DataFrame) -> DataFrame:
     )
 
 
-def _scored(links: DataFrame, usual: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _scored(links: DataFrame, source_ids: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     for end, described in (("node", "own"), ("partner", "other")):
-        links = lookup(links, usual.withColumnRenamed("description", described), {"node": end}, "inner")
+        links = lookup(links, source_ids.withColumnRenamed("description", described), {"node": end}, "inner")
     confidence = F.get(F.lit([rule.confidence for rule in rules]), "rule") * or_default(_agreement(), 1.0)
     method = F.get(F.lit([rule.method for rule in rules]), "rule")
     return project(links, "node", "partner", match_method=method, confidence_score=F.round(confidence, 4))

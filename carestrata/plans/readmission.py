@@ -36,8 +36,9 @@ def index_discharges(encounters: DataFrame) -> DataFrame:
 def next_admissions(encounters: DataFrame, patient: str, kinds: dict[str, Column], days: int) -> DataFrame:
     """The `index_discharges`, each with the same patient's next admission of each kind within `days`."""
     admissions = _classified(encounters).where(is_identified(patient))
+    discharges = index_discharges(encounters)
     return next_event_times(
-        index_discharges(encounters), admissions, [patient], "discharge_ts", "admit_ts", kinds, within=timedelta(days=days)
+        discharges, admissions, [patient], "discharge_ts", "admit_ts", kinds, within=timedelta(days=days)
     )
 
 

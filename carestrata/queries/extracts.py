@@ -33,4 +33,5 @@ def csv_checked_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allergy_extract_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allergy extracts read by header name, whatever columns each delivery has."""
-    return extracts.bind_by_header(extracts.entity_lines(_lines(spark, data_dir), "allergies"), extracts.ALLERGY_HEADERS)
+    lines = extracts.entity_lines(_lines(spark, data_dir), "allergies")
+    return extracts.bind_by_header(lines, extracts.ALLERGY_HEADERS)

@@ -122,7 +122,8 @@ ALLERGIES = _segment(
     "list_min(string_split(reaction_raw, '~')) AS reaction_first",
     "array_to_string(list_sort(string_split(reaction_raw, '~')), ', ') AS reaction_list",
     _time(6, "id_dt"),
-    rf"if(regexp_matches(id_dt_raw, '^\d{{14}}'), {_leading('id_dt_raw', 14)}, {_leading('id_dt_raw', 8)}) AS id_dt_ntz",
+    rf"if(regexp_matches(id_dt_raw, '^\d{{14}}'), {_leading('id_dt_raw', 14)}, {_leading('id_dt_raw', 8)})"
+    " AS id_dt_ntz",
     f"({_leading('id_dt_raw', 8)})::DATE AS id_dt_date",
     "id_list AS patient_id_list",
 )

@@ -43,7 +43,9 @@ def readmission_patient_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients of the readmission fact, with a reported gender and birth date keys."""
     sources = Sources.from_tables(spark, data_dir).parsed_once(patients.READS, encounters.READS)
     discharges = readmission.index_discharges(encounters.silver_encounters(sources))
-    return measures.build_readmission_patient_dim(patients.silver_patients(sources), discharges, scratch_warehouse(spark))
+    return measures.build_readmission_patient_dim(
+        patients.silver_patients(sources), discharges, scratch_warehouse(spark)
+    )
 
 
 def readmission_by_master_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,14 +54,14 @@ def stream_silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed encounters, notifications and contacts, stacked as one table of events."""
     job = _caught_up(EventStream, spark, data_dir)
 
-    def events(label: str, table: str, **columns: str) -> DataFrame:
+    def events(label: str, table: str, event_ts: str, **columns: str) -> DataFrame:
         shared = {name: name for name in ("mpi_id", "encounter_id", "source_system")}
-        return project(job.silver(table), silver_table=F.lit(label), **shared, **columns)
+        return project(job.silver(table), silver_table=F.lit(label), **shared, event_ts=event_ts, **columns)
 
     return union_all(
-        events("encounter", "encounter_union", event_ts="admit_ts", end_ts="discharge_ts", event_type="encounter_class"),
-        events("notification", "discharge_notifications", event_ts="notif_ts", event_type="notif_type"),
-        events("contact", "post_discharge_contacts", event_ts="contact_ts", event_type="contact_type"),
+        events("encounter", "encounter_union", "admit_ts", end_ts="discharge_ts", event_type="encounter_class"),
+        events("notification", "discharge_notifications", "notif_ts", event_type="notif_type"),
+        events("contact", "post_discharge_contacts", "contact_ts", event_type="contact_type"),
     )
 
 

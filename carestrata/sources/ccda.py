@@ -128,9 +128,9 @@ def _entries(name: str) -> Column:
 
     def narrative(section: Column) -> Column:
         rows = ccda_narrative.table_rows(section["table"], domain.columns, domain.description_headers)
-        if domain.reads_list:
-            rows = _first_with_rows(F.array(rows, F.transform(section["items"], lambda text: row({"description": text}))))
-        return rows
+        if not domain.reads_list:
+            return rows
+        return _first_with_rows(F.array(rows, F.transform(section["items"], lambda text: row({"description": text}))))
 
     per_section = F.transform(sections, statements)
     structured = F.transform(F.flatten(per_section), lambda statement: row(domain.fields(statement)))

@@ -41,7 +41,7 @@ def table_rows(
     headers = F.when(self_headed, F.get(own_rows, 0)).otherwise(table["head"])
     rows = F.when(self_headed, F.slice(own_rows, 2, F.array_size(own_rows)))
     rows = rows.otherwise(F.coalesce(table["body_rows"], own_rows))
-    synonyms = {name: names for name, names in {**HEADERS, "description": description_headers}.items() if name in columns}
+    synonyms = {name: HEADERS[name] for name in columns if name in HEADERS} | {"description": description_headers}
 
     def places_in(lowered: Column) -> Column:
         chosen = (F.get(F.array_intersect(F.lit(list(names)), lowered), 0) for names in synonyms.values())

@@ -92,9 +92,8 @@ def split_records(lines: DataFrame) -> DataFrame:
 
 def entity_table(records: DataFrame, entity: str) -> DataFrame:
     """One entity's `split_records` under their column names, with file, row number and load time."""
-    values = {name: F.get("field_values", i) for i, name in enumerate(ENTITY_COLUMNS[entity])}
-    lineage = {name: name for name in (*LINEAGE, "load_ts")}
-    return project(records.where(F.col("entity") == entity), **values, **lineage)
+    values = (f"get(field_values, {i}) AS `{name}`" for i, name in enumerate(ENTITY_COLUMNS[entity]))
+    return records.where(F.col("entity") == entity).selectExpr(*values, *LINEAGE, "load_ts")
 
 
 def read_entity(lines: DataFrame, entity: str) -> DataFrame:

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.arrays import let, split_before
 from carestrata.functions.reuse import built_once
 from carestrata.functions.text import ColumnOrName, or_empty
+from carestrata.operators.fill import forward_fill
 from carestrata.operators.shape import project
 from carestrata.sources.hl7_fields import SEGMENTS, component, field_columns, repetitions, split_line
 
@@ -85,19 +86,15 @@ def _message_blocks() -> Column:
 
 
 def messages_from_lines(lines: DataFrame) -> DataFrame:
-    """`messages` from a stored table of `raw_lines`, such as the one that streaming ingestion fills.
-
-    The row number of each MSH is carried down its file, so a window holds one file, as one input row did before.
-    """
-    so_far = Window.partitionBy("filename").orderBy("file_row_number").rowsBetween(Window.unboundedPreceding, 0)
+    """`messages` from a stored table of `raw_lines`, such as the one that streaming ingestion fills."""
     opens = (F.col("segment_type") == "MSH") | (F.col("file_row_number") == 1)
+    opened = lines.withColumn("first_row", F.when(opens, F.col("file_row_number")))
     in_order = F.sort_array(F.collect_list(F.struct("file_row_number", or_empty("line").alias("text"))))
-    framed = (
-        lines.withColumn("first_row", F.last(F.when(opens, F.col("file_row_number")), ignorenulls=True).over(so_far))
+    return _identified(
+        forward_fill(opened, ["filename"], "file_row_number", "first_row")
         .groupBy("filename", "load_ts", "first_row")
         .agg(in_order["text"].alias("lines"))
     )
-    return _identified(framed)
 
 
 def _identified(blocks: DataFrame) -> DataFrame:

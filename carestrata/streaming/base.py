@@ -21,7 +21,9 @@ from carestrata.storage.warehouse import Warehouse
 Streams = Mapping[str, DataFrame]
 
 
-def table_streams(spark: SparkSession, folder: str, names: Iterable[str], files_per_batch: int | None = None) -> Streams:
+def table_streams(
+    spark: SparkSession, folder: str, names: Iterable[str], files_per_batch: int | None = None
+) -> Streams:
     """Feed tables as streams with their declared schemas. A table grows by new files in `<name>.parquet/`."""
 
     def stream(name: str) -> DataFrame:

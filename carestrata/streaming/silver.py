@@ -17,7 +17,7 @@ from carestrata.session import concurrently
 from carestrata.sources import ccda
 from carestrata.sources.feeds import Feeds
 from carestrata.sources.parsed import ARRIVAL, CCDA, Reads, Sources
-from carestrata.storage.scratch import stage
+from carestrata.storage.scratch import stage, stage_all
 from carestrata.storage.warehouse import Tables, Warehouse
 from carestrata.streaming.base import BatchwiseJob
 
@@ -37,7 +37,9 @@ class SilverLog:
         return dict(zip(tables, concurrently(self.warehouse.spark, appends)))
 
     def current(self, table: str) -> DataFrame:
-        rows = self.warehouse.read(table)
+        return self.without_replaced(self.warehouse.read(table))
+
+    def without_replaced(self, rows: DataFrame) -> DataFrame:
         from_document = F.col(f"{ARRIVAL}.feed") == CCDA
         delivery = f"{ARRIVAL}.file", f"{ARRIVAL}.load_ts"
         documented = ccda.of_latest_delivery(rows.where(from_document), self.warehouse.read(_DELIVERIES), *delivery)
@@ -78,15 +80,15 @@ class AffectedKeys:
         self._batch, self._key, self._values = batch, key, values
 
     def among(self, rows: DataFrame) -> DataFrame:
-        """The rows of the affected keys, ready to be read more than once."""
-        if self._values is None:
-            return rows
-        return stage(lookup(rows, self._values, self._key, "left_semi", nulls_match=True))
+        """Those of `rows` that have an affected key."""
+        return rows if self._values is None else lookup(rows, self._values, self._key, "left_semi", nulls_match=True)
 
     def read(self, *tables: str) -> list[DataFrame]:
-        """All current rows of the affected keys in each of the silver tables."""
-        reads = [lambda table=table: self.among(self._batch.current(table)) for table in tables]
-        return concurrently(self._batch.log.warehouse.spark, reads)
+        """All current rows of the affected keys in each of the silver tables, ready to be read more than once."""
+        if self._values is None:
+            return [self._batch.current(table) for table in tables]
+        log = self._batch.log
+        return stage_all(*(log.without_replaced(self.among(rows)) for rows in log.warehouse.read_all(tables).values()))
 
     def replace_in(self, table: str, recomputed: DataFrame) -> DataFrame:
         """Publish a gold table with the rows of the affected keys replaced, and return all of it."""

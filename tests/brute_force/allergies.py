@@ -91,9 +91,13 @@ def silver_allergy(conformed):
 def ade_events(silver):
     events = []
     for row in filter(lambda row: row["event_dt"], silver):
-        agent = next(name for name in (row["standard_display"], row["display_group"], row["code"], "UNKNOWN") if name is not None)
+        agent = next(
+            name for name in (row["standard_display"], row["display_group"], row["code"], "UNKNOWN") if name is not None
+        )
         is_drug = int(_is_drug(row, [*PROXY_DRUGS, "WARFARIN", "CODEINE"]))
-        events.append(row | {"agent_norm": _plain(agent.upper()), "is_drug_event": is_drug, "severity_bkt": row["severity"]})
+        events.append(
+            row | {"agent_norm": _plain(agent.upper()), "is_drug_event": is_drug, "severity_bkt": row["severity"]}
+        )
     return [
         min(rows, key=lambda row: (RUN_TIME - row["event_dt"], null_last(row["code"]), row["source_system"]))
         for rows in grouped(events, "mpi_id", lambda row: row["event_dt"].date(), "agent_norm").values()
@@ -116,7 +120,9 @@ class Allergies(Visits):
         for r in self.hl7_al1:
             patient, code = r["patient_id"], trim(r["allergen_code"])
             ids = "MPI-UNKNOWN" if patient is None else f"MPI-HL7-{patient}", patient, patient
-            texts = trim(r["allergen_text"]) or code, None, lower(trim(r["allergy_type_desc"])), trim(r["severity_desc"])
+            texts = (
+                trim(r["allergen_text"]) or code, None, lower(trim(r["allergy_type_desc"])), trim(r["severity_desc"])
+            )
             reaction = trim(r["reaction_first"]) or trim(r["reaction_raw"])
             found.append(("HL7", r["arrival"], *ids, r["id_dt_ntz"], code, *texts, reaction))
         for r in self.extract("allergies"):
@@ -140,7 +146,8 @@ class Allergies(Visits):
         entries = [
             entry
             for entry in self.tables["allergen_map"]
-            if code is not None and lower(entry["iuis_code_text"]) == code.lower() and entry["normalized_display"] is not None
+            if code is not None and lower(entry["iuis_code_text"]) == code.lower()
+            if entry["normalized_display"] is not None
         ]
         order = ("normalized_display", "standard_system", "standard_code")
         return min(entries, key=lambda entry: [null_last(entry[name]) for name in order], default=None)
@@ -216,7 +223,9 @@ class Allergies(Visits):
     @cached_property
     def ade_top_agents(self):
         ranked = _ranked(row["agent_norm"] for row in self.ade_drug_events)
-        return rows_of("drug_name number_of_events agent_rank", [(*agent, rank) for rank, agent in ranked if rank <= 100])
+        return rows_of(
+            "drug_name number_of_events agent_rank", [(*agent, rank) for rank, agent in ranked if rank <= 100]
+        )
 
     @cached_property
     def ade_patient_top_agents(self):

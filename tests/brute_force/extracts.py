@@ -77,17 +77,25 @@ class Extracts(Messages):
         rows = []
         for row in self._data_lines("observations"):
             fields, open_quote = split_line(row["raw_line"])
-            faults = {"empty": not strip(row["raw_line"] or ""), "open_quote": open_quote, "field_count": len(fields) != 9}
+            faults = {
+                "empty": not strip(row["raw_line"] or ""),
+                "open_quote": open_quote,
+                "field_count": len(fields) != 9,
+            }
             reason = next((name for name, found in faults.items() if found), None)
             values = {name: None if field in ("", "NULL") else field for name, field in zip(names, fields)}
-            rows.append(row | {"reject_reason": reason} | (dict.fromkeys(names) if reason else values | {"raw_line": None}))
+            rows.append(
+                row | {"reject_reason": reason} | (dict.fromkeys(names) if reason else values | {"raw_line": None})
+            )
         return rows
 
     @cached_property
     def allergy_extract_conform(self):
         wanted = {name: name for name in ("patient", "code", "description", "category", "severity")}
         wanted |= {"start_raw": "start", "allergy_type": "type", "code_system": "system"}
-        headers = {row["src_filename"]: row["raw_line"] for row in self._lines("allergies") if row["src_row_number"] == 1}
+        headers = {
+            row["src_filename"]: row["raw_line"] for row in self._lines("allergies") if row["src_row_number"] == 1
+        }
         rows = []
         for row in self._data_lines("allergies"):
             by_header = {}

@@ -48,8 +48,14 @@ def _rolled_up(records, entity, prefix, *attributes):
     rows = []
     for (text,), group in grouped([r for r in records if r.get("hl7") or r.get("csv")], "text").items():
         row = {name: max((r[name] for r in group if name in r), default=None) for name in ("hl7", "csv", *attributes)}
-        row |= {f"mpi_{entity}_id": md5(prefix, md5(text)), f"hl7_{entity}_id": row["hl7"], f"csv_{entity}_id": row["csv"]}
-        rows.append(row | {"source_priority": "CSV>HL7" if row["hl7"] and row["csv"] else "CSV" if row["csv"] else "HL7"})
+        row |= {
+            f"mpi_{entity}_id": md5(prefix, md5(text)),
+            f"hl7_{entity}_id": row["hl7"],
+            f"csv_{entity}_id": row["csv"],
+        }
+        rows.append(
+            row | {"source_priority": "CSV>HL7" if row["hl7"] and row["csv"] else "CSV" if row["csv"] else "HL7"}
+        )
     return rows
 
 
@@ -107,7 +113,9 @@ class MasterData(Documents):
         for run_time, run in ((EARLIER_RUN_TIME, self.earlier), (RUN_TIME, self)):
             for patient, row in run.best_patient_records.items():
                 current = stored.setdefault(patient, row | {"created_at": run_time})
-                current |= {name: row[name] for name in PATIENT_TEXTS + PATIENT_VALUES if row[name] not in (None, "Unknown")}
+                current |= {
+                    name: row[name] for name in PATIENT_TEXTS + PATIENT_VALUES if row[name] not in (None, "Unknown")
+                }
                 current["updated_at"] = run_time
         return list(stored.values())
 
@@ -119,13 +127,25 @@ class MasterData(Documents):
             ("CSV", r["id"], r["first_name"], r["last_name"], day(wall(r["birthdate"], ISO)), r["gender"], r["arrival"])
             for r in self.extract("patients")
         ]
-        records += [("HL7", r["patient_id"], r["first_name"], r["last_name"], r["dob_date"], r["sex"], r["arrival"]) for r in pids]
         records += [
-            ("CCDA", r["patient_id"], r["given_name"], r["family_name"], r["date_of_birth"], r["gender_code"], r["arrival"])
+            ("HL7", r["patient_id"], r["first_name"], r["last_name"], r["dob_date"], r["sex"], r["arrival"])
+            for r in pids
+        ]
+        records += [
+            (
+                "CCDA",
+                r["patient_id"],
+                r["given_name"],
+                r["family_name"],
+                r["date_of_birth"],
+                r["gender_code"],
+                r["arrival"],
+            )
             for r in self.ccda_demographics
         ]
         rows = []
-        for (feed, patient), group in grouped([dict(zip(names, r)) for r in records if known(r[1])], *names[:2]).items():
+        identified = [dict(zip(names, record)) for record in records if known(record[1])]
+        for (feed, patient), group in grouped(identified, *names[:2]).items():
             row = last_arrived(group)
             row |= {name: upper(trim(row[name])) for name in ("first_name", "last_name", "sex")}
             traits = [row[name] for name in names[2:6]]
@@ -164,10 +184,14 @@ class MasterData(Documents):
         for listed in lists:
             merged = set().union(*(cluster_of.get(one, {one}) for one in map(trim, listed) if known(one)))
             cluster_of |= dict.fromkeys(merged, merged)
-        return [{"identifier": one, "cluster_id": min(ids), "cluster_size": len(ids)} for one, ids in cluster_of.items()]
+        return [
+            {"identifier": one, "cluster_id": min(ids), "cluster_size": len(ids)} for one, ids in cluster_of.items()
+        ]
 
     def _directory(self, entity):
-        return [[value or "" for value in row["field_values"]] for row in self.csv_bronze_load if row["entity"] == entity]
+        return [
+            [value or "" for value in row["field_values"]] for row in self.csv_bronze_load if row["entity"] == entity
+        ]
 
     @cached_property
     def providers(self):
@@ -177,12 +201,17 @@ class MasterData(Documents):
         ]
         for row in self.hl7_pv1:
             provider, last, first = (
-                row[f"attending_{part}"] or row[f"referring_{part}"] or row[f"consulting_{part}"] or row[f"admitting_{part}"]
+                row[f"attending_{part}"]
+                or row[f"referring_{part}"]
+                or row[f"consulting_{part}"]
+                or row[f"admitting_{part}"]
                 for part in ("id", "last_name", "first_name")
             )
             name = (f"{last}, {first}" if last and first else last or first).upper().strip(" ")
             text = f"{last}|{first}|".upper() + row["loc_facility"]
-            records.append({"hl7": provider, "text": text, "provider_name": name, "organization_id": row["loc_facility"]})
+            records.append(
+                {"hl7": provider, "text": text, "provider_name": name, "organization_id": row["loc_facility"]}
+            )
         return _rolled_up(records, "provider", "PROV:", "provider_name", "organization_id")
 
     @cached_property
@@ -199,10 +228,15 @@ class MasterData(Documents):
     def payers(self):
         records = [{"csv": v[0], "text": v[1].upper()} for v in self._directory("payers")]
         records += [
-            {"hl7": row["plan_id_code"] or row["company_id_code"], "text": (row["plan_id_desc"] or row["company_name"]).upper()}
+            {
+                "hl7": row["plan_id_code"] or row["company_id_code"],
+                "text": (row["plan_id_desc"] or row["company_name"]).upper(),
+            }
             for row in self.hl7_in1
         ]
-        return _rolled_up([record | {"payer_name": record["text"]} for record in records], "payer", "PAY:", "payer_name")
+        return _rolled_up(
+            [record | {"payer_name": record["text"]} for record in records], "payer", "PAY:", "payer_name"
+        )
 
     patient_dim_upsert = _after_two_runs("master_patients", "mpi_id")
     provider_crosswalk_upsert = _after_two_runs("providers", "mpi_provider_id")

@@ -59,7 +59,8 @@ def _latest_first(row):
 
 def _one_per_error(pairs, *ties):
     return [
-        min(rows, key=lambda row: (_latest_first(row), *(null_last(row[name]) for name in ties))) | {"match_count": len(rows)}
+        min(rows, key=lambda row: (_latest_first(row), *(null_last(row[name]) for name in ties)))
+        | {"match_count": len(rows)}
         for rows in grouped(pairs, "error_id").values()
     ]
 
@@ -71,10 +72,17 @@ class Medications(Allergies):
 
         def add(name, patient, term, reaction=None, severity=None, start=None, end=None):
             if name != "allergy" or trim(term):
-                rows.append((name, md5(patient) if known(patient) else None, *map(trim, (term, reaction, severity)), start, end))
+                rows.append(
+                    (name, md5(patient) if known(patient) else None, *map(trim, (term, reaction, severity)), start, end)
+                )
 
         for r in self.extract("medications"):
-            add("medication", r["patient"], f"{r['code'] or ''} {r['description'] or ''}", start=wall(r["start_raw"], ISO))
+            add(
+                "medication",
+                r["patient"],
+                f"{r['code'] or ''} {r['description'] or ''}",
+                start=wall(r["start_raw"], ISO),
+            )
         for r in self.ccda_medications:
             add("medication", r["patient_id"], f"{r['code']} {r['description']}", start=r["start_iso"])
         for r in self.extract("allergies"):
@@ -95,12 +103,17 @@ class Medications(Allergies):
 
     @cached_property
     def _inputs(self):
-        return grouped([row for row in self.med_unified_inputs if row["patient_key"] and row["term"]], "input_name", "patient_key")
+        return grouped(
+            [row for row in self.med_unified_inputs if row["patient_key"] and row["term"]], "input_name", "patient_key"
+        )
 
     @cached_property
     def _prescriptions(self):
         rows = [row for (name, _), group in self._inputs.items() if name == "medication" for row in group]
-        return [row | {"incident_datetime": row["start_dt"], "error_type": "MEDICATION", "source_system": "UNIFIED"} for row in rows]
+        return [
+            row | {"incident_datetime": row["start_dt"], "error_type": "MEDICATION", "source_system": "UNIFIED"}
+            for row in rows
+        ]
 
     @cached_property
     def med_error_drug_allergy(self):
@@ -116,7 +129,11 @@ class Medications(Allergies):
 
     @cached_property
     def med_error_contraindication(self):
-        rules = [r for r in self.tables["contraindication_rules"] if trim(r["drug_text_or_code"]) and trim(r["contra_dx_code"])]
+        rules = [
+            r
+            for r in self.tables["contraindication_rules"]
+            if trim(r["drug_text_or_code"]) and trim(r["contra_dx_code"])
+        ]
         matches = [
             given
             | {"error_id": md5(given["patient_key"], given["term"].upper(), rule["contra_dx_code"], "CONTRA")}
@@ -136,7 +153,8 @@ class Medications(Allergies):
             {
                 "error_id": md5(request["placer_order_number"], "CANCELLED"),
                 "patient_key": md5(request["patient_id_list"]),
-                "incident_datetime": wall(request["observation_dt_raw"], HL7) or wall(order.get("transaction_dt_raw"), HL7),
+                "incident_datetime": wall(request["observation_dt_raw"], HL7)
+                or wall(order.get("transaction_dt_raw"), HL7),
                 "error_type": "PROCEDURE",
                 "error_rule_code": "ORDER_CANCELLED",
                 "ordering_provider_id": order.get("ordering_provider_id"),
@@ -160,7 +178,9 @@ class Medications(Allergies):
                 if time and stay["start_dt"]
                 if stay["start_dt"] - padding <= time <= (stay["end_dt"] or stay["start_dt"]) + padding
             ]
-            context = {name: "UNKNOWN" for name in ("severity", "reaction", "ordering_provider_id") if error.get(name) is None}
+            context = {
+                name: "UNKNOWN" for name in ("severity", "reaction", "ordering_provider_id") if error.get(name) is None
+            }
             link = {"encounter_key": min(candidates)[1] if candidates else None}
             horizon = {"in_horizon": bool(time) and datetime(2008, 1, 1) <= time <= RUN_TIME}
             rows.append({"condition_code": None} | error | context | link | horizon)
@@ -188,7 +208,10 @@ class Medications(Allergies):
         for r in self.ccda_immunizations:
             shots.append(r | {"imm_date": day(wall(r["start_raw"], CDA)) if r["start_raw"].isdigit() else None})
         texts = ("patient_id", "patient_name", "encounter_id", "code", "code_system", "description", *SLICE)
-        return [{name: s.get(name) or "Unknown" for name in texts} | {"imm_date": s["imm_date"], "imm_ts": None} for s in shots]
+        return [
+            {name: s.get(name) or "Unknown" for name in texts} | {"imm_date": s["imm_date"], "imm_ts": None}
+            for s in shots
+        ]
 
     @cached_property
     def dim_vaccine(self):

@@ -44,7 +44,8 @@ class Reports(Medications):
             ("contact", self.post_discharge_contacts, "contact_ts", "contact_type"),
         )
         return [
-            row | {"silver_table": name, "event_ts": row[time], "end_ts": row.get("discharge_ts"), "event_type": row[kind]}
+            row
+            | {"silver_table": name, "event_ts": row[time], "end_ts": row.get("discharge_ts"), "event_type": row[kind]}
             for name, rows, time, kind in tables
             for row in rows
         ]
@@ -52,7 +53,9 @@ class Reports(Medications):
     @cached_property
     def dq_missing_values(self):
         by_feed = grouped(self.silver_allergy, "source_system")
-        checks = [(f"allergy_undated_{feed.lower()}", by_feed[feed,], "event_dt", None) for feed in ("CSV", "HL7", "CCDA")]
+        checks = [
+            (f"allergy_undated_{feed.lower()}", by_feed[feed,], "event_dt", None) for feed in ("CSV", "HL7", "CCDA")
+        ]
         checks += [
             ("facility_name_blank", self.facility_crosswalk_upsert, "facility_name", ""),
             ("error_unlinked", self.med_error_fact, "encounter_key", None),
@@ -80,7 +83,11 @@ class Reports(Medications):
     @cached_property
     def dq_feed_profile(self):
         found = []
-        for name, column in (("silver_encounters", "admit_ts"), ("ade_events", "event_dt"), ("med_error_fact", "incident_datetime")):
+        for name, column in (
+            ("silver_encounters", "admit_ts"),
+            ("ade_events", "event_dt"),
+            ("med_error_fact", "incident_datetime"),
+        ):
             for (feed,), rows in grouped(getattr(self, name), "source_system").items():
                 times = [row[column] for row in rows if row[column]]
                 latest = sorted(set(map(month, times)))[-12:]
@@ -109,7 +116,9 @@ class Reports(Medications):
                 ids, described = [row[target] for row in self.extract(entity)], self.latest_by_id(f"{target}s")
                 orphans = [one for one in ids if one and one not in described]
                 found.append((entity, target, len(ids), sum(not one for one in ids), len(orphans), len(set(orphans))))
-        return rows_of("entity refers_to total_rows blank_rows orphan_rows orphan_ids", [row for row in found if row[2]])
+        return rows_of(
+            "entity refers_to total_rows blank_rows orphan_rows orphan_ids", [row for row in found if row[2]]
+        )
 
     @cached_property
     def dq_hl7_messages(self):
@@ -135,19 +144,25 @@ class Reports(Medications):
         for (feed, start), rows in grouped(dated, "source_system", lambda row: month(row["admit_ts"])).items():
             closed = month(start + timedelta(days=31))
             delays = [max(0, (row["load_ts"].date() - closed).days) for row in rows]
-            found.append((feed, start, len(rows), *(sum(d > limit for d in delays) for limit in (0, 30, 90)), max(delays)))
+            found.append(
+                (feed, start, len(rows), *(sum(d > limit for d in delays) for limit in (0, 30, 90)), max(delays))
+            )
         return rows_of("source_system month_start encounters late late_over_30d late_over_90d max_days_late", found)
 
     @cached_property
     def kpi_scorecard_monthly(self):
-        names = "discharges readmission_pct followup_eligible followup_48h_pct ade_per_100_drug med_errors_per_1000 shots"
+        names = """discharges readmission_pct followup_eligible followup_48h_pct ade_per_100_drug
+            med_errors_per_1000 shots"""
         card = defaultdict(lambda: dict.fromkeys(names.split()))
         for (start,), rows in grouped(self.readmission_fact, lambda row: month(row["discharge_date"])).items():
             readmitted = sum(row["readmitted_in_30days_flag"] for row in rows)
             card[start] |= {"discharges": len(rows), "readmission_pct": 100 * readmitted / len(rows)}
         for (start,), rows in grouped(self.followup_monthly, "kpi_month").items():
             eligible, followed = (sum(row[name] for row in rows) for name in ("eligible_cnt", "followup_48h_cnt"))
-            card[start] |= {"followup_eligible": eligible, "followup_48h_pct": 100 * followed / eligible if eligible else None}
+            card[start] |= {
+                "followup_eligible": eligible,
+                "followup_48h_pct": 100 * followed / eligible if eligible else None,
+            }
         for row in self.ade_rate_monthly:
             card[row["period_month"]]["ade_per_100_drug"] = row["ade_per_100_drug"]
         for row in self.med_error_rates_monthly:
@@ -158,5 +173,7 @@ class Reports(Medications):
 
     @cached_property
     def warehouse_full_refresh(self):
-        found = [(name, layer, len(getattr(self, name))) for layer, names in REFRESHED.items() for name in names.split()]
+        found = [
+            (name, layer, len(getattr(self, name))) for layer, names in REFRESHED.items() for name in names.split()
+        ]
         return rows_of("table_name layer row_count", found)

@@ -87,7 +87,9 @@ def first_contacts(notifications, contacts_of):
 
 def followup_flags(encounters, notifications, contacts):
     by_patient = grouped([row for row in contacts if known(row["mpi_id"])], "mpi_id")
-    readmitted = {(row["mpi_id"], row["prior_enc_id"]) for row in early_readmits(encounters) if row["prior_enc_id"] is not None}
+    readmitted = {
+        (row["mpi_id"], row["prior_enc_id"]) for row in early_readmits(encounters) if row["prior_enc_id"] is not None
+    }
     return [
         row | {"readmit_48h_flag": int((row["mpi_id"], row["encounter_id"]) in readmitted)}
         for row in first_contacts(notifications, lambda patient: by_patient[patient,])
@@ -161,11 +163,15 @@ class Visits(MasterData):
 
     @cached_property
     def readmission_by_visit_code(self):
-        facts = [r | {"encounter_id": r["visit_code"]} if r["source_system"] == "CSV" else r for r in self.readmission_fact]
+        facts = [
+            r | {"encounter_id": r["visit_code"]} if r["source_system"] == "CSV" else r for r in self.readmission_fact
+        ]
         pooled = []
         for (encounter,), rows in grouped(facts, "encounter_id").items():
             later = [] if encounter is None else [other for row in rows for other in row["later"]]
-            earliest = [min(group, key=lambda other: other["admit_ts"]) for group in grouped(later, "class_norm").values()]
+            earliest = [
+                min(group, key=lambda other: other["admit_ts"]) for group in grouped(later, "class_norm").values()
+            ]
             pooled += [_with_flags(row, earliest) for row in rows]
         return pooled
 
@@ -177,7 +183,10 @@ class Visits(MasterData):
             born, gender = day(row["birth_date"]), row["gender"].upper()
             row = row | {f"dob_{part}": born and getattr(born, part) for part in ("year", "month", "day")}
             row |= {"date_of_birth": born, "dob_date_key": born and int(born.strftime("%Y%m%d"))}
-            row |= {"patient_name": f"{row['first_name']} {row['last_name']}", "gender_norm": GENDERS.get(gender, gender)}
+            row |= {
+                "patient_name": f"{row['first_name']} {row['last_name']}",
+                "gender_norm": GENDERS.get(gender, gender),
+            }
             rows.append(row)
         return rows
 
@@ -192,7 +201,8 @@ class Visits(MasterData):
         for key, rows in grouped(self.readmission_fact, *keys).items():
             own, master = (sum(row["readmitted_in_30days_flag"] for row in group) for group in (rows, linked[key]))
             found.append((*key, len(rows), own, master, 100 * master / len(rows)))
-        names = "discharge_month origin_class discharges readmitted_by_source_id readmitted_by_master_id readmission_pct"
+        names = """discharge_month origin_class discharges readmitted_by_source_id readmitted_by_master_id
+            readmission_pct"""
         return rows_of(names, found)
 
     @cached_property
@@ -207,7 +217,8 @@ class Visits(MasterData):
         for r in self.ccda_encounters:
             times = utc(r["start_iso"]), utc(r["stop_iso"])
             found.append(("CCDA", r["patient_id"], _document_encounter_id(r), *times, None, None, None, None))
-        names = "source_system mpi_id encounter_id admit_ts discharge_ts encounter_class facility_id provider_id payer_id"
+        names = """source_system mpi_id encounter_id admit_ts discharge_ts encounter_class
+            facility_id provider_id payer_id"""
         return rows_of(names, found)
 
     @cached_property
@@ -251,7 +262,9 @@ class Visits(MasterData):
     def followup_recent(self):
         since = utc(RUN_TIME - timedelta(days=30))
         recent = [row for row in self.followup_flags if row["notif_ts"] and row["notif_ts"] >= since]
-        return sorted(recent, key=lambda r: (since - r["notif_ts"], null_last(r["mpi_id"]), null_last(r["encounter_id"])))
+        return sorted(
+            recent, key=lambda r: (since - r["notif_ts"], null_last(r["mpi_id"]), null_last(r["encounter_id"]))
+        )
 
     @cached_property
     def followup_monthly(self):
@@ -259,5 +272,7 @@ class Visits(MasterData):
 
     @cached_property
     def followup_by_master_id(self):
-        silver = list(map(self.mapped, (self.encounter_union, self.discharge_notifications, self.post_discharge_contacts)))
+        silver = list(
+            map(self.mapped, (self.encounter_union, self.discharge_notifications, self.post_discharge_contacts))
+        )
         return followup_monthly(followup_flags(*silver), silver[0])

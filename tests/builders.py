@@ -30,7 +30,9 @@ def section(title: str, *content: str) -> str:
     return f"<component><section><title>{title}</title>{''.join(content)}</section></component>"
 
 
-def document(*sections: str, role: str = '<id root="1.2" extension="P1"/>', own_id: str = '<id extension="D1"/>') -> str:
+def document(
+    *sections: str, role: str = '<id root="1.2" extension="P1"/>', own_id: str = '<id extension="D1"/>'
+) -> str:
     header = f"{own_id}<recordTarget><patientRole>{role}</patientRole></recordTarget>"
     body = f"<component><structuredBody>{''.join(sections)}</structuredBody></component>"
     return f'<ClinicalDocument xmlns="urn:hl7-org:v3">{header}{body}</ClinicalDocument>'

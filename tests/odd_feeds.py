@@ -12,7 +12,12 @@ from carestrata.sources.feeds import SCHEMAS
 from tests.builders import administration, ccda_file, csv_file, document, extract, hl7_file, msh, section, segment
 from tests.support import Rows
 
-LOAD_TIMES = [datetime(2022, 5, 1), datetime(2022, 12, 31, 23, 59, 59), datetime(2023, 1, 1), datetime(2024, 3, 10, 2, 30)]
+LOAD_TIMES = [
+    datetime(2022, 5, 1),
+    datetime(2022, 12, 31, 23, 59, 59),
+    datetime(2023, 1, 1),
+    datetime(2024, 3, 10, 2, 30),
+]
 
 # 2024-03-10 02:30 does not exist in the tests' session time zone.
 ANCHORS = [datetime(2024, 3, 8, 2, 30), datetime(2024, 12, 1, 23, 59, 59), datetime(1969, 12, 30, 23, 0)]
@@ -67,10 +72,13 @@ def _message(draw: _Draws) -> list[str]:
         name = f"{draw.choice(NAMES)}^{draw.choice(NAMES)}"
         born = draw.of("19800229", "19800229", "19800229250000", "198002290830", "1980", "")
         listed = "~".join([identifier(), *draw.several(identifier, 1)])
-        return segment("PID", {3: listed, 5: name, 7: born, 8: draw.of("F", "f", "NB", ""), 11: "1 Main^ Rear^Town^^01"})
+        return segment(
+            "PID", {3: listed, 5: name, 7: born, 8: draw.of("F", "f", "NB", ""), 11: "1 Main^ Rear^Town^^01"}
+        )
 
     def pv1():
-        place = f"W^{draw.of('- 12', '--', '7b', '9' * 19, '')}^^{draw.of('F1', 'F2', ' ', '')}^^^^^{draw.choice(SITES)}"
+        room = draw.of("- 12", "--", "7b", "9" * 19, "")
+        place = f"W^{room}^^{draw.of('F1', 'F2', ' ', '')}^^^^^{draw.choice(SITES)}"
         doctors = {number: draw.of("", "", "D1^Roe^Al", "D2^^Al", "^Poe") for number in (7, 8, 9, 17)}
         visit = {19: draw.choice(VISITS), 44: draw.hl7(), 45: draw.hl7(), 10: "S^ ear-nose  o'NEIL "}
         return segment("PV1", {2: draw.choice(CLASSES), 3: place, 5: draw.of("", " 7 "), **doctors, **visit})
@@ -95,7 +103,18 @@ def _message(draw: _Draws) -> list[str]:
     def other():
         insurance = segment("IN1", {2: draw.of("", "P1^Gold", "^Gold"), 3: draw.of("", "C1"), 4: draw.of("", "Mutual")})
         diagnosis = segment("DG1", {3: draw.choice(DIAGNOSES), 5: draw.hl7()})
-        return draw.of(insurance, diagnosis, diagnosis, "GT1|1||Doe^Pat", "NTE", 'NTE|1|L|a\t"b"\\T\\記', "", "NULL", "pid|1", "MSHX|")
+        return draw.of(
+            insurance,
+            diagnosis,
+            diagnosis,
+            "GT1|1||Doe^Pat",
+            "NTE",
+            'NTE|1|L|a\t"b"\\T\\記',
+            "",
+            "NULL",
+            "pid|1",
+            "MSHX|",
+        )
 
     opening = draw.of(msh("M1"), msh("M2"), msh("M2"), "MSH")
     parts = ((evn, 2), (pid, 2), (pv1, 2), (al1, 2), (order_line, 4), (other, 3))
@@ -119,8 +138,12 @@ def _document(draw: _Draws) -> str:
         return f'<effectiveTime{at}>{low}<high value="{draw.cda()}"/></effectiveTime>'
 
     def code(values, tag="code"):
-        attributes = draw.of(f'displayName="{draw.choice(values)}" codeSystemName="SET"', 'displayName="" codeSystem="1.2"')
-        original = draw.of("", f"<originalText>\n {draw.choice(values)}<!-- c --><![CDATA[<b>]]><br/>tail</originalText>")
+        attributes = draw.of(
+            f'displayName="{draw.choice(values)}" codeSystemName="SET"', 'displayName="" codeSystem="1.2"'
+        )
+        original = draw.of(
+            "", f"<originalText>\n {draw.choice(values)}<!-- c --><![CDATA[<b>]]><br/>tail</originalText>"
+        )
         return draw.of(*[f'<{tag} code="{draw.choice(values)}" {attributes}>{original}</{tag}>'] * 4, f"<{tag}/>", "")
 
     def observation(inner=""):
@@ -146,13 +169,23 @@ def _document(draw: _Draws) -> str:
         cells = [draw.cda(), " Pea<content>nut</content> ", "http://example.org/cs a 42", "http", "", "Aspirin"]
         rows = "".join(draw.several(lambda: row("td", draw.choices(cells, k=draw.of(0, 2, 5, 6))), 3))
         head = f"<thead>{row('th', headers)}</thead>"
-        content = draw.of(f"{head}<tbody>{rows}</tbody>", head + rows, row("td", headers) + rows, f"<tbody>{rows}</tbody>", "")
+        content = draw.of(
+            f"{head}<tbody>{rows}</tbody>", head + rows, row("td", headers) + rows, f"<tbody>{rows}</tbody>", ""
+        )
         table = draw.of(f"<table>{content}</table>", f'<paragraph><table xmlns="">{content}</table></paragraph>', "")
         items = draw.of("", '<list><item> Rest <content>well</content></item><item xmlns=""/></list>')
         return draw.of("", f"<text>{table}{items}</text>", f"<text>{table}{items}</text>")
 
     def any_section():
-        titles = [" Medications\n", "Home Medications", "Medication Allergies", "Allergies", "Alerts", "PLAN", "Care Plan"]
+        titles = [
+            " Medications\n",
+            "Home Medications",
+            "Medication Allergies",
+            "Allergies",
+            "Alerts",
+            "PLAN",
+            "Care Plan",
+        ]
         titles += ["Social problems", "Surgeries and Results", "Vital functional signs", "Encounters", "Immunizations"]
         coded = draw.of("", "", '<code code=" 48765-2 " codeSystem="2.16"/>')
         nested = draw.of("", "", "", section("Encounters", entry()))
@@ -160,12 +193,15 @@ def _document(draw: _Draws) -> str:
 
     def identifier():
         named = f'extension="{draw.choice(PATIENTS)}"'
-        return "<id {}/>".format(draw.of(named, named, f'{named} assigningAuthorityName="A &quot;é\\"', 'root="1.9"', ""))
+        return "<id {}/>".format(
+            draw.of(named, named, f'{named} assigningAuthorityName="A &quot;é\\"', 'root="1.9"', "")
+        )
 
     name = f"<name><given>{draw.choice(NAMES)}</given><given>Q</given><family>{draw.choice(NAMES)}</family></name>"
     person = f'<patient>{name}<administrativeGenderCode code="F"/><birthTime value="19800229083000"/></patient>'
     contact = '<addr><city/></addr><addr><state>MA</state></addr><telecom/><telecom value="mailto:a@example.org"/>'
-    role = "".join(draw.several(identifier, 3)) + draw.of("", contact, '<telecom value="tel:"/>') + draw.of(person, person, "")
+    role = "".join(draw.several(identifier, 3))
+    role += draw.of("", contact, '<telecom value="tel:"/>') + draw.of(person, person, "")
     own_id = draw.of('<id extension="D1"/>', '<id root="1.3" extension=""/>', "")
     return document(*draw.several(any_section, 9), role=role, own_id=own_id)
 
@@ -214,9 +250,24 @@ def _extracts(draw: _Draws) -> dict[str, Rows]:
             return {name: values() if callable(values) else draw.nullable(values) for name, values in columns.items()}
 
         drops = ((f"drop{number}/file.csv", load_ts) for number, load_ts in enumerate(reversed(LOAD_TIMES)))
-        return [r for name, load_ts in drops for r in extract(*(row() for _ in range(count)), name=name, load_ts=load_ts)]
-
-    numbers = ["1", "1.00005", "+37.005", "-2.0000005", "999.9999995", "0.99995", "52,000", ".5", "1e3", "9" * 40, " 1", ""]
+        return [
+            r for name, load_ts in drops for r in extract(*(row() for _ in range(count)), name=name, load_ts=load_ts)
+        ]
+
+    numbers = [
+        "1",
+        "1.00005",
+        "+37.005",
+        "-2.0000005",
+        "999.9999995",
+        "0.99995",
+        "52,000",
+        ".5",
+        "1e3",
+        "9" * 40,
+        " 1",
+        "",
+    ]
     clinical = {"patient": PATIENTS, "encounter": VISITS, "start_raw": draw.iso}
     reasons = ["Phone", "follow up", "FOLLOW-UP", "Phone call", "APPT\n", " ", ""]
     return {
@@ -250,7 +301,10 @@ def _extracts(draw: _Draws) -> dict[str, Rows]:
         "csv_careplans": rows(20, **clinical, description=reasons, reasondescription=reasons),
         "csv_immunizations": rows(30, **clinical, date_raw=draw.iso, code=VACCINES, description=NAMES),
         "contraindication_rules": rows(
-            6, drug_text_or_code=["Aspirin", "aspirin", "1", "%", "e ", " ", ""], contra_dx_code=DIAGNOSES, rule_id=["R1", "R2"]
+            6,
+            drug_text_or_code=["Aspirin", "aspirin", "1", "%", "e ", " ", ""],
+            contra_dx_code=DIAGNOSES,
+            rule_id=["R1", "R2"],
         ),
         "allergen_map": rows(
             4, iuis_code_text=ALLERGENS, normalized_display=NAMES, standard_system=SITES, standard_code=VISITS
@@ -261,5 +315,13 @@ def _extracts(draw: _Draws) -> dict[str, Rows]:
 def odd_tables(seed: int = 1) -> dict[str, Rows]:
     """All feed tables, with every column present in every row."""
     draw = _Draws(seed)
-    tables = {"hl7_files": _hl7_files(draw), "ccda_files": _ccda_files(draw), "csv_lines": _csv_lines(draw), **_extracts(draw)}
-    return {name: [{column: row.get(column) for column in SCHEMAS[name].names} for row in rows] for name, rows in tables.items()}
+    tables = {
+        "hl7_files": _hl7_files(draw),
+        "ccda_files": _ccda_files(draw),
+        "csv_lines": _csv_lines(draw),
+        **_extracts(draw),
+    }
+    return {
+        name: [{column: row.get(column) for column in SCHEMAS[name].names} for row in rows]
+        for name, rows in tables.items()
+    }

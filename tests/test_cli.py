@@ -30,7 +30,9 @@ def test_a_refresh_from_landing_folders_links_a_patient_across_feeds(spark, ware
 
 
 def test_reloading_a_folder_of_documents(warehouse, tmp_path):
-    folder = write_files(tmp_path / "in", {"a.xml": document(section("Medications", administration('<code code="7"/>')))})
+    folder = write_files(
+        tmp_path / "in", {"a.xml": document(section("Medications", administration('<code code="7"/>')))}
+    )
     main(["reload", "--ccda", folder, "--warehouse", warehouse.root.path])
     assert_rows(warehouse.read("ccda_medications").select("file_name", "code"), [("a.xml", "7")])
 

@@ -39,7 +39,13 @@ def test_hl7_instants_apply_offsets_of_both_signs(spark):
 
 def test_wall_clocks_ignore_the_offset(spark):
     noon = datetime(2024, 1, 1, 12)
-    written = ["20240101120000-0500", "20240101120000Z", "202401011200", "2024-01-01T12:00:00+05:30", "2024-01-01 12:00:00"]
+    written = [
+        "20240101120000-0500",
+        "20240101120000Z",
+        "202401011200",
+        "2024-01-01T12:00:00+05:30",
+        "2024-01-01 12:00:00",
+    ]
     unreadable = ["2024", "2024-1-1", "2024-01-01T12:00", "2024-01-01T12:00:00.5", "0000-01-01", "UNK"]
     assert_maps(spark, times.cda_wall_clock, dict.fromkeys(written, noon) | dict.fromkeys(unreadable))
 
@@ -56,7 +62,11 @@ def test_a_zoned_run_time_is_given_in_utc(spark):
 
 
 def test_decimals_round_half_up_and_overflow_to_null(spark):
-    cases = {"-2.005": Decimal("-2.01"), "+7": Decimal("7.00"), **dict.fromkeys(["999.995", "52,000", "1e2", ".5", " 1"])}
+    cases = {
+        "-2.005": Decimal("-2.01"),
+        "+7": Decimal("7.00"),
+        **dict.fromkeys(["999.995", "52,000", "1e2", ".5", " 1"]),
+    }
     assert_maps(spark, lambda value: numbers.read_decimal(value, 5, 2), cases)
 
 
@@ -67,7 +77,9 @@ def test_percentages_become_fractions_with_one_rounding(spark):
 
 def test_rounded_rates_treat_halves_exactly(spark):
     """100 * 201 / 20000 is 1.005, which a double holds as slightly less."""
-    rates = evaluate(spark, lambda value: numbers.rounded_rate(F.lit(201), value, 100, 18, 2), [20_000, 0, None], "long")
+    rates = evaluate(
+        spark, lambda value: numbers.rounded_rate(F.lit(201), value, 100, 18, 2), [20_000, 0, None], "long"
+    )
     assert rates == [Decimal("1.01"), None, None]
 
 
@@ -99,5 +111,7 @@ def test_unusable_delimiters_are_refused(spark):
 
 
 def test_split_before_keeps_leading_items_and_positions(spark):
-    blocks = evaluate(spark, lambda items: split_before(F.col(items), lambda item: item == 0), [[1, 0, 2, 0], []], "array<int>")
+    blocks = evaluate(
+        spark, lambda items: split_before(F.col(items), lambda item: item == 0), [[1, 0, 2, 0], []], "array<int>"
+    )
     assert blocks == [[{"start": 1, "items": [1]}, {"start": 2, "items": [0, 2]}, {"start": 4, "items": [0]}], []]

@@ -25,7 +25,14 @@ from tests.support import assert_rows, frame, write_tables
 
 
 def visit(encounter_id, patient, start, stop=None, kind="inpatient", **others) -> dict:
-    return {"id": encounter_id, "patient": patient, "start_raw": start, "stop_raw": stop, "encounterclass": kind, **others}
+    return {
+        "id": encounter_id,
+        "patient": patient,
+        "start_raw": start,
+        "stop_raw": stop,
+        "encounterclass": kind,
+        **others,
+    }
 
 
 def silver_encounters(spark, *visits, **options):
@@ -57,7 +64,10 @@ def test_flags_pass_between_rows_of_one_encounter_id_only_when_pooled(spark):
     silver = silver_encounters(spark, *stays, visit("E3", "A", "2024-01-05", code="C2"), csv_id_column="code")
     for pooled in (False, True):
         fact = readmission.readmission_fact(silver, pool_by_encounter_id=pooled)
-        assert_rows(fact.select("encounter_id", "patient_id", "readmitted_in_30days_flag"), [("C1", "A", 1), ("C1", "B", pooled)])
+        assert_rows(
+            fact.select("encounter_id", "patient_id", "readmitted_in_30days_flag"),
+            [("C1", "A", 1), ("C1", "B", pooled)],
+        )
 
 
 def test_follow_up_counts_hour_boundaries_and_only_the_patients_own_contacts(spark):
@@ -70,16 +80,22 @@ def test_follow_up_counts_hour_boundaries_and_only_the_patients_own_contacts(spa
     contacts = frame(spark, "mpi_id string, contact_ts timestamp, contact_type string", contacted)
 
     def outcome(keys):
-        return followup.first_contacts(notifications, contacts, keys).select("mpi_id", "hours_to_contact", "followup_48h_flag")
+        return followup.first_contacts(notifications, contacts, keys).select(
+            "mpi_id", "hours_to_contact", "followup_48h_flag"
+        )
 
     assert_rows(outcome(["mpi_id"]), [("late", 49, 0), ("in time", 48, 1), ("never", None, 0)])
     assert_rows(outcome([]), [("late", 48, 1), ("in time", 48, 1), ("never", 0, 1)])
 
 
 def test_contact_reasons_match_whole_unless_asked_otherwise(spark):
-    sources = sources_of(spark, csv_careplans=extract({"description": "Follow-up"}, {"reasondescription": "Phone call"}))
+    sources = sources_of(
+        spark, csv_careplans=extract({"description": "Follow-up"}, {"reasondescription": "Phone call"})
+    )
     assert_rows(followup.post_discharge_contacts(sources).select("contact_type"), [("FOLLOW_UP",), ("OTHER",)])
-    assert_rows(followup.post_discharge_contacts(sources, whole_reason=False).select("contact_type"), [("FOLLOW_UP",)] * 2)
+    assert_rows(
+        followup.post_discharge_contacts(sources, whole_reason=False).select("contact_type"), [("FOLLOW_UP",)] * 2
+    )
 
 
 def test_a_patient_map_with_repeated_ids_adds_no_rows(spark):
@@ -90,8 +106,12 @@ def test_a_patient_map_with_repeated_ids_adds_no_rows(spark):
 
 
 def test_a_patient_map_can_be_given_with_one_column_per_feed(spark):
-    masters = frame(spark, "mpi_id string, hl7_patient_id string, csv_patient_id string", [("M1", "H", "C"), ("M2", None, "D")])
-    assert_rows(identity.patient_map_from_columns(masters), [("M1", "HL7", "H"), ("M1", "CSV", "C"), ("M2", "CSV", "D")])
+    masters = frame(
+        spark, "mpi_id string, hl7_patient_id string, csv_patient_id string", [("M1", "H", "C"), ("M2", None, "D")]
+    )
+    assert_rows(
+        identity.patient_map_from_columns(masters), [("M1", "HL7", "H"), ("M1", "CSV", "C"), ("M2", "CSV", "D")]
+    )
 
 
 def test_providers_of_both_feeds_meet_when_matched_by_full_name(spark):
@@ -124,8 +144,12 @@ def test_a_hand_written_rule_table(spark):
 
 
 def test_two_patients_reacting_to_one_drug_are_one_agent(spark):
-    records = ({"patient": patient, "start_raw": "2024-01-05", "description": "Aspirin (substance)"} for patient in "AB")
-    events = adverse_events.ade_events(allergies.silver_allergy_from_feeds(sources_of(spark, csv_allergies=extract(*records))))
+    records = (
+        {"patient": patient, "start_raw": "2024-01-05", "description": "Aspirin (substance)"} for patient in "AB"
+    )
+    events = adverse_events.ade_events(
+        allergies.silver_allergy_from_feeds(sources_of(spark, csv_allergies=extract(*records)))
+    )
     rates = adverse_events.monthly_rates(adverse_events.monthly_counts(events))
     assert_rows(rates.select("ade_events_drug", "members_obs", "ade_per_100_drug"), [(1, 2, Decimal("50.00"))])
 
@@ -135,11 +159,15 @@ def test_allergy_options_for_severity_category_and_partial_drug_names(spark):
     sources = sources_of(spark, csv_allergies=extract(record | {"severity1": "Severe"}))
 
     def events(whole_name, **options):
-        silver = allergies.silver_allergy(allergies.normalized_allergies(allergies.conformed_allergies(sources, **options)))
+        silver = allergies.silver_allergy(
+            allergies.normalized_allergies(allergies.conformed_allergies(sources, **options))
+        )
         return adverse_events.ade_events(silver, whole_name).select("category", "severity_bkt", "is_drug_event")
 
     assert_rows(events(True), [("allergy", "UNKNOWN", 0)])
-    assert_rows(events(False, csv_category_columns=["category"], csv_severity_column="severity1"), [("food", "SEVERE", 1)])
+    assert_rows(
+        events(False, csv_category_columns=["category"], csv_severity_column="severity1"), [("food", "SEVERE", 1)]
+    )
 
 
 def test_an_error_links_to_an_encounter_from_48_hours_before_it(spark):
@@ -150,7 +178,9 @@ def test_an_error_links_to_an_encounter_from_48_hours_before_it(spark):
     fact = medication_errors.error_fact(errors, stayed, RUN_TIME)
     assert_rows(fact.select("error_id", "encounter_key"), [("linked", "E1"), ("too early", None)])
 
-    rates = medication_errors.monthly_rates(medication_errors.monthly_errors(errors), encounters.monthly_denominators(stayed))
+    rates = medication_errors.monthly_rates(
+        medication_errors.monthly_errors(errors), encounters.monthly_denominators(stayed)
+    )
     assert_rows(rates.drop("month_start"), [(2, None, None, 0.0, 0.0)])
 
 

@@ -48,6 +48,8 @@ def test_query_equals_brute_force(feeds, results, name):
     if "allergen_sk" in columns:
         # The key's values are free, as long as they stand one to one for allergens.
         allergen = ("standard_system", "standard_code", "standard_display", "category")
-        assert len(grouped(rows, "allergen_sk")) == len(grouped(rows, *allergen)) == len(grouped(rows, "allergen_sk", *allergen))
+        assert len(grouped(rows, "allergen_sk")) == len(grouped(rows, *allergen)) == len(
+            grouped(rows, "allergen_sk", *allergen)
+        )
         columns = [column for column in columns if column != "allergen_sk"]
     assert_same_rows(columns, rows, expected, ordered=name in ORDERED)

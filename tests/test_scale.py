@@ -82,7 +82,9 @@ def test_one_patient_with_a_hundred_thousand_encounters(spark, plan):
         "timestamp_seconds(bigint(encounter_id) * 600 + 300) AS discharge_ts",
     )
     errors = visits.selectExpr(
-        "encounter_id AS error_id", "md5(patient_id) AS patient_key", "admit_ts - INTERVAL 1 MINUTE AS incident_datetime"
+        "encounter_id AS error_id",
+        "md5(patient_id) AS patient_key",
+        "admit_ts - INTERVAL 1 MINUTE AS incident_datetime",
     )
     with settings_of(spark, NO_BROADCAST):
         fact = readmission.readmission_fact(visits)

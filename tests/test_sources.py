@@ -26,13 +26,17 @@ CANCELLATION = (msh("M1"), "PID|1||P2^^^HOSP^MR", "ORC|CA|PL7|FL7||CA||||2024010
 def test_messages_that_share_an_id_keep_their_own_patient(spark):
     sources = sources_of(spark, hl7_files=[hl7_file("a.hl7", "PID|1||X", *ADMISSION, *CANCELLATION, msh("M3"))])
     described = sources.messages.select("message_row", "message_id", "patient_id", "patient_id_facility")
-    assert_rows(described, [(None, None, None, None), (2, "M1", "P1", "MAIN"), (6, "M1", "P2", ""), (9, "M3", None, None)])
+    assert_rows(
+        described, [(None, None, None, None), (2, "M1", "P1", "MAIN"), (6, "M1", "P2", ""), (9, "M3", None, None)]
+    )
 
 
 def test_derived_segment_columns(spark):
     sources = sources_of(spark, hl7_files=[hl7_file("a.hl7", *ADMISSION, end="\r")])
     visit = ("loc_room", "loc_room_numeric", "hospital_service_desc", "discharge_dt_tz")
-    assert_rows(sources.segment("PV1", *visit).select(*visit), [("12", 12, "General Medicine", utc(datetime(2024, 1, 3, 15)))])
+    assert_rows(
+        sources.segment("PV1", *visit).select(*visit), [("12", 12, "General Medicine", utc(datetime(2024, 1, 3, 15)))]
+    )
     reactions = ("reaction_first", "reaction_list")
     assert_rows(sources.segment("AL1", *reactions).select(*reactions), [("Hives", "Hives, Rash")])
 
@@ -79,7 +83,9 @@ def test_hostile_documents_affect_only_themselves(spark, tmp_path):
     }
     files = sources_of(spark, ccda_files=[ccda_file(*doc) for doc in docs.items()]).feeds["ccda_files"]
     outcomes = ccda.shred(files, ["results"]).selectExpr("file_name", "status", "array_size(results)")
-    assert_rows(outcomes, [("bomb.xml", "rejected", None), ("external.xml", "rejected", None), ("deep.xml", "parsed", 1)])
+    assert_rows(
+        outcomes, [("bomb.xml", "rejected", None), ("external.xml", "rejected", None), ("deep.xml", "parsed", 1)]
+    )
 
 
 def test_an_unexpected_error_is_the_outcome_of_one_text(spark):

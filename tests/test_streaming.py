@@ -65,7 +65,9 @@ def check_immunization(job, expected):
         (ImmunizationStream, check_immunization, "immunization_coverage"),
     ],
 )
-def test_a_stream_equals_its_definition_after_every_run(spark, warehouse, odd, odd_dir, tmp_path, job_type, check, stop_before):
+def test_a_stream_equals_its_definition_after_every_run(
+    spark, warehouse, odd, odd_dir, tmp_path, job_type, check, stop_before
+):
     """Most rows come first, and a few later in no order of time, so the second run affects only some keys."""
     draw, fixed = random.Random(9), Feeds.from_tables(spark, odd_dir)
     waves = [{name: [] for name in job_type.feeds} for _ in range(2)]
@@ -90,11 +92,17 @@ def test_a_stream_equals_its_definition_after_every_run(spark, warehouse, odd, o
 
 def test_the_latest_delivery_decides_even_if_it_is_broken_or_read_first(spark, warehouse, tmp_path):
     def visit(day):
-        return document(section("Encounters", f'<encounter><effectiveTime><low value="{day}"/></effectiveTime></encounter>'))
+        return document(
+            section("Encounters", f'<encounter><effectiveTime><low value="{day}"/></effectiveTime></encounter>')
+        )
 
     later, earlier = LOADED + timedelta(days=1), LOADED - timedelta(days=1)
-    write_tables(tmp_path, {"ccda_files": [ccda_file("a.xml", visit(20240105)), ccda_file("b.xml", visit(20240205))]}, "1")
-    write_tables(tmp_path, {"ccda_files": [ccda_file("a.xml", "<a", later), ccda_file("b.xml", visit(20240305), earlier)]}, "2")
+    write_tables(
+        tmp_path, {"ccda_files": [ccda_file("a.xml", visit(20240105)), ccda_file("b.xml", visit(20240205))]}, "1"
+    )
+    write_tables(
+        tmp_path, {"ccda_files": [ccda_file("a.xml", "<a", later), ccda_file("b.xml", visit(20240305), earlier)]}, "2"
+    )
     job = DenominatorStream(warehouse)
     job.catch_up(table_streams(spark, tmp_path, job.feeds, files_per_batch=1))
     assert_rows(job.gold("monthly_denominators").selectExpr("month(month_start)", "members", "admissions"), [(2, 1, 1)])
@@ -117,7 +125,9 @@ def test_watching_a_folder_of_hl7_files(warehouse, tmp_path):
     os.utime(folder / "b/2.txt", (utc(LOADED).timestamp(),) * 2)
     for _ in range(2):
         job.catch_up_with_folder(str(folder))
-    assert_rows(job.read().select("filename", "segment_type"), [("a/1.hl7", "MSH"), ("a/1.hl7", "PID"), ("b/2.txt", "NTE")])
+    assert_rows(
+        job.read().select("filename", "segment_type"), [("a/1.hl7", "MSH"), ("a/1.hl7", "PID"), ("b/2.txt", "NTE")]
+    )
     assert_rows(job.read().where("segment_type = 'NTE'").select("load_ts"), [(LOADED,)])
 
 
