@@ -2,33 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.operators.lookup import lookup
 from carestrata.operators.shape import project
 
+# These two lengths only steer the search. Every match is confirmed on the whole text and the whole term.
 OPENING_LENGTH = 3
+PROBE_LENGTH = 32
 
 
-def _substrings(text: str, size: Column) -> Column:
-    """The distinct substrings of one length. A look-ahead finds overlapping ones in a single pass over the text."""
-    return F.array_distinct(F.regexp_extract_all(text, F.format_string("(?s)(?=(.{%d}))", size), 1))
+def join_contained(rows: DataFrame, text: str, terms: DataFrame, term: str) -> DataFrame:
+    """Each row once for every distinct, non-empty `term` that its `text` contains, compared exactly.
 
-
-def contained_terms(texts: DataFrame, text: str, terms: DataFrame, term: str) -> DataFrame:
-    """Every distinct pair of a `text` and a non-empty `term` that it contains, compared exactly.
-
-    Texts are never tried against all terms, and neither side needs to be small. A text's short substrings are
-    joined to the openings of the terms, which tells where a term might start and how long it would be; those
-    pieces of the text are then joined to the terms themselves. Many terms with one opening thus cost no more than
-    their distinct lengths do. `terms` is read twice.
+    Containment is decided once per distinct text, texts are never tried against all terms, and neither side needs
+    to be small. Each position of a text is joined to the openings of the terms, which tells whether a term might
+    start there and how long it would be; that piece is then joined to the terms themselves. Many terms with one
+    opening thus cost no more than their distinct lengths do. Both inputs are read twice.
     """
     terms = terms.select(term).where(F.col(term) != "").distinct()
-    openings = project(terms, _opening=F.substring(term, 1, OPENING_LENGTH), _size=F.length(term)).distinct()
-
-    short = F.concat(*(_substrings(text, F.lit(size)) for size in range(1, OPENING_LENGTH + 1)))
-    starts = texts.select(text).distinct().withColumn("_opening", F.explode(short))
-    pieces = F.filter(_substrings(text, F.col("_size")), lambda piece: F.startswith(piece, "_opening"))
-    candidates = lookup(starts, openings, ["_opening"], "inner").select(text, F.explode(pieces).alias(term))
-    return lookup(candidates, terms, [term], "left_semi")
+    terms = terms.withColumn("_probe", F.left(term, F.lit(PROBE_LENGTH)))
+    openings = project(terms, _opening=F.left(term, F.lit(OPENING_LENGTH)), _size=F.length("_probe")).distinct()
+
+    # A position travels with a hash of its text rather than the text, which keeps long texts linear.
+    digest = F.unhex(F.md5(text))
+    ahead = F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{PROBE_LENGTH}}}))"), 1))
+    possible_openings = F.array_distinct(F.array(*(F.left("_ahead", F.lit(n + 1)) for n in range(OPENING_LENGTH))))
+    hashed = rows.select(text).distinct().withColumn("_digest", digest)
+    positions = project(hashed, "_digest", _ahead=F.explode(ahead))
+    started = lookup(positions.withColumn("_opening", F.explode(possible_openings)), openings, ["_opening"], "inner")
+    found = lookup(started, terms, {"_probe": F.left("_ahead", "_size")}, "inner").select("_digest", term).distinct()
+    return lookup(rows, found, {"_digest": digest}, "inner").where(F.contains(text, term))

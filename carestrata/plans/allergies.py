@@ -57,8 +57,11 @@ _ALLERGEN_IDENTITY = ("standard_system", "standard_code", "standard_display", "c
 
 
 def without_qualifiers(text: ColumnOrName) -> Column:
-    """A name without terminology qualifiers such as '(substance)'."""
-    return F.regexp_replace(text, r"(?i)\s*\((?:substance|organism|finding)\)\s*", "")
+    """A name without terminology qualifiers such as '(substance)' and the white space around them.
+
+    The look-behind tries each run of white space only once, which keeps the search linear.
+    """
+    return F.regexp_replace(text, r"(?i)(?:(?<!\s)\s++)?\((?:substance|organism|finding)\)\s*", "")
 
 
 def _by_allergen_code(code: str, labels: Mapping[str, Sequence[str]], default: Column | str) -> Column:

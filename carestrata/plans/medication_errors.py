@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carestrata.functions.numbers import rate
 from carestrata.functions.text import hash_key, or_default, patient_key, trim_to_null
 from carestrata.functions.times import hl7_wall_clock, iso_wall_clock, month_of, wall_clock_literal
-from carestrata.operators.containment import contained_terms
+from carestrata.operators.containment import join_contained
 from carestrata.operators.lookup import lookup
 from carestrata.operators.ranking import keep_best
 from carestrata.operators.shape import project, union_all
@@ -124,7 +124,7 @@ def _prescriptions_naming(prescribed: DataFrame, terms: DataFrame, term: str) ->
     per_patient = prescribed.groupBy("patient_key", "term").agg(
         F.count("*").alias("prescriptions"), latest_start.alias("incident_datetime")
     )
-    return lookup(per_patient, contained_terms(prescribed, "term", terms, term), ["term"], "inner")
+    return join_contained(per_patient, "term", terms, term)
 
 
 def drug_allergy_errors(prescribed: DataFrame, allergic: DataFrame) -> DataFrame:

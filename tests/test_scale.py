@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestrata import Sources
+from carestrata.operators.containment import join_contained
 from carestrata.operators.lookup import lookup
 from carestrata.operators.ranking import keep_best
-from carestrata.plans import encounters, followup, immunization, medication_errors, readmission
+from carestrata.plans import allergies, encounters, followup, immunization, medication_errors, readmission
 from carestrata.sources import hl7
 from tests.brute_force.values import RUN_TIME
-from tests.support import settings_of
+from tests.builders import hl7_file, msh, sources_of
+from tests.support import assert_rows, frame, settings_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -95,3 +97,20 @@ def test_one_patient_with_a_hundred_thousand_encounters(spark, plan):
         assert fact.where("next_admit_ts_any = discharge_date + INTERVAL 5 MINUTES").count() == count - 1
         assert readmits.where("readmit_count = 48 * 6 + 5 - bigint(prior_enc_id) % 6").count() > count - 49 * 6
         assert linked.where("encounter_key = error_id").count() == count
+
+
+def test_long_texts_are_read_to_their_end_in_linear_time(spark):
+    """Work that is quadratic in these lengths would take hours."""
+    padded = frame(spark, "name string", [("a" + " " * 1_000_000 + "b (finding) (substance)",)])
+    assert_rows(padded.select(F.length(allergies.without_qualifiers("name"))), [(1_000_002,)])
+
+    words = [f"<{number:x}>" for number in range(50_000)]
+    texts, terms = frame(spark, "text string", [("".join(words),)]), frame(spark, "term string", zip(words[-3:]))
+    with settings_of(spark, NO_BROADCAST):
+        assert_rows(join_contained(texts, "text", terms, "term").select("term"), zip(words[-3:]))
+
+
+def test_one_file_with_fifty_thousand_messages(spark):
+    sources = sources_of(spark, hl7_files=[hl7_file("batch.hl7", *[msh(), "PID|1||P1", "NTE|1"] * 50_000)])
+    notes = sources.segment("NTE").groupBy("patient_id").agg(F.count("*"), F.max("message_row"))
+    assert_rows(notes, [("P1", 50_000, 149_998)])

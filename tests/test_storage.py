@@ -36,9 +36,7 @@ def test_a_published_table_can_be_computed_from_itself_and_survives_a_failed_wri
     with pytest.raises(Exception, match="stopped"):
         warehouse.publish("counter", spark.range(1).select(F.raise_error("stopped").cast("long").alias("id")))
     assert_rows(warehouse.read("counter"), [(2,)])
-    assert sorted(
-        path.name for path in Path(warehouse.root.path, "counter").iterdir()
-    ) == ["_versions", "copy_0", "copy_1"]
+    assert (warehouse.root / "counter").names() == ["_versions", "copy_0", "copy_1"]
 
 
 def test_staged_rows_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
