@@ -1,4 +1,4 @@
-"""An equi-join whose hot keys adaptive execution can always split."""
+"""Equi-joins that share the rows of a hot key among many tasks."""
 
 from __future__ import annotations
 
@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.text import ColumnOrName, as_column
 
+Keys = Sequence[str] | Mapping[str, ColumnOrName]
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str] | Mapping[str, ColumnOrName],
-    how: str = "left",
-    nulls_match: bool = False,
-) -> DataFrame:
+# A key is salted if a sample suggests that it has this many rows. Keys beyond the most frequent ones each hold under
+# a thousandth of all rows, and are joined in the ordinary way.
+HOT_KEY_ROWS = 50_000
+MOST_HOT_KEYS = 1_000
+SAMPLED_SHARE = 0.01
+
+
+def _key_expressions(on: Keys) -> dict[str, ColumnOrName]:
+    return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", nulls_match: bool = False) -> DataFrame:
     """Join `rows`, which may be heavily skewed, to a `table` with few rows per key.
 
     `on` lists shared column names, or maps each key column of `table` to an expression over `rows` of the same
@@ -27,10 +33,32 @@ def lookup(
     single task. Joining on a hash of the key as well gives that side a shuffle of its own, and gives the sort a
     short, well-spread prefix. There is no broadcast hint; Spark broadcasts a side that it measures to be small.
     """
-    keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+    keys = _key_expressions(on)
     renamed = {name: f"_key_{name}" for name in keys}
     conditions = [F.xxhash64(*keys.values()) == F.xxhash64(*renamed.values())]
     for name, value in keys.items():
         other = renamed[name]
         conditions.append(F.equal_null(value, other) if nulls_match else as_column(value) == F.col(other))
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+    """`lookup` for stored rows of which a large share may be copies of one row. The result is the same.
+
+    Adaptive execution sees skew by compressed size, and copies compress to almost nothing. So the hot keys are
+    found now, from a sample of the key columns. Their rows keep the spread they have in the input, and their entries
+    in `table` are repeated to meet them.
+    """
+    keys = _key_expressions(on)
+    row_hash = F.xxhash64(*keys.values())
+    sampled = rows.select(row_hash.alias("hash")).sample(SAMPLED_SHARE, seed=0).groupBy("hash").count()
+    frequent = sampled.where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE).orderBy(F.desc("count"))
+    hot = [key["hash"] for key in frequent.take(MOST_HOT_KEYS)]
+    if not hot:
+        return lookup(rows, table, keys, how)
+
+    salts = rows.sparkSession.sparkContext.defaultParallelism
+    salted = rows.withColumn("_salt", F.when(row_hash.isin(hot), F.spark_partition_id() % salts).otherwise(0))
+    last_salt = F.when(F.xxhash64(*keys).isin(hot), salts - 1).otherwise(0)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return lookup(salted, repeated, {**keys, "_salt": "_salt"}, how).drop("_salt")

@@ -18,7 +18,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from carestrata.functions.text import or_default
 from carestrata.functions.times import DAY, HOUR, MINUTE, wall_seconds
-from carestrata.operators.lookup import lookup
+from carestrata.operators.lookup import Keys, lookup, salted_lookup
 from carestrata.operators.shape import project, union_all
 
 BUCKET_SECONDS = 30 * DAY
@@ -34,8 +34,9 @@ def _seconds(rows: DataFrame, time: str) -> Column:
     return wall_seconds(time) if isinstance(rows.schema[time].dataType, TimestampNTZType) else F.unix_seconds(time)
 
 
-def _answer(rows: DataFrame, answers: DataFrame, keys: Sequence[str], time: Column | str, how: str = "left"):
-    return lookup(rows, answers, {**{key: key for key in keys}, "_at": time}, how)
+def _moment(keys: Sequence[str], time: Column | str) -> Keys:
+    """How the answers of a timeline are joined back to the rows that asked."""
+    return {**{key: key for key in keys}, "_at": time}
 
 
 def next_event_times(
@@ -47,11 +48,13 @@ def next_event_times(
     kinds: Mapping[str, Column],
     inclusive: bool = False,
     within: timedelta | None = None,
+    rows_repeat: bool = True,
 ) -> DataFrame:
     """A forward as-of join: add to each row the time of its key's next event, for several kinds of event at once.
 
     `kinds` maps each new column to the condition that its events meet. An event at the row's own time counts only
     if `inclusive`, and one more than `within` later does not count. With no `keys`, every event is a candidate.
+    For rows that are known to be distinct, `rows_repeat=False` saves the search for large groups of copies.
     """
     happened = project(
         events, *keys, _at=event_time, **{name: F.when(test, F.col(event_time)) for name, test in kinds.items()}
@@ -73,7 +76,7 @@ def next_event_times(
         limit = _seconds(answers, "_at") + int(within.total_seconds())
         answers = answers.withColumns({name: F.when(_seconds(answers, name) <= limit, F.col(name)) for name in kinds})
     answers = answers.where("_asked").dropna(how="all", subset=list(kinds)).select(*keys, "_at", *kinds)
-    return _answer(rows, answers, keys, row_time)
+    return (salted_lookup if rows_repeat else lookup)(rows, answers, _moment(keys, row_time))
 
 
 def _earliest(marks: DataFrame, keys: Sequence[str], kinds: Iterable[str]) -> DataFrame:
@@ -137,7 +140,7 @@ def events_in_next_hours(
     answers = project(
         counted, *keys, "_at", "event_count", first_event_time="_first._at", first_event_label="_first._label"
     )
-    return _answer(rows, answers, keys, row_time, "inner")
+    return salted_lookup(rows, answers, _moment(keys, row_time), "inner")
 
 
 def nearest_span(
@@ -179,7 +182,7 @@ def nearest_span(
         .groupBy(*keys, "_at")
         .agg(F.min(F.struct(distance, f"_best.{label}"))[label].alias(label))
     )
-    return _answer(rows, answers, keys, _seconds(rows, row_time))
+    return lookup(rows, answers, _moment(keys, _seconds(rows, row_time)))
 
 
 def _near_a_question(spans: DataFrame, asked: DataFrame, keys: Sequence[str], padding: int) -> DataFrame:

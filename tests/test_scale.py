@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carestrata import Sources
 from carestrata.operators.containment import join_contained
-from carestrata.operators.lookup import lookup
+from carestrata.operators.lookup import lookup, salted_lookup
 from carestrata.operators.ranking import keep_best
 from carestrata.plans import allergies, encounters, followup, immunization, medication_errors, readmission
 from carestrata.sources import hl7
@@ -67,6 +67,16 @@ def test_a_lookup_into_a_deduplicated_table_splits_the_hot_key(spark, plan):
     assert "skew=true" not in plan(plain), "Spark now splits such joins itself, so the lookup can be simplified."
 
 
+def test_a_salted_lookup_shares_a_third_of_all_rows_that_are_copies_among_tasks(spark):
+    rows = spark.range(300_000, numPartitions=4).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    table = spark.range(100).selectExpr("id AS key", "id + 1 AS value")
+    with settings_of(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(rows, table, ["key"]).withColumn("task", F.spark_partition_id())
+        totals = joined.agg(F.count("*"), F.count_if(F.col("value") == F.col("key") + 1))
+        assert_rows(totals, [(300_000, 100_000 + 66)])
+        assert joined.where("key = 0").select("task").distinct().count() > 1
+
+
 def test_one_patient_with_a_hundred_thousand_encounters(spark, plan):
     """A visit every ten minutes, each five minutes long: the pairs of this patient would be ten billion."""
     count = 100_000
