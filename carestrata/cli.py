@@ -14,7 +14,7 @@ from carestrata.plans import identity, matching
 from carestrata.queries.catalog import all_queries
 from carestrata.session import build_session
 from carestrata.sources.feeds import Feeds, check_tables
-from carestrata.sources.folders import landed_feeds
+from carestrata.sources.folders import landed_feeds, watch_ccda_folder, watch_hl7_folder
 from carestrata.sources.hl7_fields import LAYOUTS
 from carestrata.sources.parsed import Sources
 from carestrata.storage.warehouse import Warehouse
@@ -67,9 +67,12 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Keep tables current from feed tables that grow by new files."""
+    """Keep tables current from feed tables and landing folders that grow by new files."""
     job = STREAMS[options.name](Warehouse(spark, options.warehouse), fixed=Feeds.from_tables(spark, options.tables))
-    streams = table_streams(spark, options.tables, job.feeds, options.files_per_batch)
+    folders = {"hl7_files": (watch_hl7_folder, options.hl7), "ccda_files": (watch_ccda_folder, options.ccda)}
+    watched = {name: watch(spark, folder) for name, (watch, folder) in folders.items() if folder}
+    others = [name for name in job.feeds if name not in watched]
+    streams = {**table_streams(spark, options.tables, others, options.files_per_batch), **watched}
     job.start(streams, options.every).awaitTermination()
 
 
@@ -93,11 +96,14 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
         return added
 
-    jobs = {run: command(run, tables_required=False) for run in (_refresh, _reload, _merge)}
-    for job in jobs.values():
-        for feed in ("hl7", "ccda", "csv"):
+    def add_places(job: argparse.ArgumentParser, *landed: str) -> None:
+        for feed in landed:
             job.add_argument(f"--{feed}", help=f"landing folder of {feed.upper()} files, in place of their tables")
         job.add_argument("--warehouse", required=True, help="folder to write to")
+
+    jobs = {run: command(run, tables_required=False) for run in (_refresh, _reload, _merge)}
+    for job in jobs.values():
+        add_places(job, "hl7", "ccda", "csv")
         job.add_argument("--hl7-layout", choices=LAYOUTS, default="standard")
         job.add_argument(
             "--run-time",
@@ -109,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command(_stream, tables_required=True)
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--warehouse", required=True, help="folder to write to")
+    add_places(stream, "hl7", "ccda")
     stream.add_argument("--every", help='keep running at an interval such as "5 minutes" (default: catch up and end)')
     stream.add_argument("--files-per-batch", type=int, help="most files of each feed in one batch")
 

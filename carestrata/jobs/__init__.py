@@ -1 +1 @@
-"""Batch jobs. Each writes its tables to a `Warehouse`, returns them by name, and can be repeated after a stop."""
+"""Batch jobs. Each writes to a `Warehouse`, returns the main ones as stored, and can be repeated after a stop."""

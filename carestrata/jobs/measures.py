@@ -54,19 +54,20 @@ def stored_risk_model(warehouse: Warehouse) -> PipelineModel:
     return PipelineModel.load(warehouse.path(RISK_MODEL))
 
 
-def load_followup_silver(sources: Sources, warehouse: Warehouse, patient_map: DataFrame | None = None) -> Tables:
-    """Refresh the encounter, notification and contact tables, in that order."""
+def load_followup_silver(
+    sources: Sources, warehouse: Warehouse, patient_map: DataFrame | None = None
+) -> followup.Silver:
+    """Refresh the encounter, notification and contact tables."""
     with scratch_scope(warehouse.spark):
         sources = sources.parsed_once(followup.READS)
         plans = {name: plan(sources, patient_map).drop(ARRIVAL) for name, plan in followup.SILVER_TABLES.items()}
-        return warehouse.overwrite_all(plans)
+        return followup.Silver(*warehouse.overwrite_all(plans).values())
 
 
 def build_followup(sources: Sources, warehouse: Warehouse, patient_map: DataFrame | None = None) -> Tables:
     """From the feeds to `followup_monthly`, and every table on the way."""
-    tables = load_followup_silver(sources, warehouse, patient_map)
-    encounters, notifications, contacts = tables.values()
-    tables |= warehouse.overwrite_all(
+    encounters, notifications, contacts = load_followup_silver(sources, warehouse, patient_map)
+    tables = warehouse.overwrite_all(
         {
             "followup_first_contact": followup.first_contacts(notifications, contacts),
             "readmit_48h": followup.early_readmits(encounters),
@@ -133,30 +134,31 @@ def load_error_inputs(sources: Sources, warehouse: Warehouse, *names: str) -> Ta
         return warehouse.overwrite_all({name: plan(sources) for name, (plan, _) in chosen.items()})
 
 
-def build_errors(sources: Sources, warehouse: Warehouse, encounters: DataFrame | None = None) -> Tables:
-    """Refresh the rules' inputs and their findings, `med_errors`, and `silver_encounters` unless that is given."""
+def build_errors(
+    sources: Sources, warehouse: Warehouse, encounters: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Refresh the rules' inputs, and return `med_errors` and `silver_encounters`, which is loaded unless given."""
 
     def detect(parsed: Sources) -> DataFrame:
         inputs, rules = load_error_inputs(parsed, warehouse), parsed.feeds["contraindication_rules"]
         return warehouse.overwrite("med_errors", medication_errors.detected_errors(inputs, rules))
 
     if encounters is not None:
-        return {"med_errors": detect(sources), ENCOUNTERS: encounters}
+        return detect(sources), encounters
     with scratch_scope(warehouse.spark):
         sources = sources.parsed_once(medication_errors.READS, ENCOUNTER_READS)
         jobs = [lambda: detect(sources), lambda: load_encounters(sources, warehouse)]
-        return dict(zip(("med_errors", ENCOUNTERS), concurrently(warehouse.spark, jobs)))
+        return tuple(concurrently(warehouse.spark, jobs))
 
 
 def build_error_fact(
     sources: Sources, warehouse: Warehouse, run_time: datetime, encounters: DataFrame | None = None
 ) -> Tables:
     """`build_errors`, and then `med_error_fact` and `med_errors_in_horizon`."""
-    tables = build_errors(sources, warehouse, encounters)
-    linked = medication_errors.error_fact(tables["med_errors"], stays(tables[ENCOUNTERS]), run_time)
-    fact = warehouse.overwrite("med_error_fact", linked)
+    errors, encounters = build_errors(sources, warehouse, encounters)
+    fact = warehouse.overwrite("med_error_fact", medication_errors.error_fact(errors, stays(encounters), run_time))
     in_horizon = warehouse.overwrite("med_errors_in_horizon", fact.where("in_horizon"))
-    return tables | {"med_error_fact": fact, "med_errors_in_horizon": in_horizon}
+    return {ENCOUNTERS: encounters, "med_error_fact": fact, "med_errors_in_horizon": in_horizon}
 
 
 def build_error_rates(fact: DataFrame, encounters: DataFrame, warehouse: Warehouse) -> Tables:
@@ -168,7 +170,7 @@ def build_error_rates(fact: DataFrame, encounters: DataFrame, warehouse: Warehou
             "monthly_denominators": monthly_denominators(stays(encounters)),
         }
     )
-    rates = medication_errors.monthly_rates(*tables.values())
+    rates = medication_errors.monthly_rates(tables["med_errors_monthly"], tables["monthly_denominators"])
     return tables | warehouse.overwrite_all(
         {
             "med_error_rates_monthly": rates,

@@ -37,10 +37,13 @@ def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few partitions. Larger scans are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+def spread(scan: DataFrame, most_pieces: int = 8) -> DataFrame:
+    """Cut each partition of a scan that would leave most cores idle into several. Larger scans are not shuffled.
+
+    Spark sizes partitions by compressed bytes, which is far too coarse for text that is slow to parse.
+    """
+    cores, partitions = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(min(cores, most_pieces * partitions)) if 0 < 2 * partitions <= cores else scan
 
 
 def date_spine(rows: DataFrame, column: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -131,6 +132,15 @@ def post_discharge_contacts(
     return _by_master_id(contacts, patient_map)
 
 
+class Silver(NamedTuple):
+    """The three tables that the measure is computed from."""
+
+    encounters: DataFrame
+    notifications: DataFrame
+    contacts: DataFrame
+
+
+# Their names and plans, in the same order.
 SILVER_TABLES = {
     "encounter_union": encounter_union,
     "discharge_notifications": discharge_notifications,
@@ -185,8 +195,8 @@ def followup_flags(contacted: DataFrame, readmits: DataFrame) -> DataFrame:
     return flagged.withColumn("readmit_48h_flag", or_default("readmit_48h_flag", 0))
 
 
-def flags_from_silver(encounters: DataFrame, notifications: DataFrame, contacts: DataFrame) -> DataFrame:
-    return followup_flags(first_contacts(notifications, contacts), early_readmits(encounters))
+def flags_from_silver(silver: Silver) -> DataFrame:
+    return followup_flags(first_contacts(silver.notifications, silver.contacts), early_readmits(silver.encounters))
 
 
 def accountable_flags(flags: DataFrame, encounters: DataFrame) -> DataFrame:
@@ -211,15 +221,16 @@ def followup_monthly(accountable: DataFrame) -> DataFrame:
     )
 
 
-def recent_worklist(
-    encounters: DataFrame, notifications: DataFrame, contacts: DataFrame, run_time: datetime, days: int = 30
-) -> DataFrame:
+def recent_worklist(silver: Silver, run_time: datetime, days: int = 30) -> DataFrame:
     """The flags of notifications from `days` before the run time on, newest first.
 
     Only the notified patients take part, but with their whole history of encounters and contacts.
     """
-    recent = notifications.where(F.col("notif_ts") >= as_utc(wall_clock_literal(run_time - timedelta(days=days))))
-    notified = recent.select("mpi_id").distinct()
-    encounters, contacts = (lookup(rows, notified, ["mpi_id"], "left_semi") for rows in (encounters, contacts))
-    flags = flags_from_silver(encounters, recent, contacts)
+    since = as_utc(wall_clock_literal(run_time - timedelta(days=days)))
+    recent = silver.notifications.where(F.col("notif_ts") >= since)
+
+    def of_notified(rows: DataFrame) -> DataFrame:
+        return lookup(rows, recent.select("mpi_id").distinct(), ["mpi_id"], "left_semi")
+
+    flags = flags_from_silver(Silver(of_notified(silver.encounters), recent, of_notified(silver.contacts)))
     return flags.orderBy(F.desc("notif_ts"), *map(F.asc_nulls_last, _ENCOUNTER_KEY))

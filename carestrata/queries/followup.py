@@ -11,8 +11,8 @@ from carestrata.sources.parsed import ARRIVAL, Sources
 from carestrata.storage.scratch import scratch_warehouse, stage, stage_all
 
 
-def _stored_silver(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return list(measures.load_followup_silver(Sources.from_tables(spark, data_dir), scratch_warehouse(spark)).values())
+def _stored_silver(spark: SparkSession, data_dir: str) -> followup.Silver:
+    return measures.load_followup_silver(Sources.from_tables(spark, data_dir), scratch_warehouse(spark))
 
 
 def _notifications_and_contacts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -41,12 +41,12 @@ def readmit_48h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def followup_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each notification with the patient's first later contact, and flags for timely follow-up and early readmit."""
-    return followup.flags_from_silver(*_stored_silver(spark, data_dir))
+    return followup.flags_from_silver(_stored_silver(spark, data_dir))
 
 
 def followup_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notifications of the last 30 days with their flags, newest first."""
-    return followup.recent_worklist(*_stored_silver(spark, data_dir), RUN_TIME)
+    return followup.recent_worklist(_stored_silver(spark, data_dir), RUN_TIME)
 
 
 def followup_first_contact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,14 +23,15 @@ def med_error_drug_allergy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medications given to patients with a recorded allergy to them."""
     sources = Sources.from_tables(spark, data_dir)
     inputs = measures.load_error_inputs(sources, scratch_warehouse(spark), "med_medications", "med_allergies")
-    return medication_errors.drug_allergy_errors(*inputs.values())
+    return medication_errors.drug_allergy_errors(inputs["med_medications"], inputs["med_allergies"])
 
 
 def med_error_contraindication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medications that the rule table forbids for a diagnosis the patient has ever had."""
     sources = Sources.from_tables(spark, data_dir)
     inputs = measures.load_error_inputs(sources, scratch_warehouse(spark), "med_medications", "med_diagnoses")
-    return medication_errors.contraindication_errors(*inputs.values(), sources.feeds["contraindication_rules"])
+    rules = sources.feeds["contraindication_rules"]
+    return medication_errors.contraindication_errors(inputs["med_medications"], inputs["med_diagnoses"], rules)
 
 
 def med_error_order_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def _parsed_sources(spark: SparkSession, data_dir: str, *also: Reads) -> Sources
 def dq_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many allergies lack a date, facilities a name, and medication errors an encounter or context."""
     sources = _parsed_sources(spark, data_dir)
-    errors, visits = measures.build_errors(sources, scratch_warehouse(spark)).values()
+    errors, visits = measures.build_errors(sources, scratch_warehouse(spark))
     return quality.missing_values_report(
         allergies.silver_allergy_from_feeds(sources),
         directories.facility_crosswalk(sources),
@@ -66,7 +66,7 @@ def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, time ranges and recent volume per feed, for encounters, adverse events and errors."""
     sources = _parsed_sources(spark, data_dir)
-    errors, visits = measures.build_errors(sources, scratch_warehouse(spark)).values()
+    errors, visits = measures.build_errors(sources, scratch_warehouse(spark))
     profiled = {
         "silver_encounters": (visits, "admit_ts"),
         "ade_events": (adverse_events.ade_events(allergies.silver_allergy_from_feeds(sources)), "event_dt"),
@@ -107,13 +107,13 @@ def kpi_scorecard_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     sources, warehouse = _parsed_sources(spark, data_dir, followup.READS, immunization.READS), scratch_warehouse(spark)
 
     def errors_and_readmissions() -> tuple[DataFrame, DataFrame]:
-        errors, visits = measures.build_errors(sources, warehouse).values()
+        errors, visits = measures.build_errors(sources, warehouse)
         denominators = encounters.monthly_denominators(encounters.stays(visits))
         rates = medication_errors.monthly_rates(medication_errors.monthly_errors(errors), denominators)
         return rates, readmission.readmission_fact(visits)
 
     def followups() -> DataFrame:
-        return stage(followup.flags_from_silver(*measures.load_followup_silver(sources, warehouse).values()))
+        return stage(followup.flags_from_silver(measures.load_followup_silver(sources, warehouse)))
 
     def ade_rates() -> DataFrame:
         events = adverse_events.ade_events(allergies.silver_allergy_from_feeds(sources))

@@ -55,9 +55,13 @@ def latest_documents(files: DataFrame, parts: Iterable[str]) -> DataFrame:
 
 
 def of_latest_delivery(rows: DataFrame, delivered: DataFrame, file: str, load_ts: str) -> DataFrame:
-    """The rows that came with the latest delivery of their `file`, by a log of `file_name` and `load_ts`."""
-    latest = delivered.groupBy("file_name").agg(F.max("load_ts").alias("load_ts"))
-    return lookup(rows, latest, {"file_name": file, "load_ts": load_ts}, "left_semi")
+    """Those logged `rows` that came with the latest delivery of their `file`, by a log of `file_name` and `load_ts`.
+
+    Both logs have their `batch`, so that a delivery which was read in two batches counts once.
+    """
+    latest = delivered.groupBy("file_name").agg(F.max(F.struct("load_ts", "batch")).alias("latest"))
+    keys = {"file_name": file, "load_ts": load_ts, "batch": "batch"}
+    return lookup(rows, latest.select("file_name", "latest.*"), keys, "left_semi")
 
 
 def shred(files: DataFrame, parts: Iterable[str]) -> DataFrame:

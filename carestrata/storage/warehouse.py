@@ -72,7 +72,11 @@ class Warehouse:
         return (self._copy(table, version) if version else self.root / table).path
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table)).drop("batch")
+        return self.read_log(table).drop("batch")
+
+    def read_log(self, table: str) -> DataFrame:
+        """An appended table with the `batch` that brought each row."""
+        return self.spark.read.parquet(self.path(table))
 
     def read_all(self, tables: Iterable[str]) -> Tables:
         names = list(tables)

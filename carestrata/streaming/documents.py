@@ -50,5 +50,7 @@ class DocumentStream(BatchwiseJob):
 
     def read(self, *parts: str) -> DataFrame:
         """The current rows of the demographics table, or of one or more domain tables stacked."""
-        rows = union_all(*self.warehouse.read_all(map(table_name, parts)).values())
-        return ccda.of_latest_delivery(rows, self.manifest(), ccda.file_column(parts[0]), "load_ts")
+        reads = [partial(self.warehouse.read_log, table) for table in (MANIFEST, *map(table_name, parts))]
+        delivered, *tables = concurrently(self.warehouse.spark, reads)
+        current = ccda.of_latest_delivery(union_all(*tables), delivered, ccda.file_column(parts[0]), "load_ts")
+        return current.drop("batch")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from carestrata.sources import ccda, folders, hl7
+from carestrata.sources.feeds import SCHEMAS
 from carestrata.storage.scratch import scratch_scope, stage
 from carestrata.storage.warehouse import batch_label
 from carestrata.streaming.base import StreamJob, Streams
@@ -58,3 +59,9 @@ class DocumentIngest(StreamJob):
     def read(self) -> DataFrame:
         """The stored deliveries, in the shape of the `ccda_files` feed."""
         return self.warehouse.read(self.table)
+
+    def read_stream(self) -> DataFrame:
+        """The stored deliveries as a stream, to feed the jobs that shred them."""
+        schema = SCHEMAS["ccda_files"]
+        reader = folders.file_stream_reader(self.warehouse.spark).schema(schema)
+        return reader.parquet(self.warehouse.path(self.table), recursiveFileLookup=True)

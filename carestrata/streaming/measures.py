@@ -38,8 +38,8 @@ class FollowupStream(EventStream):
 
     def refresh_gold(self, batch: SilverBatch, sources: Sources) -> None:
         patients = batch.affecting({"mpi_id": "mpi_id"}, *followup.SILVER_TABLES)
-        visits, notifications, contacts = patients.read(*followup.SILVER_TABLES)
-        flags = followup.accountable_flags(followup.flags_from_silver(visits, notifications, contacts), visits)
+        silver = followup.Silver(*patients.read(*followup.SILVER_TABLES))
+        flags = followup.accountable_flags(followup.flags_from_silver(silver), silver.encounters)
         monthly = followup.followup_monthly(patients.replace_in("followup_flags", flags))
         self.warehouse.publish("followup_monthly", monthly)
 

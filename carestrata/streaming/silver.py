@@ -37,13 +37,15 @@ class SilverLog:
         return dict(zip(tables, concurrently(self.warehouse.spark, appends)))
 
     def current(self, table: str) -> DataFrame:
-        return self.without_replaced(self.warehouse.read(table))
+        return self.without_replaced(self.warehouse.read_log(table))
 
     def without_replaced(self, rows: DataFrame) -> DataFrame:
+        """The current ones among rows of a logged table."""
         from_document = F.col(f"{ARRIVAL}.feed") == CCDA
         delivery = f"{ARRIVAL}.file", f"{ARRIVAL}.load_ts"
-        documented = ccda.of_latest_delivery(rows.where(from_document), self.warehouse.read(_DELIVERIES), *delivery)
-        return rows.where(~from_document).unionByName(documented)
+        delivered = self.warehouse.read_log(_DELIVERIES)
+        documented = ccda.of_latest_delivery(rows.where(from_document), delivered, *delivery)
+        return rows.where(~from_document).unionByName(documented).drop("batch")
 
     def changed(self, table: str, added: Tables) -> DataFrame:
         """The rows that a batch added, and all rows of the documents that it delivered, which it may have replaced."""
@@ -88,7 +90,7 @@ class AffectedKeys:
         if self._values is None:
             return [self._batch.current(table) for table in tables]
         log = self._batch.log
-        return stage_all(*(log.without_replaced(self.among(rows)) for rows in log.warehouse.read_all(tables).values()))
+        return stage_all(*(log.without_replaced(self.among(log.warehouse.read_log(table))) for table in tables))
 
     def replace_in(self, table: str, recomputed: DataFrame) -> DataFrame:
         """Publish a gold table with the rows of the affected keys replaced, and return all of it."""

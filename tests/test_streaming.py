@@ -18,7 +18,14 @@ from carestrata.streaming.measures import DenominatorStream, FollowupStream, Imm
 from tests.brute_force import BruteForce
 from tests.brute_force.values import RUN_TIME, utc
 from tests.builders import LOADED, ccda_file, document, section
-from tests.support import assert_rows, stopping_at, write_files, write_tables
+from tests.support import assert_rows, read_tables, stopping_at, write_files, write_tables
+
+
+@pytest.fixture(scope="module")
+def all_rows(odd, data_root) -> BruteForce:
+    """The odd rows among those of many ordinary patients, most of whom a small batch does not touch."""
+    sample = read_tables(data_root / "sf0.001")
+    return BruteForce({name: rows + sample[name] for name, rows in odd.tables.items()})
 
 
 def check_hl7_ingest(job, expected):
@@ -66,13 +73,13 @@ def check_immunization(job, expected):
     ],
 )
 def test_a_stream_equals_its_definition_after_every_run(
-    spark, warehouse, odd, odd_dir, tmp_path, job_type, check, stop_before
+    spark, warehouse, all_rows, tmp_path, job_type, check, stop_before
 ):
     """Most rows come first, and a few later in no order of time, so the second run affects only some keys."""
-    draw, fixed = random.Random(9), Feeds.from_tables(spark, odd_dir)
+    draw, fixed = random.Random(9), Feeds.from_tables(spark, write_tables(tmp_path / "fixed", all_rows.tables))
     waves = [{name: [] for name in job_type.feeds} for _ in range(2)]
     for name in job_type.feeds:
-        for row in odd.tables[name]:
+        for row in all_rows.tables[name]:
             waves[draw.random() < (0.1 if name.endswith("_files") else 0.02)][name].append(row)
 
     def run():
@@ -81,13 +88,13 @@ def test_a_stream_equals_its_definition_after_every_run(
         return job
 
     write_tables(tmp_path / "feeds", waves[0], "first")
-    check(run(), BruteForce(odd.tables | waves[0]))
+    check(run(), BruteForce(all_rows.tables | waves[0]))
     write_tables(tmp_path / "feeds", waves[1], "second")
     if stop_before:
         with stopping_at(stop_before):
             run()
     run()
-    check(run(), odd)
+    check(run(), all_rows)
 
 
 def test_the_latest_delivery_decides_even_if_it_is_broken_or_read_first(spark, warehouse, tmp_path):
@@ -136,3 +143,13 @@ def test_watching_a_folder_of_documents_stores_empty_files_once(warehouse, tmp_p
     for texts in ({"1.xml": "<a", "empty.xml": ""}, {"x/2.xml": "<b/>"}, {}):
         job.catch_up_with_folder(write_files(tmp_path / "in", texts))
     assert_rows(job.read().drop("load_ts"), [("1.xml", "<a"), ("empty.xml", ""), ("x/2.xml", "<b/>")])
+
+
+def test_the_bronze_documents_feed_the_silver_stream_and_a_repeated_delivery_counts_once(spark, warehouse, tmp_path):
+    delivery = ccda_file("a.xml", document(section("Problems", "<observation/>")))
+    bronze, silver = DocumentIngest(warehouse), DocumentStream(warehouse)
+    for part in ("first", "again"):
+        bronze.catch_up(table_streams(spark, write_tables(tmp_path, {"ccda_files": [delivery]}, part), bronze.feeds))
+        silver.catch_up({"ccda_files": bronze.read_stream()})
+    assert silver.manifest().count() == 2
+    assert_rows(silver.read("problems").select("file_name", "entry_no"), [("a.xml", 1)])
