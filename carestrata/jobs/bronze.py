@@ -73,11 +73,11 @@ def load_checked(
 ) -> Tables:
     """Write the lines that fit `columns` as `table`, and the others with their reason as `<table>_quarantine`."""
     rows = extracts.checked_rows(lines, columns, delimiter, header).withColumn("accepted", F.isnull("reject_reason"))
-    judged = stage(rows, partition_by=["accepted"])
+    checked = stage(rows, partition_by=["accepted"])
     return warehouse.overwrite_all(
         {
-            table: judged.where("accepted").select(*extracts.LINEAGE, *columns),
-            f"{table}_quarantine": judged.where("NOT accepted").select(*extracts.LINEAGE, "reject_reason", "raw_line"),
+            table: checked.where("accepted").select(*extracts.LINEAGE, *columns),
+            f"{table}_quarantine": checked.where("NOT accepted").select(*extracts.LINEAGE, "reject_reason", "raw_line"),
         }
     )
 

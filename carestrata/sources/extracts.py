@@ -115,12 +115,12 @@ def checked_rows(lines: DataFrame, columns: Sequence[str], delimiter: str = ",",
             (F.array_size("fields") != len(columns), "field_count"),
         ]
     )
-    judged = data.withColumn("fields", split_fields("raw_line", delimiter)).withColumn("reject_reason", reason)
+    checked = data.withColumn("fields", split_fields("raw_line", delimiter)).withColumn("reject_reason", reason)
     accepted = F.isnull("reject_reason")
     fields = [F.get("fields", i) for i in range(len(columns))]
     values = {name: F.when(accepted & ~field.isin("", "NULL"), field) for name, field in zip(columns, fields)}
     return project(
-        judged, *LINEAGE, **values, reject_reason="reject_reason", raw_line=F.when(~accepted, F.col("raw_line"))
+        checked, *LINEAGE, **values, reject_reason="reject_reason", raw_line=F.when(~accepted, F.col("raw_line"))
     )
 
 
