@@ -64,7 +64,10 @@ class DenominatorStream(SilverStream):
 
 
 class MedicationErrorStream(DenominatorStream):
-    """Also keeps `med_error_fact` and `med_error_rates_monthly` current. Needs the rule table among `fixed`."""
+    """Also keeps `med_error_fact` and `med_error_rates_monthly` current. Needs the rule table among `fixed`.
+
+    An error's `in_horizon` is as of the last batch that touched its patient.
+    """
 
     name = "stream_medication_errors"
     feeds = ("csv_medications", "csv_allergies", "csv_conditions", *DenominatorStream.feeds)

@@ -17,7 +17,7 @@ from carestrata.streaming.ingest import DocumentIngest, Hl7Ingest
 from carestrata.streaming.measures import DenominatorStream, FollowupStream, ImmunizationStream, MedicationErrorStream
 from tests.brute_force import BruteForce
 from tests.brute_force.values import RUN_TIME, utc
-from tests.builders import LOADED, ccda_file, document, section
+from tests.builders import LOADED, ccda_file, document, extract, section
 from tests.support import assert_rows, read_tables, stopping_at, write_files, write_tables
 
 
@@ -153,3 +153,24 @@ def test_the_bronze_documents_feed_the_silver_stream_and_a_repeated_delivery_cou
         silver.catch_up({"ccda_files": bronze.read_stream()})
     assert silver.manifest().count() == 2
     assert_rows(silver.read("problems").select("file_name", "entry_no"), [("a.xml", 1)])
+
+
+def test_a_running_stream_refreshes_as_files_arrive(spark, warehouse, tmp_path):
+    def deliver(patient):
+        visit = {"id": patient, "patient": patient, "start_raw": "2024-01-05"}
+        # Written aside and then linked in, as a running stream must never see a half-written file.
+        file = f"csv_encounters.parquet/{patient}.parquet"
+        write_tables(tmp_path / "outbox", {"csv_encounters": extract(visit, name=patient)}, patient)
+        os.link(tmp_path / "outbox" / file, tmp_path / "feeds" / file)
+
+    job = DenominatorStream(warehouse)
+    query = job.start(table_streams(spark, write_tables(tmp_path / "feeds", {}), job.feeds), interval="1 second")
+    try:
+        for members, patient in enumerate("AB", 1):
+            deliver(patient)
+            # The first wait can end with a look at the folder that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_rows(job.gold("monthly_denominators").select("members"), [(members,)])
+    finally:
+        query.stop()
