@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from carestrata.jobs import documents, master_data, refresh
+from carestrata.jobs import documents, master_data, refresh, risk
 from carestrata.plans import identity, matching
 from carestrata.queries.catalog import all_queries
 from carestrata.session import build_session
@@ -66,6 +66,12 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     master_data.merge_all(sources, Warehouse(spark, options.warehouse), options.run_time)
 
 
+def _risk(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Score the discharges of the last 30 days for their risk of readmission."""
+    sources = _sources(spark, options, ["hl7_files", "ccda_files", "csv_encounters", "csv_patients"])
+    risk.score_open_discharges(sources, Warehouse(spark, options.warehouse), options.run_time, options.train)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep tables current from feed tables and landing folders that grow by new files."""
     job = STREAMS[options.name](Warehouse(spark, options.warehouse), fixed=Feeds.from_tables(spark, options.tables))
@@ -101,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument(f"--{feed}", help=f"landing folder of {feed.upper()} files, in place of their tables")
         job.add_argument("--warehouse", required=True, help="folder to write to")
 
-    jobs = {run: command(run, tables_required=False) for run in (_refresh, _reload, _merge)}
+    jobs = {run: command(run, tables_required=False) for run in (_refresh, _reload, _merge, _risk)}
     for job in jobs.values():
         add_places(job, "hl7", "ccda", "csv")
         job.add_argument("--hl7-layout", choices=LAYOUTS, default="standard")
@@ -112,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
             help="UTC time that the run is as of (default: now); give it again to resume a stopped refresh",
         )
     jobs[_refresh].add_argument("--link", choices=LINKS, help="link patients across feeds for follow-up and ADE")
+    jobs[_risk].add_argument("--train", action="store_true", help="train and store a model, rather than load it")
 
     stream = command(_stream, tables_required=True)
     stream.add_argument("name", choices=STREAMS)

@@ -1,25 +1,15 @@
-"""One job for each of the five families of measures, and one for the readmission risk model."""
+"""One job for each of the five families of measures."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.jobs.master_data import ENCOUNTERS, load_encounters
 from carestrata.operators.shape import clustered
-from carestrata.plans import (
-    adverse_events,
-    allergies,
-    followup,
-    immunization,
-    medication_errors,
-    quality,
-    readmission,
-    readmission_risk,
-)
+from carestrata.plans import adverse_events, allergies, followup, immunization, medication_errors, quality, readmission
 from carestrata.plans.encounters import READS as ENCOUNTER_READS
 from carestrata.plans.encounters import monthly_denominators, stays
 from carestrata.session import concurrently
@@ -27,8 +17,6 @@ from carestrata.sources.parsed import ARRIVAL, CCDA, Sources
 from carestrata.storage.scratch import scratch_scope
 from carestrata.storage.warehouse import Tables, Warehouse
 
-RISK_MODEL = "readmission_risk_model"
-
 
 def build_readmission_fact(
     encounters: DataFrame, warehouse: Warehouse, days: int = readmission.HORIZON_DAYS
@@ -42,18 +30,6 @@ def build_readmission_patient_dim(patients: DataFrame, discharges: DataFrame, wa
     return warehouse.overwrite("readmission_patient_dim", readmission.readmission_patient_dim(patients, discharges))
 
 
-def train_readmission_risk(examples: DataFrame, warehouse: Warehouse, run_time: datetime) -> PipelineModel:
-    """Fit and store the risk model, on the discharges whose 30 days are over at the run time."""
-    settled_before = run_time - timedelta(days=readmission.HORIZON_DAYS)
-    model = readmission_risk.train(readmission_risk.discharged_between(examples, datetime.min, settled_before))
-    model.write().overwrite().save(warehouse.path(RISK_MODEL))
-    return model
-
-
-def stored_risk_model(warehouse: Warehouse) -> PipelineModel:
-    return PipelineModel.load(warehouse.path(RISK_MODEL))
-
-
 def load_followup_silver(
     sources: Sources, warehouse: Warehouse, patient_map: DataFrame | None = None
 ) -> followup.Silver:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestrata.jobs import master_data, measures
+from carestrata.jobs import master_data, measures, risk
 from carestrata.plans import encounters, identity, patients, readmission, readmission_risk
 from carestrata.queries import RUN_TIME
 from carestrata.sources.parsed import Sources
@@ -58,13 +58,10 @@ def readmission_by_master_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the risk model on past discharges, and score the later ones whose outcome is known by now."""
-    sources = Sources.from_tables(spark, data_dir).parsed_once(patients.READS, encounters.READS)
-    warehouse = scratch_warehouse(spark)
-    stored = master_data.load_encounters(sources, warehouse)
-    examples = stage(readmission_risk.examples(stored, patients.silver_patients(sources)))
-    model = measures.train_readmission_risk(examples, warehouse, TRAINING_TIME)
-    settled_before = RUN_TIME - timedelta(days=readmission.HORIZON_DAYS)
-    return readmission_risk.score(model, readmission_risk.discharged_between(examples, TRAINING_TIME, settled_before))
+    examples = risk.stage_examples(Sources.from_tables(spark, data_dir))
+    model = risk.train_model(examples, scratch_warehouse(spark), TRAINING_TIME)
+    later = readmission_risk.discharged_between(examples, TRAINING_TIME, risk.settled_before(RUN_TIME))
+    return readmission_risk.score(model, later)
 
 
 def monthly_denominators(spark: SparkSession, data_dir: str) -> DataFrame:

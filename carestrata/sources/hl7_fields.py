@@ -246,7 +246,7 @@ SEGMENTS: dict[str, dict[str, Field]] = {
 }
 
 # Per layout and segment, the standard fields that are read from another position. The legacy layout is for
-# reconciling with older warehouses, which read the order segments one field early and five more fields off by some.
+# reconciling with older warehouses, which read the order segments one field early and six other fields misplaced.
 LAYOUTS: dict[str, dict[str, dict[int, int]]] = {
     "standard": {},
     "legacy": {

@@ -75,7 +75,7 @@ class AffectedKeys:
     """The patients, months or slices whose gold rows must be computed again; None stands for all of them.
 
     A gold table whose rows for a key depend only on the silver rows of that key stays equal to its definition if
-    just these keys are recomputed. All other keys are neither shuffled nor joined again.
+    just these keys are recomputed. The gold rows of all other keys are copied as they are.
     """
 
     def __init__(self, batch: SilverBatch, key: Mapping[str, ColumnOrName], values: DataFrame | None):

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from pathlib import Path
+
 import pytest
 
 from carestrata.cli import main
+from carestrata.jobs import risk
 from tests.builders import administration, document, msh, section, segment
-from tests.support import assert_rows, write_files
+from tests.support import assert_rows, collect, write_files
 
 
 def test_a_refresh_from_landing_folders_links_a_patient_across_feeds(spark, warehouse, tmp_path):
@@ -56,6 +60,18 @@ def test_streaming_from_a_landing_folder(warehouse, odd_dir, tmp_path):
     assert_rows(warehouse.read("stream_hl7_ingest/hl7_raw_lines").select("filename", "line"), [("a.hl7", "NTE|1")])
 
 
+def test_later_discharges_are_scored_without_training_again(warehouse, odd_dir):
+    places = ["--tables", odd_dir, "--warehouse", warehouse.root.path]
+    main(["risk", *places, "--run-time", "2024-06-01", "--train"])
+    model_files = set(Path(warehouse.path(risk.MODEL)).rglob("*"))
+    main(["risk", *places, "--run-time", "2024-12-20"])
+
+    assert set(Path(warehouse.path(risk.MODEL)).rglob("*")) == model_files
+    scores = collect(warehouse.read(risk.SCORES))
+    assert scores and all(0 <= row["risk"] <= 1 for row in scores)
+    assert all(datetime(2024, 11, 20) <= row["discharge_date"] < datetime(2024, 12, 20) for row in scores)
+
+
 def test_a_job_without_any_input_is_refused(warehouse):
     with pytest.raises(SystemExit, match="--tables"):
         main(["refresh", "--warehouse", warehouse.root.path])
