@@ -9,36 +9,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.operators.lookup import lookup
+from carestrata.operators.lookup import lookup, salted_lookup
 from carestrata.operators.shape import project
 from carestrata.storage.scratch import stage
 
-# A remainder of at most this many edges, some tens of megabytes, is finished in one step.
-REMAINDER_EDGES = 100_000
 
-
-def connected_components(links: DataFrame, a: str, b: str, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
-    """One row per string `node`, with the least node of its component as `component`, and `component_size`.
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """One row per `node`, with the least node of its component as `component`, and `component_size`.
 
     Each row of `links` ties node `a` to node `b`. A node without neighbours is given as a link to itself.
     """
+    labels = component_labels(links, a, b)
+    totals = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    return salted_lookup(labels, totals, ["label"], "inner").drop("label")
+
+
+def component_labels(links: DataFrame, a: str, b: str) -> DataFrame:
+    """One row per `node`, with a `label` that is the same node for all of its component."""
     edges = stage(_undirected(links.dropna(subset=[a, b]), a, b))
     merges: list[DataFrame] = []
-    while True:
+    while not merges or not edges.isEmpty():
         merges.append(stage(_merge_targets(edges, seed=len(merges))))
         edges = stage(_contracted(edges, merges[-1]))
-        remaining = edges.count()
-        if remaining <= remainder_edges:
-            break
-    if remaining:
-        merges.append(_union_find(edges))
 
     # Going from the last and smallest merge back to the first keeps the total work linear.
     labels = merges.pop()
     while merges:
-        labels = stage(_followed(merges.pop(), labels))
-    totals = labels.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return lookup(labels, totals, ["target"], "inner").drop("target")
+        labels = _followed(merges.pop(), labels)
+    return stage(project(labels, "node", label="target"))
 
 
 def _undirected(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -65,26 +63,3 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("low", "high"):
         edges = lookup(edges, merge.withColumnRenamed("target", f"new_{end}"), {"node": end}, "inner")
     return _undirected(edges.where("new_low != new_high"), "new_low", "new_high")
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    """Merge each component of a counted, small graph into one of its nodes."""
-
-    def merge_all(batches):
-        import pyarrow as pa
-
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for low, high in zip(batch["low"].to_pylist(), batch["high"].to_pylist()):
-                parent[root(high)] = root(low)
-        nodes = list(parent)
-        yield pa.RecordBatch.from_pydict({"node": nodes, "target": [root(node) for node in nodes]})
-
-    return edges.coalesce(1).mapInArrow(merge_all, "node string, target string")

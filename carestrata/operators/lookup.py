@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.text import ColumnOrName, as_column
+from carestrata.session import shuffle_partitions
 
 Keys = Sequence[str] | Mapping[str, ColumnOrName]
 
-# A key is salted if a sample suggests that it has this many rows. Keys beyond the most frequent ones each hold under
-# a thousandth of all rows, and are joined in the ordinary way.
-HOT_KEY_ROWS = 50_000
-MOST_HOT_KEYS = 1_000
-SAMPLED_SHARE = 0.01
+# The rows of a hot key are dealt out in pieces, of which this many fill an average shuffle partition.
+PIECES_PER_PARTITION = 4
 
 
 def _key_expressions(on: Keys) -> dict[str, ColumnOrName]:
@@ -42,23 +40,30 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", nulls
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
-    """`lookup` for stored rows of which a large share may be copies of one row. The result is the same.
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", spread_by: Sequence[ColumnOrName] = ()
+) -> DataFrame:
+    """`lookup` that splits hot keys by their row counts. The keys of `rows` are read twice, so pass stored rows.
 
-    Adaptive execution sees skew by compressed size, and copies compress to almost nothing. So the hot keys are
-    found now, from a sample of the key columns. Their rows keep the spread they have in the input, and their entries
-    in `table` are repeated to meet them.
+    Adaptive execution sees skew by compressed size, and rows that share most of their values compress to almost
+    nothing. Here every key that is larger than a piece gets one salt per piece, and its entries in `table` are
+    repeated for each. A row's salt comes from its input partition and its `spread_by` columns.
+
+    All rows together fill `PIECES_PER_PARTITION` pieces per shuffle partition, so no more keys than that can be hot.
+    This bounds the table of salt counts, which is broadcast.
     """
     keys = _key_expressions(on)
-    row_hash = F.xxhash64(*keys.values())
-    sampled = rows.select(row_hash.alias("hash")).sample(SAMPLED_SHARE, seed=0).groupBy("hash").count()
-    frequent = sampled.where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE).orderBy(F.desc("count"))
-    hot = [key["hash"] for key in frequent.take(MOST_HOT_KEYS)]
-    if not hot:
-        return lookup(rows, table, keys, how)
-
-    salts = rows.sparkSession.sparkContext.defaultParallelism
-    salted = rows.withColumn("_salt", F.when(row_hash.isin(hot), F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(F.xxhash64(*keys).isin(hot), salts - 1).otherwise(0)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    sizes = rows.groupBy(F.xxhash64(*keys.values()).alias("_hot_key")).count()
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    piece_rows = sizes.select(F.ceil(F.sum("count") / pieces)).scalar()
+    hot = sizes.select("_hot_key", F.ceil(F.col("count") / piece_rows).alias("_salts")).where("_salts > 1")
+
+    def with_salt_count(side: DataFrame, key: Iterable[ColumnOrName]) -> DataFrame:
+        return side.join(F.broadcast(hot), F.xxhash64(*key) == F.col("_hot_key"), "left").drop("_hot_key")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    one_salt = F.pmod(F.xxhash64(F.lit(0), *spread_by) % salts + F.spark_partition_id(), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = with_salt_count(rows, keys.values()).withColumn("_salt", one_salt).drop("_salts")
+    repeated = with_salt_count(table, keys).withColumn("_salt", every_salt).drop("_salts")
     return lookup(salted, repeated, {**keys, "_salt": "_salt"}, how).drop("_salt")

@@ -29,6 +29,10 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The whole path, with scheme and host."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
