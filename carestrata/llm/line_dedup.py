@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,19 +64,23 @@ class LineIndex:
             return
         if batch > self.batch_count():
             raise ValueError(f"Batch {self.batch_count()} has to come before batch {batch}.")
-        runs = {run: self._read(run) for run in self.runs()}
         holders = lines.select("line_hash", "doc.doc_id").distinct().groupBy("line_hash")
         counted = holders.agg(F.count("*").alias("documents"), F.max("doc_id").alias("owner"))
         counted = self._write(counted, f"counted_{batch}")
-        new = counted.select("line_hash", "owner")
-        for run in runs.values():
-            new = new.join(run.hint("merge"), "line_hash", "left_anti")
+        new = self.unseen(counted.select("line_hash", "owner"))
         own = counted.drop("owner").join(new.hint("merge"), "line_hash", "left")
 
         target = self._runs_after(batch + 1)[-1]
-        self._write(_merged(own, *(rows for run, rows in runs.items() if run.start in target)), _run_name(target))
+        compacted = [self._read(run) for run in self.runs() if run.start in target]
+        self._write(_merged(*compacted, own), _run_name(target))
         (self._root / "_batches" / str(batch)).touch()
 
+    def unseen(self, lines: DataFrame) -> DataFrame:
+        """The rows whose `line_hash` no run holds."""
+        for run in self.runs():
+            lines = lines.join(self._read(run).hint("merge"), "line_hash", "left_anti")
+        return lines
+
     def entries(self) -> DataFrame:
         """All runs merged. At least one batch must have been added."""
         return _merged(*map(self._read, self.runs()))
@@ -180,6 +185,15 @@ def _run_name(run: range) -> str:
 
 
 def _merged(*runs: DataFrame) -> DataFrame:
-    """Counts add up, and only the run that first held a line names an owner."""
-    entries = union_all(*runs).groupBy("line_hash")
-    return entries.agg(F.sum("documents").alias("documents"), F.max("owner").alias("owner"))
+    """Runs, oldest first, as one. Counts add up, and only the run that first held a line names an owner.
+
+    These are joins because Spark 4.1 can group a union of bucketed tables without bringing their buckets together.
+    """
+
+    def merge(newer: DataFrame, older: DataFrame) -> DataFrame:
+        newer = project(newer, "line_hash", more="documents", other="owner")
+        both = older.hint("merge").join(newer, "line_hash", "full")
+        documents = F.zeroifnull("documents") + F.zeroifnull("more")
+        return project(both, "line_hash", documents=documents, owner=F.coalesce("owner", "other"))
+
+    return reduce(merge, reversed(runs))
