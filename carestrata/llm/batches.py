@@ -129,7 +129,7 @@ def extended(hashes: np.ndarray, items: np.ndarray) -> np.ndarray:
 
 
 def character_ngrams(words: pa.Array, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For n from 1 to `longest`: the word number and the hash of each n-gram of the words, padded with spaces."""
+    """For n from 1 to `longest`: the word number and hash of each n-gram. From 2 on, spaces mark the word ends."""
     words = words.cast(pa.string())
     padded, _ = from_bytes(pc.binary_join_element_wise(" ", words, " ", ""))
     characters = np.frombuffer(padded.tobytes().decode().encode("utf-32-le"), "<u4")
@@ -137,5 +137,5 @@ def character_ngrams(words: pa.Array, longest: int) -> Iterator[tuple[np.ndarray
     hashes = np.ones(len(characters) + 1, np.uint64)
     for last in range(longest):
         hashes = extended(hashes[:-1], characters[last:])
-        whole = owners[: len(hashes)] == owners[last:]
+        whole = owners[: len(hashes)] == owners[last:] if last else characters != ord(" ")
         yield owners[last:][whole], hashes[whole]

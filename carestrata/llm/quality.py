@@ -2,14 +2,14 @@
 
 Words and their character n-grams are hashed into a table of learned vectors. A document is the mean of its features'
 vectors, and a softmax layer turns that into probabilities. Case and punctuation are kept, since junk shows in them.
-A bag of features cannot see repetition, so each pair of words that a text has used before adds one fixed feature.
+A bag of features cannot see repetition, so the features of a word that repeats earlier text are all one fixed feature.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import cycle, pairwise
 
 import numpy as np
 import pandas as pd
@@ -38,9 +38,11 @@ SAMPLE_ROWS = 10_000
 SAMPLE_BYTES = 12 << 20
 
 _BUCKETS = 1 << 18
-# The feature of a repeated word pair comes after the hashed ones.
+# The feature of repeated words comes after the hashed ones.
 _REPEAT = _BUCKETS
 _LONGEST_NGRAM = 3
+# The output layer takes part in every step with its full weight, so it learns at this fraction of the vectors' rate.
+_OUTPUT_RATE = 0.005
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,8 @@ def train_quality_model(
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
     dimensions: int = 8,
-    epochs: int = 4,
-    learning_rate: float = 0.3,
+    steps: int = 15_000,
+    learning_rate: float = 10.0,
 ) -> QualityModel:
     """Learn from the documents that `labels` (`doc_id`, `quality`) marks 0 or 1.
 
@@ -67,9 +69,13 @@ def train_quality_model(
     in all, which bounds what is collected. Null ids, other labels and documents with conflicting labels are left out,
     and repeated rows count once. With no examples at all, every score is 0.5.
     """
-    sample = _sample(docs, labels, sample_rows, sample_bytes)
-    examples = [bag for texts in bounded(sample["text"].chunks) for bag in _feature_bags(texts)]
-    return _fit(examples, sample["label"].to_numpy(), dimensions, epochs, learning_rate)
+    sample = training_sample(docs, labels, sample_rows, sample_bytes)
+    bags = project(sample, "place", "label", bag=F.arrow_udf(_feature_bags, "array<binary>")("text")).collect()
+    examples = [
+        (np.frombuffer(features, np.int32), np.frombuffer(shares, np.float32), label)
+        for _, label, (features, shares) in sorted(bags)
+    ]
+    return _fit(examples, dimensions, steps, learning_rate)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
@@ -96,17 +102,16 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = TH
     return score_quality(docs, model, score).where(F.col(score) >= threshold).drop(score)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, most_rows: int, most_bytes: int) -> pa.Table:
-    """The `text` and `label` of the chosen documents. They are chosen by key and size, so no other text is shuffled."""
+def training_sample(docs: DataFrame, labels: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
+    """The `text`, `label` and `place` in the draw of documents chosen by key and size; no other text is shuffled."""
     votes = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("vote"))
     agreed = project(votes.where(F.col("vote").isin(0, 1)), "doc_id", label=F.col("vote").cast("int"))
     sizes = project(docs, "doc_id", doc=document_key(), size=F.octet_length(whole_text()))
     candidates = sizes.where(F.col("size") <= most_bytes).distinct().join(agreed, "doc_id")
     order = [F.xxhash64("doc"), "doc"]
-    drawn = candidates.orderBy(*order).limit(most_rows).withColumn("so_far", F.sum("size").over(Window.orderBy(*order)))
-    chosen = drawn.where(F.col("so_far") <= most_bytes).select("doc", "label", "so_far")
-    texts = project(docs, doc=document_key(), text=whole_text()).join(F.broadcast(chosen), "doc").distinct()
-    return texts.drop("doc").toArrow().sort_by([("so_far", "ascending"), ("label", "ascending")])
+    drawn = candidates.orderBy(*order).limit(most_rows).withColumn("place", F.sum("size").over(Window.orderBy(*order)))
+    chosen = drawn.where(F.col("place") <= most_bytes).select("doc", "label", "place")
+    return project(docs, doc=document_key(), text=whole_text()).join(F.broadcast(chosen), "doc").distinct().drop("doc")
 
 
 def _word_features(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -117,14 +122,13 @@ def _word_features(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarra
         yield owners, (hashes & mask).astype(np.int32)
 
 
-def _repeats(words: Words) -> np.ndarray:
-    """How many of each text's pairs of adjacent words occur earlier in it."""
-    texts, codes = owners_of(words.bounds), words.codes.astype(np.uint64)
-    within = texts[:-1] == texts[1:]
-    pairs = extended(codes[:-1] << np.uint64(32), codes[1:])[within]
-    texts = texts[1:][within]
-    repeated = pd.Index(extended(pairs, texts.view(np.uint64))).duplicated()
-    return np.bincount(texts[repeated], minlength=len(words.bounds) - 1)
+def _is_repeat(words: Words) -> np.ndarray:
+    """For each word, whether it repeats the word before it, or the two of them have stood together in the text."""
+    texts, codes = owners_of(words.bounds).view(np.uint64), words.codes.astype(np.uint64)
+    pairs = extended(extended(codes[:-1] << np.uint64(32), codes[1:]), texts[:-1])
+    repeats = np.zeros(len(codes), bool)
+    repeats[1:] = (texts[:-1] == texts[1:]) & ((codes[:-1] == codes[1:]) | pd.Index(pairs).duplicated())
+    return repeats
 
 
 def _mean_effects(texts: pa.Array, effects: np.ndarray) -> np.ndarray:
@@ -133,25 +137,28 @@ def _mean_effects(texts: pa.Array, effects: np.ndarray) -> np.ndarray:
     for owners, features in _word_features(words.vocabulary):
         sums += np.bincount(owners, effects[features], len(sums))
         counts += np.bincount(owners, minlength=len(counts))
-    repeats = _repeats(words)
-    total = list_sums(sums[words.codes], words.bounds) + repeats * effects[_REPEAT]
-    return total / np.maximum(list_sums(counts[words.codes], words.bounds) + repeats, 1)
-
-
-def _feature_bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per text, its distinct features and their shares in its mean."""
-    words = split_words(texts, WHITE_SPACE, lower=False)
-    owners, features = map(np.concatenate, zip(*_word_features(words.vocabulary)))
-    features, lengths = features[np.argsort(owners, kind="stable")], np.bincount(owners)
-    starts = bounds_of(lengths)
-    for (first, end), repeats in zip(pairwise(words.bounds), _repeats(words)):
-        codes = words.codes[first:end]
-        used = np.append(features[ranges(starts[codes], lengths[codes])], np.full(repeats, _REPEAT, np.int32))
-        distinct, counts = np.unique(used, return_counts=True)
-        yield distinct, (counts / max(len(used), 1)).astype(np.float32)
-
-
-def _fit(examples: list, labels: np.ndarray, dimensions: int, epochs: int, learning_rate: float) -> QualityModel:
+    counts = counts[words.codes]
+    sums = np.where(_is_repeat(words), counts * effects[_REPEAT], sums[words.codes])
+    return list_sums(sums, words.bounds) / np.maximum(list_sums(counts, words.bounds), 1)
+
+
+def _feature_bags(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Per text, its distinct features and their shares in its mean, as packed 32-bit numbers."""
+    for texts in bounded(batches):
+        words = split_words(texts, WHITE_SPACE, lower=False)
+        owners, features = map(np.concatenate, zip(*_word_features(words.vocabulary)))
+        features, lengths = features[np.argsort(owners, kind="stable")], np.bincount(owners)
+        starts, repeats, bags = bounds_of(lengths), _is_repeat(words), []
+        for first, end in pairwise(words.bounds):
+            codes = words.codes[first:end]
+            used = features[ranges(starts[codes], lengths[codes])]
+            used[np.repeat(repeats[first:end], lengths[codes])] = _REPEAT
+            distinct, counts = np.unique(used, return_counts=True)
+            bags.append([distinct.tobytes(), (counts / max(len(used), 1)).astype(np.float32).tobytes()])
+        yield pa.array(bags)
+
+
+def _fit(examples: list, dimensions: int, steps: int, learning_rate: float) -> QualityModel:
     """Stochastic gradient descent on the cross-entropy, one document per step, at a rate that falls to zero.
 
     Shares in a mean differ by orders of magnitude, so each vector's step is scaled by its past gradients (AdaGrad).
@@ -159,20 +166,19 @@ def _fit(examples: list, labels: np.ndarray, dimensions: int, epochs: int, learn
     random = np.random.default_rng(0)
     embeddings = np.zeros((_REPEAT + 1, dimensions), np.float32)
     output, bias = random.normal(size=(dimensions, 2)).astype(np.float32), np.zeros(2, np.float32)
-    squares = np.full(len(embeddings), 1e-4, np.float32)
-    steps = [example for _ in range(epochs) for example in random.permutation(len(examples))]
-    for step, example in enumerate(steps):
-        features, shares = examples[example]
+    squares = np.ones(len(embeddings), np.float32)
+    for step, example in zip(range(steps), cycle(random.permutation(len(examples)))):
+        features, shares, label = examples[example]
         vectors = embeddings.take(features, axis=0)
         hidden = shares @ vectors
         logits = hidden @ output + bias
         error = np.exp(logits - np.logaddexp(*logits))
-        error[labels[example]] -= 1
+        error[label] -= 1
 
-        rate = learning_rate * (1 - step / len(steps))
+        rate = learning_rate * (1 - step / steps)
         gradient = output @ error
         squares[features] += shares**2 * (gradient @ gradient)
         embeddings[features] = vectors - np.outer(rate * shares / np.sqrt(squares[features]), gradient)
-        output -= rate * np.outer(hidden, error)
-        bias -= rate * error
+        output -= rate * _OUTPUT_RATE * np.outer(hidden, error)
+        bias -= rate * _OUTPUT_RATE * error
     return QualityModel(embeddings, output, bias)
