@@ -21,7 +21,7 @@ from carestrata.llm.batches import WHITE_SPACE
 from carestrata.llm.documents import ascii_lower, document_key, unused_name, whole_text
 from carestrata.llm.staging import releasing_shuffles, stage
 from carestrata.operators.lookup import salted_lookup
-from carestrata.operators.shape import project, union_all
+from carestrata.operators.shape import project
 from carestrata.session import shuffle_partitions
 from carestrata.storage.scratch import scratch_warehouse
 from carestrata.storage.warehouse import Warehouse
@@ -65,7 +65,7 @@ class LineIndex:
         if batch > self.batch_count():
             raise ValueError(f"Batch {self.batch_count()} has to come before batch {batch}.")
         holders = lines.select("line_hash", "doc.doc_id").distinct().groupBy("line_hash")
-        counted = holders.agg(F.count("*").alias("documents"), F.max("doc_id").alias("owner"))
+        counted = holders.agg(F.count("*").alias("documents"), F.max("doc_id").cast("long").alias("owner"))
         counted = self._write(counted, f"counted_{batch}")
         new = self.unseen(counted.select("line_hash", "owner"))
         own = counted.drop("owner").join(new.hint("merge"), "line_hash", "left")
@@ -103,11 +103,10 @@ class LineIndex:
             return self._spark.table(table)
 
     def _read(self, run: range) -> DataFrame:
-        path = (self._root / _run_name(run)).uri()
-        quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+        quoted = (self._root / _run_name(run)).uri().replace("\\", "\\\\").replace("'", "\\'")
         with self._catalog_entry() as table:
             self._spark.sql(
-                f"CREATE TABLE {table} ({self._spark.read.parquet(path).schema.toDDL()}) USING parquet "
+                f"CREATE TABLE {table} (line_hash binary, documents long, owner long) USING parquet "
                 f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {self._buckets} BUCKETS LOCATION '{quoted}'"
             )
             return self._spark.table(table)
