@@ -98,9 +98,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, and by which rule or terms."""
+    """Whether each page's URL is allowed, by which rule, and how many vocabulary terms it holds."""
     judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "strict_terms", "soft_terms")
+    hits = {"strict_hits": F.size("strict_terms"), "soft_hits": F.size("soft_terms")}
+    return project(judged, "page_id", "host", "path", "rule", "verdict", **hits)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
