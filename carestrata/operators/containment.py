@@ -2,35 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.operators.lookup import lookup
 from carestrata.operators.shape import project
 
-# These two lengths only steer the search. Every match is confirmed on the whole text and the whole term.
-OPENING_LENGTH = 3
-PROBE_LENGTH = 32
+# The first bytes of the terms tell where in a text one might start. They never pair a text with a term.
+OPENING_BYTES = 3
 
 
 def join_contained(rows: DataFrame, text: str, terms: DataFrame, term: str) -> DataFrame:
     """Each row once for every distinct, non-empty `term` that its `text` contains, compared exactly.
 
-    Containment is decided once per distinct text, texts are never tried against all terms, and neither side needs
-    to be small. Each position of a text is joined to the openings of the terms, which tells whether a term might
-    start there and how long it would be; that piece is then joined to the terms themselves. Many terms with one
-    opening thus cost no more than their distinct lengths do. Both inputs are read twice.
+    Containment is decided between the two vocabularies before any row is joined, and neither needs to be small.
+    Both inputs are read more than once.
+    """
+    found = contained_terms(rows, text, terms, term)
+    return lookup(rows, found, {"_text_digest": F.md5(text)}, "inner").where(F.contains(text, term))
+
+
+def contained_terms(rows: DataFrame, text: str, terms: DataFrame, term: str) -> DataFrame:
+    """The digest of each distinct text, with each distinct term that it contains.
+
+    Every position of a text learns the lengths of the terms that open as it does. The pieces of those lengths are
+    joined to the terms by a 128-bit digest of the whole, so terms with a long common opening cost no more than their
+    distinct lengths do, and a text meets only the terms that it contains.
     """
     terms = terms.select(term).where(F.col(term) != "").distinct()
-    terms = terms.withColumn("_probe", F.left(term, F.lit(PROBE_LENGTH)))
-    openings = project(terms, _opening=F.left(term, F.lit(OPENING_LENGTH)), _size=F.length("_probe")).distinct()
-
-    # A position travels with a hash of its text rather than the text, which keeps long texts linear.
-    digest = F.unhex(F.md5(text))
-    ahead = F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{PROBE_LENGTH}}}))"), 1))
-    possible_openings = F.array_distinct(F.array(*(F.left("_ahead", F.lit(n + 1)) for n in range(OPENING_LENGTH))))
-    hashed = rows.select(text).distinct().withColumn("_digest", digest)
-    positions = project(hashed, "_digest", _ahead=F.explode(ahead))
-    started = lookup(positions.withColumn("_opening", F.explode(possible_openings)), openings, ["_opening"], "inner")
-    found = lookup(started, terms, {"_probe": F.left("_ahead", "_size")}, "inner").select("_digest", term).distinct()
-    return lookup(rows, found, {"_digest": digest}, "inner").where(F.contains(text, term))
+    spelt = F.col(term).cast("binary")
+    opening = F.substring(spelt, 1, OPENING_BYTES).alias("_opening")
+    lengths = terms.groupBy(opening).agg(F.collect_set(F.length(spelt)).alias("_lengths"))
+
+    def openings_at(start: Column) -> Column:
+        openings = F.array(*(F.substring("_bytes", start, size + 1) for size in range(OPENING_BYTES)))
+        return F.struct("_text_digest", start.alias("_start"), F.array_distinct(openings).alias("_openings"))
+
+    def pieces_at(place: Column) -> Column:
+        return F.transform(place["_lengths"], lambda length: F.md5(F.substring("_bytes", place["_start"], length)))
+
+    # A position travels with the digest of its text rather than the text, which keeps long texts linear.
+    texts = rows.select(text).where(F.col(text) != "").distinct()
+    texts = project(texts, _text_digest=F.md5(text), _bytes=F.col(text).cast("binary"))
+    positions = texts.select(F.inline(F.transform(F.sequence(F.lit(1), F.length("_bytes")), openings_at)))
+    started = lookup(positions.withColumn("_opening", F.explode("_openings")), lengths, ["_opening"], "inner")
+    places = started.groupBy("_text_digest").agg(F.collect_list(F.struct("_start", "_lengths")).alias("_places"))
+    piece = F.explode(F.array_distinct(F.flatten(F.transform("_places", pieces_at))))
+    pieces = project(texts.join(places, "_text_digest"), "_text_digest", _piece=piece)
+    return lookup(pieces, terms.withColumn("_piece", F.md5(term)), ["_piece"], "inner").drop("_piece")

@@ -48,13 +48,11 @@ def next_event_times(
     kinds: Mapping[str, Column],
     inclusive: bool = False,
     within: timedelta | None = None,
-    rows_repeat: bool = True,
 ) -> DataFrame:
     """A forward as-of join: add to each row the time of its key's next event, for several kinds of event at once.
 
     `kinds` maps each new column to the condition that its events meet. An event at the row's own time counts only
     if `inclusive`, and one more than `within` later does not count. With no `keys`, every event is a candidate.
-    For rows that are known to be distinct, `rows_repeat=False` saves the search for large groups of copies.
     """
     happened = project(
         events, *keys, _at=event_time, **{name: F.when(test, F.col(event_time)) for name, test in kinds.items()}
@@ -76,7 +74,7 @@ def next_event_times(
         limit = _seconds(answers, "_at") + int(within.total_seconds())
         answers = answers.withColumns({name: F.when(_seconds(answers, name) <= limit, F.col(name)) for name in kinds})
     answers = answers.where("_asked").dropna(how="all", subset=list(kinds)).select(*keys, "_at", *kinds)
-    return (salted_lookup if rows_repeat else lookup)(rows, answers, _moment(keys, row_time))
+    return salted_lookup(rows, answers, _moment(keys, row_time))
 
 
 def _earliest(marks: DataFrame, keys: Sequence[str], kinds: Iterable[str]) -> DataFrame:
@@ -143,6 +141,34 @@ def events_in_next_hours(
     return salted_lookup(rows, answers, _moment(keys, row_time), "inner")
 
 
+def merge_spans(
+    rows: DataFrame, keys: Sequence[str], start: str, end: str, counts: Mapping[str, Column]
+) -> DataFrame:
+    """One row per run of a key's spans that share moments, directly or through chains, with its `start` and `end`.
+
+    A span includes both ends, and is just its start if its end is null or earlier. `counts` maps each further column
+    to the condition that the rows counted in it meet.
+    """
+    bucket = F.floor(_seconds(rows, start) / BUCKET_SECONDS).alias("_bucket")
+    counted = (F.count_if(test).alias(name) for name, test in counts.items())
+    spans = rows.dropna(subset=[*keys, start]).groupBy(*keys, bucket, start)
+    timeline = spans.agg(F.max(F.greatest(start, end)).alias(end), *counted)
+
+    opens = F.isnull("_earlier") | (F.col(start) > F.col("_earlier"))
+    opened = _greatest_earlier(timeline, keys, start, end).withColumn("_opened", F.when(opens, F.col(start)))
+    runs = _greatest_earlier(opened, keys, start, "_opened").withColumn(start, F.coalesce("_opened", "_earlier"))
+    return runs.groupBy(*keys, start).agg(F.max(end).alias(end), *(F.sum(name).alias(name) for name in counts))
+
+
+def _greatest_earlier(timeline: DataFrame, keys: Sequence[str], time: str, column: str) -> DataFrame:
+    """Set `_earlier` to the greatest `column` of the key's earlier rows. Only one value per bucket is passed on."""
+    place, before = [*keys, "_bucket"], Window.rowsBetween(Window.unboundedPreceding, -1)
+    greatest = timeline.groupBy(*place).agg(F.max(column).alias(column))
+    carried = project(greatest, *place, _carried=F.max(column).over(before.partitionBy(*keys).orderBy("_bucket")))
+    in_bucket = F.max(column).over(before.partitionBy(*place).orderBy(time))
+    return timeline.join(carried, place).withColumn("_earlier", F.greatest("_carried", in_bucket)).drop("_carried")
+
+
 def nearest_span(
     rows: DataFrame,
     spans: DataFrame,
@@ -186,14 +212,17 @@ def nearest_span(
 
 
 def _near_a_question(spans: DataFrame, asked: DataFrame, keys: Sequence[str], padding: int) -> DataFrame:
-    """The spans that touch a bucket in which their key asks, usually a small share. The calendar bounds the set."""
+    """The spans that touch cells of the coarsest grid in which their key asks, with those `_asked_cells`."""
 
-    def bucket(seconds: Column) -> Column:
-        return F.floor(seconds / BUCKET_SECONDS)
+    def cell(seconds: Column) -> Column:
+        return F.floor(seconds / GRID_WIDTHS[-1])
 
-    buckets = asked.groupBy(*keys).agg(F.collect_set(bucket(F.col("_at"))).alias("_buckets"))
-    touched = F.sequence(bucket(F.col("_start") - padding), bucket(F.col("_end") + padding))
-    return lookup(spans, buckets, keys, "inner").where(F.arrays_overlap("_buckets", touched)).drop("_buckets")
+    # The calendar bounds these sets.
+    cells = asked.groupBy(*keys).agg(F.collect_set(cell(F.col("_at"))).alias("_asked_cells"))
+    first, last = cell(F.col("_start") - padding), cell(F.col("_end") + padding)
+    touched = F.filter("_asked_cells", lambda one: one.between(first, last))
+    near = salted_lookup(spans, cells, keys, "inner", spread_by=["_start"])
+    return near.withColumn("_asked_cells", touched).where(F.size("_asked_cells") > 0)
 
 
 def _halves(spans: DataFrame, label: str, padding: int) -> DataFrame:
@@ -216,12 +245,16 @@ def _cell_edges(halves: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Lay each interval on the coarsest grid whose cells are no longer than it is.
 
     It then reaches an end of every cell it touches, so within a cell it holds either `_from` some second on or
-    `_until` some second. A running minimum in each direction finds the best interval at every second.
+    `_until` some second. A running minimum in each direction finds the best interval at every second. On the coarsest
+    grid it is laid only on cells in which its key asks, so a stay that is open until the year 9999 makes few rows.
     """
     low, high, width, cell = map(F.col, ("_low", "_high", "_width", "_cell"))
     length = high - low + 1
     cells = halves.withColumn("_width", F.greatest(*(F.when(length >= size, size) for size in GRID_WIDTHS)))
-    cells = cells.withColumn("_cell", F.explode(F.sequence(F.floor(low / width), F.floor(high / width))))
+    first, last = F.floor(low / width), F.floor(high / width)
+    asked = F.filter("_asked_cells", lambda one: one.between(first, last))
+    touched = F.when(width == GRID_WIDTHS[-1], asked).otherwise(F.sequence(first, last))
+    cells = cells.withColumn("_cell", F.explode(touched))
     reaches_end = high >= (cell + 1) * width - 1
     return project(
         cells,

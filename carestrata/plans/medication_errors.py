@@ -26,9 +26,6 @@ from carestrata.sources.parsed import ARRIVAL, HL7, Reads, Sources
 ENCOUNTER_PADDING = timedelta(hours=48)
 HORIZON_START = datetime(2008, 1, 1)
 
-# Sample pairs of a drug code and a diagnosis code, to start a rule table from. They are not clinical advice.
-SAMPLE_RULES = (("314076", "314529007"), ("106892", "73595000"), ("310798", "160903007"))
-
 # The clinical context of an error, reported as 'UNKNOWN' where its rule gives none.
 CONTEXT_COLUMNS = ("severity", "reaction", "ordering_provider_id")
 
@@ -113,18 +110,19 @@ def unified_inputs(prescribed: DataFrame, allergic: DataFrame, diagnosed: DataFr
     return stacked.select("input_name", "patient_key", "term", "reaction", "severity", "start_dt", "end_dt")
 
 
-def _prescriptions_naming(prescribed: DataFrame, terms: DataFrame, term: str) -> DataFrame:
+def _prescriptions_naming(prescribed: DataFrame, patients: DataFrame, terms: DataFrame, term: str) -> DataFrame:
     """One row per patient, medication `term` and contained term, with the latest start and number of `prescriptions`.
 
-    Containment is decided once between the two vocabularies, so the rules need only equi-joins, and a patient's
-    medications are never paired with all of that patient's allergies or diagnoses.
+    Only the given `patients` take part. Containment is decided once between the two vocabularies, so the rules need
+    only equi-joins, and a patient's medications are never paired with all of that patient's allergies or diagnoses.
     """
     prescribed = prescribed.dropna(subset=["patient_key", "term"])
     latest_start = F.when(F.count("start_dt") == F.count("*"), F.max("start_dt"))
     per_patient = prescribed.groupBy("patient_key", "term").agg(
         F.count("*").alias("prescriptions"), latest_start.alias("incident_datetime")
     )
-    return join_contained(per_patient, "term", terms, term)
+    at_risk = lookup(per_patient, patients.select("patient_key").distinct(), ["patient_key"], "left_semi")
+    return join_contained(at_risk, "term", terms, term)
 
 
 def drug_allergy_errors(prescribed: DataFrame, allergic: DataFrame) -> DataFrame:
@@ -137,7 +135,7 @@ def drug_allergy_errors(prescribed: DataFrame, allergic: DataFrame) -> DataFrame
         allergen=F.upper("term"),
         allergen_as_hashed=F.lower("term"),
     )
-    suspects = _prescriptions_naming(prescribed.withColumn("term", F.upper("term")), allergens, "allergen")
+    suspects = _prescriptions_naming(prescribed.withColumn("term", F.upper("term")), allergens, allergens, "allergen")
     recorded = allergens.groupBy(*allergens.columns).agg(F.count("*").alias("records"))
     conflicts = lookup(suspects, recorded, ["patient_key", "allergen"], "inner").withColumn(
         "error_id", hash_key("patient_key", "term", "allergen_as_hashed", "reaction", "severity")
@@ -155,12 +153,9 @@ def drug_allergy_errors(prescribed: DataFrame, allergic: DataFrame) -> DataFrame
     )
 
 
-def rule_table(spark: SparkSession, pairs: Iterable[tuple[str, str]] = SAMPLE_RULES) -> DataFrame:
+def rule_table(spark: SparkSession, pairs: Iterable[tuple[str, str]]) -> DataFrame:
     """A `contraindication_rules` table from pairs of drug and diagnosis, numbered in the order given."""
-    rules = [
-        (drug, diagnosis, f"CONTRA_RULE_{number:03d}", f"Med {drug} contraindicated with Dx {diagnosis}")
-        for number, (drug, diagnosis) in enumerate(pairs, 1)
-    ]
+    rules = [(*pair, f"CONTRA_RULE_{number:03d}", None) for number, pair in enumerate(pairs, 1)]
     return spark.createDataFrame(rules, SCHEMAS["contraindication_rules"])
 
 
@@ -171,15 +166,14 @@ def contraindication_errors(prescribed: DataFrame, diagnosed: DataFrame, rules:
     """
     rules = rules.where("trim(drug_text_or_code) != '' AND trim(contra_dx_code) != ''")
     distinct_rules = rules.groupBy("drug_text_or_code", "contra_dx_code").agg(F.min("rule_id").alias("error_rule_code"))
-    suspects = _prescriptions_naming(prescribed, rules, "drug_text_or_code")
-    suspects = lookup(suspects, distinct_rules, ["drug_text_or_code"], "inner")
-
     ruled_out = project(rules, lowered=F.lower("contra_dx_code")).distinct()
     history = (
         lookup(diagnosed.withColumn("lowered", F.lower("term")), ruled_out, ["lowered"], "left_semi")
         .groupBy("patient_key", "lowered")
         .agg(F.min("term").alias("condition_code"))
     )
+    suspects = _prescriptions_naming(prescribed, history, rules, "drug_text_or_code")
+    suspects = lookup(suspects, distinct_rules, ["drug_text_or_code"], "inner")
     matched = lookup(suspects, history, {"patient_key": "patient_key", "lowered": F.lower("contra_dx_code")}, "inner")
     errors = keep_best(
         matched.withColumn("error_id", hash_key("patient_key", F.upper("term"), "contra_dx_code", F.lit("CONTRA"))),
@@ -252,10 +246,10 @@ def error_fact(
     return project(linked, "error_id", "encounter_key", *described, in_horizon=or_default(within, False))
 
 
-def monthly_errors(errors: DataFrame) -> DataFrame:
+def monthly_errors(errors: DataFrame, *within: str) -> DataFrame:
     """Errors per month of their incident; undated ones count under a null month."""
     month = month_of("incident_datetime").alias("month_start")
-    return errors.groupBy(month).agg(F.count("*").alias("med_error_events"))
+    return errors.groupBy(month, *within).agg(F.count("*").alias("med_error_events"))
 
 
 def monthly_rates(monthly: DataFrame, denominators: DataFrame) -> DataFrame:
