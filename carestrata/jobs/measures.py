@@ -42,16 +42,16 @@ def load_followup_silver(
 
 def build_followup(sources: Sources, warehouse: Warehouse, patient_map: DataFrame | None = None) -> Tables:
     """From the feeds to `followup_monthly`, and every table on the way."""
-    encounters, notifications, contacts = load_followup_silver(sources, warehouse, patient_map)
+    silver = load_followup_silver(sources, warehouse, patient_map)
     tables = warehouse.overwrite_all(
         {
-            "followup_first_contact": followup.first_contacts(notifications, contacts),
-            "readmit_48h": followup.early_readmits(encounters),
+            "followup_first_contact": followup.first_contacts(silver.notifications, silver.contacts),
+            "readmit_48h": followup.early_readmits(silver.encounters),
         }
     )
     flags = followup.followup_flags(tables["followup_first_contact"], tables["readmit_48h"])
     tables["followup_flags"] = warehouse.overwrite("followup_flags", flags)
-    monthly = followup.followup_monthly(followup.accountable_flags(tables["followup_flags"], encounters))
+    monthly = followup.followup_monthly(followup.accountable_flags(tables["followup_flags"], silver))
     tables["followup_monthly"] = warehouse.overwrite("followup_monthly", monthly)
     return tables
 
@@ -147,9 +147,9 @@ def build_error_rates(fact: DataFrame, encounters: DataFrame, warehouse: Warehou
         }
     )
     rates = medication_errors.monthly_rates(tables["med_errors_monthly"], tables["monthly_denominators"])
+    tables["med_error_rates_monthly"] = rates = warehouse.overwrite("med_error_rates_monthly", rates)
     return tables | warehouse.overwrite_all(
         {
-            "med_error_rates_monthly": rates,
             "med_errors_per_1000_members": rates.drop("encounters", "med_errors_per_1000_encounters"),
             "med_errors_per_1000_encounters": rates.drop("members", "med_errors_per_1000"),
             "monthly_members": tables["monthly_denominators"].drop("admissions"),

@@ -21,11 +21,12 @@ from carestrata.operators.ranking import keep_best
 from carestrata.operators.shape import project, union_all
 from carestrata.operators.timeline import events_in_next_hours, next_event_times
 from carestrata.plans.identity import with_master_id
-from carestrata.sources.hl7 import segments_of_type
-from carestrata.sources.hl7_fields import field_columns, split_line
 from carestrata.sources.parsed import ARRIVAL, CCDA, CSV, HL7, Reads, Sources, arrival
+from carestrata.storage.scratch import stage, stage_all
 
-READS = Reads(segments=("PV1",), parts=("encounters", "plan_of_care"))
+NOTIFICATION_READS = Reads(segments=("EVN", "PV1"), parts=("plan_of_care",))
+ENCOUNTER_READS = Reads(segments=("PV1",), parts=("encounters",))
+READS = NOTIFICATION_READS + ENCOUNTER_READS
 
 WINDOW_HOURS = 48
 DISCHARGE_EVENT = "A03"
@@ -86,19 +87,14 @@ def encounter_union(sources: Sources, patient_map: DataFrame | None = None) -> D
 
 def discharge_notifications(sources: Sources, patient_map: DataFrame | None = None) -> DataFrame:
     """HL7 discharge events, once for each visit in their message, and every C-CDA plan-of-care item."""
-    event = field_columns("EVN", "evn", ["event_type_code", "event_occurred_tz"], sources.layout)
-    visit = field_columns("PV1", "pv1", ["visit_number"], sources.layout)
-    discharges = (
-        sources.messages.where("message_row IS NOT NULL")
-        .withColumn("evn", F.explode(F.transform(segments_of_type("lines", "EVN"), split_line)))
-        .where(event["event_type_code"].endswith(DISCHARGE_EVENT))
-        .withColumn("pv1", F.explode(F.transform(segments_of_type("lines", "PV1"), split_line)))
-    )
+    message = ["filename", "load_ts", "message_row"]
+    events = sources.segment("EVN", "event_type_code", "event_occurred_tz")
+    visits = sources.segment("PV1", "visit_number").select(*message, "visit_number")
     messages = project(
-        discharges,
+        events.where(F.col("event_type_code").endswith(DISCHARGE_EVENT)).join(visits, message),
         source_patient_id="patient_id",
-        encounter_id=visit["visit_number"],
-        notif_ts=event["event_occurred_tz"],
+        encounter_id="visit_number",
+        notif_ts="event_occurred_tz",
         source_system=F.lit(HL7),
         notif_type=F.lit("HL7_A03"),
         arrival=arrival(HL7, "filename", "message_row"),
@@ -159,9 +155,7 @@ def first_contacts(
         contacts = contacts.where(is_identified("mpi_id"))
     notified = notifications.select(*_ENCOUNTER_KEY, "notif_ts").distinct()
     kinds = {"first_contact_ts": F.lit(True), "first_follow_up_ts": F.col("contact_type") == FOLLOW_UP}
-    linked = next_event_times(
-        notified, contacts, keys, "notif_ts", "contact_ts", kinds, inclusive=True, rows_repeat=False
-    )
+    linked = next_event_times(notified, contacts, keys, "notif_ts", "contact_ts", kinds, inclusive=True)
     types = [(F.expr("first_follow_up_ts = first_contact_ts"), FOLLOW_UP), (F.isnotnull("first_contact_ts"), OTHER)]
     waited = utc_hour("first_contact_ts") - utc_hour("notif_ts")
     return project(
@@ -199,9 +193,10 @@ def flags_from_silver(silver: Silver) -> DataFrame:
     return followup_flags(first_contacts(silver.notifications, silver.contacts), early_readmits(silver.encounters))
 
 
-def accountable_flags(flags: DataFrame, encounters: DataFrame) -> DataFrame:
+def accountable_flags(flags: DataFrame, silver: Silver) -> DataFrame:
     """Add the provider, facility and payer of each notification's encounter, from its latest admitted record."""
-    usable = encounters.where(is_identified("mpi_id") & F.isnotnull("encounter_id"))
+    notified = silver.notifications.where(is_identified("mpi_id")).select(*_ENCOUNTER_KEY).distinct()
+    usable = lookup(silver.encounters, notified, _ENCOUNTER_KEY, "left_semi")
     order = [F.desc_nulls_last("admit_ts"), *map(F.asc_nulls_last, _ACCOUNTABLE)]
     latest = keep_best(usable, _ENCOUNTER_KEY, order).select(*_ENCOUNTER_KEY, *_ACCOUNTABLE)
     return lookup(flags, latest, _ENCOUNTER_KEY)
@@ -209,28 +204,37 @@ def accountable_flags(flags: DataFrame, encounters: DataFrame) -> DataFrame:
 
 def followup_monthly(accountable: DataFrame) -> DataFrame:
     """The measure by month, provider, facility and payer. Early readmits are not eligible for follow-up."""
+    return monthly_shares(monthly_counts(accountable))
+
+
+def monthly_counts(accountable: DataFrame, *within: str) -> DataFrame:
     eligible = F.col("readmit_48h_flag") == 0
-    return (
-        accountable.groupBy(utc_month("notif_ts").alias("kpi_month"), *_ACCOUNTABLE)
-        .agg(
-            F.count("*").alias("disch_notif_cnt"),
-            F.count_if(eligible).alias("eligible_cnt"),
-            F.count_if(eligible & (F.col("followup_48h_flag") == 1)).alias("followup_48h_cnt"),
-        )
-        .withColumn("followup_48h_pct", rate("followup_48h_cnt", "eligible_cnt", per=100))
+    return accountable.groupBy(utc_month("notif_ts").alias("kpi_month"), *_ACCOUNTABLE, *within).agg(
+        F.count("*").alias("disch_notif_cnt"),
+        F.count_if(eligible).alias("eligible_cnt"),
+        F.count_if(eligible & (F.col("followup_48h_flag") == 1)).alias("followup_48h_cnt"),
     )
 
 
+def monthly_shares(counts: DataFrame) -> DataFrame:
+    """The measure from `monthly_counts`, which may have been taken over separate groups of patients."""
+    sums = (F.sum(name).alias(name) for name in ("disch_notif_cnt", "eligible_cnt", "followup_48h_cnt"))
+    totals = counts.groupBy("kpi_month", *_ACCOUNTABLE).agg(*sums)
+    return totals.withColumn("followup_48h_pct", rate("followup_48h_cnt", "eligible_cnt", per=100))
+
+
 def recent_worklist(silver: Silver, run_time: datetime, days: int = 30) -> DataFrame:
     """The flags of notifications from `days` before the run time on, newest first.
 
-    Only the notified patients take part, but with their whole history of encounters and contacts.
+    Only the notified patients take part, but with their whole history of encounters and contacts. Each table is read
+    once, and only those patients' rows are stored on the way.
     """
     since = as_utc(wall_clock_literal(run_time - timedelta(days=days)))
-    recent = silver.notifications.where(F.col("notif_ts") >= since)
+    recent = stage(silver.notifications.where(F.col("notif_ts") >= since))
 
     def of_notified(rows: DataFrame) -> DataFrame:
         return lookup(rows, recent.select("mpi_id").distinct(), ["mpi_id"], "left_semi")
 
-    flags = flags_from_silver(Silver(of_notified(silver.encounters), recent, of_notified(silver.contacts)))
+    encounters, contacts = stage_all(of_notified(silver.encounters), of_notified(silver.contacts))
+    flags = flags_from_silver(Silver(encounters, recent, contacts))
     return flags.orderBy(F.desc("notif_ts"), *map(F.asc_nulls_last, _ENCOUNTER_KEY))

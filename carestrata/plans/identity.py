@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from carestrata.functions.text import ColumnOrName, as_column, hash_key, is_identified, trim_to_null
 from carestrata.functions.times import iso_wall_clock
 from carestrata.operators.components import connected_components
-from carestrata.operators.lookup import lookup
+from carestrata.operators.lookup import lookup, salted_lookup
 from carestrata.operators.ranking import keep_best
 from carestrata.operators.shape import project, union_all
 from carestrata.sources.ccda import DEMOGRAPHICS
 from carestrata.sources.hl7_fields import component, repetitions
 from carestrata.sources.parsed import ARRIVAL, CCDA, CSV, HL7, Reads, Sources
+from carestrata.storage.scratch import stage
 
 READS = Reads(segments=("PID",), parts=(DEMOGRAPHICS,))
 
@@ -31,7 +32,9 @@ def with_master_id(
     if patient_map is None:
         return rows.withColumn("mpi_id", as_column(fallback))
     masters = patient_map.groupBy(*SOURCE_KEY).agg(F.min("mpi_id").alias("master_id"))
-    return lookup(rows, masters, SOURCE_KEY).withColumn("mpi_id", F.coalesce("master_id", fallback)).drop("master_id")
+    # A placeholder patient can be a hot key. The rows are stored, so that counting it parses nothing again.
+    mapped = salted_lookup(stage(rows), masters, SOURCE_KEY)
+    return mapped.withColumn("mpi_id", F.coalesce("master_id", fallback)).drop("master_id")
 
 
 def patient_map_from_columns(masters: DataFrame) -> DataFrame:

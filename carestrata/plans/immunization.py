@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carestrata.functions.numbers import rounded_rate
 from carestrata.functions.text import UNKNOWN, empty_to_null, or_default
 from carestrata.functions.times import compact_wall_clock, iso_wall_clock, month_of
-from carestrata.operators.lookup import lookup
+from carestrata.operators.lookup import lookup, salted_lookup
 from carestrata.operators.ranking import keep_best
 from carestrata.operators.shape import date_spine, project, union_all
 from carestrata.sources.parsed import ARRIVAL, Reads, Sources
@@ -79,7 +79,7 @@ def _latest_by_id(sources: Sources, entity: str) -> DataFrame:
 def with_patient_details(shots: DataFrame, sources: Sources) -> DataFrame:
     name = F.trim(F.concat_ws(" ", "first_name", "last_name"))
     patients = project(_latest_by_id(sources, "patients"), "id", "gender", "city", "state", patient_name=name)
-    return lookup(shots, patients, {"id": "patient_id"})
+    return salted_lookup(shots, patients, {"id": "patient_id"})
 
 
 def with_encounter_details(shots: DataFrame, sources: Sources) -> DataFrame:
@@ -153,9 +153,9 @@ def dim_location(shots: DataFrame) -> DataFrame:
     return places.select(F.md5(F.concat_ws("|", "city", "state")).alias("location_key"), "city", "state")
 
 
-def enriched_shots(shots: DataFrame, vaccines: DataFrame) -> DataFrame:
+def enriched_shots(shots: DataFrame, vaccines: DataFrame, *kept: str) -> DataFrame:
     """The dated shots, each with the group and name that `dim_vaccine` gives its code."""
-    described = shots.select("patient_id", "patient_name", *SLICE, "encounter_id", "imm_date", "code")
+    described = shots.select("patient_id", "patient_name", *SLICE, "encounter_id", "imm_date", "code", *kept)
     return lookup(described.where("imm_date IS NOT NULL"), vaccines, ["code"])
 
 

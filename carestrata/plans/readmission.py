@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from carestrata.functions.numbers import rate
 from carestrata.functions.text import classify, is_identified
 from carestrata.functions.times import month_of
-from carestrata.operators.lookup import lookup
+from carestrata.operators.lookup import salted_lookup
 from carestrata.operators.shape import project, union_all
 from carestrata.operators.timeline import next_event_times
 from carestrata.plans.encounters import CLASSES, UNKNOWN_CLASS
 from carestrata.plans.patients import best_record_per_patient
+from carestrata.storage.scratch import stage
 
 HORIZON_DAYS = 30
 
@@ -52,8 +53,9 @@ def readmission_fact(encounters: DataFrame, days: int = HORIZON_DAYS, pool_by_en
     kinds = {column: F.col("class_norm") == name for name, column in _NEXT_ADMITS.items()}
     linked = next_admissions(encounters, "patient_id", kinds, days)
     if pool_by_encounter_id:
+        linked = stage(linked)
         pooled = linked.groupBy("encounter_id").agg(*(F.min(column).alias(column) for column in kinds))
-        linked = lookup(linked.drop(*kinds), pooled, ["encounter_id"])
+        linked = salted_lookup(linked.drop(*kinds), pooled, ["encounter_id"], spread_by=["discharge_ts"])
 
     to_class = {name: F.isnotnull(column) for name, column in _NEXT_ADMITS.items()}
     flags = {"readmitted_in_30days_flag": F.isnotnull(F.coalesce(*kinds))}

@@ -26,7 +26,8 @@ def encounter_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discharge_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """HL7 discharge events and C-CDA plan-of-care items."""
-    return followup.discharge_notifications(Sources.from_tables(spark, data_dir)).drop(ARRIVAL)
+    sources = Sources.from_tables(spark, data_dir).parsed_once(followup.NOTIFICATION_READS)
+    return followup.discharge_notifications(sources).drop(ARRIVAL)
 
 
 def post_discharge_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,9 @@ def followup_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def followup_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notifications of the last 30 days with their flags, newest first."""
-    return followup.recent_worklist(_stored_silver(spark, data_dir), RUN_TIME)
+    sources = Sources.from_tables(spark, data_dir).parsed_once(followup.READS)
+    silver = followup.Silver(*(plan(sources).drop(ARRIVAL) for plan in followup.SILVER_TABLES.values()))
+    return followup.recent_worklist(silver, RUN_TIME)
 
 
 def followup_first_contact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from carestrata import Sources
-from carestrata.operators.containment import join_contained
+from carestrata.operators import timeline
+from carestrata.operators.containment import contained_terms, join_contained
 from carestrata.operators.lookup import lookup, salted_lookup
 from carestrata.operators.ranking import keep_best
-from carestrata.plans import allergies, encounters, followup, immunization, medication_errors, readmission
+from carestrata.plans import allergies, encounters, followup, identity, immunization, medication_errors, readmission
 from carestrata.sources import hl7
 from tests.brute_force.values import RUN_TIME
 from tests.builders import hl7_file, msh, sources_of
@@ -34,11 +37,12 @@ def test_a_segment_table_needs_no_shuffle_and_splits_each_file_once(spark, odd_d
     assert physical.count("split(file_text") == 1
 
 
-def test_documents_are_parsed_once_however_many_domains_a_job_reads(spark, odd_dir, plan):
+def test_feeds_are_parsed_once_however_many_tables_a_job_reads(spark, odd_dir, plan):
     sources = Sources.from_tables(spark, odd_dir)
     assert plan(encounters.silver_encounters(sources)).count("MapInArrow") == 1
     parsed = sources.parsed_once(followup.READS)
-    assert all("MapInArrow" not in plan(silver(parsed)) for silver in followup.SILVER_TABLES.values())
+    for physical in (plan(silver(parsed)) for silver in followup.SILVER_TABLES.values()):
+        assert "MapInArrow" not in physical and "file_text" not in physical
 
 
 def test_scans_read_only_the_columns_that_a_result_needs(spark, odd_dir, plan):
@@ -77,6 +81,35 @@ def test_a_salted_lookup_shares_a_third_of_all_rows_that_are_copies_among_tasks(
         assert joined.where("key = 0").select("task").distinct().count() > 1
 
 
+def test_the_placeholder_patient_is_mapped_in_several_tasks(spark):
+    rows = spark.range(9_000, numPartitions=8).selectExpr(
+        "'CSV' AS source_system", "IF(id % 3 = 0, 'walk-in', string(id)) AS source_patient_id"
+    )
+    masters = frame(spark, "source_system string, source_patient_id string, mpi_id string", [("CSV", "walk-in", "M")])
+    with settings_of(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        mapped = identity.with_master_id(rows, masters).withColumn("task", F.spark_partition_id())
+        per_task = [row["count"] for row in mapped.where("mpi_id = 'M'").groupBy("task").count().collect()]
+    assert sum(per_task) == 3_000 and len(per_task) > 1
+
+
+def test_terms_with_a_long_common_opening_meet_only_the_texts_that_hold_them(spark):
+    terms = spark.range(1_000).selectExpr("concat(repeat('a shared opening ', 4), '<', id, '>') AS term")
+    texts = terms.selectExpr("concat('before ', term, ' after') AS text")
+    assert contained_terms(texts, "text", terms, "term").count() == 1_000
+
+
+def test_a_stay_that_is_open_until_9999_makes_few_rows_and_still_links(spark, monkeypatch):
+    laid, lay = [], timeline._cell_edges
+    monkeypatch.setattr(timeline, "_cell_edges", lambda *arguments: laid.append(lay(*arguments)) or laid[0])
+    stay = ("P", "open", datetime(2020, 1, 1), datetime(9999, 12, 31))
+    stays = frame(spark, "patient_key string, term string, start_dt timestamp_ntz, end_dt timestamp_ntz", [stay])
+    incidents = [(str(year), "P", datetime(year, 6, 1)) for year in (2019, 2024, 9000)]
+    errors = frame(spark, "error_id string, patient_key string, incident_datetime timestamp_ntz", incidents)
+    linked = medication_errors.error_fact(errors, stays, RUN_TIME).select("error_id", "encounter_key")
+    assert_rows(linked, [("2019", None), ("2024", "open"), ("9000", "open")])
+    assert laid[0].count() <= 5
+
+
 def test_one_patient_with_a_hundred_thousand_encounters(spark, plan):
     """A visit every ten minutes, each five minutes long: the pairs of this patient would be ten billion."""
     count = 100_000
