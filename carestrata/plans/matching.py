@@ -20,7 +20,7 @@ from carestrata.operators.lookup import lookup
 from carestrata.operators.ranking import keep_best
 from carestrata.operators.shape import project
 from carestrata.plans.identity import SOURCE_KEY, identity_records, usable_identifiers
-from carestrata.sources.parsed import Sources
+from carestrata.sources.parsed import CCDA, CSV, HL7, Sources
 from carestrata.storage.scratch import stage
 
 
@@ -32,7 +32,9 @@ class Rule(NamedTuple):
         confidence: the score of a match whose records agree in everything they both state.
         equal: fields that must be present and equal.
         shared_id: whether the records must also list one identifier in common.
-        similar: a name field that must be present, and may differ by one slip of the keyboard.
+        similar: a name field that must be present, and may differ by one slip of the keyboard. A slip in a short name
+            lowers the score more. If it is the first name, and one feed has the two spellings under two ids, they are
+            taken for twins such as Maria and Marta, and the key is void; it takes a shared identifier to link those.
         unambiguous: fields that may be missing; but if any two holders of the key differ in one, the key is void.
             This keeps twins, and parents named like their children, apart.
     """
@@ -68,9 +70,6 @@ GUARDS = ("first_name", "dob", "sex")
 FIELD_WEIGHTS = {"first_name": 3, "last_name": 3, "dob": 4, "sex": 1, "street": 1, "postal_code": 1}
 FREE_TEXT_FIELDS = ("first_name", "last_name", "street")
 
-# Shorter names are too often one letter away from another real name, and longer texts are not names.
-FUZZY_NAME_LENGTHS = (4, 40)
-
 
 def _accent_table() -> dict[str, str]:
     """Accented Latin capitals with their base letter."""
@@ -86,11 +85,20 @@ def _folded(text: str) -> Column:
     return F.nullif(empty_to_null(F.regexp_replace(letters, r"[^\p{L}\p{N}]+", "")), F.lit("UNKNOWN"))
 
 
-def _spellings(name: str) -> Column:
-    """A name and each way of dropping one letter. Names one slip of the keyboard apart share one of these."""
-    length = F.length(name)
-    dropped = F.transform(F.sequence(F.lit(1), length), lambda at: F.overlay(name, F.lit(""), at, 1))
-    return F.when(length.between(*FUZZY_NAME_LENGTHS), F.array_union(F.array(name), dropped)).otherwise(F.array(name))
+def _slip_patterns(name: str) -> Column:
+    """Hashes of a name with one letter blanked, with a blank put in, and with two neighbours in either order.
+
+    Each pattern says where the slip is, so two names of any length share one exactly if they are equal or differ by
+    one wrong, missing or swapped letter.
+    """
+
+    def patterns(at: Column) -> Column:
+        letters = F.substring(name, at, 1), F.substring(name, at + 1, 1)
+        either_order = F.concat(F.lit("~"), F.least(*letters), F.greatest(*letters))
+        slips = (F.lit("?"), 1), (F.lit("?"), 0), (either_order, 2)
+        return F.array(*(F.xxhash64(F.overlay(name, mark, at, replaced)) for mark, replaced in slips))
+
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(name) + 1), patterns)))
 
 
 def _variants(sources: Sources) -> DataFrame:
@@ -118,7 +126,7 @@ def _match_keys(variants: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per variant and 128-bit `key`, with the number of the `rule` that made it.
 
     Each row also has hashes of the fields that its rule wants unambiguous and, under a rule about similar names,
-    the `name` that is still to be compared.
+    the `name` that is still to be compared. If that is a first name, `given_name` is its hash.
     """
     names = ("first_name", "last_name")
     in_any_order = F.when(_all_present(*names), F.concat_ws("|", F.least(*names), F.greatest(*names)))
@@ -131,6 +139,7 @@ def _match_keys(variants: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             F.when(applies, F.concat_ws("|", *rule.equal)).alias("equal"),
             (F.col("identifiers") if rule.shared_id else F.array(F.lit(""))).alias("identifiers"),
             (F.col(rule.similar) if rule.similar else F.lit(None)).alias("name"),
+            F.when(F.lit(rule.similar == "first_name"), F.xxhash64("first_name")).alias("given_name"),
             *(hashed.get(name, F.lit(None)).alias(name) for name in GUARDS),
         )
 
@@ -140,7 +149,7 @@ def _match_keys(variants: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .select("node", holdings)
         .where("equal IS NOT NULL")
         .withColumn("identifier", F.explode("identifiers"))
-        .select("node", "rule", "name", *GUARDS, _digest("rule", "equal", "identifier").alias("key"))
+        .select("node", "rule", "name", "given_name", *GUARDS, _digest("rule", "equal", "identifier").alias("key"))
     )
 
 
@@ -149,18 +158,18 @@ def _varies(column: Column | str) -> Column:
 
 
 def _shared_keys(holders: DataFrame) -> DataFrame:
-    """The holders of keys that several nodes have, with a key of its own for each spelling of a similar name.
+    """The holders of keys that several nodes have, with a key of its own for each slip pattern of a similar name.
 
-    Spellings multiply the rows, so they are made only where different names meet on the other fields of a rule.
+    Patterns multiply the rows, so they are made only where different names meet on the other fields of a rule.
     """
     shared = (
         holders.groupBy("key")
         .agg(_varies(F.xxhash64("node")).alias("is_shared"), _varies(F.xxhash64("name")).alias("names_differ"))
         .where("is_shared")
     )
-    spellings = F.when(F.col("names_differ"), _spellings("name")).otherwise(F.array(F.lit("")))
-    spelt = lookup(holders, shared, ["key"], "inner").withColumn("spelling", F.explode(spellings))
-    return spelt.select("node", "rule", *GUARDS, F.concat("key", F.encode("spelling", "UTF-8")).alias("key"))
+    patterns = F.when(F.col("names_differ"), _slip_patterns("name")).otherwise(F.array(F.lit(0)))
+    spelt = lookup(holders, shared, ["key"], "inner").withColumn("pattern", F.explode(patterns))
+    return spelt.select("node", "rule", *GUARDS, "given_name", _digest(F.hex("key"), "pattern").alias("key"))
 
 
 def _agreement() -> Column:
@@ -179,7 +188,12 @@ def _agreement() -> Column:
 
 def _links(holders: DataFrame) -> DataFrame:
     """Each holder of a valid key tied to one other holder, under the most confident rule that ties the two."""
-    ambiguous = F.greatest(*map(_varies, GUARDS))
+
+    def has_twins(feed: str) -> Column:
+        own = F.col("node").startswith(f"{feed}|")
+        return _varies(F.when(own, F.col("given_name"))) & _varies(F.when(own, F.xxhash64("node")))
+
+    ambiguous = F.greatest(*map(_varies, GUARDS), *map(has_twins, (CSV, HL7, CCDA)))
     valid = (
         holders.groupBy("key")
         .agg(F.min("node").alias("first"), F.max("node").alias("last"), ambiguous.alias("ambiguous"))
