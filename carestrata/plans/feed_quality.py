@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.text import is_identified, matches, or_default, or_empty
-from carestrata.functions.times import month_of
+from carestrata.functions.times import DAY, month_of, wall_seconds
 from carestrata.operators.lookup import lookup
 from carestrata.operators.shape import project, union_all
+from carestrata.sources import extracts
 from carestrata.sources.feeds import SPLIT_ENTITIES
 from carestrata.sources.hl7 import segments_of_type
 from carestrata.sources.hl7_fields import component, split_line
@@ -16,16 +17,17 @@ from carestrata.sources.parsed import ARRIVAL, Sources
 
 # The columns of an extract that hold the id of another entity.
 FOREIGN_KEYS = {"patient": "patients", "encounter": "encounters"}
+UNSPLIT_CLINICAL_ENTITIES = ("devices", "imaging_studies", "observations", "procedures", "supplies")
 
 SEGMENT_NAME = "[A-Z][A-Z0-9]{2}"
 
 
 def orphan_records(sources: Sources) -> DataFrame:
-    """Per extract and kind of id, the rows whose id is empty, and those whose id no row of that entity has.
+    """Per clinical extract and kind of id, the rows whose id is empty, and those whose id no row of that entity has.
 
     Such rows reach the measures without their patient's or encounter's details.
     """
-    mentions = []
+    mentions = [_mentions_in_lines(sources.feeds["csv_lines"])]
     for entity in SPLIT_ENTITIES:
         rows = sources.extract(entity)
         held = [name for name in FOREIGN_KEYS if name in rows.columns]
@@ -48,6 +50,18 @@ def orphan_records(sources: Sources) -> DataFrame:
     )
 
 
+def _mentions_in_lines(lines: DataFrame) -> DataFrame:
+    """The ids in the clinical extracts that come only as raw lines, which are split once for all of them."""
+
+    def mention(name: str) -> Column:
+        places = F.lit([extracts.ENTITY_COLUMNS[entity].index(name) for entity in UNSPLIT_CLINICAL_ENTITIES])
+        place = F.map_from_arrays(F.lit(list(UNSPLIT_CLINICAL_ENTITIES)), places)[F.col("entity")]
+        return F.struct(F.lit(name).alias("refers_to"), or_empty(F.get("field_values", place)).alias("id"))
+
+    records = extracts.split_records(extracts.entity_lines(lines, *UNSPLIT_CLINICAL_ENTITIES))
+    return records.select("entity", F.inline(F.array(*map(mention, FOREIGN_KEYS))))
+
+
 def message_health(sources: Sources) -> DataFrame:
     """Per sending facility (MSH-4) and message type (MSH-9), the messages with each kind of fault.
 
@@ -74,12 +88,14 @@ def message_health(sources: Sources) -> DataFrame:
 
 
 def lateness(encounters: DataFrame, thresholds: tuple[int, ...] = (30, 90)) -> DataFrame:
-    """Per feed and month of admission, the `silver_encounters` loaded after the first day of the next month.
+    """Per feed and month of admission, the `silver_encounters` loaded after the month had ended.
 
-    This shows for how long a month's measures keep moving after the month has ended.
+    This shows for how long a month's measures keep moving. A load at exactly 00:00 on the 1st, as monthly extracts
+    have it, is on time. Every day that has begun since then counts, so 09:00 on the 1st is one day late.
     """
     month = month_of("admit_ts")
-    days_late = F.greatest(F.date_diff(F.to_date(f"{ARRIVAL}.load_ts"), F.add_months(month, 1)), F.lit(0))
+    month_end = F.unix_date(F.add_months(month, 1))
+    days_late = F.greatest(F.ceil(wall_seconds(f"{ARRIVAL}.load_ts") / DAY).cast("int") - month_end, F.lit(0))
     return (
         encounters.where("admit_ts IS NOT NULL")
         .groupBy("source_system", month.alias("month_start"))

@@ -10,8 +10,6 @@ from carestrata.sources import extracts
 from carestrata.sources.feeds import Feeds
 from carestrata.storage.scratch import scratch_warehouse
 
-OBSERVATION_COLUMNS = "date_raw patient encounter category code description value units value_type".split()
-
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Feeds.from_tables(spark, data_dir)["csv_lines"]
@@ -27,7 +25,7 @@ def csv_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_checked_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the observations extract against its columns, and return the accepted and the quarantined lines."""
     lines = extracts.entity_lines(_lines(spark, data_dir), "observations")
-    stored = bronze.load_checked(lines, scratch_warehouse(spark), "observations", OBSERVATION_COLUMNS)
+    stored = bronze.load_checked(lines, scratch_warehouse(spark), "observations", extracts.OBSERVATION_COLUMNS)
     return union_all(*stored.values())
 
 

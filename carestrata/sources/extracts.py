@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carestrata.functions.delimited import has_open_quote, split_fields
 from carestrata.functions.text import classify, or_empty, stripped
@@ -52,6 +55,11 @@ _LAYOUTS = {
 }
 ENTITY_COLUMNS = {entity: tuple(names.split()) for entity, names in _LAYOUTS.items()}
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# The declared columns of the observations extract, for reading it checked.
+OBSERVATION_COLUMNS = "date_raw patient encounter category code description value units value_type".split()
+
 # The allergy columns that are read by name, with the header each comes from.
 ALLERGY_HEADERS = {
     "patient": "PATIENT",
@@ -69,9 +77,10 @@ def _base_name() -> Column:
     return F.substring_index("src_filename", "/", -1)
 
 
-def entity_lines(lines: DataFrame, entity: str) -> DataFrame:
-    """The lines of all files named `<entity>.csv`, headers included."""
-    return lines.where(F.col("src_filename").endswith(f"{entity}.csv") & (_base_name() == f"{entity}.csv"))
+def entity_lines(lines: DataFrame, *entities: str) -> DataFrame:
+    """The lines of all files named `<entity>.csv`, headers included. The test of the ending reaches the scan."""
+    names = [f"{entity}.csv" for entity in entities]
+    return lines.where(reduce(or_, map(F.col("src_filename").endswith, names)) & _base_name().isin(names))
 
 
 def split_records(lines: DataFrame) -> DataFrame:
@@ -124,6 +133,34 @@ def checked_rows(lines: DataFrame, columns: Sequence[str], delimiter: str = ",",
     )
 
 
+def checked_objects(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Read lines of one JSON object each against a declared schema, losing none.
+
+    A rejected line has a `reject_reason` ('empty', 'malformed', 'not_object' or 'wrong_type'), keeps its `raw_line`
+    and has null columns. A row's file and row number are those of its line, unless its object states its own.
+    """
+    line = or_empty("raw_line")
+    # Spark's parser ignores what follows the first value. Only a single value is valid inside both kinds of bracket.
+    in_array = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
+    in_object = F.from_json(F.concat(F.lit('{"value":'), line, F.lit(',"last":1}')), "last int", _STRICT_JSON)["last"]
+    reason = classify(
+        [
+            (stripped(line) == "", "empty"),
+            (~F.coalesce((in_array == 1) & (in_object == 1), F.lit(False)), "malformed"),
+            (~stripped(line).startswith("{"), "not_object"),
+            (F.isnotnull("object._misfit"), "wrong_type"),
+        ]
+    )
+    options = _STRICT_JSON | {"columnNameOfCorruptRecord": "_misfit"}
+    parsed = F.from_json(line, StructType([*schema]).add("_misfit", "string"), options)
+    checked = lines.withColumn("object", parsed).withColumn("reject_reason", reason)
+    accepted = F.isnull("reject_reason")
+    values = {name: F.when(accepted, F.col("object")[name]) for name in schema.names}
+    lineage = {name: F.coalesce(values.get(name, name), name) for name in LINEAGE}
+    rejected = {"reject_reason": "reject_reason", "raw_line": F.when(~accepted, F.col("raw_line"))}
+    return project(checked, **values | lineage | rejected)
+
+
 def bind_by_header(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Read files whose columns drift into one shape. `headers` maps each wanted column to its header.
 
