@@ -17,6 +17,12 @@ def read_decimal(text: ColumnOrName, precision: int, scale: int) -> Column:
     return _decimal_text(text).try_cast(f"decimal({precision},{scale})")
 
 
+def read_double(text: ColumnOrName) -> Column:
+    """Plain decimal text as the nearest double; null if it is anything else or too large."""
+    value = _decimal_text(text).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def read_fraction(text: ColumnOrName, precision: int, scale: int) -> Column:
     """As `read_decimal`, but a value above 1 is taken as a percentage.
 

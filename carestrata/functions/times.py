@@ -63,9 +63,17 @@ def hl7_instant(text: ColumnOrName) -> Column:
     return _compact_as_iso_text(text, _HL7).try_cast("timestamp")
 
 
+def _cda_text(text: ColumnOrName) -> Column:
+    return F.coalesce(_compact_as_iso_text(text, _CDA_COMPACT), _iso_text(text))
+
+
 def cda_wall_clock(text: ColumnOrName) -> Column:
     """An HL7 time, `yyyyMMddHHmm`, `yyyyMMddHHmmssZ` or an ISO time."""
-    return F.coalesce(_compact_as_iso_text(text, _CDA_COMPACT), _iso_text(text)).try_cast("timestamp_ntz")
+    return _cda_text(text).try_cast("timestamp_ntz")
+
+
+def cda_instant(text: ColumnOrName) -> Column:
+    return _cda_text(text).try_cast("timestamp")
 
 
 def digits_wall_clock(text: ColumnOrName) -> Column:

@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from carestrata.operators.merge import upsert, with_audit_times
-from carestrata.plans import directories, encounters, identity, patients
+from carestrata.plans import directories, encounters, identity, observations, patients, stays
 from carestrata.plans.directories import Directory
 from carestrata.session import concurrently
 from carestrata.sources.parsed import ARRIVAL, Sources
-from carestrata.storage.scratch import scratch_scope
+from carestrata.storage.scratch import scratch_scope, stage
 from carestrata.storage.warehouse import Warehouse
 
 PATIENTS = "silver_patient"
@@ -44,6 +44,25 @@ def load_patient_map(sources: Sources, warehouse: Warehouse, link: Link = identi
         return warehouse.overwrite(PATIENT_MAP, link(sources))
 
 
+def load_stays(sources: Sources, warehouse: Warehouse, link: Link = identity.patient_crosswalk) -> DataFrame:
+    """Refresh `patient_stays`."""
+    with scratch_scope(warehouse.spark):
+        sources = sources.parsed_once(stays.READS, identity.READS)
+        return warehouse.overwrite("patient_stays", stays.patient_stays(sources, link(sources)))
+
+
+def load_observations(sources: Sources, warehouse: Warehouse, link: Link = identity.patient_crosswalk) -> DataFrame:
+    """Refresh and return `silver_observations`. Reports that cannot be used go to `silver_observations_quarantine`."""
+    with scratch_scope(warehouse.spark):
+        sources = sources.parsed_once(observations.READS, identity.READS)
+        reports = stage(observations.observation_reports(sources))
+        tables = {
+            "silver_observations": observations.silver_observations(reports, link(sources)),
+            "silver_observations_quarantine": reports.where("reject_reason IS NOT NULL"),
+        }
+        return warehouse.overwrite_all(tables)["silver_observations"]
+
+
 def merge_patients(sources: Sources, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Merge each patient's best record into `silver_patient_current`. Missing values never overwrite known ones."""
     incoming = with_audit_times(patients.best_record_per_patient(patients.silver_patients(sources)), run_time)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.functions.text import ColumnOrName, classify, matches, or_default, trim_to_null
@@ -53,6 +53,7 @@ DEFAULT_STANDARD_NAME = "Allergy to substance (finding)"
 CATEGORIES = {"medication": "medic|drug", "food": "food", "environment": "env"}
 SEVERITIES = {"SEVERE": "^sev", "MODERATE": "^mod", "MILD": "^mild"}
 
+_KEY_BUCKETS = 1024
 _ALLERGEN_IDENTITY = ("standard_system", "standard_code", "standard_display", "category")
 
 
@@ -203,3 +204,23 @@ def allergy_fact(silver: DataFrame, allergen_map: DataFrame) -> DataFrame:
 
 def allergen_dimension(fact: DataFrame) -> DataFrame:
     return fact.select("allergen_sk", *_ALLERGEN_IDENTITY).distinct().withColumn("is_active", F.lit(True))
+
+
+def grown_dimension(stored: DataFrame | None, fact: DataFrame) -> DataFrame:
+    """The `stored` allergens unchanged, and the new ones of an `allergy_fact` with integer keys above all of theirs.
+
+    A key is made from an allergen's hash bucket and its rank in it, so no task numbers them all. Keys have gaps.
+    """
+    new, highest = fact.select(*_ALLERGEN_IDENTITY).distinct(), F.lit(0)
+    if stored is not None:
+        new = lookup(new, stored, _ALLERGEN_IDENTITY, "left_anti", nulls_match=True)
+        highest = F.coalesce(stored.select(F.max("allergen_sk")).scalar(), highest)
+    bucket = F.pmod(F.xxhash64(*_ALLERGEN_IDENTITY), F.lit(_KEY_BUCKETS))
+    rank = F.row_number().over(Window.partitionBy(bucket).orderBy(*_ALLERGEN_IDENTITY)).cast("long") - 1
+    keyed = new.withColumns({"allergen_sk": highest + rank * _KEY_BUCKETS + bucket + 1, "is_active": F.lit(True)})
+    return keyed if stored is None else stored.unionByName(keyed)
+
+
+def keyed_to(dimension: DataFrame, fact: DataFrame) -> DataFrame:
+    """An `allergy_fact` with the keys of a `grown_dimension` in place of its hashes."""
+    return lookup(fact.drop("allergen_sk"), dimension, _ALLERGEN_IDENTITY, nulls_match=True).select(*fact.columns)

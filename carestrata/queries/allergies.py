@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.jobs import measures
+from carestrata.functions.text import or_default
+from carestrata.jobs import allergy_mart, measures
+from carestrata.operators.lookup import lookup
+from carestrata.operators.shape import project
 from carestrata.plans import adverse_events, allergies, identity
-from carestrata.queries import RUN_TIME
+from carestrata.queries import EARLIER_RUN_TIME, RUN_TIME
 from carestrata.sources.parsed import ARRIVAL, CCDA, Sources
 from carestrata.storage.scratch import scratch_warehouse, stage
 
@@ -46,6 +49,23 @@ def allergy_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return star["fact_allergy_event"]
 
 
+def allergy_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the lasting allergen mart twice, and return each allergen's key and fact rows after either run."""
+    sources, warehouse = Sources.from_tables(spark, data_dir), scratch_warehouse(spark)
+
+    def refreshed(seen: Sources, facts: str) -> DataFrame:
+        mart = allergy_mart.refresh_mart(seen, warehouse)
+        counts = mart[allergy_mart.FACT].groupBy("allergen_sk").agg(F.count("*").alias(facts))
+        return mart[allergy_mart.DIMENSION].join(counts, "allergen_sk", "left")
+
+    first = stage(refreshed(Sources(sources.feeds.loaded_before(EARLIER_RUN_TIME)), "facts_before").drop("is_active"))
+    allergen = first.drop("allergen_sk", "facts_before").columns
+    first = first.withColumnRenamed("allergen_sk", "first_run_sk")
+    both = lookup(refreshed(sources, "facts_after"), first, allergen, nulls_match=True)
+    counts = {name: or_default(name, 0) for name in ("facts_before", "facts_after")}
+    return project(both, *allergen, "allergen_sk", "first_run_sk", "is_active", **counts)
+
+
 def dim_allergen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allergens that the allergy fact refers to."""
     sources = Sources.from_tables(spark, data_dir)

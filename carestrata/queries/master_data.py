@@ -70,3 +70,13 @@ def facility_crosswalk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def payer_crosswalk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payer crosswalk after two upserts."""
     return _directory_after_two_runs(spark, data_dir, directories.PAYERS)
+
+
+def patient_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each master patient's stays, merged from all overlapping encounter records of the three feeds."""
+    return master_data.load_stays(Sources.from_tables(spark, data_dir), scratch_warehouse(spark))
+
+
+def silver_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results and vital signs of all feeds by master patient, each once however often it was reported."""
+    return master_data.load_observations(Sources.from_tables(spark, data_dir), scratch_warehouse(spark))

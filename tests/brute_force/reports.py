@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from datetime import date, timedelta
@@ -9,7 +10,7 @@ from functools import cached_property
 
 from tests.brute_force.medications import Medications
 from tests.brute_force.messages import piece
-from tests.brute_force.values import RUN_TIME, distinct, grouped, known, month
+from tests.brute_force.values import CDA, HL7, ISO, RUN_TIME, distinct, grouped, instant, known, month, trim
 from tests.brute_force.visits import rows_of
 
 REFRESHED = {
@@ -110,10 +111,14 @@ class Reports(Medications):
 
     @cached_property
     def dq_orphan_records(self):
-        found = []
-        for entity in ("encounters", "allergies", "medications", "conditions", "careplans", "immunizations"):
+        split = ("encounters", "allergies", "medications", "conditions", "careplans", "immunizations")
+        tables, found = {entity: self.extract(entity) for entity in split}, []
+        for entity, at in dict(devices=2, imaging_studies=2, observations=1, procedures=2, supplies=1).items():
+            lines = [row["field_values"] for row in self.csv_bronze_load if row["entity"] == entity]
+            tables[entity] = [{"patient": values[at], "encounter": values[at + 1]} for values in lines]
+        for entity, rows in tables.items():
             for target in ("patient", "encounter")[: 1 if entity == "encounters" else 2]:
-                ids, described = [row[target] for row in self.extract(entity)], self.latest_by_id(f"{target}s")
+                ids, described = [row[target] for row in rows], self.latest_by_id(f"{target}s")
                 orphans = [one for one in ids if one and one not in described]
                 found.append((entity, target, len(ids), sum(not one for one in ids), len(orphans), len(set(orphans))))
         return rows_of(
@@ -143,12 +148,61 @@ class Reports(Medications):
         dated, found = [row for row in self.silver_encounters if row["admit_ts"]], []
         for (feed, start), rows in grouped(dated, "source_system", lambda row: month(row["admit_ts"])).items():
             closed = month(start + timedelta(days=31))
-            delays = [max(0, (row["load_ts"].date() - closed).days) for row in rows]
+            begun = [(row["load_ts"] - timedelta(seconds=1)).date() for row in rows]
+            delays = [max(0, (last_day - closed).days + 1) for last_day in begun]
             found.append(
                 (feed, start, len(rows), *(sum(d > limit for d in delays) for limit in (0, 30, 90)), max(delays))
             )
         return rows_of("source_system month_start encounters late late_over_30d late_over_90d max_days_late", found)
 
+    @cached_property
+    def patient_stays(self):
+        spans, stays = [], []
+        for row in self.encounter_union:
+            if row["admit_ts"] and known(row["mpi_id"]):
+                patient = self.master_ids.get((row["source_system"], row["mpi_id"]), row["mpi_id"])
+                end = max(row["admit_ts"], row["discharge_ts"] or row["admit_ts"])
+                spans.append((patient, row["admit_ts"], end, row["source_system"]))
+        for patient, start, end, feed in sorted(spans):
+            if not stays or stays[-1]["mpi_id"] != patient or stays[-1]["stay_end"] < start:
+                stays.append(defaultdict(int, mpi_id=patient, stay_start=start, stay_end=end))
+            stays[-1]["stay_end"] = max(end, stays[-1]["stay_end"])
+            for count in ("reports", f"{feed.lower()}_reports"):
+                stays[-1][count] += 1
+        return stays
+
+    @cached_property
+    def silver_observations(self):
+        result = "patient_id observation_dt_raw observation_id_code observation_id_text observation_value units_code"
+        accepted = [row for row in self.csv_checked_read if not row["reject_reason"]]
+        feeds = [
+            ("HL7", HL7, self.hl7_obx, result),
+            ("CCDA", CDA, self.ccda_observations, "patient_id start_raw code description value unit"),
+            ("CSV", ISO, accepted, "patient date_raw code description value units"),
+        ]
+        reports = defaultdict(list)
+        for feed, pattern, rows, names in feeds:
+            for patient, time, *texts in (map(row.get, names.split()) for row in rows):
+                code, description, value, unit = map(trim, texts)
+                moment = instant(time, pattern) or (instant(time, ISO) if feed == "CCDA" else None)
+                if moment and code and known(patient):
+                    master = self.master_ids.get((feed, patient), patient)
+                    reports[master, moment, code, value, unit].append((feed, description))
+        found = []
+        for key, rows in reports.items():
+            value = float(key[3]) if re.fullmatch(r"[+-]?\d+(\.\d+)?", key[3] or "", re.ASCII) else math.inf
+            feeds, descriptions = zip(*rows)
+            least = min(filter(None, descriptions), default=None)
+            found.append((*key, value if math.isfinite(value) else None, least, sorted(set(feeds)), len(rows)))
+        return rows_of("mpi_id observed_ts code value_text unit value_num description source_systems reports", found)
+
+    @cached_property
+    def allergy_mart_refresh(self):
+        allergen = ("standard_system", "standard_code", "standard_display", "category")
+        before, after = (grouped(run.allergy_star, *allergen) for run in (self.earlier, self))
+        found = [(*key, True, len(before[key]), len(after[key])) for key in {*before, *after}]
+        return rows_of(f"{' '.join(allergen)} is_active facts_before facts_after", found)
+
     @cached_property
     def kpi_scorecard_monthly(self):
         names = """discharges readmission_pct followup_eligible followup_48h_pct ade_per_100_drug
