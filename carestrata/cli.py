@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import argparse
 import logging
+import time
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from pandas import Timedelta
 from pyspark.sql import SparkSession
 
-from carestrata.jobs import documents, master_data, refresh, risk
-from carestrata.plans import identity, matching
+from carestrata.jobs import allergy_mart, bronze, documents, master_data, refresh, risk
+from carestrata.plans import identity, matching, observations, stays
 from carestrata.queries.catalog import all_queries
 from carestrata.session import build_session
 from carestrata.sources.feeds import Feeds, check_tables
-from carestrata.sources.folders import landed_feeds, watch_ccda_folder, watch_hl7_folder
+from carestrata.sources.folders import landed_feeds
 from carestrata.sources.hl7_fields import LAYOUTS
 from carestrata.sources.parsed import Sources
 from carestrata.storage.warehouse import Warehouse
@@ -26,6 +28,7 @@ from carestrata.streaming.base import table_streams
 LINKS = {"exact": identity.patient_crosswalk, "fuzzy": matching.patient_matches}
 STREAMS = {
     "hl7": ingest.Hl7Ingest,
+    "segments": ingest.SegmentStream,
     "xml": ingest.DocumentIngest,
     "documents": document_streams.DocumentStream,
     "events": measure_streams.EventStream,
@@ -54,6 +57,25 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh.refresh_warehouse(sources, warehouse, options.run_time, LINKS.get(options.link)).show(100, truncate=False)
 
 
+def _land(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the feeds, unchecked, as raw lines and documents."""
+    sources = _sources(spark, options, ["hl7_files", "ccda_files", "csv_lines"])
+    bronze.load_raw(sources.feeds, Warehouse(spark, options.warehouse))
+
+
+def _allergens(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add new allergens to the lasting dimension, and replace the allergy fact."""
+    allergy_mart.refresh_mart(_sources(spark, options, allergy_mart.INPUTS), Warehouse(spark, options.warehouse))
+
+
+def _clinical(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild the merged stays and the conformed observations of each master patient."""
+    sources = _sources(spark, options, ["hl7_files", "ccda_files", "csv_lines", "csv_encounters", "csv_patients"])
+    sources = sources.parsed_once(identity.READS, observations.READS, stays.READS)
+    for load in (master_data.load_stays, master_data.load_observations):
+        load(sources, Warehouse(spark, options.warehouse))
+
+
 def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply new and corrected C-CDA documents to the stored domain tables."""
     files = _sources(spark, options, ["ccda_files"]).feeds["ccda_files"]
@@ -74,12 +96,19 @@ def _risk(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep tables current from feed tables and landing folders that grow by new files."""
-    job = STREAMS[options.name](Warehouse(spark, options.warehouse), fixed=Feeds.from_tables(spark, options.tables))
-    folders = {"hl7_files": (watch_hl7_folder, options.hl7), "ccda_files": (watch_ccda_folder, options.ccda)}
-    watched = {name: watch(spark, folder) for name, (watch, folder) in folders.items() if folder}
-    others = [name for name in job.feeds if name not in watched]
-    streams = {**table_streams(spark, options.tables, others, options.files_per_batch), **watched}
-    job.start(streams, options.every).awaitTermination()
+    fixed = Feeds.from_tables(spark, options.tables) if options.tables else None
+    job = STREAMS[options.name](Warehouse(spark, options.warehouse), fixed=fixed)
+    given = {"hl7_files": options.hl7, "ccda_files": options.ccda}
+    folders = {feed: given[feed] for feed in job.feeds if given.get(feed)}
+    others = [feed for feed in job.feeds if feed not in folders]
+    if others and not options.tables:
+        raise SystemExit(f"Give --tables for {', '.join(others)}.")
+    while True:
+        started = time.monotonic()
+        job.catch_up(table_streams(spark, options.tables, others, options.files_per_batch), **folders)
+        if not options.every:
+            return
+        time.sleep(max(0, started + options.every.total_seconds() - time.monotonic()))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -107,7 +136,8 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument(f"--{feed}", help=f"landing folder of {feed.upper()} files, in place of their tables")
         job.add_argument("--warehouse", required=True, help="folder to write to")
 
-    jobs = {run: command(run, tables_required=False) for run in (_refresh, _reload, _merge, _risk)}
+    runs = (_refresh, _land, _reload, _merge, _allergens, _clinical, _risk)
+    jobs = {run: command(run, tables_required=False) for run in runs}
     for job in jobs.values():
         add_places(job, "hl7", "ccda", "csv")
         job.add_argument("--hl7-layout", choices=LAYOUTS, default="standard")
@@ -120,10 +150,10 @@ def _parser() -> argparse.ArgumentParser:
     jobs[_refresh].add_argument("--link", choices=LINKS, help="link patients across feeds for follow-up and ADE")
     jobs[_risk].add_argument("--train", action="store_true", help="train and store a model, rather than load it")
 
-    stream = command(_stream, tables_required=True)
+    stream = command(_stream, tables_required=False)
     stream.add_argument("name", choices=STREAMS)
     add_places(stream, "hl7", "ccda")
-    stream.add_argument("--every", help='keep running at an interval such as "5 minutes" (default: catch up and end)')
+    stream.add_argument("--every", type=Timedelta, help='catch up at an interval such as "5 minutes" (default: once)')
     stream.add_argument("--files-per-batch", type=int, help="most files of each feed in one batch")
 
     query = command(_query, tables_required=True)

@@ -6,20 +6,22 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carestrata.functions.times import wall_clock_literal
+from carestrata.operators.shape import project
 from carestrata.session import concurrently
-from carestrata.sources import extracts, hl7
-from carestrata.sources.feeds import SCHEMAS
+from carestrata.sources import ccda, extracts, hl7
+from carestrata.sources.feeds import SCHEMAS, Feeds
 from carestrata.sources.folders import read_landed_table
 from carestrata.sources.hl7_fields import SEGMENTS
 from carestrata.sources.parsed import Sources
-from carestrata.storage.scratch import stage
-from carestrata.storage.warehouse import Tables, Warehouse, batch_label
+from carestrata.storage.scratch import scratch_scope, stage, stage_with_digest
+from carestrata.storage.warehouse import BATCH, Tables, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -32,28 +34,38 @@ def lines_by_segment(stored_lines: DataFrame) -> dict[str, DataFrame]:
     return {kind: stored_lines.where(F.col("segment_group") == kind) for kind in SEGMENTS}
 
 
-def load_hl7(sources: Sources, warehouse: Warehouse, run_time: datetime) -> Tables:
-    """Refresh `hl7_lines`, `hl7_raw_lines` and the eleven segment tables, such as `hl7_pid`.
+def load_raw(feeds: Feeds, warehouse: Warehouse) -> Tables:
+    """Refresh the raw table of each feed, as landed and unchecked. A rerun replaces the rows, and so adds none."""
+    raw = {
+        "hl7_raw_lines": hl7.raw_lines(feeds["hl7_files"]),
+        "csv_raw_lines": feeds["csv_lines"],
+        "ccda_raw_documents": ccda.deliveries(feeds["ccda_files"]),
+    }
+    return warehouse.overwrite_all(raw)
 
-    The files are parsed once, into stamped lines partitioned by segment, and each segment table reads only its own
-    partition. Torn lines can have any text as their type, so all unknown types share one partition.
-    """
+
+def grouped_lines(messages: DataFrame) -> DataFrame:
+    """The rows of `hl7_lines`. Torn lines can have any text as their type, so unknown types share a `segment_group`."""
     kind = F.col("segment_type")
-    stamped = hl7.stamped_lines(sources.messages)
-    grouped = stamped.withColumn("segment_group", F.when(kind.isin(*SEGMENTS), kind).otherwise("OTHER"))
-    lines = warehouse.overwrite(HL7_LINES, grouped, partition_by=["segment_group"])
+    group = F.when(kind.isin(*SEGMENTS), kind).otherwise("OTHER")
+    return hl7.stamped_lines(messages).withColumn("segment_group", group)
+
 
-    def write_segment(name: str, rows: DataFrame) -> tuple[str, DataFrame]:
-        table = f"hl7_{name.lower()}"
-        segment = hl7.segment_table(rows, name, sources.layout).withColumn("process_ts", wall_clock_literal(run_time))
-        return table, warehouse.overwrite(table, segment)
+def segment_tables(stored_lines: DataFrame, run_time: datetime, layout: str = "standard") -> Tables:
+    """The rows of the eleven segment tables, such as `hl7_pid`, each from its own partition of `hl7_lines`."""
+    stamp = wall_clock_literal(run_time)
+    return {
+        f"hl7_{kind.lower()}": hl7.segment_table(lines, kind, layout).withColumn("process_ts", stamp)
+        for kind, lines in lines_by_segment(stored_lines).items()
+    }
 
-    def write_raw_lines() -> tuple[str, DataFrame]:
-        raw = lines.select("filename", "file_row_number", "segment_type", "line", "load_ts")
-        return "hl7_raw_lines", warehouse.overwrite("hl7_raw_lines", raw)
 
-    writes = [write_raw_lines, *(partial(write_segment, *segment) for segment in lines_by_segment(lines).items())]
-    return {HL7_LINES: lines, **dict(concurrently(warehouse.spark, writes))}
+def load_hl7(sources: Sources, warehouse: Warehouse, run_time: datetime) -> Tables:
+    """Refresh `hl7_lines`, `hl7_raw_lines` and the eleven segment tables, parsing the files once."""
+    lines = warehouse.overwrite(HL7_LINES, grouped_lines(sources.messages), partition_by=["segment_group"])
+    raw = lines.select("filename", "file_row_number", "segment_type", "line", "load_ts")
+    tables = {"hl7_raw_lines": raw, **segment_tables(lines, run_time, sources.layout)}
+    return {HL7_LINES: lines, **warehouse.overwrite_all(tables)}
 
 
 def load_csv(lines: DataFrame, warehouse: Warehouse) -> Tables:
@@ -82,23 +94,42 @@ def load_checked(
     )
 
 
+class Appended(NamedTuple):
+    """How many rows a delivery added to its table, and how many lines to the quarantine."""
+
+    rows: int
+    rejected: int
+
+
 def append_landed(
     warehouse: Warehouse, feed: str, table: str, folders: Mapping[str, str], load_time: datetime
-) -> dict[str, int]:
-    """Append deliveries of a feed table to `table`, and return how many rows each brought.
+) -> dict[str, Appended]:
+    """Append deliveries of a feed table to `table`, and their damaged lines to `<table>_quarantine`.
 
     `folders` maps 'json' or 'parquet' to where that delivery landed. Rows gain their `file_format` and the load time.
+    A delivery is known by its contents, so different ones all stay, and one that was loaded before adds nothing.
     """
     schema = StructType([field for field in SCHEMAS[feed] if field.name != "load_ts"])
 
-    def append(file_format: str, folder: str) -> int:
+    def append_counted(name: str, rows: DataFrame, batch: str) -> int:
         appended = Observation()
-        rows = read_landed_table(warehouse.spark, folder, file_format, schema).withColumns(
-            {"file_format": F.lit(file_format), "load_ts": wall_clock_literal(load_time)}
-        )
-        batch = f"{batch_label(load_time)}-{file_format}"
-        warehouse.append(table, rows.observe(appended, F.count("*").alias("rows")), batch)
-        log.info("Appended %d rows of %s to %s", appended.get["rows"], file_format, table)
+        stamped = rows.withColumn("load_ts", wall_clock_literal(load_time))
+        warehouse.append(name, stamped.observe(appended, F.count("*").alias("rows")), batch)
         return appended.get["rows"]
 
-    return dict(zip(folders, concurrently(warehouse.spark, [partial(append, *landed) for landed in folders.items()])))
+    def append(file_format: str, folder: str) -> Appended:
+        checked, digest = stage_with_digest(read_landed_table(warehouse.spark, folder, file_format, schema))
+        batch, accepted = f"{file_format}-{digest}", F.isnull("reject_reason")
+        if warehouse.is_complete(f"{table}/{BATCH}={batch}"):
+            log.info("%s is in %s already", folder, table)
+            return Appended(0, 0)
+        damaged = checked.where(~accepted).select(*extracts.LINEAGE, "reject_reason", "raw_line")
+        rejected = append_counted(f"{table}_quarantine", damaged, batch)
+        sound = project(checked.where(accepted), *schema.names, file_format=F.lit(file_format))
+        counts = Appended(append_counted(table, sound, batch), rejected)
+        log.info("From %s to %s: %s", folder, table, counts)
+        return counts
+
+    with scratch_scope(warehouse.spark):
+        counts = concurrently(warehouse.spark, [partial(append, *landed) for landed in folders.items()])
+    return dict(zip(folders, counts))

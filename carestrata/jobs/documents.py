@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -11,12 +12,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carestrata.functions.times import wall_clock_literal
-from carestrata.operators.merge import replace_by_key
+from carestrata.jobs.deliveries import DELIVERIES, LOGGED, Replaced, replaced_by
 from carestrata.session import concurrently
 from carestrata.sources import ccda
 from carestrata.sources.ccda_paths import DOMAINS
-from carestrata.storage.scratch import scratch_scope, stage
-from carestrata.storage.warehouse import Tables, Warehouse, batch_label
+from carestrata.storage.parts import LOG_LEVELS, PartedTable
+from carestrata.storage.scratch import scratch_scope, stage_with_digest
+from carestrata.storage.warehouse import BATCH, PART, Tables, Warehouse, batch_label
 
 log = logging.getLogger(__name__)
 
@@ -43,20 +45,56 @@ def load_documents(
     """Apply the latest delivery of each document in `files` to the stored tables.
 
     Every such file loses its stored rows in all tables, also where it now has none or is rejected. Rows of other
-    files stay, unless `keep_others` is false. The manifest is written last, so it lists only finished loads.
+    files stay, unless `keep_others` is false. The manifest is written last, so it lists only finished loads. A load is
+    known by its run time and its contents: a repeat takes its own place, and another load at that time gets another.
     """
+    with scratch_scope(warehouse.spark):
+        shredded, digest = stage_with_digest(ccda.latest_documents(files, STORED_PARTS))
+        if keep_others:
+            batch = f"{batch_label(run_time)}-{digest}"
+            tables = add_documents(shredded, warehouse, batch, replaced_by(shredded, warehouse, batch))
+        else:
+            batch = batch_label(run_time)
+            tables = _start_afresh(shredded, warehouse, batch)
+        return DocumentLoad(tables, *append_manifest(shredded, warehouse, run_time, batch))
 
-    def write(documents: DataFrame, part: str) -> DataFrame:
-        rows = ccda.part_table(documents, part)
-        stored = warehouse.published(table_name(part), like=rows) if keep_others else None
-        reloaded = documents.select("file_name").toDF(ccda.file_column(part))
-        return warehouse.publish(table_name(part), replace_by_key(stored, rows, reloaded))
 
-    with scratch_scope(warehouse.spark):
-        shredded = stage(ccda.latest_documents(files, STORED_PARTS))
-        tables = concurrently(warehouse.spark, [partial(write, shredded, part) for part in STORED_PARTS])
-        manifest, totals = append_manifest(shredded, warehouse, run_time, batch_label(run_time))
-    return DocumentLoad(dict(zip(STORED_PARTS, tables)), manifest, totals)
+def add_documents(documents: DataFrame, warehouse: Warehouse, batch: str | int, replaced: Replaced | None) -> Tables:
+    """Append the rows of staged `documents`, rewrite the partitions that held their files, and return the tables."""
+
+    def store(part: str) -> DataFrame:
+        rows = ccda.part_table(located, part, kept=[PART])
+        table = PartedTable(warehouse, table_name(part), rows)
+        table.finish()
+        warehouse.append(table.name, rows, batch, [PART])
+        if replaced:
+            replaced.remove_from(table, ccda.file_column(part))
+        return table.read().drop(*LOG_LEVELS)
+
+    located = _located(documents)
+    # The log comes first, so that even the rows of a load that never ends can be found and replaced.
+    warehouse.append(DELIVERIES, located.select(*LOGGED), batch)
+    return _for_all_parts(warehouse, store)
+
+
+def _start_afresh(documents: DataFrame, warehouse: Warehouse, batch: str) -> Tables:
+    def store(part: str) -> DataFrame:
+        rows = ccda.part_table(located, part, kept=LOG_LEVELS)
+        PartedTable(warehouse, table_name(part), rows).finish()
+        return warehouse.overwrite(table_name(part), rows, LOG_LEVELS).drop(*LOG_LEVELS)
+
+    located = _located(documents).withColumn(BATCH, F.lit(batch))
+    warehouse.overwrite(DELIVERIES, located.select(*LOGGED, BATCH), [BATCH])
+    return _for_all_parts(warehouse, store)
+
+
+def _located(documents: DataFrame) -> DataFrame:
+    """The documents of one staged file form a part. That bounds what a correction rewrites, and takes no shuffle."""
+    return documents.withColumn(PART, F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("int"))
+
+
+def _for_all_parts(warehouse: Warehouse, store: Callable[[str], DataFrame]) -> Tables:
+    return dict(zip(STORED_PARTS, concurrently(warehouse.spark, [partial(store, part) for part in STORED_PARTS])))
 
 
 def append_manifest(

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.functions.text import or_default
-from carestrata.jobs.documents import load_documents
+from carestrata.jobs.documents import DocumentLoad, load_documents
 from carestrata.operators.shape import project, union_all
 from carestrata.queries import EARLIER_RUN_TIME, RUN_TIME
 from carestrata.sources import ccda
 from carestrata.sources.ccda_paths import DOMAINS
 from carestrata.sources.feeds import Feeds
-from carestrata.storage.scratch import scratch_warehouse
+from carestrata.storage.scratch import scratch_warehouse, stage
 
 
 def _documents(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
@@ -33,15 +32,17 @@ def ccda_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def ccda_reload_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the documents in two batches, and count each reloaded file's stored rows before and after the second."""
     feeds, warehouse = Feeds.from_tables(spark, data_dir), scratch_warehouse(spark)
+    key = ["file_name", "record_type"]
+
+    def stored_rows(load: DocumentLoad, name: str) -> DataFrame:
+        stored = union_all(*(load.tables[domain].select(*key) for domain in DOMAINS))
+        return stored.groupBy(*key).agg(F.count("*").alias(name))
+
     first = load_documents(feeds.loaded_before(EARLIER_RUN_TIME)["ccda_files"], warehouse, EARLIER_RUN_TIME)
+    before = stage(stored_rows(first, "rows_before"))
     second = load_documents(feeds.loaded_since(EARLIER_RUN_TIME)["ccda_files"], warehouse, RUN_TIME)
-
-    key = ["file_name", "record_type"]
     report = project(second.manifest, "file_name", record_type=F.explode(F.lit(list(DOMAINS))))
-    for count, load in {"rows_before": first, "rows_after": second}.items():
-        stored = union_all(*(load.tables[domain].select(*key) for domain in DOMAINS)).groupBy(*key).count()
-        report = report.join(stored, key, "left").withColumn(count, or_default("count", 0)).drop("count")
-    return report
+    return report.join(before, key, "left").join(stored_rows(second, "rows_after"), key, "left").fillna(0)
 
 
 def ccda_validate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ are plain projections of that row.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from carestrata.functions.arrays import let
 from carestrata.functions.reuse import built_once
 from carestrata.functions.text import classify, first_filled, or_default, or_empty
 from carestrata.functions.times import cda_wall_clock, leading_wall_clock
-from carestrata.operators.lookup import lookup
 from carestrata.operators.ranking import keep_best
 from carestrata.operators.shape import project, spread
 from carestrata.sources import ccda_narrative, ccda_paths, xml_paths
@@ -51,17 +50,11 @@ def deliveries(files: DataFrame) -> DataFrame:
 
 def latest_documents(files: DataFrame, parts: Iterable[str]) -> DataFrame:
     """`shred` for the latest delivery of each name. Others are dropped after parsing, so XML is not shuffled."""
-    return keep_best(shred(files, parts), ["file_name"], [F.desc("load_ts")])
+    return latest_of(shred(files, parts))
 
 
-def of_latest_delivery(rows: DataFrame, delivered: DataFrame, file: str, load_ts: str) -> DataFrame:
-    """Those logged `rows` that came with the latest delivery of their `file`, by a log of `file_name` and `load_ts`.
-
-    Both logs have their `batch`, so that a delivery which was read in two batches counts once.
-    """
-    latest = delivered.groupBy("file_name").agg(F.max(F.struct("load_ts", "batch")).alias("latest"))
-    keys = {"file_name": file, "load_ts": load_ts, "batch": "batch"}
-    return lookup(rows, latest.select("file_name", "latest.*"), keys, "left_semi")
+def latest_of(delivered: DataFrame) -> DataFrame:
+    return keep_best(delivered, ["file_name"], [F.desc("load_ts")])
 
 
 def shred(files: DataFrame, parts: Iterable[str]) -> DataFrame:
@@ -184,7 +177,7 @@ def narrative_rows(documents: DataFrame) -> DataFrame:
     return _numbered(by_section, "rows", "row_no", "file_name", "section_no")
 
 
-def demographics(documents: DataFrame) -> DataFrame:
+def demographics(documents: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
     """The patient in each parsed document's header, followed by the document's ids and load time."""
 
     def telecom(scheme: str) -> Column:
@@ -196,6 +189,7 @@ def demographics(documents: DataFrame) -> DataFrame:
 
     return project(
         documents.where(F.col("status") == PARSED),
+        *kept,
         doc_id="file_name",
         **header("street_address_line", "city", "state", "postal_code", "country"),
         phone_raw=telecom("tel:"),
@@ -209,7 +203,7 @@ def demographics(documents: DataFrame) -> DataFrame:
     )
 
 
-def domain_table(documents: DataFrame, *names: str) -> DataFrame:
+def domain_table(documents: DataFrame, *names: str, kept: Sequence[str] = ()) -> DataFrame:
     """The table of one domain, or of several with the same columns, with typed times and document lineage."""
     by_domain = ", ".join(f"'{name}', {name}" for name in names)
     entries = (
@@ -217,7 +211,7 @@ def domain_table(documents: DataFrame, *names: str) -> DataFrame:
         .selectExpr("*", f"stack({len(names)}, {by_domain}) AS (record_type, entries)")
         .selectExpr("*", "posexplode_outer(entries) AS (position, entry)")
     )
-    return entries.where("position IS NOT NULL").select(_domain_columns(names[0]))
+    return entries.where("position IS NOT NULL").select(*_domain_columns(names[0]), *kept)
 
 
 @built_once
@@ -240,9 +234,9 @@ def _domain_columns(domain: str) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
-def part_table(documents: DataFrame, part: str) -> DataFrame:
-    """The stored table of a domain or of `DEMOGRAPHICS`."""
-    return demographics(documents) if part == DEMOGRAPHICS else domain_table(documents, part)
+def part_table(documents: DataFrame, part: str, kept: Sequence[str] = ()) -> DataFrame:
+    """The stored table of a domain or of `DEMOGRAPHICS`, with the `kept` columns of each row's document."""
+    return demographics(documents, kept) if part == DEMOGRAPHICS else domain_table(documents, part, kept=kept)
 
 
 def file_column(part: str) -> str:

@@ -1,7 +1,7 @@
 """Landing folders of real files, read into the shapes of the raw feed tables.
 
-File names are given relative to the folder. Text is read as UTF-8, with invalid bytes replaced, so that one
-damaged file cannot stop a load.
+File names are given relative to the folder. XML is read in its own encoding and other text as UTF-8, with invalid
+bytes replaced, so that one damaged file cannot stop a load.
 """
 
 from __future__ import annotations
@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from carestrata.functions.text import ColumnOrName, or_default
-from carestrata.functions.times import utc_wall_clock, wall_clock_literal
+from carestrata.functions.text import or_default
+from carestrata.functions.times import wall_clock_literal
 from carestrata.operators.lookup import lookup
-from carestrata.operators.shape import project, union_all
-from carestrata.sources import extracts
-from carestrata.sources.feeds import SPLIT_ENTITIES, Feeds
+from carestrata.operators.shape import project
+from carestrata.sources import extracts, files, hl7
+from carestrata.sources.feeds import SCHEMAS, SPLIT_ENTITIES, Feeds
 from carestrata.storage.location import Location
 from carestrata.storage.scratch import stage
 
-HL7_GLOB = "*.{hl7,txt}"
-XML_GLOB = "*.xml"
-CSV_GLOB = "*.csv"
+SUFFIXES = {"hl7_files": hl7.FILE_SUFFIXES, "ccda_files": (".xml",), "csv_lines": (".csv",)}
+JSON_SUFFIXES = (".json", ".jsonl", ".ndjson")
+
+_DECODERS = {"hl7_files": files.decode_utf8, "ccda_files": files.decode_xml}
 
 
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:
@@ -32,66 +33,46 @@ def file_stream_reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
-def _relative_name(spark: SparkSession, folder: str, uri: ColumnOrName = "_metadata.file_path") -> Column:
-    encoded_path = F.regexp_replace(uri, r"\A[^/]*:(?://[^/]*)?", "")
+def _relative_name(spark: SparkSession, folder: str) -> Column:
+    encoded_path = F.regexp_replace("_metadata.file_path", r"\A[^/]*:(?://[^/]*)?", "")
     path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(Location(spark, folder).absolute_path().rstrip("/")) + 2))
 
 
-def _whole_files(spark: SparkSession, folder: str, glob: str, streaming: bool) -> DataFrame:
-    reader = file_stream_reader(spark) if streaming else spark.read
-    return reader.text(str(folder), wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True)
-
-
-def _named_texts(files: DataFrame, folder: str, load_ts: Column) -> DataFrame:
-    return files.select(_relative_name(files.sparkSession, folder), F.make_valid_utf8("value"), load_ts)
+def read_whole_files(listing: DataFrame, folder: str, feed: str) -> DataFrame:
+    """The listed files as `hl7_files` or `ccda_files`, each loaded at the time that the listing gives."""
+    texts = files.read_texts(listing, folder, _DECODERS[feed])
+    return texts.select("name", "text", "modified").toDF(*SCHEMAS[feed].names)
 
 
-def _modified_at() -> Column:
-    return utc_wall_clock("_metadata.file_modification_time")
+def _read_folder(spark: SparkSession, folder: str, feed: str, load_time: datetime) -> DataFrame:
+    listing = files.list_files(spark, folder, SUFFIXES[feed])
+    return read_whole_files(listing.withColumn("modified", wall_clock_literal(load_time)), folder, feed)
 
 
 def read_hl7_folder(spark: SparkSession, folder: str, load_time: datetime) -> DataFrame:
     """A tree of HL7 files as `hl7_files`."""
-    files = _whole_files(spark, folder, HL7_GLOB, streaming=False)
-    return _named_texts(files, folder, wall_clock_literal(load_time)).toDF("filename", "file_text", "load_ts")
-
-
-def watch_hl7_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of `hl7_files`, each loaded at its modification time."""
-    files = _whole_files(spark, folder, HL7_GLOB, streaming=True)
-    return _named_texts(files, folder, _modified_at()).toDF("filename", "file_text", "load_ts")
+    return _read_folder(spark, folder, "hl7_files", load_time)
 
 
 def read_ccda_folder(spark: SparkSession, folder: str, load_time: datetime) -> DataFrame:
-    """A tree of XML files as `ccda_files`, empty files included."""
-    files = _whole_files(spark, folder, XML_GLOB, streaming=False)
-    texts = _named_texts(files, folder, wall_clock_literal(load_time)).toDF("file_name", "doc", "load_ts")
-    return union_all(texts, empty_documents(spark, folder, load_time))
+    """A tree of XML files in any encoding as `ccda_files`, empty files included."""
+    return _read_folder(spark, folder, "ccda_files", load_time)
 
 
-def watch_ccda_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of `ccda_files`, each loaded at its modification time. See `empty_documents` for what it misses."""
-    files = _whole_files(spark, folder, XML_GLOB, streaming=True)
-    return _named_texts(files, folder, _modified_at()).toDF("file_name", "doc", "load_ts")
+def read_csv_folder(spark: SparkSession, folder: str, load_time: datetime) -> DataFrame:
+    """A tree of delimited files as `csv_lines`."""
+    return numbered_lines(spark, folder, SUFFIXES["csv_lines"]).withColumn("load_ts", wall_clock_literal(load_time))
 
 
-def empty_documents(spark: SparkSession, folder: str, load_time: datetime) -> DataFrame:
-    """The XML files of zero bytes, as `ccda_files`. Spark lists such files, but its scans skip them."""
-    scanned = spark.read.load(str(folder), "binaryFile", pathGlobFilter=XML_GLOB, recursiveFileLookup=True)
-    listed = spark.createDataFrame([(uri,) for uri in scanned.inputFiles()], "uri string")
-    empty = project(listed, file_name=_relative_name(spark, folder, "uri")).join(
-        project(scanned, file_name=_relative_name(spark, folder)), "file_name", "left_anti"
-    )
-    return project(empty, "file_name", doc=F.lit(""), load_ts=wall_clock_literal(load_time))
-
-
-def read_csv_folder(spark: SparkSession, folder: str, load_time: datetime, glob: str = CSV_GLOB) -> DataFrame:
-    """A tree of delimited files as `csv_lines`, with each file's lines numbered from 1.
+def numbered_lines(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> DataFrame:
+    """`src_filename`, `src_row_number` from 1 and `raw_line` of a tree of text files.
 
     Large files stay split across tasks. A task numbers the lines of its block, and the line counts of the file's
-    earlier blocks are added afterwards. The blocks are staged first, which fixes their numbering.
+    earlier blocks are added afterwards. The blocks are staged first, which fixes their numbering. Files that
+    Spark's reader hides because of their names are read whole.
     """
+    glob = f"*{{{','.join(suffixes)}}}"
     text = spark.read.text(str(folder), pathGlobFilter=glob, recursiveFileLookup=True)
     lines = stage(
         project(
@@ -105,20 +86,27 @@ def read_csv_folder(spark: SparkSession, folder: str, load_time: datetime, glob:
     earlier = Window.partitionBy("src_filename").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = lines.groupBy("src_filename", "block").agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
     shift = or_default(F.sum("lines").over(earlier), 0) + 1 - F.col("first")
-    return project(
+    scanned = project(
         lookup(lines, project(blocks, "src_filename", "block", shift=shift), ["src_filename", "block"], "inner"),
         "src_filename",
         src_row_number=F.col("serial") + F.col("shift"),
         raw_line="raw_line",
-        load_ts=wall_clock_literal(load_time),
     )
+    hidden = files.list_files(spark, folder, suffixes).join(project(blocks, name="src_filename"), "name", "left_anti")
+    return scanned.union(files.read_lines(hidden, folder))
 
 
 def read_landed_table(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:
-    """An extract that landed as JSON lines or as Parquet, read against its declared schema."""
-    if file_format not in ("json", "parquet"):
-        raise ValueError(f"Extracts land as 'json' or 'parquet', not {file_format!r}")
-    return spark.read.load(str(folder), file_format, schema)
+    """An extract that landed as JSON lines or as Parquet, read against its declared schema.
+
+    A line that cannot be read has a `reject_reason` and keeps its `raw_line`, as in `extracts.checked_objects`.
+    """
+    if file_format == "json":
+        return extracts.checked_objects(numbered_lines(spark, folder, JSON_SUFFIXES), schema)
+    if file_format == "parquet":
+        unrejected = dict.fromkeys(("reject_reason", "raw_line"), F.lit(None).cast("string"))
+        return spark.read.schema(schema).parquet(str(folder)).withColumns(unrejected)
+    raise ValueError(f"Extracts land as 'json' or 'parquet', not {file_format!r}")
 
 
 def landed_feeds(

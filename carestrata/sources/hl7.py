@@ -19,6 +19,7 @@ from carestrata.operators.shape import project
 from carestrata.sources.hl7_fields import SEGMENTS, component, field_columns, repetitions, split_line
 
 FILE_SUFFIXES = (".hl7", ".txt")
+RAW_LINES = "filename string, file_row_number long, segment_type string, line string, load_ts timestamp_ntz"
 
 # Identifier types that make the best patient id: medical record, patient internal and resource numbers.
 PREFERRED_ID_TYPES = ("MR", "PI", "RI")
@@ -91,7 +92,7 @@ def messages_from_lines(lines: DataFrame) -> DataFrame:
     opened = lines.withColumn("first_row", F.when(opens, F.col("file_row_number")))
     in_order = F.sort_array(F.collect_list(F.struct("file_row_number", or_empty("line").alias("text"))))
     return _identified(
-        forward_fill(opened, ["filename"], "file_row_number", "first_row")
+        forward_fill(opened, ["filename", "load_ts"], "file_row_number", "first_row")
         .groupBy("filename", "load_ts", "first_row")
         .agg(in_order["text"].alias("lines"))
     )

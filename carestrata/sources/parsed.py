@@ -48,14 +48,12 @@ class Sources:
     Attributes:
         feeds: the raw tables.
         layout: where HL7 fields stand, one of `hl7_fields.LAYOUTS`.
-        framed: HL7 `messages`, in place of the raw files.
         lines: stored HL7 `stamped_lines` by segment type.
         documents: stored C-CDA tables by part.
     """
 
     feeds: Feeds
     layout: str = "standard"
-    framed: DataFrame | None = None
     lines: Mapping[str, DataFrame] = field(default_factory=dict)
     documents: Mapping[str, DataFrame] = field(default_factory=dict)
 
@@ -72,7 +70,7 @@ class Sources:
     @cached_property
     def messages(self) -> DataFrame:
         """The HL7 messages, each with all its lines."""
-        return hl7.messages(spread(self.feeds["hl7_files"])) if self.framed is None else self.framed
+        return hl7.messages(spread(self.feeds["hl7_files"]))
 
     def segment(self, kind: str, *columns: str) -> DataFrame:
         """The HL7 lines of one type with their message's columns and the named columns of their own."""

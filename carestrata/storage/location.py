@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,25 @@ class Location:
         """Create an empty marker file. Having no content, it is either there or not, never half written."""
         self._file_system.create(self._hadoop_path, True).close()
 
+    def write_note(self, values: list) -> None:
+        """Store a short list as JSON. A list that a stop has cut short does not parse, and so reads as empty."""
+        stream = self._file_system.create(self._hadoop_path, True)
+        try:
+            stream.write(json.dumps(values).encode())
+        finally:
+            stream.close()
+
+    def read_note(self) -> list:
+        if not self.exists():
+            return []
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return json.loads(stream.readAllBytes())
+        except json.JSONDecodeError:
+            return []
+        finally:
+            stream.close()
+
 
 class OwnFolder(Location):
     """A folder that this process creates and may therefore remove. It is removed at exit at the latest."""

@@ -14,7 +14,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from carestrata.session import concurrently
 from carestrata.storage.location import OwnFolder
@@ -30,14 +31,11 @@ _lock = threading.RLock()
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
     context = spark.sparkContext
-    with _lock:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if configured:
-            return configured
-        if not context.master.startswith("local"):
-            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="carestrata-"))
-        return context.getCheckpointDir()
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    return f"file://{tempfile.gettempdir()}"
 
 
 def _new_folder(spark: SparkSession) -> OwnFolder:
@@ -75,6 +73,14 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return scratch_warehouse(rows.sparkSession).overwrite("staged", rows, partition_by)
 
 
+def stage_with_digest(rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
+    """`stage`, and a digest of the rows that does not depend on their order. It tells one delivery from another."""
+    total = Observation()
+    row_hash = F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})).cast("decimal(20,0)")
+    staged = stage(rows.observe(total, F.sum(row_hash).alias("sum")), partition_by)
+    return staged, f"{int(total.get['sum'] or 0) % 2**64:016x}"
+
+
 def stage_all(*tables: DataFrame) -> list[DataFrame]:
     """`stage` several independent tables side by side."""
     return concurrently(tables[0].sparkSession, [partial(stage, rows) for rows in tables])

@@ -13,7 +13,12 @@ from carestrata.storage.location import Location
 
 Tables = dict[str, DataFrame]
 
+# The partition columns of appended tables, and of tables that are rewritten in parts. `read` hides both.
+BATCH, PART = "batch", "part"
+
 _VERSIONS = "_versions"
+# How Spark names the partition of a null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def batch_label(run_time: datetime) -> str:
@@ -43,19 +48,24 @@ class Warehouse:
         stored = concurrently(self.spark, [partial(self.overwrite, *table) for table in tables.items()])
         return dict(zip(tables, stored))
 
-    def append(self, table: str, rows: DataFrame, batch: str | int) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, batch: str | int, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add a batch of rows. Writing the same batch again replaces it, so a replay never doubles rows."""
-        return self._write(self.root / table / f"batch={batch}", rows)
+        return self._write(self.root / table / f"{BATCH}={batch}", rows, partition_by)
+
+    def overwrite_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Overwrite the partitions in which `rows` lie, and leave the others."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet((self.root / table).path, partitionBy=list(partition_by))
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table by rows that may be computed from it.
 
         Parquet cannot overwrite what it is reading, so the table has two copies that take turns. The idle one is
-        written, and then a marker makes it current; a stop before that leaves the table as it was.
+        written, and then a note makes it current; a stop before that leaves the table as it was.
         """
         version = self._version(table) + 1
         stored = self._write(self._copy(table, version), rows)
-        (self.root / table / _VERSIONS / str(version)).touch()
+        (self.root / table / _VERSIONS / str(version % 2)).write_note([version])
         return stored
 
     def published(self, table: str, like: DataFrame) -> DataFrame | None:
@@ -66,13 +76,17 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return (self.root / table).exists()
 
+    def is_complete(self, table: str) -> bool:
+        """Whether a write of this table, or of `<table>/batch=<label>`, has run to its end."""
+        return (self.root / table / "_SUCCESS").exists()
+
     def path(self, table: str) -> str:
         """The folder that holds the table's current rows, for any Parquet reader."""
         version = self._version(table)
         return (self._copy(table, version) if version else self.root / table).path
 
     def read(self, table: str) -> DataFrame:
-        return self.read_log(table).drop("batch")
+        return self.read_log(table).drop(BATCH, PART)
 
     def read_log(self, table: str) -> DataFrame:
         """An appended table with the `batch` that brought each row."""
@@ -88,10 +102,11 @@ class Warehouse:
             rows.createOrReplaceTempView(name)
 
     def read_batch(self, table: str, batch: str | int) -> DataFrame:
-        return self.spark.read.parquet((self.root / table / f"batch={batch}").path)
+        return self.spark.read.parquet((self.root / table / f"{BATCH}={batch}").path)
 
     def _version(self, table: str) -> int:
-        return max(map(int, (self.root / table / _VERSIONS).names()), default=0)
+        notes = self.root / table / _VERSIONS
+        return max((version for name in notes.names() for version in (notes / name).read_note()), default=0)
 
     def _copy(self, table: str, version: int) -> Location:
         return self.root / table / f"copy_{version % 2}"
@@ -101,5 +116,6 @@ class Warehouse:
         writer.parquet(folder.path, partitionBy=list(partition_by) or None)
         if partition_by and not any("=" in name for name in folder.names()):
             # A partitioned write of no rows leaves no file, and with it no schema for later readers.
-            rows.limit(0).write.mode("overwrite").parquet(folder.path)
+            empty = folder / "/".join(f"{name}={_NULL_PARTITION}" for name in partition_by)
+            rows.drop(*partition_by).limit(0).write.parquet(empty.path)
         return self.spark.read.schema(rows.schema).parquet(folder.path)

@@ -13,7 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from carestrata.operators.shape import union_all
 from carestrata.sources.feeds import SCHEMAS, Feeds, table_path
-from carestrata.sources.folders import file_stream_reader
+from carestrata.sources.files import LISTING, list_files
+from carestrata.sources.folders import SUFFIXES, file_stream_reader, read_whole_files
 from carestrata.storage.location import Location
 from carestrata.storage.scratch import scratch_scope, stage
 from carestrata.storage.warehouse import Warehouse
@@ -64,9 +65,26 @@ class StreamJob(ABC):
         checkpoint = (self.warehouse.root / "_checkpoint").path
         return self._writer(streams).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
-    def catch_up(self, streams: Streams) -> None:
-        """Process all input not seen before, and return when that is done."""
-        self.start(streams).awaitTermination()
+    def catch_up(self, streams: Streams | None = None, **folders: str) -> None:
+        """Process all input not seen before, and return when that is done.
+
+        `hl7_files` and `ccda_files` may be given as landing folders. A delivery there is a name with a modification
+        time, which becomes its load time, so a corrected file is loaded again. Move files in once they are whole.
+        """
+        watched = {feed: self._watch(feed, folder) for feed, folder in folders.items()}
+        self.start({**(streams or {}), **watched}).awaitTermination()
+
+    def _watch(self, feed: str, folder: str) -> DataFrame:
+        """Add the folder's unseen deliveries to a table of sightings, and stream the files that this table names."""
+        spark, sightings = self.warehouse.spark, self.warehouse.root / "_sightings" / feed
+        with scratch_scope(spark):
+            unseen = list_files(spark, folder, SUFFIXES[feed])
+            if sightings.exists():
+                seen = spark.read.schema(LISTING).parquet(sightings.path)
+                unseen = stage(unseen.join(seen, seen.columns, "left_anti"))
+            if not (sightings.exists() and unseen.isEmpty()):
+                unseen.write.mode("append").parquet(sightings.path)
+        return read_whole_files(file_stream_reader(spark).schema(LISTING).parquet(sightings.path), folder, feed)
 
     @abstractmethod
     def _writer(self, streams: Streams) -> DataStreamWriter: ...

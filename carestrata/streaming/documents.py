@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from carestrata.jobs.documents import MANIFEST, STORED_PARTS, append_manifest, table_name
+from carestrata.jobs.deliveries import newest_only
+from carestrata.jobs.documents import MANIFEST, STORED_PARTS, add_documents, append_manifest, table_name
 from carestrata.operators.shape import union_all
-from carestrata.session import concurrently
 from carestrata.sources import ccda
 from carestrata.sources.feeds import Feeds
 from carestrata.storage.scratch import stage
@@ -20,8 +19,8 @@ from carestrata.streaming.base import BatchwiseJob, Streams
 class DocumentStream(BatchwiseJob):
     """Shreds only new deliveries, and logs every attempt in the manifest.
 
-    A batch only appends, so its cost does not grow with the tables. A file's rows are replaced when they are read:
-    the manifest, written last, says which delivery of each name is the latest, whatever order they came in.
+    The latest delivery of each name decides, whatever order they come in. A batch appends its rows, and rewrites only
+    those earlier partitions that hold rows of a file which it replaces.
 
     Attributes:
         totals: the deliveries that the latest run has handled, per status.
@@ -37,11 +36,8 @@ class DocumentStream(BatchwiseJob):
 
     def process(self, feeds: Feeds, batch: int) -> None:
         shredded = stage(ccda.shred(feeds["ccda_files"], STORED_PARTS))
-
-        def append(part: str) -> None:
-            self.warehouse.append(table_name(part), ccda.part_table(shredded, part), batch)
-
-        concurrently(self.warehouse.spark, [partial(append, part) for part in STORED_PARTS])
+        newest, replaced = newest_only(shredded, self.warehouse, batch)
+        add_documents(stage(ccda.latest_of(newest)), self.warehouse, batch, replaced)
         _, totals = append_manifest(shredded, self.warehouse, self.run_time, batch)
         self.totals.update(totals)
 
@@ -49,8 +45,5 @@ class DocumentStream(BatchwiseJob):
         return self.warehouse.read(MANIFEST)
 
     def read(self, *parts: str) -> DataFrame:
-        """The current rows of the demographics table, or of one or more domain tables stacked."""
-        reads = [partial(self.warehouse.read_log, table) for table in (MANIFEST, *map(table_name, parts))]
-        delivered, *tables = concurrently(self.warehouse.spark, reads)
-        current = ccda.of_latest_delivery(union_all(*tables), delivered, ccda.file_column(parts[0]), "load_ts")
-        return current.drop("batch")
+        """The stored demographics table, or one or more stored domain tables stacked."""
+        return union_all(*self.warehouse.read_all(map(table_name, parts)).values())

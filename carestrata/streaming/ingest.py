@@ -2,15 +2,36 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from carestrata.sources import ccda, folders, hl7
+from carestrata.jobs import bronze
+from carestrata.operators.shape import project, union_all
+from carestrata.session import concurrently
+from carestrata.sources import ccda, hl7
 from carestrata.sources.feeds import SCHEMAS
-from carestrata.storage.scratch import scratch_scope, stage
-from carestrata.storage.warehouse import batch_label
+from carestrata.sources.folders import file_stream_reader
+from carestrata.storage.warehouse import Warehouse
 from carestrata.streaming.base import StreamJob, Streams
 
+# The column that says most about each type of segment, and its time if it has one.
+_MAIN_COLUMNS = {
+    "PID": ("last_name", "dob_ts_tz"),
+    "EVN": ("event_type_code", "event_occurred_tz"),
+    "AL1": ("reaction_list", "id_dt_tz"),
+    "PV1": ("visit_number", "admit_dt_tz"),
+    "IN1": ("plan_id_code", "notice_admission_dt_tz"),
+    "GT1": ("guarantor_last_name", "guarantor_dob_tz"),
+    "DG1": ("diagnosis_code", "diagnosis_dt_tz"),
+    "ORC": ("placer_order_number", "transaction_dt_tz"),
+    "OBR": ("usi_code", "observation_dt_tz"),
+    "OBX": ("observation_value", "observation_dt_tz"),
+    "NTE": ("comment",),
+}
+
 
 class Hl7Ingest(StreamJob):
     """Appends the lines of new HL7 files to `hl7_raw_lines`, through Spark's exactly-once file sink."""
@@ -20,16 +41,56 @@ class Hl7Ingest(StreamJob):
     table = "hl7_raw_lines"
 
     def _writer(self, streams: Streams) -> DataStreamWriter:
-        lines = hl7.raw_lines(streams["hl7_files"])
-        return lines.writeStream.format("parquet").option("path", self.warehouse.path(self.table))
-
-    def catch_up_with_folder(self, folder: str) -> None:
-        self.catch_up({"hl7_files": folders.watch_hl7_folder(self.warehouse.spark, folder)})
+        writer = hl7.raw_lines(streams["hl7_files"]).writeStream.format("parquet")
+        # With no limit on a stored file, the lines of one HL7 file stay together and reach `read_stream` together.
+        return writer.options(path=self.warehouse.path(self.table), maxRecordsPerFile=0)
 
     def read(self) -> DataFrame:
-        """The stored lines. `hl7.messages_from_lines` makes them an input of the batch jobs."""
         return self.warehouse.read(self.table)
 
+    def read_stream(self) -> DataFrame:
+        """The stored lines as a stream, to feed `SegmentStream`."""
+        reader = file_stream_reader(self.warehouse.spark).schema(hl7.RAW_LINES)
+        return reader.parquet(self.warehouse.path(self.table))
+
+
+class SegmentStream(StreamJob):
+    """Keeps `hl7_lines` and the eleven segment tables current, from the lines that `Hl7Ingest` has stored.
+
+    `catch_up` takes HL7 files and runs the ingestion first. `start` takes that job's `read_stream` as `hl7_raw_lines`.
+    """
+
+    name = "stream_hl7_segments"
+    feeds = Hl7Ingest.feeds
+
+    def __init__(self, warehouse: Warehouse, **options):
+        super().__init__(warehouse, **options)
+        self.ingest = Hl7Ingest(warehouse, **options)
+
+    def catch_up(self, streams: Streams | None = None, **folders: str) -> None:
+        self.ingest.catch_up(streams, **folders)
+        super().catch_up({Hl7Ingest.table: self.ingest.read_stream()})
+
+    def overview(self) -> DataFrame:
+        """The rows of all eleven stored tables, each with its place, its `main_value` and its `event_ts`."""
+        tables = self.warehouse.read_all(f"hl7_{kind.lower()}" for kind in _MAIN_COLUMNS).values()
+        place = {name: name for name in ("filename", "file_row_number", "message_id", "patient_id")}
+        return union_all(
+            *(
+                project(rows, segment_type=F.lit(kind), **place, **dict(zip(("main_value", "event_ts"), columns)))
+                for rows, (kind, columns) in zip(tables, _MAIN_COLUMNS.items())
+            )
+        )
+
+    def _writer(self, streams: Streams) -> DataStreamWriter:
+        return streams[Hl7Ingest.table].writeStream.foreachBatch(self._append)
+
+    def _append(self, raw_lines: DataFrame, batch: int) -> None:
+        stamped = bronze.grouped_lines(hl7.messages_from_lines(raw_lines))
+        lines = self.warehouse.append(bronze.HL7_LINES, stamped, batch, ["segment_group"])
+        tables = bronze.segment_tables(lines, self.run_time)
+        concurrently(self.warehouse.spark, [partial(self.warehouse.append, *table, batch) for table in tables.items()])
+
 
 class DocumentIngest(StreamJob):
     """Appends each new XML delivery, unchanged and not yet validated, to `ccda_raw_documents`."""
@@ -41,21 +102,9 @@ class DocumentIngest(StreamJob):
     def _writer(self, streams: Streams) -> DataStreamWriter:
         return ccda.deliveries(streams["ccda_files"]).writeStream.foreachBatch(self._append)
 
-    def _append(self, deliveries: DataFrame, batch: int | str) -> None:
+    def _append(self, deliveries: DataFrame, batch: int) -> None:
         self.warehouse.append(self.table, deliveries, batch)
 
-    def catch_up_with_folder(self, folder: str) -> None:
-        """Load the folder's new files, and then the new empty ones that a file stream skips."""
-        spark, run_time = self.warehouse.spark, self.run_time
-        self.catch_up({"ccda_files": folders.watch_ccda_folder(spark, folder)})
-        empty = folders.empty_documents(spark, folder, run_time)
-        if self.warehouse.exists(self.table):
-            empty = empty.join(self.read().where("doc = ''"), "file_name", "left_anti")
-        with scratch_scope(spark):
-            unseen = stage(empty)
-            if not unseen.isEmpty():
-                self._append(unseen, f"empty-{batch_label(run_time)}")
-
     def read(self) -> DataFrame:
         """The stored deliveries, in the shape of the `ccda_files` feed."""
         return self.warehouse.read(self.table)
@@ -63,5 +112,5 @@ class DocumentIngest(StreamJob):
     def read_stream(self) -> DataFrame:
         """The stored deliveries as a stream, to feed the jobs that shred them."""
         schema = SCHEMAS["ccda_files"]
-        reader = folders.file_stream_reader(self.warehouse.spark).schema(schema)
+        reader = file_stream_reader(self.warehouse.spark).schema(schema)
         return reader.parquet(self.warehouse.path(self.table), recursiveFileLookup=True)

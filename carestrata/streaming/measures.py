@@ -6,15 +6,22 @@ Lookups and the patient map are taken as fixed. After changing one, start the jo
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carestrata.functions.times import month_of
+from carestrata.operators.lookup import lookup
 from carestrata.plans import encounters, followup, immunization, medication_errors
+from carestrata.plans.medication_errors import cancellation_id
 from carestrata.session import concurrently
-from carestrata.sources.parsed import ARRIVAL, Sources
+from carestrata.sources.parsed import ARRIVAL, CCDA, Sources
+from carestrata.storage.parts import LOG_LEVELS, partitions_of
 from carestrata.storage.scratch import stage
-from carestrata.storage.warehouse import Tables, Warehouse
+from carestrata.storage.warehouse import PART, Tables, Warehouse
 from carestrata.streaming.silver import SilverBatch, SilverStream
 
+_ORDER_TABLES = ("med_cancelled_requests", "med_orders")
+_PATIENT_TABLES = ("med_medications", "med_allergies", "med_diagnoses", "med_stays")
+
 
 class EventStream(SilverStream):
     """Keeps `encounter_union`, `discharge_notifications` and `post_discharge_contacts` current."""
@@ -22,6 +29,7 @@ class EventStream(SilverStream):
     name = "stream_silver_events"
     feeds = ("csv_encounters", "csv_careplans", "hl7_files", "ccda_files")
     reads = followup.READS
+    keys = dict.fromkeys(followup.SILVER_TABLES, ("mpi_id",))
 
     def __init__(self, warehouse: Warehouse, patient_map: DataFrame | None = None, **options):
         super().__init__(warehouse, **options)
@@ -37,11 +45,12 @@ class FollowupStream(EventStream):
     name = "stream_followup"
 
     def refresh_gold(self, batch: SilverBatch, sources: Sources) -> None:
-        patients = batch.affecting({"mpi_id": "mpi_id"}, *followup.SILVER_TABLES)
+        patients = batch.affecting(*followup.SILVER_TABLES)
         silver = followup.Silver(*patients.read(*followup.SILVER_TABLES))
-        flags = followup.accountable_flags(followup.flags_from_silver(silver), silver.encounters)
-        monthly = followup.followup_monthly(patients.replace_in("followup_flags", flags))
-        self.warehouse.publish("followup_monthly", monthly)
+        flags = followup.accountable_flags(followup.flags_from_silver(silver), silver)
+        counts = followup.monthly_counts(patients.replace_in("followup_flags", flags), PART)
+        patients.rewrite_parts("followup_counts", counts)
+        self.warehouse.publish("followup_monthly", followup.monthly_shares(self.gold("followup_counts")))
 
 
 class DenominatorStream(SilverStream):
@@ -50,17 +59,23 @@ class DenominatorStream(SilverStream):
     name = "stream_denominators"
     feeds = ("csv_encounters", "hl7_files", "ccda_files")
     reads = encounters.READS
+    keys = {"monthly_visits": ("month_start",)}
 
     def silver_tables(self, sources: Sources) -> Tables:
-        return {"med_stays": encounters.stays(encounters.silver_encounters(sources), ARRIVAL)}
+        """Each month, patient and encounter once per batch, or once per document, which may be replaced later."""
+        stayed = encounters.stays(encounters.silver_encounters(sources), ARRIVAL).where("start_dt IS NOT NULL")
+        document = F.when(F.col(f"{ARRIVAL}.feed") == CCDA, F.col(f"{ARRIVAL}.file")).alias("document")
+        visits = stayed.groupBy(month_of("start_dt").alias("month_start"), "patient_key", "term", document)
+        return {"monthly_visits": visits.agg(F.min(ARRIVAL).alias(ARRIVAL)).drop("document")}
 
     def refresh_gold(self, batch: SilverBatch, sources: Sources) -> None:
         self._refresh_denominators(batch)
 
     def _refresh_denominators(self, batch: SilverBatch) -> DataFrame:
-        months = batch.affecting({"month_start": month_of("start_dt")}, "med_stays")
-        (stayed,) = months.read("med_stays")
-        return months.replace_in("monthly_denominators", encounters.monthly_denominators(stayed))
+        months = batch.affecting("monthly_visits")
+        stayed = months.read("monthly_visits")[0].withColumnRenamed("month_start", "start_dt")
+        months.replace_in("monthly_denominators", encounters.monthly_denominators(stayed))
+        return self.gold("monthly_denominators")
 
 
 class MedicationErrorStream(DenominatorStream):
@@ -72,36 +87,44 @@ class MedicationErrorStream(DenominatorStream):
     name = "stream_medication_errors"
     feeds = ("csv_medications", "csv_allergies", "csv_conditions", *DenominatorStream.feeds)
     reads = medication_errors.READS + encounters.READS
+    keys = {
+        **dict.fromkeys(_ORDER_TABLES, ("error_id",)),
+        **dict.fromkeys(_PATIENT_TABLES, ("patient_key",)),
+        **DenominatorStream.keys,
+    }
 
     def silver_tables(self, sources: Sources) -> Tables:
         inputs = {name: plan(sources) for name, (plan, _) in medication_errors.INPUTS.items()}
+        inputs |= {name: inputs[name].withColumn("error_id", cancellation_id()) for name in _ORDER_TABLES}
+        inputs["med_stays"] = encounters.stays(encounters.silver_encounters(sources), ARRIVAL)
         return inputs | super().silver_tables(sources)
 
     def refresh_gold(self, batch: SilverBatch, sources: Sources) -> None:
         rules = sources.feeds["contraindication_rules"]
-        fact, denominators = concurrently(
+        _, denominators = concurrently(
             self.warehouse.spark, [lambda: self._refresh_fact(batch, rules), lambda: self._refresh_denominators(batch)]
         )
-        rates = medication_errors.monthly_rates(medication_errors.monthly_errors(fact), denominators)
+        counts = self.gold("med_error_counts").groupBy("month_start")
+        monthly = counts.agg(F.sum("med_error_events").alias("med_error_events"))
+        rates = medication_errors.monthly_rates(monthly, denominators)
         self.warehouse.publish("med_error_rates_monthly", rates)
 
-    def _refresh_fact(self, batch: SilverBatch, rules: DataFrame) -> DataFrame:
-        order_tables = ("med_cancelled_requests", "med_orders")
-        orders = batch.affecting({"error_id": medication_errors.cancellation_id()}, *order_tables)
-        requests, transactions = orders.read(*order_tables)
+    def _refresh_fact(self, batch: SilverBatch, rules: DataFrame) -> None:
+        orders = batch.affecting(*_ORDER_TABLES)
+        requests, transactions = orders.read(*_ORDER_TABLES)
         cancelled = medication_errors.cancelled_order_errors(requests, transactions)
         cancelled = orders.replace_in("med_cancelled_orders", cancelled)
 
         # A cancellation can pass from one requesting patient to another, so all of them count as affected.
-        patient_tables = ("med_medications", "med_allergies", "med_diagnoses", "med_stays")
-        patients = batch.affecting({"patient_key": "patient_key"}, *patient_tables, requests)
-        prescribed, allergic, diagnosed, stayed = patients.read(*patient_tables)
+        patients = batch.affecting(*_PATIENT_TABLES, also=[requests])
+        prescribed, allergic, diagnosed, stayed = patients.read(*_PATIENT_TABLES)
         errors = medication_errors.all_errors(
             medication_errors.drug_allergy_errors(prescribed, allergic),
             medication_errors.contraindication_errors(prescribed, diagnosed, rules),
             patients.among(cancelled),
         )
-        return patients.replace_in("med_error_fact", medication_errors.error_fact(stage(errors), stayed, self.run_time))
+        fact = patients.replace_in("med_error_fact", medication_errors.error_fact(stage(errors), stayed, self.run_time))
+        patients.rewrite_parts("med_error_counts", medication_errors.monthly_errors(fact, PART))
 
 
 class ImmunizationStream(SilverStream):
@@ -113,6 +136,7 @@ class ImmunizationStream(SilverStream):
     name = "stream_immunization"
     feeds = ("csv_immunizations", "ccda_files")
     reads = immunization.READS
+    keys = {"immunization_union": immunization.SLICE}
 
     def silver_tables(self, sources: Sources) -> Tables:
         return {"immunization_union": immunization.immunization_union(sources)}
@@ -121,12 +145,23 @@ class ImmunizationStream(SilverStream):
         concurrently(self.warehouse.spark, [lambda: self._refresh_coverage(batch), lambda: self._refresh_shots(batch)])
 
     def _refresh_coverage(self, batch: SilverBatch) -> None:
-        slices = batch.affecting({name: name for name in immunization.SLICE}, "immunization_union")
+        slices = batch.affecting("immunization_union")
         (shots,) = slices.read("immunization_union")
         slices.replace_in("immunization_coverage", immunization.coverage(shots))
 
     def _refresh_shots(self, batch: SilverBatch) -> None:
-        """One new description can rename all shots of an unlisted code, so this table is written whole."""
-        shots = batch.current("immunization_union")
-        vaccines = self.warehouse.publish("dim_vaccine", immunization.dim_vaccine(shots))
-        self.warehouse.publish("immunization_enriched", immunization.enriched_shots(shots, vaccines))
+        """Shots are appended. A new description can rename an unlisted code; then its partitions are rewritten."""
+
+        def least_descriptions(shots: DataFrame) -> DataFrame:
+            return shots.groupBy(*LOG_LEVELS, "code").agg(F.min("description").alias("description"))
+
+        def enriched(shots: DataFrame) -> DataFrame:
+            return immunization.enriched_shots(shots, vaccines, *LOG_LEVELS)
+
+        described = batch.derive("vaccine_descriptions", "immunization_union", least_descriptions)
+        vaccines = stage(immunization.dim_vaccine(described))
+        before, renamed = self.warehouse.published("dim_vaccine", like=vaccines), set()
+        if before is not None:
+            renamed = partitions_of(lookup(described, before.subtract(vaccines), ["code"], "left_semi"))
+        batch.derive("immunization_enriched", "immunization_union", enriched, outdated=renamed)
+        self.warehouse.publish("dim_vaccine", vaccines)

@@ -1,125 +1,186 @@
-"""Silver tables that grow by appending, and the keys that each batch affects in the gold tables above them."""
+"""Silver tables that grow batch by batch, and the keys that each batch affects in the gold tables above them.
+
+Every table is partitioned into parts by a hash of its key, such as the patient. A batch reads and rewrites only the
+parts of the keys that it names, so with enough parts its cost follows its own size rather than that of the history.
+"""
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.functions.text import ColumnOrName
+from carestrata.jobs.deliveries import DELIVERIES, LOGGED, Replaced, newest_only
 from carestrata.operators.lookup import lookup
 from carestrata.operators.merge import replace_by_key
 from carestrata.operators.shape import project, union_all
-from carestrata.session import concurrently
+from carestrata.session import concurrently, shuffle_partitions
 from carestrata.sources import ccda
 from carestrata.sources.feeds import Feeds
 from carestrata.sources.parsed import ARRIVAL, CCDA, Reads, Sources
+from carestrata.storage.parts import LOG_LEVELS, PartedTable, partitions_of
 from carestrata.storage.scratch import stage, stage_all
-from carestrata.storage.warehouse import Tables, Warehouse
+from carestrata.storage.warehouse import BATCH, PART, Tables, Warehouse
 from carestrata.streaming.base import BatchwiseJob
 
-_DELIVERIES = "ccda_deliveries"
-
-
-class SilverLog:
-    """Append-only silver tables, in which rows of a replaced C-CDA delivery stay stored but are no longer read."""
-
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
+_DOCUMENT_FILE = f"IF({ARRIVAL}.feed = '{CCDA}', {ARRIVAL}.file, NULL)"
 
-    def append(self, tables: Tables, documents: DataFrame, batch: int) -> Tables:
-        """Store one batch's silver rows, and which deliveries it read, whether or not they gave any row."""
-        tables = {**tables, _DELIVERIES: ccda.deliveries(documents).select("file_name", "load_ts")}
-        appends = [partial(self.warehouse.append, name, rows, batch) for name, rows in tables.items()]
-        return dict(zip(tables, concurrently(self.warehouse.spark, appends)))
 
-    def current(self, table: str) -> DataFrame:
-        return self.without_replaced(self.warehouse.read_log(table))
+@dataclass(frozen=True)
+class Change:
+    """What a batch did to one silver table. Both sets of rows have their `batch` and `part`."""
 
-    def without_replaced(self, rows: DataFrame) -> DataFrame:
-        """The current ones among rows of a logged table."""
-        from_document = F.col(f"{ARRIVAL}.feed") == CCDA
-        delivery = f"{ARRIVAL}.file", f"{ARRIVAL}.load_ts"
-        delivered = self.warehouse.read_log(_DELIVERIES)
-        documented = ccda.of_latest_delivery(rows.where(from_document), delivered, *delivery)
-        return rows.where(~from_document).unionByName(documented).drop("batch")
-
-    def changed(self, table: str, added: Tables) -> DataFrame:
-        """The rows that a batch added, and all rows of the documents that it delivered, which it may have replaced."""
-        documented = self.warehouse.read(table).where(F.col(f"{ARRIVAL}.feed") == CCDA)
-        redelivered = lookup(documented, added[_DELIVERIES], {"file_name": f"{ARRIVAL}.file"}, "left_semi")
-        return added[table].unionByName(redelivered)
+    table: PartedTable
+    key: Sequence[str]
+    added: DataFrame
+    withdrawn: DataFrame
 
 
+@dataclass(frozen=True)
 class SilverBatch:
-    """One appended batch, as the gold tables see it."""
+    """One stored batch, as the gold tables see it."""
+
+    warehouse: Warehouse
+    number: int
+    parts: int
+    changes: Mapping[str, Change]
+
+    def affecting(self, *tables: str, also: Sequence[DataFrame] = ()) -> AffectedKeys:
+        """The keys of the changed rows of some tables that share their key, and of any other rows given."""
+        changes = [self.changes[table] for table in tables]
+        key = changes[0].key
+        if self.number == 0:
+            return AffectedKeys(self, key, None)
+        changed = [*also, *(rows for change in changes for rows in (change.added, change.withdrawn))]
+        return AffectedKeys(self, key, stage(union_all(*(rows.select(*key) for rows in changed)).distinct()))
 
-    def __init__(self, log: SilverLog, added: Tables, is_first: bool):
-        self.log, self.added, self.is_first = log, added, is_first
+    def derive(
+        self, table: str, source: str, plan: Callable[[DataFrame], DataFrame], outdated: Iterable[str] = ()
+    ) -> DataFrame:
+        """Keep current, and return, a table in which each partition is `plan` of that partition of a silver table.
 
-    def current(self, table: str) -> DataFrame:
-        return self.added[table] if self.is_first else self.log.current(table)
+        The batch's own rows are appended. Partitions that lost rows, or are `outdated`, are computed again.
+        """
+        change = self.changes[source]
+        derived = PartedTable(self.warehouse, table, plan(change.added))
+        derived.finish()
+        self.warehouse.append(table, plan(change.added).drop(BATCH), self.number, [PART])
+        stale = partitions_of(change.withdrawn).union(outdated)
+        derived.replace(stale, plan(change.table.read(stale)))
+        return derived.read()
 
-    def affecting(self, key: Mapping[str, ColumnOrName], *changes: str | DataFrame) -> AffectedKeys:
-        """The values of `key` in the changed rows of the named tables, and in any other rows given."""
-        if self.is_first:
-            return AffectedKeys(self, key, None)
-        changed = (self.log.changed(rows, self.added) if isinstance(rows, str) else rows for rows in changes)
-        return AffectedKeys(self, key, stage(union_all(*(project(rows, **key) for rows in changed)).distinct()))
+
+def with_part(rows: DataFrame, key: Sequence[str], parts: int) -> DataFrame:
+    return rows.withColumn(PART, F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int"))
 
 
 class AffectedKeys:
     """The patients, months or slices whose gold rows must be computed again; None stands for all of them.
 
     A gold table whose rows for a key depend only on the silver rows of that key stays equal to its definition if
-    just these keys are recomputed. The gold rows of all other keys are copied as they are.
+    just these keys are recomputed.
     """
 
-    def __init__(self, batch: SilverBatch, key: Mapping[str, ColumnOrName], values: DataFrame | None):
+    def __init__(self, batch: SilverBatch, key: Sequence[str], values: DataFrame | None):
         self._batch, self._key, self._values = batch, key, values
 
+    @cached_property
+    def _parts(self) -> list[int]:
+        parts = with_part(self._values, self._key, self._batch.parts).select(PART).distinct()
+        return [row[PART] for row in parts.collect()]
+
     def among(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` that have an affected key."""
         return rows if self._values is None else lookup(rows, self._values, self._key, "left_semi", nulls_match=True)
 
     def read(self, *tables: str) -> list[DataFrame]:
-        """All current rows of the affected keys in each of the silver tables, ready to be read more than once."""
+        """All rows of the affected keys in each of the silver tables, ready to be read more than once."""
+        changes = [self._batch.changes[table] for table in tables]
         if self._values is None:
-            return [self._batch.current(table) for table in tables]
-        log = self._batch.log
-        return stage_all(*(log.without_replaced(self.among(log.warehouse.read_log(table))) for table in tables))
+            return [change.added.drop(*LOG_LEVELS) for change in changes]
+        pruned = (change.table.read().where(F.col(PART).isin(self._parts)) for change in changes)
+        return stage_all(*(self.among(rows).drop(*LOG_LEVELS) for rows in pruned))
 
     def replace_in(self, table: str, recomputed: DataFrame) -> DataFrame:
-        """Publish a gold table with the rows of the affected keys replaced, and return all of it."""
-        warehouse = self._batch.log.warehouse
+        """Replace the affected keys' rows in a gold table, and return all rows of the parts that were rewritten."""
+        rows = with_part(recomputed, self._key, self._batch.parts)
+        if self._values is not None:
+            stored = PartedTable(self._batch.warehouse, table, rows, [PART]).read(self._partitions())
+            rows = replace_by_key(stored, rows, self._values)
+        return self.rewrite_parts(table, rows)
+
+    def rewrite_parts(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the contents of the affected parts of a table, and return them as stored."""
         if self._values is None:
-            return warehouse.publish(table, recomputed)
-        stored = warehouse.published(table, like=recomputed)
-        return warehouse.publish(table, replace_by_key(stored, recomputed, self._values))
+            return self._batch.warehouse.overwrite(table, rows.hint("rebalance", PART), [PART])
+        parted = PartedTable(self._batch.warehouse, table, rows, [PART])
+        parted.replace(self._partitions(), rows)
+        return parted.read(self._partitions())
+
+    def _partitions(self) -> list[str]:
+        return [f"{PART}={part}" for part in self._parts]
 
 
 class SilverStream(BatchwiseJob):
-    """A job that parses only new input into a `SilverLog`, and then refreshes its gold tables, if it has any."""
+    """A job that parses only new input into silver tables, and then refreshes its gold tables, if it has any.
+
+    Args:
+        parts: into how many parts each table is cut; by default the session's number of shuffle partitions. The
+            first batch fixes it.
+    """
 
     reads: Reads
+    # The columns by which each silver table is cut into parts.
+    keys: Mapping[str, Sequence[str]]
+
+    def __init__(self, warehouse: Warehouse, parts: int | None = None, **options):
+        super().__init__(warehouse, **options)
+        self._wanted_parts = parts or shuffle_partitions(warehouse.spark)
 
     @abstractmethod
     def silver_tables(self, sources: Sources) -> Tables:
         """The silver rows of one batch by table name, each with its `arrival`."""
 
     def refresh_gold(self, batch: SilverBatch, sources: Sources) -> None:
-        """Bring the gold tables up to date with a batch that has been appended."""
+        """Bring the gold tables up to date with a batch that has been stored."""
 
     def process(self, feeds: Feeds, batch: int) -> None:
-        log, sources = SilverLog(self.warehouse), Sources(feeds).parsed_once(self.reads)
-        added = log.append(self.silver_tables(sources), feeds["ccda_files"], batch)
-        self.refresh_gold(SilverBatch(log, added, is_first=batch == 0), sources)
+        spark, parts = self.warehouse.spark, self._parts()
+        files, replaced = newest_only(ccda.deliveries(feeds["ccda_files"]), self.warehouse, batch)
+        sources = Sources(Feeds.from_frames(spark, {"ccda_files": files}, feeds)).parsed_once(self.reads)
+        tables = {name: with_part(rows, self.keys[name], parts) for name, rows in self.silver_tables(sources).items()}
+        changes = concurrently(spark, [partial(self._store, *table, batch, replaced) for table in tables.items()])
+
+        delivery = {"file_name": F.expr(_DOCUMENT_FILE), "load_ts": f"{ARRIVAL}.load_ts"}
+        places = union_all(files.drop("doc"), *(project(change.added, PART, **delivery) for change in changes))
+        self.warehouse.append(DELIVERIES, places.where("file_name IS NOT NULL").select(*LOGGED).distinct(), batch)
+        self.refresh_gold(SilverBatch(self.warehouse, batch, parts, dict(zip(tables, changes))), sources)
 
     def silver(self, table: str) -> DataFrame:
-        return SilverLog(self.warehouse).current(table).drop(ARRIVAL)
+        return self.warehouse.read(table).drop(ARRIVAL)
 
     def gold(self, table: str) -> DataFrame:
         return self.warehouse.read(table)
+
+    def _parts(self) -> int:
+        note = self.warehouse.root / "_parts"
+        if not note.read_note():
+            note.write_note([self._wanted_parts])
+        return note.read_note()[0]
+
+    def _store(self, name: str, rows: DataFrame, batch: int, replaced: Replaced | None) -> Change:
+        table, file = PartedTable(self.warehouse, name, rows), F.expr(_DOCUMENT_FILE)
+        added = self.warehouse.append(name, rows.hint("rebalance", PART), batch, [PART])
+        added = added.withColumn(BATCH, F.lit(str(batch)))
+        if not replaced:
+            return Change(table, self.keys[name], added, added.limit(0))
+        # The withdrawn rows are kept apart, since a replay of this batch needs their keys after they are gone.
+        aside = f"_withdrawn/{name}/{batch}"
+        if not self.warehouse.is_complete(aside):
+            self.warehouse.overwrite(aside, replaced.rows_in(table, file))
+        replaced.remove_from(table, file)
+        return Change(table, self.keys[name], added, self.warehouse.read_log(aside))

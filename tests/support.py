@@ -70,13 +70,18 @@ def write_tables(folder: Path, tables: Mapping[str, Rows], part: str = "part-0")
     return str(folder)
 
 
-def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+def write_files(folder: Path, texts: Mapping[str, str | bytes]) -> str:
     for name, text in texts.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(text.encode())
+        (folder / name).write_bytes(text.encode() if isinstance(text, str) else text)
     return str(folder)
 
 
+def parquet_files(folder: str) -> set[Path]:
+    """A table's files. Every write names its files anew, so those that remain were not touched."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 @contextmanager
 def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -54,10 +54,44 @@ def test_merging_streaming_and_querying_feed_tables(spark, warehouse, odd, odd_d
     assert_rows(warehouse.read("notes"), odd.hl7_nte)
 
 
-def test_streaming_from_a_landing_folder(warehouse, odd_dir, tmp_path):
-    folder = write_files(tmp_path / "in", {"a.hl7": "NTE|1"})
-    main(["stream", "hl7", "--tables", odd_dir, "--hl7", folder, "--warehouse", warehouse.root.path])
-    assert_rows(warehouse.read("stream_hl7_ingest/hl7_raw_lines").select("filename", "line"), [("a.hl7", "NTE|1")])
+def test_the_segment_tables_are_built_from_the_lines_that_a_stream_stored(warehouse, tmp_path):
+    folder = write_files(tmp_path / "in", {"_a.hl7": f"{msh()}\rNTE|1||seen"})
+    without_files = write_files(tmp_path / "later", {"other.tmp": ""})
+    main(["stream", "hl7", "--hl7", folder, "--warehouse", warehouse.root.path])
+    lines = warehouse.read("stream_hl7_ingest/hl7_raw_lines")
+    assert_rows(lines.select("filename", "line"), [("_a.hl7", msh()), ("_a.hl7", "NTE|1||seen")])
+    main(["stream", "segments", "--hl7", without_files, "--warehouse", warehouse.root.path])
+    assert_rows(warehouse.read("stream_hl7_segments/hl7_nte").select("message_id", "comment"), [("M1", "seen")])
+
+
+def test_a_watched_folder_loses_no_empty_hidden_recoded_or_corrected_document(warehouse, tmp_path):
+    def named(name, encoding="UTF-8"):
+        header = document(role=f"<patient><name><given>{name}</given></name></patient>")
+        return f'<?xml version="1.0" encoding="{encoding}"?>{header}'.encode(encoding)
+
+    first = {"empty.xml": "", "_u.xml": named("Al"), "again.xml": named("Jo")}
+    recoded = {"latin.xml": named("Zoë", "ISO-8859-1"), "_wide/a.xml": named("Łucja", "UTF-16")}
+    for files in (first | recoded, {"again.xml": named("Joe")}, {}):
+        folder = write_files(tmp_path / "in", files)
+        for job in ("xml", "documents"):
+            main(["stream", job, "--ccda", folder, "--warehouse", warehouse.root.path])
+
+    delivered = [*first, *recoded, "again.xml"]
+    assert_rows(warehouse.read("stream_ccda_ingest/ccda_raw_documents").select("file_name"), zip(delivered))
+    manifest = warehouse.read("stream_ccda_silver/ccda_manifest").select("file_name", "status")
+    assert_rows(manifest, [(name, "rejected" if name == "empty.xml" else "parsed") for name in delivered])
+    patients = warehouse.read("stream_ccda_silver/ccda_demographics").select("given_name")
+    assert_rows(patients, zip(["Al", "Joe", "Zoë", "Łucja"]))
+
+
+def test_keeping_raw_tables_the_allergy_mart_and_the_clinical_tables(warehouse, odd, odd_dir):
+    for command in ("land", "allergens", "clinical"):
+        main([command, "--tables", odd_dir, "--warehouse", warehouse.root.path])
+    assert_rows(warehouse.read("hl7_raw_lines"), odd.stream_hl7_ingest)
+    assert_rows(warehouse.read("mart_fact_allergy").drop("allergen_sk"), odd.allergy_star)
+    for table in ("patient_stays", "silver_observations"):
+        assert_rows(warehouse.read(table), getattr(odd, table))
+    assert not warehouse.read("silver_observations_quarantine").isEmpty()
 
 
 def test_later_discharges_are_scored_without_training_again(warehouse, odd_dir):

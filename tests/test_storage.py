@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from carestrata.storage.location import OwnFolder
+from carestrata.storage.parts import PartedTable
 from carestrata.storage.scratch import scratch_scope, shared_folder, stage, stage_all
-from tests.support import assert_rows
+from tests.support import assert_rows, parquet_files
 
 
 def test_overwrite_replaces_all_partitions_and_keeps_the_schema_of_no_rows(spark, warehouse):
@@ -51,8 +53,9 @@ def test_staged_rows_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
     assert all(file.exists() for file in lasting)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -60,3 +63,20 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_an_existing_folder_is_never_taken_for_scratch(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))
+
+
+def test_a_replacement_that_stops_halfway_is_finished_by_the_next_reader(spark, warehouse):
+    numbers = spark.range(6).selectExpr("id", "int(id % 3) AS part")
+    warehouse.overwrite("numbers", numbers, ["part"])
+    table, changed = PartedTable(warehouse, "numbers", numbers, ["part"]), ["part=0", "part=1"]
+    untouched = parquet_files(warehouse.path("numbers/part=2"))
+
+    def lose_a_partition(*_):
+        warehouse.overwrite("numbers/part=0", spark.range(0))
+        raise InterruptedError
+
+    with mock.patch.object(warehouse, "overwrite_partitions", lose_a_partition), pytest.raises(InterruptedError):
+        table.replace(changed, table.read(changed).where("id = 3"))
+    assert_rows(table.read(), [(3, 0), (2, 2), (5, 2)])
+    assert_rows(spark.read.parquet(warehouse.path("numbers")), [(3, 0), (2, 2), (5, 2)])
+    assert parquet_files(warehouse.path("numbers/part=2")) == untouched

@@ -10,15 +10,17 @@ from datetime import timedelta
 import pytest
 
 from carestrata import Feeds
+from carestrata.operators.shape import union_all
 from carestrata.sources.ccda_paths import DOMAINS
+from carestrata.sources.hl7_fields import SEGMENTS
 from carestrata.streaming.base import table_streams
 from carestrata.streaming.documents import DocumentStream
-from carestrata.streaming.ingest import DocumentIngest, Hl7Ingest
+from carestrata.streaming.ingest import DocumentIngest, Hl7Ingest, SegmentStream
 from carestrata.streaming.measures import DenominatorStream, FollowupStream, ImmunizationStream, MedicationErrorStream
 from tests.brute_force import BruteForce
 from tests.brute_force.values import RUN_TIME, utc
 from tests.builders import LOADED, ccda_file, document, extract, section
-from tests.support import assert_rows, read_tables, stopping_at, write_files, write_tables
+from tests.support import assert_rows, parquet_files, read_tables, stopping_at, write_files, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -28,24 +30,34 @@ def all_rows(odd, data_root) -> BruteForce:
     return BruteForce({name: rows + sample[name] for name, rows in odd.tables.items()})
 
 
+def stored(job, table):
+    """A table as any Parquet reader sees it."""
+    return job.warehouse.spark.read.parquet(job.warehouse.path(table)).drop("batch", "part", "arrival")
+
+
 def check_hl7_ingest(job, expected):
     assert_rows(job.read(), expected.stream_hl7_ingest)
 
 
+def check_segments(job, expected):
+    for table in (f"hl7_{kind.lower()}" for kind in SEGMENTS):
+        assert_rows(stored(job, table), [row | {"process_ts": RUN_TIME} for row in getattr(expected, table)])
+
+
 def check_document_ingest(job, expected):
     assert_rows(job.read(), expected.stream_ccda_ingest)
 
 
 def check_documents(job, expected):
     shared = ("file_name", "record_type", "entry_no", "start_iso", "patient_id", "document_id", "patient_ids_all")
-    assert_rows(job.read(*DOMAINS).select(*shared), expected.all_domain_rows)
-    assert_rows(job.read("demographics").select("doc_id", "given_name"), expected.ccda_demographics)
+    assert_rows(union_all(*(stored(job, f"ccda_{name}").select(*shared) for name in DOMAINS)), expected.all_domain_rows)
+    assert_rows(stored(job, "ccda_demographics").select("doc_id", "given_name"), expected.ccda_demographics)
     assert_rows(job.manifest().select("file_name", "load_ts"), expected.stream_ccda_ingest)
 
 
 def check_followup(job, expected):
     for table in ("encounter_union", "discharge_notifications", "post_discharge_contacts"):
-        assert_rows(job.silver(table), getattr(expected, table))
+        assert_rows(stored(job, table), getattr(expected, table))
     assert_rows(job.gold("followup_flags").drop("provider_id", "facility_id", "payer_id"), expected.followup_flags)
     assert_rows(job.gold("followup_monthly"), expected.followup_monthly)
 
@@ -65,6 +77,7 @@ def check_immunization(job, expected):
     ("job_type", "check", "stop_before"),
     [
         (Hl7Ingest, check_hl7_ingest, None),
+        (SegmentStream, check_segments, "hl7_obx"),
         (DocumentIngest, check_document_ingest, "ccda_raw_documents"),
         (DocumentStream, check_documents, "ccda_manifest"),
         (FollowupStream, check_followup, "followup_monthly"),
@@ -113,6 +126,51 @@ def test_the_latest_delivery_decides_even_if_it_is_broken_or_read_first(spark, w
     job = DenominatorStream(warehouse)
     job.catch_up(table_streams(spark, tmp_path, job.feeds, files_per_batch=1))
     assert_rows(job.gold("monthly_denominators").selectExpr("month(month_start)", "members", "admissions"), [(2, 1, 1)])
+    assert_rows(stored(job, "monthly_visits").selectExpr("month(month_start)"), [(2,)])
+
+    # A correction that is stopped after its silver rows were replaced must still empty the month that it left.
+    write_tables(tmp_path, {"ccda_files": [ccda_file("b.xml", visit(20240405), later)]}, "3")
+    with stopping_at("monthly_denominators"):
+        job.catch_up(table_streams(spark, tmp_path, job.feeds))
+    job.catch_up(table_streams(spark, tmp_path, job.feeds))
+    assert_rows(stored(job, "monthly_denominators").selectExpr("month(month_start)"), [(4,)])
+
+    documents = DocumentStream(warehouse)
+    documents.catch_up(table_streams(spark, tmp_path, documents.feeds, files_per_batch=1))
+    assert_rows(stored(documents, "ccda_encounters").select("file_name", "start_raw"), [("b.xml", "20240405")])
+
+
+def test_a_small_batch_for_the_busiest_patient_leaves_the_other_parts_alone(spark, warehouse, all_rows, tmp_path):
+    def parts_with(files):
+        return {file.parent.name for file in files}
+
+    patient, _ = Counter(row["patient"] for row in all_rows.tables["csv_encounters"]).most_common(1)[0]
+    visit = extract({"id": "new", "patient": patient, "start_raw": "2024-05-05", "stop_raw": "2024-05-06"})
+    job = FollowupStream(warehouse, run_time=RUN_TIME)
+    job.catch_up(table_streams(spark, write_tables(tmp_path / "feeds", all_rows.tables, "1"), job.feeds))
+    before = {table: parquet_files(job.warehouse.path(table)) for table in ("encounter_union", "followup_flags")}
+    job.catch_up(table_streams(spark, write_tables(tmp_path / "feeds", {"csv_encounters": visit}, "2"), job.feeds))
+
+    for table, files in before.items():
+        assert len(parts_with(files)) > 4 and len(parts_with(files ^ parquet_files(job.warehouse.path(table)))) == 1
+    grown = BruteForce(all_rows.tables | {"csv_encounters": read_tables(tmp_path / "feeds")["csv_encounters"]})
+    assert_rows(job.gold("followup_monthly"), grown.followup_monthly)
+
+
+def test_new_shots_are_appended_and_only_a_renamed_code_is_rewritten(spark, warehouse, tmp_path):
+    job = ImmunizationStream(warehouse)
+
+    def deliver(code, description):
+        shot = extract({"patient": "A", "date_raw": "2024-01-05", "code": code, "description": description})
+        feeds = write_tables(tmp_path / "feeds", {"csv_immunizations": shot}, description)
+        job.catch_up(table_streams(spark, feeds, job.feeds))
+        return parquet_files(job.warehouse.path("immunization_enriched"))
+
+    untouched = deliver("y", "Other")
+    deliver("x", "Second")
+    assert untouched <= deliver("x", "First")
+    names = stored(job, "immunization_enriched").select("code", "vaccine_name")
+    assert_rows(names, [("y", "Other"), ("x", "First"), ("x", "First")])
 
 
 def test_a_run_reports_its_own_totals(spark, warehouse, odd, odd_dir):
@@ -126,12 +184,12 @@ def test_a_run_reports_its_own_totals(spark, warehouse, odd, odd_dir):
 
 def test_watching_a_folder_of_hl7_files(warehouse, tmp_path):
     job, folder = Hl7Ingest(warehouse), tmp_path / "in"
-    job.catch_up_with_folder(write_files(folder, {"a/1.hl7": "MSH|1\rPID", "a/skipped.tmp": "MSH"}))
+    job.catch_up(hl7_files=write_files(folder, {"a/1.hl7": "MSH|1\rPID", "a/skipped.tmp": "MSH"}))
     # A file that is copied in with its old modification time is years "late".
     write_files(folder, {"b/2.txt": "NTE\n"})
     os.utime(folder / "b/2.txt", (utc(LOADED).timestamp(),) * 2)
     for _ in range(2):
-        job.catch_up_with_folder(str(folder))
+        job.catch_up(hl7_files=str(folder))
     assert_rows(
         job.read().select("filename", "segment_type"), [("a/1.hl7", "MSH"), ("a/1.hl7", "PID"), ("b/2.txt", "NTE")]
     )
@@ -141,7 +199,7 @@ def test_watching_a_folder_of_hl7_files(warehouse, tmp_path):
 def test_watching_a_folder_of_documents_stores_empty_files_once(warehouse, tmp_path):
     job = DocumentIngest(warehouse)
     for texts in ({"1.xml": "<a", "empty.xml": ""}, {"x/2.xml": "<b/>"}, {}):
-        job.catch_up_with_folder(write_files(tmp_path / "in", texts))
+        job.catch_up(ccda_files=write_files(tmp_path / "in", texts))
     assert_rows(job.read().drop("load_ts"), [("1.xml", "<a"), ("empty.xml", ""), ("x/2.xml", "<b/>")])
 
 
