@@ -199,7 +199,8 @@ class Reports(Medications):
     @cached_property
     def allergy_mart_refresh(self):
         allergen = ("standard_system", "standard_code", "standard_display", "category")
-        before, after = (grouped(run.allergy_star, *allergen) for run in (self.earlier, self))
+        first = type(self)(self.tables | self.earlier.tables)
+        before, after = (grouped(run.allergy_star, *allergen) for run in (first, self))
         found = [(*key, True, len(before[key]), len(after[key])) for key in {*before, *after}]
         return rows_of(f"{' '.join(allergen)} is_active facts_before facts_after", found)
 

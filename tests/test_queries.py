@@ -9,6 +9,7 @@ import pytest
 from carestrata.queries.catalog import all_queries
 from tests.brute_force import BruteForce
 from tests.brute_force.values import grouped
+from tests.shapes import assert_shape
 from tests.support import assert_same_rows, collect, read_tables
 
 QUERIES = all_queries()
@@ -32,7 +33,7 @@ def results(request, spark, feeds):
 
     def run(name: str):
         result = QUERIES[name](spark, feeds[0])
-        return result.columns, collect(result)
+        return result.dtypes, collect(result)
 
     selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
@@ -42,7 +43,9 @@ def results(request, spark, feeds):
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - ESTIMATED))
 def test_query_equals_brute_force(feeds, results, name):
-    columns, rows = results[name].result()
+    types, rows = results[name].result()
+    assert_shape(name, types, rows)
+    columns = [column for column, _ in types]
     expected = getattr(feeds[1], name)
     assert expected, "The feeds must give this query something to find."
     if "allergen_sk" in columns:
@@ -51,5 +54,10 @@ def test_query_equals_brute_force(feeds, results, name):
         assert len(grouped(rows, "allergen_sk")) == len(grouped(rows, *allergen)) == len(
             grouped(rows, "allergen_sk", *allergen)
         )
-        columns = [column for column in columns if column != "allergen_sk"]
+        columns.remove("allergen_sk")
+    if "first_run_sk" in columns:
+        assert all(row["first_run_sk"] == (row["allergen_sk"] if row["facts_before"] else None) for row in rows)
+        by_key = sorted(rows, key=lambda row: row["allergen_sk"])
+        assert by_key[0]["allergen_sk"] > 0 and by_key == sorted(by_key, key=lambda row: not row["first_run_sk"])
+        columns.remove("first_run_sk")
     assert_same_rows(columns, rows, expected, ordered=name in ORDERED)
