@@ -12,7 +12,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once.
 
     Spark does not share subexpressions inside lambdas, so an expression used there is otherwise computed again
-    for every element.
+    for every element. Even a plain binary column is copied whole each time it is read.
     """
     return F.get(F.transform(F.array(value), body), 0)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.functions.arrays import let
 from carestrata.operators.lookup import lookup
 from carestrata.operators.shape import project
 
@@ -34,19 +35,29 @@ def contained_terms(rows: DataFrame, text: str, terms: DataFrame, term: str) ->
     opening = F.substring(spelt, 1, OPENING_BYTES).alias("_opening")
     lengths = terms.groupBy(opening).agg(F.collect_set(F.length(spelt)).alias("_lengths"))
 
-    def openings_at(start: Column) -> Column:
-        openings = F.array(*(F.substring("_bytes", start, size + 1) for size in range(OPENING_BYTES)))
-        return F.struct("_text_digest", start.alias("_start"), F.array_distinct(openings).alias("_openings"))
-
-    def pieces_at(place: Column) -> Column:
-        return F.transform(place["_lengths"], lambda length: F.md5(F.substring("_bytes", place["_start"], length)))
-
     # A position travels with the digest of its text rather than the text, which keeps long texts linear.
     texts = rows.select(text).where(F.col(text) != "").distinct()
     texts = project(texts, _text_digest=F.md5(text), _bytes=F.col(text).cast("binary"))
-    positions = texts.select(F.inline(F.transform(F.sequence(F.lit(1), F.length("_bytes")), openings_at)))
+    positions = texts.select(F.inline(let(F.col("_bytes"), _positions)))
     started = lookup(positions.withColumn("_opening", F.explode("_openings")), lengths, ["_opening"], "inner")
     places = started.groupBy("_text_digest").agg(F.collect_list(F.struct("_start", "_lengths")).alias("_places"))
-    piece = F.explode(F.array_distinct(F.flatten(F.transform("_places", pieces_at))))
+    piece = F.explode(let(F.col("_bytes"), _piece_digests))
     pieces = project(texts.join(places, "_text_digest"), "_text_digest", _piece=piece)
     return lookup(pieces, terms.withColumn("_piece", F.md5(term)), ["_piece"], "inner").drop("_piece")
+
+
+def _positions(content: Column) -> Column:
+    """Each `_start` in a text's bytes, with the `_openings` that a term starting there could have."""
+
+    def position(start: Column) -> Column:
+        openings = F.array(*(F.substring(content, start, size + 1) for size in range(OPENING_BYTES)))
+        return F.struct("_text_digest", start.alias("_start"), F.array_distinct(openings).alias("_openings"))
+
+    return F.transform(F.sequence(F.lit(1), F.length(content)), position)
+
+
+def _piece_digests(content: Column) -> Column:
+    def pieces_at(place: Column) -> Column:
+        return F.transform(place["_lengths"], lambda length: F.md5(F.substring(content, place["_start"], length)))
+
+    return F.array_distinct(F.flatten(F.transform("_places", pieces_at)))

@@ -43,7 +43,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", nulls
 def salted_lookup(
     rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", spread_by: Sequence[ColumnOrName] = ()
 ) -> DataFrame:
-    """`lookup` that splits hot keys by their row counts. The keys of `rows` are read twice, so pass stored rows.
+    """`lookup` that splits hot keys by their row counts. `rows` and their keys are counted, so pass stored rows.
 
     Adaptive execution sees skew by compressed size, and rows that share most of their values compress to almost
     nothing. Here every key that is larger than a piece gets one salt per piece, and its entries in `table` are
@@ -55,7 +55,7 @@ def salted_lookup(
     keys = _key_expressions(on)
     sizes = rows.groupBy(F.xxhash64(*keys.values()).alias("_hot_key")).count()
     pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    piece_rows = sizes.select(F.ceil(F.sum("count") / pieces)).scalar()
+    piece_rows = rows.count() // pieces + 1
     hot = sizes.select("_hot_key", F.ceil(F.col("count") / piece_rows).alias("_salts")).where("_salts > 1")
 
     def with_salt_count(side: DataFrame, key: Iterable[ColumnOrName]) -> DataFrame:
