@@ -41,6 +41,8 @@ from carestrata.session import shuffle_partitions
 
 # One hash range is counted at a time, and there is one for this much text at least.
 _TEXT_PER_RANGE = 4 * BATCH_BYTES
+# Frequencies are logarithms in one byte, which at this resolution tells apart counts up to 2**42.
+_STEPS_PER_DOUBLING = 6
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +68,8 @@ def reduced_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
     * `rare`: keys of those of its rare shingles that another document may hold too;
     * `shared`: all shingles that another document may hold too, or none if `rare` is empty;
-    * `centrality`: the mean log frequency of its shingles, which is highest for the original among edited copies.
+    * `centrality`: its shingles that are over half as frequent as its median one, less the others. An original
+      scores above its edited copies, its excerpts and its extensions.
     """
     packed = stage(keyed_texts(docs).mapInArrow(_pack, "segment long, n_bytes long, rows binary"))
     n_bytes = packed.agg(F.sum("n_bytes")).first()[0] or 0
@@ -95,7 +98,7 @@ def reduced_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         .applyInArrow(
             reduce_segment,
             f"row long, doc {key_type(docs)}, size long, digest binary, rare array<long>, shared array<long>, "
-            "centrality double",
+            "centrality long",
         )
     )
 
@@ -126,7 +129,7 @@ def _sum_range(asked: pa.Table) -> pa.Table:
     keys, bounds = from_bytes(asked["keys"], "<u4")
     numbers = pa.array(keys).dictionary_encode().indices.to_numpy()
     totals = np.bincount(numbers, from_bytes(asked["counts"], "<u4")[0])
-    frequencies = np.minimum(6 * np.log2(totals), 255).astype(np.uint8)
+    frequencies = np.minimum(_STEPS_PER_DOUBLING * np.log2(totals), 255).astype(np.uint8)
     return asked.select(["range", "segment"]).append_column("frequencies", as_bytes(frequencies[numbers], bounds))
 
 
@@ -134,18 +137,21 @@ def _reduced(
     shingles: np.ndarray, keys: np.ndarray, frequencies: np.ndarray, bounds: np.ndarray, threshold: Fraction
 ) -> dict:
     sizes, is_shared, is_rare = np.diff(bounds), frequencies > 0, np.zeros(len(shingles), bool)
-    for (start, end), n_shared in zip(pairwise(bounds.tolist()), list_sums(is_shared, bounds)):
+    n_shared, centrality = list_sums(is_shared, bounds), np.zeros_like(sizes)
+    for row, (start, end) in enumerate(pairwise(bounds.tolist())):
         least_overlap = ceil(threshold * (end - start))
-        if n_shared < least_overlap:
+        if n_shared[row] < max(least_overlap, 1):
             is_shared[start:end] = False
-        else:
-            rarest_first = start + np.argsort(frequencies[start:end], kind="stable")
-            is_rare[rarest_first[: end - start - least_overlap + 1]] = True
+            continue
+        rarest_first = start + np.argsort(frequencies[start:end], kind="stable")
+        is_rare[rarest_first[: sizes[row] - least_overlap + 1]] = True
+        half_median = int(frequencies[rarest_first[sizes[row] // 2]]) - _STEPS_PER_DOUBLING
+        centrality[row] = sizes[row] - 2 * np.count_nonzero(frequencies[start:end] <= half_median)
     is_rare &= is_shared
     return {
         "size": sizes,
         "digest": [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(bounds.tolist())],
         "rare": as_lists(keys[is_rare].view(np.int64), bounds_of(is_rare)[bounds]),
         "shared": as_lists(shingles[is_shared].view(np.int64), bounds_of(is_shared)[bounds]),
-        "centrality": list_sums(frequencies, bounds) / np.maximum(sizes, 1),
+        "centrality": centrality,
     }

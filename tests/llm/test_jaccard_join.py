@@ -4,7 +4,7 @@ from fractions import Fraction
 
 import pytest
 
-from carestrata.llm import jaccard_join, signature_trees
+from carestrata.llm import jaccard_join, shingles, signature_trees
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, assert_extras_kept, documents, edited, prose, words
 from tests.support import assert_rows, frame
@@ -54,6 +54,14 @@ def test_traversal_prunes_by_bits_and_sizes_and_meets_a_mass_of_near_copies_in_l
     assert_rows(signature_trees.page_pairs(pages, roots, Fraction(4, 5), True), [(0, 0, 0, n) for n in range(1, 8)])
 
 
+def test_an_original_is_more_central_than_its_edits_excerpts_and_extensions(spark):
+    original = prose(6, 200)
+    variants = [original[:600], f"{original} {prose(7, 20)}", *(edited(original, n, 1) for n in range(20))]
+    sets = shingles.reduced_sets(documents(spark, enumerate([original, *variants, prose(8, 200)])), 5, Fraction(4, 5))
+    assert sets.orderBy("centrality", ascending=False).first()["doc"]["doc_id"] == 0
+    assert_rows(sets.where("size(rare) = 0").select("doc.doc_id"), [(len(variants) + 1,)])
+
+
 def test_one_row_of_each_component_stays_and_wordless_texts_all_do(spark):
     text = prose(5, 200)
     rows = [(2, text), (2, text), (3, edited(text, 1, 1)), (None, text), (4, None), (5, None), (6, "other")]
