@@ -13,13 +13,15 @@ from carestrata.operators.shape import project
 OPENING_BYTES = 3
 
 
-def join_contained(rows: DataFrame, text: str, terms: DataFrame, term: str) -> DataFrame:
+def join_contained(
+    rows: DataFrame, text: str, terms: DataFrame, term: str, texts: DataFrame | None = None
+) -> DataFrame:
     """Each row once for every distinct, non-empty `term` that its `text` contains, compared exactly.
 
     Containment is decided between the two vocabularies before any row is joined, and neither needs to be small.
-    Both inputs are read more than once.
+    Both inputs are read more than once. If `rows` are costly, give a stored table that has all their `texts`.
     """
-    found = contained_terms(rows, text, terms, term)
+    found = contained_terms(rows if texts is None else texts, text, terms, term)
     return lookup(rows, found, {"_text_digest": F.md5(text)}, "inner").where(F.contains(text, term))
 
 

@@ -122,7 +122,7 @@ def _prescriptions_naming(prescribed: DataFrame, patients: DataFrame, terms: Dat
         F.count("*").alias("prescriptions"), latest_start.alias("incident_datetime")
     )
     at_risk = lookup(per_patient, patients.select("patient_key").distinct(), ["patient_key"], "left_semi")
-    return join_contained(at_risk, "term", terms, term)
+    return join_contained(at_risk, "term", terms, term, texts=prescribed)
 
 
 def drug_allergy_errors(prescribed: DataFrame, allergic: DataFrame) -> DataFrame:
