@@ -65,8 +65,8 @@ def encode(docs: DataFrame, tokenizer_file: str, packed: bool = False) -> DataFr
     """Add or replace `token_ids` on every row: an array, or with `packed` the ids as 32-bit little-endian integers.
 
     Whole texts are encoded, with no truncation, padding or added tokens; special tokens that a text spells out get
-    their ids. Null and empty texts have no tokens. Rows are encoded one by one with no shuffle, so repeated rows stay.
-    The file is read on the submitting machine.
+    their ids, and of equal ranks the leftmost merges first. Null and empty texts have no tokens. Nothing is shuffled:
+    repeated rows and other columns stay, and an empty table gives no rows. The file is read on the submitting machine.
     """
     definition = _broadcast_definition(docs, tokenizer_file)
 

@@ -87,6 +87,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Texts of any length are read whole. One that is null or has no letter, or any text if the model learned nothing,
     is `und` with score 0. A tie, as for an unknown script, goes to the language with the most training text.
+    Repeated rows and other columns stay, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 

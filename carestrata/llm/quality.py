@@ -82,7 +82,8 @@ def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -
     """Add or replace `column` on every row: the probability of label 1. Only `text` is read.
 
     Texts of any length are read whole. One that is null or has no words has the zero vector, so the bias alone
-    scores it. Rows are scored one by one with no shuffle, so equal texts get equal scores and repeated rows stay.
+    scores it. Rows are scored one by one with no shuffle, so equal texts get equal scores. Repeated rows and other
+    columns stay, and an empty table gives no rows.
     """
     # Averaging and the output layer are both linear, so each vector can be sent as its effect on the log odds.
     effects = docs.sparkSession.sparkContext.broadcast(model.embeddings @ (model.output[:, 1] - model.output[:, 0]))

@@ -73,7 +73,8 @@ def judge_urls(
     host. Without a rule the vocabulary decides, on the whole URL, percent-decoded and lower-cased.
 
     A URL without `://` has an empty host and path. One that is null or empty has no terms either, and is allowed.
-    Rows are judged one by one with no shuffle, so repeated rows stay and a hot host costs nothing.
+    URLs of any length are judged one by one with no shuffle, so a hot host costs nothing. Repeated rows and other
+    columns stay, and an empty table gives no rows.
     """
     verdicts = _checked(rules or {})
     url = F.make_valid_utf8(F.coalesce(F.col("url").cast("string"), F.lit("")))

@@ -40,7 +40,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     Columns: `warc_type`, `record_id`, `refers_to`, `target_uri`, `source_payload_digest`, `block_digest`, `problem`
     and `record`. A response that is not text gets metadata only; one that is cut short or fails its digest is still
     converted; `problem` says so. A null or unreadable record, or a response without an id, gives one row with its
-    `problem` and no record. Records of other types give none, and other columns are ignored.
+    `problem` and no record. Records of other types give none, as does an empty table. Other columns are ignored.
     """
     source = _responses(records)
     page, has_text, usable = F.col("page"), F.isnotnull("page.text"), F.isnotnull("id") & F.isnotnull("type")

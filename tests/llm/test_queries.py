@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from carestrata.llm import queries, sql
+from tests.llm import brute_force
 from tests.support import assert_rows
 
 TABLES = ("documents", "labels", "benchmark", "pages")
@@ -17,14 +18,27 @@ STATEMENTS = {
     queries.url_verdicts: sql.URL_VERDICTS,
     queries.repeated_lines: sql.REPEATED_LINES,
 }
-OTHERS = (
-    queries.document_languages,
-    queries.document_shards,
-    queries.near_duplicates,
-    queries.token_round_trip,
-    queries.quality_scores,
-    corpus_pipeline.run,
-)
+COLUMNS = {
+    queries.exact_duplicates: "doc_id bigint, keep_id bigint, group_size bigint, kept boolean, text_sha256 string",
+    queries.document_languages: "doc_id bigint, held_out boolean, lang_pred string, score double",
+    queries.benchmark_contamination: (
+        "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean"
+    ),
+    queries.document_shards: (
+        "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int, "
+        "curve_index bigint"
+    ),
+    queries.near_duplicates: "doc_id bigint, n_shingles bigint, component_id bigint",
+    queries.url_verdicts: (
+        "page_id bigint, host string, path string, rule string, verdict string, strict_hits int, soft_hits int"
+    ),
+    queries.token_round_trip: "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string",
+    queries.quality_scores: "doc_id bigint, held_out boolean, score double, predicted int",
+    queries.repeated_lines: "doc_id bigint, n_lines bigint, n_dropped bigint, kept_sha256 string",
+    corpus_pipeline.run: (
+        "doc_id bigint, text string, lang string, source string, n_chars bigint, token_ids array<int>, n_tokens bigint"
+    ),
+}
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
@@ -39,8 +53,17 @@ def test_a_query_equals_its_statement(spark, corpus_dir, query):
     assert_rows(result, expected)
 
 
-@pytest.mark.parametrize("query", [*STATEMENTS, *OTHERS])
-def test_empty_tables_give_no_rows(spark, corpus_dir, tmp_path, query):
+def test_near_duplicates_equal_those_of_all_pairs(spark, data_root):
+    docs = pq.read_table(data_root / "sf0.001/documents.parquet").to_pylist()
+    expected = brute_force.components([(row["doc_id"], row["text"]) for row in docs], 4, 0.85)
+    assert any(doc_id != component for doc_id, _, component in expected)
+    assert_rows(queries.near_duplicates(spark, str(data_root / "sf0.001")), expected)
+
+
+@pytest.mark.parametrize("query", COLUMNS)
+def test_empty_tables_give_the_usual_columns_and_no_rows(spark, corpus_dir, tmp_path, query):
     for name in TABLES:
         pq.write_table(pq.read_schema(f"{corpus_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
-    assert_rows(query(spark, str(tmp_path)), [])
+    result = query(spark, str(tmp_path))
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[query]
+    assert_rows(result, [])

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import zlib
 from itertools import product
 
 import numpy as np
@@ -48,5 +49,6 @@ def test_odd_rows_ties_and_fewer_rows_than_shards(spark, rows):
 def test_all_sample_documents_are_placed_and_measured(spark, corpus_dir, corpus):
     rows = collect(queries.document_shards(spark, corpus_dir))
     assert_even_and_gapless(rows, queries.SHARDS)
-    sizes = {doc_id: len(row["text"].encode()) + 1 for doc_id, row in corpus.items()}
-    assert {row["doc_id"]: row["size"] for row in rows} == sizes
+    texts = {doc_id: row["text"].encode() for doc_id, row in corpus.items()}
+    measured = {row["doc_id"]: (row["size"], row["text_crc32"]) for row in rows}
+    assert measured == {doc_id: (len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()}
