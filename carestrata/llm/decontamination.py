@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from carestrata.llm.batches import as_bytes, as_lists, chunks, from_bytes, owners_of, ranges, segments, split_words
 from carestrata.llm.documents import drop_documents, key_type, keyed_texts, whole_text
-from carestrata.llm.staging import stage
+from carestrata.llm.staging import stage, stage_result
 from carestrata.operators.shape import project, union_all
 
 WINDOW_WORDS = 10
@@ -93,7 +93,8 @@ def measure_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """The rows, with all their columns, in which `measure_contamination` finds no match."""
-    return drop_documents(docs, find_matches(stage(build_index(docs)), benchmark, window, slop))
+    matches = stage_result(docs.sparkSession, lambda: find_matches(stage(build_index(docs)), benchmark, window, slop))
+    return drop_documents(docs, matches)
 
 
 def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.llm.documents import ascii_lower, distinct_documents_except, document_key, whole_text
-from carestrata.llm.staging import stage
+from carestrata.llm.staging import stage, stage_result
 from carestrata.operators.lookup import salted_lookup
 from carestrata.operators.shape import project, union_all
 
@@ -53,7 +53,8 @@ def find_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
 
 def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The one row of each group that `find_exact_duplicates` keeps, with all its columns."""
-    return distinct_documents_except(docs, find_exact_duplicates(docs, block_bytes).where("NOT kept"))
+    copies = stage_result(docs.sparkSession, lambda: find_exact_duplicates(docs, block_bytes).where("NOT kept"))
+    return distinct_documents_except(docs, copies)
 
 
 def _identities(docs: DataFrame, block_bytes: int) -> DataFrame:

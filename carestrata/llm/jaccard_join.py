@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carestrata.llm.documents import distinct_documents_except
 from carestrata.llm.shingles import reduced_sets
 from carestrata.llm.signature_trees import PAGE_SETS, build_pages, reaches, traverse
-from carestrata.llm.staging import releasing_shuffles, stage
+from carestrata.llm.staging import releasing_shuffles, stage, stage_result
 from carestrata.operators.components import component_labels
 from carestrata.operators.lookup import lookup, salted_lookup
 from carestrata.operators.shape import project
@@ -57,7 +57,8 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """The one row of each component that `find_near_duplicates` keeps, with all its columns."""
-    return distinct_documents_except(docs, find_near_duplicates(docs, width, threshold).where("NOT kept"))
+    copies = stage_result(docs.sparkSession, lambda: find_near_duplicates(docs, width, threshold).where("NOT kept"))
+    return distinct_documents_except(docs, copies)
 
 
 def similar_pairs(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,6 +31,15 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         return scratch.stage(rows, partition_by)
 
 
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`stage` what `compute` returns, and free every table that it staged on the way."""
+    target = scratch.scratch_warehouse(spark)
+    with scratch.scratch_scope(spark):
+        rows = compute()
+        with releasing_shuffles(spark):
+            return target.overwrite("result", rows)
+
+
 def with_offset(rows: DataFrame, order: Sequence[ColumnOrName], weight: Column, per: Sequence[str] = ()) -> DataFrame:
     """Add `offset`, the weight of the earlier rows of a row's group, and `total`, the weight of the whole group.
 
