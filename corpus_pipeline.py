@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carestrata.llm import bpe, decontamination, exact_dedup, jaccard_join, quality
 from carestrata.llm.documents import read_table
 from carestrata.llm.queries import quality_model, tokenizer_file
-from carestrata.llm.staging import stage
+from carestrata.llm.staging import stage_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +51,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet under `spark.checkpoint.dir` and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to `documents`.
+
+    Each result is written as Parquet under `spark.checkpoint.dir`, reread by the next stage, and then freed.
+    """
+
+    def output_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return stage_result(spark, lambda: last(spark, output_of(earlier), sf_dir))
+
+    return output_of(STAGES)
