@@ -62,5 +62,6 @@ def drop_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def distinct_documents_except(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """As `drop_documents`, and of rows that repeat both id and text only one stays. Texts are shuffled once."""
     key = unused_name(docs, "doc")
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
+    # Stored keys have nullable fields. With the same type here, the grouping and the join share their shuffle.
+    distinct = docs.withColumn(key, document_key().cast(key_type(docs))).dropDuplicates([key])
     return distinct.join(verdicts.select(F.col("doc").alias(key)), key, "left_anti").drop(key)

@@ -3,7 +3,7 @@ from __future__ import annotations
 from carestrata.llm import exact_dedup
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, assert_extras_kept, documents, lowered, sha256
-from tests.support import assert_rows, assert_same_rows, collect
+from tests.support import assert_rows, assert_same_rows, collect, settings_of
 
 
 def test_texts_are_equal_only_if_every_block_is_in_its_place(spark):
@@ -22,8 +22,11 @@ def test_texts_are_equal_only_if_every_block_is_in_its_place(spark):
     assert any(row["identity"] < 0 for row in found), "The mass of copies must take the path of frequent values."
 
 
-def test_one_row_of_each_group_stays_with_its_columns(spark):
+def test_one_row_of_each_group_stays_with_its_columns_after_one_more_shuffle(spark, capsys):
     rows = [(1, "Copy"), (2, "copy"), (2, "copy"), (None, "COPY"), (3, None), (4, ""), (None, "alone")]
     kept = exact_dedup.drop_exact_duplicates(documents(spark, rows))
     assert_rows(kept.select("doc_id", "text"), [(2, "copy"), (4, ""), (None, "alone")])
     assert_extras_kept(kept)
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept.explain()
+    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 2, "One for the texts and one for the verdicts."
