@@ -58,14 +58,15 @@ def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
 
 
 def _identities(docs: DataFrame, block_bytes: int) -> DataFrame:
-    items, finished = _blocks(docs, block_bytes), []
+    items, probe = (_blocks(rows, block_bytes) for rows in (docs, docs.where(_is_probed(document_key()))))
+    finished = []
     for level in range(_LEVELS):
-        named = stage(_named(items))
+        named = stage(_named(items, probe))
         whole, longer = named.where("width = 1"), named.where("width > 1")
         finished.append(project(whole, "doc", "text_sha256", identity=F.col("name") * _LEVELS + level))
         if longer.isEmpty():
             break
-        items = _pairs(longer)
+        items, probe = _pairs(longer), _pairs(longer.where(_is_probed(F.col("doc"))))
     return union_all(*finished).distinct()
 
 
@@ -96,15 +97,15 @@ def _pairs(named: DataFrame) -> DataFrame:
     )
 
 
-def _named(items: DataFrame) -> DataFrame:
+def _named(items: DataFrame, probe: DataFrame) -> DataFrame:
     """Replace each `value` by its `name`.
 
-    Copies of a frequent value would swamp its bucket. Those values are sorted apart and get negative names, which
-    are broadcast; their rows leave the value behind and scatter over all buckets.
+    Copies of a value that is frequent in the `probe` would swamp its bucket. Those values are sorted apart and get
+    negative names, which are broadcast; their rows leave the value behind and scatter over all buckets.
     """
     rank_name = F.dense_rank().over(Window.partitionBy("bucket").orderBy("value")).cast("long") * _BUCKETS
     sorted_name = rank_name + F.col("bucket")
-    counts = items.where(F.xxhash64("doc") % _PROBE_ONE_IN == 0).groupBy("value").count()
+    counts = probe.groupBy("value").count()
     total = counts.select(F.sum("count")).scalar()
     frequent = counts.where((F.col("count") > 1) & (F.col("count") * _FREQUENT_ONE_IN > total))
     frequent_names = project(frequent.withColumn("bucket", _bucket("value")), "value", frequent_name=-sorted_name)
@@ -116,5 +117,9 @@ def _named(items: DataFrame) -> DataFrame:
     return project(dealt, "doc", "position", "width", "text_sha256", name=F.coalesce("frequent_name", sorted_name))
 
 
+def _is_probed(doc: Column) -> Column:
+    return F.xxhash64(doc) % _PROBE_ONE_IN == 0
+
+
 def _bucket(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(_BUCKETS))
