@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carestrata.functions.arrays import let
 from carestrata.llm.documents import ascii_lower, distinct_documents_except, document_key, whole_text
 from carestrata.llm.staging import stage, stage_result
 from carestrata.operators.lookup import salted_lookup
@@ -73,18 +74,22 @@ def _identities(docs: DataFrame, block_bytes: int) -> DataFrame:
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """The `value` at each `position` of a text that is `width` blocks long. An empty text is one empty block."""
     texts = project(docs, doc=document_key(), content=ascii_lower(whole_text()).cast("binary"))
-    width = F.greatest(F.ceil(F.length("content") / block_bytes), F.lit(1)).cast("int")
-
-    def block(position: Column) -> Column:
-        return F.struct(
-            F.col("doc"),
-            position.alias("position"),
-            width.alias("width"),
-            F.substring("content", position * block_bytes + 1, block_bytes).alias("value"),
-            F.when(position == 0, F.sha2("content", 256)).alias("text_sha256"),
-        )
-
-    return texts.select(F.inline(F.transform(F.sequence(F.lit(0), width - 1), block)))
+
+    def blocks_of(content: Column) -> Column:
+        width = F.greatest(F.ceil(F.length(content) / block_bytes), F.lit(1)).cast("int")
+
+        def block(position: Column) -> Column:
+            return F.struct(
+                F.col("doc"),
+                position.alias("position"),
+                width.alias("width"),
+                F.substring(content, position * block_bytes + 1, block_bytes).alias("value"),
+                F.when(position == 0, F.sha2(content, 256)).alias("text_sha256"),
+            )
+
+        return F.transform(F.sequence(F.lit(0), width - 1), block)
+
+    return texts.select(F.inline(let(F.col("content"), blocks_of)))
 
 
 def _pairs(named: DataFrame) -> DataFrame:
