@@ -186,8 +186,8 @@ def nearest_span(
     """
     pad = int(padding.total_seconds())
     asked = project(rows, *keys, _at=_seconds(rows, row_time), _asked=F.lit(True)).dropna()
-    spans = spans.withColumn(end, F.coalesce(end, start))
-    bounds = project(spans, *keys, label, _start=_seconds(spans, start), _end=_seconds(spans, end)).dropna()
+    spans = spans.dropna(subset=[*keys, label, start]).withColumn(end, F.coalesce(end, start))
+    bounds = project(spans, *keys, label, _start=_seconds(spans, start), _end=_seconds(spans, end))
     edges = _cell_edges(_halves(_near_a_question(bounds, asked, keys, pad), label, pad), keys)
 
     # A row asks in its own cell of every grid, once for spans that have begun and once for those to come.
