@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carestrata.llm.documents import distinct_documents_except
 from carestrata.llm.shingles import reduced_sets
-from carestrata.llm.signature_trees import PAGE_SETS, build_pages, reaches, traverse
+from carestrata.llm.signature_trees import PAGE_SETS, build_pages, page_share, reaches, traverse
 from carestrata.llm.staging import releasing_shuffles, stage, stage_result
 from carestrata.operators.components import component_labels
 from carestrata.operators.lookup import lookup, salted_lookup
@@ -98,9 +98,8 @@ def _join(docs: DataFrame, width: int, similarity: float, page_sets: int, spanni
             *(F.first(name).alias(name) for name in ("size", "n_shared", "centrality", "rare")),
         )
     )
-    tokens = project(unsettled, "size", "shared", set="row")
-    members = stage(_tree_members(sets))
-    pages = build_pages(_with_anchors(members, tokens, threshold), tokens.drop("size"), page_sets)
+    members = stage(_tree_members(sets).join(project(unsettled, "shared", set="row"), "set"))
+    pages = build_pages(_with_anchors(members, threshold, page_sets), members.select("set", "shared"), page_sets)
     return rows, sets, traverse(pages, _neighbouring_trees(members), threshold, spanning)
 
 
@@ -112,13 +111,15 @@ def _tree_members(sets: DataFrame) -> DataFrame:
     return offers.agg(F.max("pivot")["set"].alias("tree"), F.collect_list("key").alias("keys"))
 
 
-def _with_anchors(members: DataFrame, tokens: DataFrame, threshold: Fraction) -> DataFrame:
-    """Mark the members that are similar to their tree's pivot. This orders the tree and yields no link itself."""
-    pivots = project(tokens, tree="set", pivot_size="size", pivot_shared="shared")
-    compared = lookup(members.drop("keys").join(tokens.drop("size"), "set"), pivots, ["tree"], "inner")
+def _with_anchors(members: DataFrame, threshold: Fraction, page_sets: int) -> DataFrame:
+    """In trees of several pages, mark the members that are similar to the pivot. This orders them and links none."""
+    large = members.groupBy("tree").agg(F.sum(page_share(page_sets)).alias("pages")).where("pages > 1")
+    large = stage(large.select("tree"))
+    pivots = project(members, tree="set", pivot_size="size", pivot_shared="shared").join(large, "tree")
+    compared = lookup(lookup(members, large, ["tree"], "left_semi"), pivots, ["tree"], "inner")
     overlap = F.size(F.array_intersect("shared", "pivot_shared")).cast("long")
-    anchored = reaches(overlap, F.col("size"), F.col("pivot_size"), threshold)
-    return stage(project(compared, "set", "tree", "size", "n_shared", anchored=anchored))
+    anchors = project(compared, "set", anchored=reaches(overlap, F.col("size"), F.col("pivot_size"), threshold))
+    return stage(members.select("set", "tree", "size", "n_shared").join(anchors, "set", "left").fillna(False))
 
 
 def _neighbouring_trees(members: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def build_pages(members: DataFrame, sets: DataFrame, page_sets: int = PAGE_SETS)
     first, then the anchored members, then the rest, each by size.
     """
     order = [F.col("set") != F.col("tree"), ~F.col("anchored"), "size", "set"]
-    placed = with_offset(members, order, F.greatest("n_shared", F.lit(_SET_TOKENS)), per=["tree"])
+    placed = with_offset(members, order, _weight(), per=["tree"])
     page = F.expr(f"offset div {page_sets * _SET_TOKENS}").alias("node")
     pages = placed.join(sets, "set").groupBy("tree", page).agg(
         F.min("size").alias("least"),
@@ -63,13 +63,22 @@ def build_pages(members: DataFrame, sets: DataFrame, page_sets: int = PAGE_SETS)
     return stage(pages.withColumn("signature", signature).select(*pages.columns, "signature.*"))
 
 
+def page_share(page_sets: int = PAGE_SETS) -> Column:
+    """How much of a page a set of `n_shared` tokens fills."""
+    return _weight() / (page_sets * _SET_TOKENS)
+
+
+def _weight() -> Column:
+    return F.greatest("n_shared", F.lit(_SET_TOKENS))
+
+
 def traverse(pages: DataFrame, roots: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
     """The similar sets within each tree and across the given `left_tree` and `right_tree`: `left`, `right`, `overlap`.
 
     With `spanning`, the result only has the same connected components as all links, and no overlaps. Anchored sets
     of one tree meet through its pivot, so they need not meet each other, and a mass of near copies takes linear time.
     """
-    pairs = stage(_page_pairs(pages, roots, threshold, spanning))
+    pairs = stage(page_pairs(pages, roots, threshold, spanning))
     left_sets, right_sets = (project(pages, "tree", "node", **{side: "sets"}) for side in ("left", "right"))
     spread = pairs.columns
     halves = stage(salted_lookup(pairs, left_sets, {"tree": "left_tree", "node": "left_node"}, "inner", spread))
@@ -103,7 +112,7 @@ def _may_link(
     )
 
 
-def _page_pairs(pages: DataFrame, roots: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
+def page_pairs(pages: DataFrame, roots: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
     """Descend from pairs of roots to the pairs of different pages that may hold a link."""
     levels = [pages.drop("sets")]
     last_page = pages.agg(F.max("node")).first()[0] or 0
