@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 
 LISTING = "name string, modified timestamp_ntz"
 
-_BATCH_CHARACTERS = 8 << 20
+_BATCH_SIZE = 8 << 20
 _BATCH_ROWS = 10_000
 
 # How a document begins in each Unicode encoding: with a byte-order mark or, in UTF-16, with a bare "<".
@@ -64,7 +64,7 @@ def list_files(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> D
     is_directory, levels = F.col("name").endswith("/"), []
     directories = spark.range(1, numPartitions=1).select(F.lit("").alias("name"))
     while not directories.isEmpty():
-        levels.append(stage(_for_each(directories, folder, entries, LISTING)))
+        levels.append(stage(visit_files(directories, folder, entries, LISTING)))
         directories = levels[-1].where(is_directory)
     return union_all(*levels).where(~is_directory)
 
@@ -73,22 +73,22 @@ def read_texts(listing: DataFrame, folder: str, decode: Callable[[bytes], str])
     """A listing, which may be a stream, with each file's `text`. That is null if the file is gone or forbidden."""
 
     def text(store: fs.FileSystem, root: str, file: dict) -> Iterator[tuple]:
-        stream = _open(store, f"{root}/{file['name']}")
+        stream = open_file(store, f"{root}/{file['name']}")
         with stream or io.BytesIO() as opened:
             yield file["name"], file["modified"], decode(opened.read()) if stream else None
 
-    return _for_each(listing, folder, text, f"{LISTING}, text string")
+    return visit_files(listing, folder, text, f"{LISTING}, text string")
 
 
 def read_lines(listing: DataFrame, folder: str) -> DataFrame:
     """The `name`, `number` from 1 and `line` of every line of UTF-8 files. One task reads a file, a line at a time."""
 
     def lines(store: fs.FileSystem, root: str, file: dict) -> Iterator[tuple]:
-        with io.TextIOWrapper(_open(store, f"{root}/{file['name']}") or io.BytesIO(), "utf-8-sig", "replace") as text:
+        with io.TextIOWrapper(open_file(store, f"{root}/{file['name']}") or io.BytesIO(), "utf-8-sig", "replace") as text:
             for number, line in enumerate(text, 1):
                 yield file["name"], number, line.removesuffix("\n")
 
-    return _for_each(listing, folder, lines, "name string, number long, line string")
+    return visit_files(listing, folder, lines, "name string, number long, line string")
 
 
 def decode_utf8(content: bytes) -> str:
@@ -115,7 +115,8 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe="/:@"))
 
 
-def _open(store: fs.FileSystem, path: str) -> pa.NativeFile | None:
+def open_file(store: fs.FileSystem, path: str) -> pa.NativeFile | None:
+    """A stream of the file's bytes as stored, or None if it is gone or forbidden."""
     try:
         return store.open_input_stream(path, compression=None)
     except (FileNotFoundError, PermissionError) as error:
@@ -123,7 +124,7 @@ def _open(store: fs.FileSystem, path: str) -> pa.NativeFile | None:
         return None
 
 
-def _for_each(entries: DataFrame, folder: str, visit: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:
+def visit_files(entries: DataFrame, folder: str, visit: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:
     """The rows that `visit(file system, root, entry)` yields, with the entries dealt out over the cluster."""
     spark, schema = entries.sparkSession, StructType.fromDDL(ddl)
     uri, row_type = Location(spark, folder).uri(), pa.struct(to_arrow_schema(schema))
@@ -132,8 +133,8 @@ def _for_each(entries: DataFrame, folder: str, visit: Callable[..., Iterable[tup
         (store, root), rows, size = file_system(uri), [], 0
         for row in (row for batch in batches for entry in batch.to_pylist() for row in visit(store, root, entry)):
             rows.append(row)
-            size += sum(len(value) for value in row if isinstance(value, str))
-            if size >= _BATCH_CHARACTERS or len(rows) == _BATCH_ROWS:
+            size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
+            if size >= _BATCH_SIZE or len(rows) == _BATCH_ROWS:
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
                 rows, size = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
