@@ -1,29 +1,23 @@
 """Web archives (WARC, ISO 28500), and the metadata and plain-text records that are derived from their responses.
 
 A table of records has one whole record per row, as the binary column `record`. Records are taken apart, checked and
-put together with Spark expressions; only reading a page's payload is Python. Nothing is shuffled.
+put together with Spark expressions; only reading a page's payload is Python. Nothing is shuffled. `archives` reads
+such tables from files and writes them back.
 """
 
 from __future__ import annotations
 
-import gzip
-import io
-import re
-import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.text import classify, empty_to_null, or_empty
-from carestrata.llm.batches import BATCH_BYTES
 from carestrata.llm.web_pages import PAGE_SCHEMA, read_pages
 from carestrata.operators.shape import project
 
 _CRLF = "\r\n"
 _BLANK_LINE = "\r\n\r\n"
-_CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
 # The digits that `conv` writes in base 32, and those of RFC 4648 that digests use.
 _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -138,23 +132,6 @@ def with_digest(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(f"{column}_sha1", F.sha1(column)).withColumn(f"{column}_digest", digest)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """`file` and `record` for every record of the plain or gzipped archives under `path`, each file under 2 GB.
-
-    Stray bytes between records come as a row of their own, and a file whose compression is broken ends with a null
-    record, so that `derive_records` reports both.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return files.select("path", "content").mapInArrow(_split_archives, "file string, record binary")
-
-
-def write_archives(records: DataFrame, path: str) -> None:
-    """Write each partition as one gzipped archive under `path`, which must be new."""
-    # The text writer passes bytes on unchanged, and restores the last line end of each record.
-    unended = F.substring("record", 1, F.length("record") - len(_CRLF)).cast("string")
-    records.dropna(subset=["record"]).select(unended).write.text(path, compression="gzip", lineSep=_CRLF)
-
-
 def _responses(records: DataFrame) -> DataFrame:
     """Responses taken apart, and unreadable records with a null `type`."""
     parts = _split_head(project(records, message=F.col("record").cast("binary")), "message", "head", "rest")
@@ -206,47 +183,3 @@ def _differs(header: str, column: str) -> Column:
     stated = F.upper(_field("head", f"WARC-{header}-Digest"))
     computed = F.upper(f"{column}_digest"), F.upper(F.concat(F.lit("sha1:"), f"{column}_sha1"))
     return stated.startswith("SHA1:") & ~stated.isin(*computed)
-
-
-def _split_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rows(path: pa.Scalar, records: list) -> pa.RecordBatch:
-        return pa.record_batch({"file": pa.repeat(path, len(records)), "record": pa.array(records, pa.binary())})
-
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            records, size = [], 0
-            for record in _split_archive(content.as_buffer()):
-                records.append(record)
-                if (size := size + len(record or b"")) >= BATCH_BYTES:
-                    yield rows(path, records)
-                    records, size = [], 0
-            yield rows(path, records)
-
-
-def _split_archive(content: pa.Buffer) -> Iterator[bytes | None]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    if stream.peek(2).startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    lines: list[bytes] = []
-    try:
-        while line := stream.readline():
-            if line.startswith(b"WARC/") and lines:
-                yield b"".join(lines)
-                lines = []
-            if lines or line.strip():
-                lines.append(line)
-            if lines and not line.strip():
-                head, lines = b"".join(lines), []
-                length = head.startswith(b"WARC/") and _CONTENT_LENGTH.search(head)
-                yield b"".join([head, *_pieces(stream, int(length[1]) + len(_BLANK_LINE) if length else 0)])
-    except (EOFError, OSError, zlib.error):
-        yield None
-    if lines:
-        yield b"".join(lines)
-
-
-def _pieces(stream: io.BufferedIOBase, length: int) -> Iterator[bytes]:
-    """The next `length` bytes, or all that are left, without reserving memory for a length that is wrong."""
-    while piece := stream.read(min(length, BATCH_BYTES)):
-        length -= len(piece)
-        yield piece
