@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.llm.documents import ascii_lower, unused_name
+from carestrata.llm.staging import stage
+from carestrata.operators.lookup import salted_lookup
+from carestrata.operators.shape import project
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -64,7 +67,7 @@ VOCABULARY = Vocabulary(STRICT_TERMS, SOFT_TERMS)
 
 
 def judge_urls(
-    pages: DataFrame, rules: Mapping[str, str] | None = None, vocabulary: Vocabulary = VOCABULARY
+    pages: DataFrame, rules: Mapping[str, str] | DataFrame | None = None, vocabulary: Vocabulary = VOCABULARY
 ) -> DataFrame:
     """Add or replace `host`, `path`, `rule`, `strict_terms`, `soft_terms` and `verdict` on every row, from its `url`.
 
@@ -72,11 +75,13 @@ def judge_urls(
     subdomains if the path starts with its own. The longest rule wins, and of equally long ones that with the longer
     host. Without a rule the vocabulary decides, on the whole URL, percent-decoded and lower-cased.
 
+    A mapping becomes one expression and needs no shuffle, which suits a list kept by hand. Give a published list of
+    any size as a table of `rule` and `verdict` instead, which is joined. Its rows with a null are ignored, and a rule
+    that it both allows and blocks is blocked. A malformed rule is refused in either form.
+
     A URL without `://` has an empty host and path. One that is null or empty has no terms either, and is allowed.
-    URLs of any length are judged one by one with no shuffle, so a hot host costs nothing. Repeated rows and other
-    columns stay, and an empty table gives no rows.
+    URLs of any length are read whole. Repeated rows and other columns stay, and an empty table gives no rows.
     """
-    verdicts = _checked(rules or {})
     url = F.make_valid_utf8(F.coalesce(F.col("url").cast("string"), F.lit("")))
 
     @F.arrow_udf("strict array<string>, soft array<string>, weight double")
@@ -88,13 +93,52 @@ def judge_urls(
     name = unused_name(pages, "hits")
     hits = F.col(name)
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    parsed = pages.withColumns({"host": ascii_lower(host), "path": path, name: find_terms(url)})
+    parsed = pages.withColumns({"host": ascii_lower(host), "path": path})
+    ruled = _with_joined_rule(parsed, rules) if isinstance(rules, DataFrame) else _with_rule(parsed, rules or {})
     several_soft = (F.size(hits["soft"]) > 1) & (hits["weight"] >= vocabulary.soft_limit)
-    by_terms = (F.size(hits["strict"]) > 0) | several_soft
-    by_rule = F.col("rule").isin([rule for rule, verdict in verdicts.items() if verdict == BLOCK])
-    blocked = F.when(F.isnull("rule"), by_terms).otherwise(by_rule)
-    found = {"rule": _longest_rule(verdicts), "strict_terms": hits["strict"], "soft_terms": hits["soft"]}
-    return parsed.withColumns(found).withColumn("verdict", F.when(blocked, BLOCK).otherwise(ALLOW)).drop(name)
+    by_terms = F.when((F.size(hits["strict"]) > 0) | several_soft, BLOCK).otherwise(ALLOW)
+    found = {"strict_terms": hits["strict"], "soft_terms": hits["soft"], "verdict": F.coalesce("verdict", by_terms)}
+    return ruled.withColumn(name, find_terms(url)).withColumns(found).drop(name)
+
+
+def _with_rule(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Add the best `rule` for each `host` and `path`, and its `verdict`; both are null where no rule fits."""
+    verdicts = _checked(rules)
+    blocks = F.col("rule").isin([rule for rule, verdict in verdicts.items() if verdict == BLOCK])
+    verdict = F.when(blocks, BLOCK).when(F.isnotnull("rule"), ALLOW)
+    return pages.withColumn("rule", _longest_rule(verdicts)).withColumn("verdict", verdict)
+
+
+def _with_joined_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """As `_with_rule`, by equi-joins.
+
+    Each distinct place asks its parent domains which lengths their rules have, and looks itself up cut to each of
+    those. So it meets at most one rule per length, however many rules a domain has.
+    """
+    listed = _checked_table(rules)
+    lengths = stage(project(listed, domain=F.substring_index("rule", "/", 1), length=F.length("rule")).distinct())
+    most_labels = lengths.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    parents = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1))))
+    places = stage(pages.select("host", "path").distinct()).withColumn("domain", F.explode(parents))
+
+    asked = salted_lookup(places, lengths, ["domain"], "inner", spread_by=["host", "path"])
+    whole = F.concat("domain", "path")
+    cut = asked.where(F.length(whole) >= F.col("length")).withColumn("rule", F.left(whole, "length"))
+    fitting = salted_lookup(stage(cut), listed, ["rule"], "inner", spread_by=["host", "path"])
+    longest = F.max(F.struct("length", F.length("domain"), "rule", "verdict"))
+    best = fitting.groupBy("host", "path").agg(*(longest[name].alias(name) for name in ("rule", "verdict")))
+    return salted_lookup(pages.drop("rule", "verdict"), stage(best), ["host", "path"])
+
+
+def _checked_table(rules: DataFrame) -> DataFrame:
+    """One row per `rule`, with its host lower-cased, and its `verdict`."""
+    given = rules.select("rule", "verdict").dropna()
+    if malformed := given.where(~F.col("rule").rlike(r"\A[^/]+/") | ~F.col("verdict").isin(ALLOW, BLOCK)).first():
+        raise _refusal(*malformed)
+    host = F.substring_index("rule", "/", 1)
+    rule = F.concat(ascii_lower(host), F.substr("rule", F.length(host) + 1)).alias("rule")
+    verdict = F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW)
+    return stage(given.groupBy(rule).agg(verdict.alias("verdict")))
 
 
 def _checked(rules: Mapping[str, str]) -> dict[str, str]:
@@ -102,11 +146,15 @@ def _checked(rules: Mapping[str, str]) -> dict[str, str]:
     for rule, verdict in rules.items():
         host, slash, path = rule.partition("/")
         if not host or not slash or verdict not in (ALLOW, BLOCK):
-            raise ValueError(f"Not a host and path with allow or block: {rule!r}: {verdict!r}")
-        checked[f"{host.lower()}/{path}"] = verdict
+            raise _refusal(rule, verdict)
+        checked[f"{host.encode().lower().decode()}/{path}"] = verdict
     return checked
 
 
+def _refusal(rule: str, verdict: str) -> ValueError:
+    return ValueError(f"Not a host and path with allow or block: {rule!r}: {verdict!r}")
+
+
 def _longest_rule(rules: Mapping[str, str]) -> Column:
     def if_fitting(rule: str) -> Column:
         host, slash, path = rule.partition("/")

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 
 from carestrata.llm.queries import URL_RULES
 from carestrata.llm.url_filter import Vocabulary, judge_urls
 from tests.llm.corpora import assert_extras_kept, documents
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 # Made-up URLs, with host, path, rule and verdict.
 RULED = [
@@ -40,20 +42,61 @@ def pages(spark, urls):
     return documents(spark, [(None, url) for url in urls]).withColumnRenamed("text", "url")
 
 
-def test_the_longest_fitting_rule_decides(spark):
-    judged = judge_urls(pages(spark, [url for url, *_ in RULED]), URL_RULES)
+def rule_table(spark, rows):
+    return frame(spark, "rule string, verdict string", rows)
+
+
+@pytest.fixture(params=["mapping", "table"])
+def as_rules(request, spark):
+    return dict if request.param == "mapping" else lambda rules: rule_table(spark, rules.items())
+
+
+def test_the_longest_fitting_rule_decides(spark, as_rules):
+    judged = judge_urls(pages(spark, [url for url, *_ in RULED]), as_rules(URL_RULES))
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), RULED)
     assert_extras_kept(judged)
 
 
+def test_nested_and_equally_long_rules_equal_brute_force(spark, as_rules):
+    hosts = [".".join(labels) for depth in (1, 2, 3) for labels in product("aÉ", repeat=depth)]
+    paths = ["/" + "".join(letters) for depth in (0, 1, 2) for letters in product("a/", repeat=depth)]
+    listed = list(product(hosts, paths))[::3]
+    rules = {host + path: ("allow", "block")[n % 2] for n, (host, path) in enumerate(listed)}
+
+    def best(host, path):
+        fitting = [(h, p) for h, p in listed if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        return "".join(max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=())) or None
+
+    places = product([*hosts, "a." * 50_000 + "a", ""], [*paths, "", "/aa/a"])
+    expected = [(f"x://{h}{p}", rule := best(h, p), rules.get(rule, "allow")) for h, p in places]
+    judged = judge_urls(pages(spark, [url for url, *_ in expected]), as_rules(rules))
+    assert_rows(judged.select("url", "rule", "verdict"), expected)
+
+
+def test_a_large_table_may_have_nulls_repeats_conflicts_and_one_crowded_domain(spark):
+    many = spark.range(200_000).selectExpr(
+        "format_string(IF(id % 2 = 0, 'site%d.example/', 'example.org/user/%d/'), id) AS rule", "'block' AS verdict"
+    )
+    odd = [(None, "block"), ("example/", None), ("SITE2.example/", "allow"), ("site4.example/", "block")]
+    expected = [
+        *[("http://www.site2.example/x", "site2.example/", "block")] * 500,
+        ("http://site4.example/", "site4.example/", "block"),
+        ("http://site3.example/", None, "allow"),
+        ("http://example.org/user/199999/a", "example.org/user/199999/", "block"),
+        ("http://example.org/user/19999", None, "allow"),
+    ]
+    judged = judge_urls(pages(spark, [url for url, *_ in expected]), many.union(rule_table(spark, odd)))
+    assert_rows(judged.select("url", "rule", "verdict"), expected)
+
+
 def test_one_strict_or_several_soft_whole_terms_reject(spark):
     expected = [(f"https://example.org/{path}", *found) for path, *found in WORDED]
     judged = judge_urls(pages(spark, [url for url, *_ in expected]))
     assert_rows(judged.select("url", "strict_terms", "soft_terms", "verdict"), expected)
 
 
-def test_an_empty_vocabulary_allows_all_and_a_malformed_rule_is_refused(spark):
+def test_an_empty_vocabulary_allows_all_and_a_malformed_rule_is_refused(spark, as_rules):
     urls = pages(spark, ["http://example.org/warez"])
-    assert_rows(judge_urls(urls, vocabulary=Vocabulary((), {})).select("verdict"), [("allow",)])
+    assert_rows(judge_urls(urls, as_rules({}), Vocabulary((), {})).select("verdict"), [("allow",)])
     with pytest.raises(ValueError, match="example.org"):
-        judge_urls(urls, {"example.org": "block"})
+        judge_urls(urls, as_rules({"example.org": "block"}))
