@@ -202,6 +202,48 @@ def accountable_flags(flags: DataFrame, silver: Silver) -> DataFrame:
     return lookup(flags, latest, _ENCOUNTER_KEY)
 
 
+def encounters_affected(changed: Silver, current: Silver) -> DataFrame:
+    """The `mpi_id` and `encounter_id`, with repeats, whose flags may differ after rows were added or withdrawn.
+
+    Those are the changed encounters and notifications themselves, the discharges shortly before a changed admission,
+    and the notifications to which a changed contact is, or was, the first. All other flags of a patient stand.
+    """
+    discharged = _around(current.encounters, "discharge_ts", changed.encounters, "admit_ts", step=-1)
+    known = _of_patients(current.contacts, changed.contacts)
+    contacts = union_all(known, changed.contacts.withColumn("is_changed", F.lit(True)))
+    kinds = {"first": F.lit(True), "first_changed": F.col("is_changed")}
+    notified = _of_patients(current.notifications.select(*_ENCOUNTER_KEY, "notif_ts"), changed.contacts)
+    linked = next_event_times(notified, contacts, ["mpi_id"], "notif_ts", "contact_ts", kinds, inclusive=True)
+    affected = changed.encounters, changed.notifications, discharged, linked.where("first = first_changed")
+    return union_all(*(rows.select(*_ENCOUNTER_KEY) for rows in affected))
+
+
+def evidence_for(notifications: DataFrame, current: Silver) -> Silver:
+    """Some stored notifications, with just the rows that their flags depend on.
+
+    Those are the records of their encounters, the admissions shortly after these, and their patients' contacts. An
+    encounter record may come twice, which changes no flag.
+    """
+    notified = notifications.select(*_ENCOUNTER_KEY).distinct()
+    own = stage(lookup(current.encounters, notified, _ENCOUNTER_KEY, "left_semi"))
+    admitted = stage(_around(current.encounters, "admit_ts", own, "discharge_ts", step=1))
+    return Silver(own.union(admitted), notifications, _of_patients(current.contacts, notifications))
+
+
+def _of_patients(rows: DataFrame, named: DataFrame) -> DataFrame:
+    return lookup(rows, named.select("mpi_id").distinct(), ["mpi_id"], "left_semi")
+
+
+def _around(rows: DataFrame, time: str, marks: DataFrame, mark_time: str, step: int) -> DataFrame:
+    """The rows in the period of a mark of their patient, or one `step` from it.
+
+    Periods are so long that an early readmission lies in that of its discharge or in the next.
+    """
+    period, marked = (F.floor(utc_hour(name) / (WINDOW_HOURS + 1)) for name in (time, mark_time))
+    wanted = project(marks, "mpi_id", period=F.explode(F.array(marked, marked + step))).distinct()
+    return lookup(rows, wanted, {"mpi_id": "mpi_id", "period": period}, "left_semi")
+
+
 def followup_monthly(accountable: DataFrame) -> DataFrame:
     """The measure by month, provider, facility and payer. Early readmits are not eligible for follow-up."""
     return monthly_shares(monthly_counts(accountable))
@@ -231,10 +273,6 @@ def recent_worklist(silver: Silver, run_time: datetime, days: int = 30) -> DataF
     """
     since = as_utc(wall_clock_literal(run_time - timedelta(days=days)))
     recent = stage(silver.notifications.where(F.col("notif_ts") >= since))
-
-    def of_notified(rows: DataFrame) -> DataFrame:
-        return lookup(rows, recent.select("mpi_id").distinct(), ["mpi_id"], "left_semi")
-
-    encounters, contacts = stage_all(of_notified(silver.encounters), of_notified(silver.contacts))
+    encounters, contacts = stage_all(_of_patients(silver.encounters, recent), _of_patients(silver.contacts, recent))
     flags = flags_from_silver(Silver(encounters, recent, contacts))
     return flags.orderBy(F.desc("notif_ts"), *map(F.asc_nulls_last, _ENCOUNTER_KEY))

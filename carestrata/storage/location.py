@@ -46,6 +46,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
+    def has_matches(self) -> bool:
+        """Whether anything fits this path, taken as a glob pattern as Spark's readers take it."""
+        return bool(self._file_system.globStatus(self._hadoop_path))
+
     def touch(self) -> None:
         """Create an empty marker file. Having no content, it is either there or not, never half written."""
         self._file_system.create(self._hadoop_path, True).close()

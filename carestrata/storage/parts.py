@@ -7,6 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.storage.location import Location
 from carestrata.storage.warehouse import BATCH, PART, Warehouse
 
 # The partition columns of a log.
@@ -33,6 +34,13 @@ class PartedTable:
         self.finish()
         return self._read(self.name, [""] if partitions is None else partitions)
 
+    def read_parts(self, parts: Collection[int]) -> DataFrame:
+        """The rows of some parts in all batches of a log. Unlike a filter, this lists no file of any other part."""
+        self.finish()
+        root = self._warehouse.root / self.name
+        pattern = root / f"{BATCH}=*/{PART}={{{','.join(map(str, parts))}}}"
+        return self._read_folders(root, [pattern] if parts and pattern.has_matches() else [])
+
     def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make `rows`, which may be computed from the table, the contents of the given partitions.
 
@@ -56,6 +64,8 @@ class PartedTable:
 
     def _read(self, table: str, partitions: Collection[str]) -> DataFrame:
         root = self._warehouse.root / table
-        folders = [(root / partition).path for partition in partitions if (root / partition).exists()]
+        return self._read_folders(root, [root / partition for partition in partitions if (root / partition).exists()])
+
+    def _read_folders(self, root: Location, folders: Sequence[Location]) -> DataFrame:
         reader = self._warehouse.spark.read.schema(self._no_rows.schema).option("basePath", root.path)
-        return reader.parquet(*folders) if folders else self._no_rows
+        return reader.parquet(*(folder.path for folder in folders)) if folders else self._no_rows

@@ -40,16 +40,23 @@ class EventStream(SilverStream):
 
 
 class FollowupStream(EventStream):
-    """Also keeps `followup_flags` and `followup_monthly` current, recomputing only the patients of each batch."""
+    """Also keeps `followup_flags` and `followup_monthly` current, recomputing only what a batch can change.
+
+    That is single encounters rather than whole patients, since a placeholder patient is named in nearly every batch.
+    """
 
     name = "stream_followup"
 
     def refresh_gold(self, batch: SilverBatch, sources: Sources) -> None:
-        patients = batch.affecting(*followup.SILVER_TABLES)
-        silver = followup.Silver(*patients.read(*followup.SILVER_TABLES))
+        affected = batch.affecting(*followup.SILVER_TABLES)
+        silver = followup.Silver(*map(affected.scan, followup.SILVER_TABLES))
+        if batch.number > 0:
+            changed = followup.Silver(*(batch.changes[table].rows() for table in followup.SILVER_TABLES))
+            affected = affected.narrowed_to(followup.encounters_affected(changed, silver))
+            silver = followup.evidence_for(stage(affected.among(silver.notifications)), silver)
         flags = followup.accountable_flags(followup.flags_from_silver(silver), silver)
-        counts = followup.monthly_counts(patients.replace_in("followup_flags", flags), PART)
-        patients.rewrite_parts("followup_counts", counts)
+        counts = followup.monthly_counts(affected.replace_in("followup_flags", flags), PART)
+        affected.rewrite_parts("followup_counts", counts)
         self.warehouse.publish("followup_monthly", followup.monthly_shares(self.gold("followup_counts")))
 
 

@@ -39,6 +39,9 @@ class Change:
     added: DataFrame
     withdrawn: DataFrame
 
+    def rows(self) -> DataFrame:
+        return union_all(self.added.drop(*LOG_LEVELS), self.withdrawn.drop(*LOG_LEVELS))
+
 
 @dataclass(frozen=True)
 class SilverBatch:
@@ -55,7 +58,7 @@ class SilverBatch:
         key = changes[0].key
         if self.number == 0:
             return AffectedKeys(self, key, None)
-        changed = [*also, *(rows for change in changes for rows in (change.added, change.withdrawn))]
+        changed = [*also, *(change.rows() for change in changes)]
         return AffectedKeys(self, key, stage(union_all(*(rows.select(*key) for rows in changed)).distinct()))
 
     def derive(
@@ -93,17 +96,26 @@ class AffectedKeys:
         parts = with_part(self._values, self._key, self._batch.parts).select(PART).distinct()
         return [row[PART] for row in parts.collect()]
 
+    def narrowed_to(self, values: DataFrame) -> AffectedKeys:
+        """Finer keys, such as some encounters of the affected patients. Their columns must include this key's."""
+        return AffectedKeys(self._batch, self._key, stage(values.distinct()))
+
     def among(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` that have an affected key."""
-        return rows if self._values is None else lookup(rows, self._values, self._key, "left_semi", nulls_match=True)
+        if self._values is None:
+            return rows
+        return lookup(rows, self._values, self._values.columns, "left_semi", nulls_match=True)
+
+    def scan(self, table: str) -> DataFrame:
+        """The parts of a silver table that hold the affected keys, with the rows of other keys that lie there too."""
+        change = self._batch.changes[table]
+        rows = change.added if self._values is None else change.table.read_parts(self._parts)
+        return rows.drop(*LOG_LEVELS)
 
     def read(self, *tables: str) -> list[DataFrame]:
         """All rows of the affected keys in each of the silver tables, ready to be read more than once."""
-        changes = [self._batch.changes[table] for table in tables]
-        if self._values is None:
-            return [change.added.drop(*LOG_LEVELS) for change in changes]
-        pruned = (change.table.read().where(F.col(PART).isin(self._parts)) for change in changes)
-        return stage_all(*(self.among(rows).drop(*LOG_LEVELS) for rows in pruned))
+        found = [self.among(self.scan(table)) for table in tables]
+        return found if self._values is None else stage_all(*found)
 
     def replace_in(self, table: str, recomputed: DataFrame) -> DataFrame:
         """Replace the affected keys' rows in a gold table, and return all rows of the parts that were rewritten."""
