@@ -23,7 +23,8 @@ from carestrata.llm.staging import releasing_shuffles, stage
 from carestrata.operators.lookup import salted_lookup
 from carestrata.operators.shape import project
 from carestrata.session import shuffle_partitions
-from carestrata.storage.scratch import scratch_warehouse
+from carestrata.storage.location import Location
+from carestrata.storage.scratch import scratch_scope, scratch_warehouse
 from carestrata.storage.warehouse import Warehouse
 
 MIN_LENGTH = 20
@@ -66,13 +67,13 @@ class LineIndex:
             raise ValueError(f"Batch {self.batch_count()} has to come before batch {batch}.")
         holders = lines.select("line_hash", "doc.doc_id").distinct().groupBy("line_hash")
         counted = holders.agg(F.count("*").alias("documents"), F.max("doc_id").cast("long").alias("owner"))
-        counted = self._write(counted, f"counted_{batch}")
-        new = self.unseen(counted.select("line_hash", "owner"))
-        own = counted.drop("owner").join(new.hint("merge"), "line_hash", "left")
-
         target = self._runs_after(batch + 1)[-1]
         compacted = [self._read(run) for run in self.runs() if run.start in target]
-        self._write(_merged(*compacted, own), _run_name(target))
+        with scratch_scope(self._spark):
+            counted = self._write(counted, scratch_warehouse(self._spark).root)
+            new = self.unseen(counted.select("line_hash", "owner"))
+            own = counted.drop("owner").join(new.hint("merge"), "line_hash", "left")
+            self._write(_merged(*compacted, own), self._root / _run_name(target))
         (self._root / "_batches" / str(batch)).touch()
 
     def unseen(self, lines: DataFrame) -> DataFrame:
@@ -95,11 +96,11 @@ class LineIndex:
             size *= self._fan_in
         return runs
 
-    def _write(self, entries: DataFrame, name: str) -> DataFrame:
+    def _write(self, entries: DataFrame, folder: Location) -> DataFrame:
         writer = entries.repartition(self._buckets, "line_hash").write.format("parquet").mode("overwrite")
         with self._catalog_entry() as table, releasing_shuffles(self._spark):
             bucketed = writer.bucketBy(self._buckets, "line_hash").sortBy("line_hash")
-            bucketed.saveAsTable(table, path=(self._root / name).uri())
+            bucketed.saveAsTable(table, path=folder.uri())
             return self._spark.table(table)
 
     def _read(self, run: range) -> DataFrame:
