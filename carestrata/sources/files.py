@@ -84,7 +84,8 @@ def read_lines(listing: DataFrame, folder: str) -> DataFrame:
     """The `name`, `number` from 1 and `line` of every line of UTF-8 files. One task reads a file, a line at a time."""
 
     def lines(store: fs.FileSystem, root: str, file: dict) -> Iterator[tuple]:
-        with io.TextIOWrapper(open_file(store, f"{root}/{file['name']}") or io.BytesIO(), "utf-8-sig", "replace") as text:
+        stream = open_file(store, f"{root}/{file['name']}")
+        with io.TextIOWrapper(stream or io.BytesIO(), "utf-8-sig", "replace") as text:
             for number, line in enumerate(text, 1):
                 yield file["name"], number, line.removesuffix("\n")
 
