@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.llm import (
+    alignment,
     bpe,
     decontamination,
     exact_dedup,
@@ -19,6 +20,7 @@ from carestrata.llm import (
     line_dedup,
     quality,
     sharding,
+    simhash,
     url_filter,
 )
 from carestrata.llm.documents import is_held_out, read_table, whole_text
@@ -26,6 +28,7 @@ from carestrata.operators.shape import project
 
 SHARDS = 8
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 URL_RULES = {
     "com/": "allow",
     "example.com/en/": "block",
@@ -35,9 +38,9 @@ URL_RULES = {
 }
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The vocabulary in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(folder: str | None = None, name: str = TOKENIZER) -> str:
+    """A vocabulary in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
@@ -127,3 +130,17 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many of its lines are boilerplate, with a digest of the text that is left."""
     cleaned = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return project(cleaned, "doc_id", "n_lines", "n_dropped", kept_sha256=F.sha2("text", 256))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how two tokenizers line up on it, and how usual its token pairs are in the corpus."""
+    files = (tokenizer_file(name=name) for name in ALIGNED_TOKENIZERS)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    index = alignment.index_alignments(read_table(spark, data_dir, "documents"), *files, groups=digest)
+    return index.scores().withColumnRenamed("groups", "groups_sha256")
+
+
+def fingerprint_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of four-word shingles, and its group, where fingerprints link within four bits."""
+    groups = simhash.find_simhash_duplicates(read_table(spark, data_dir, "documents"), width=4, max_distance=4)
+    return project(groups, "doc_id", fingerprint=simhash.as_hex("fingerprint"), component_id="component_id")

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from functools import cache
+from itertools import accumulate, combinations
 
-from tests.llm.corpora import lowered
+import xxhash
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+
+from carestrata.llm.queries import ALIGNED_TOKENIZERS, tokenizer_file
+from tests.llm.corpora import lowered, sha256
 
 
 def _largest(ids):
@@ -35,16 +42,21 @@ def similar_rows(sets, threshold):
     return {pair: similarity for pair, similarity in found.items() if similarity >= least}
 
 
-def components(rows, width, threshold):
-    """Id, set size and least reachable id of each row."""
-    sets = [shingles(text, width) for _, text in rows]
-    groups = [{n} for n in range(len(rows))]
-    for i, j in similar_rows(sets, threshold):
+def least_reachable(ids, links):
+    """For each row, the least id that links between row numbers lead to."""
+    groups = [{n} for n in range(len(ids))]
+    for i, j in links:
         if groups[i] is not groups[j]:
             both = groups[i] | groups[j]
             for n in both:
                 groups[n] = both
-    least = [min((rows[n][0] for n in group if rows[n][0] is not None), default=None) for group in groups]
+    return [min((ids[n] for n in group if ids[n] is not None), default=None) for group in groups]
+
+
+def components(rows, width, threshold):
+    """Id, set size and least reachable id of each row."""
+    sets = [shingles(text, width) for _, text in rows]
+    least = least_reachable([doc_id for doc_id, _ in rows], similar_rows(sets, threshold))
     return [(row[0], len(own), component) for row, own, component in zip(rows, sets, least)]
 
 
@@ -86,3 +98,101 @@ def cleaned_lines(rows, min_length=20, min_documents=3):
         lines = (text or "").split("\n")
         kept = [line for line in lines if owners.get(key(line), doc_id) == doc_id]
         yield doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)
+
+
+def simhash(text, width):
+    words = re.findall(r"[^\x20\x09-\x0D]+", lowered(text))
+    runs = [" ".join(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))]
+    hashes = [f"{xxhash.xxh64_intdigest(run.encode(), 42):064b}" for run in runs]
+    return sum((2 * column.count("1") > len(hashes)) << 63 - place for place, column in enumerate(zip(*hashes)))
+
+
+def close_pairs(fingerprints, radius):
+    pairs = combinations(enumerate(fingerprints), 2)
+    return [(i, j) for (i, one), (j, other) in pairs if ((one ^ other) % 2**64).bit_count() <= radius]
+
+
+def simhash_components(rows, width, radius):
+    """Id, fingerprint in hex and least reachable id of each row."""
+    ids, fingerprints = [doc_id for doc_id, _ in rows], [simhash(text, width) for _, text in rows]
+    least = least_reachable(ids, close_pairs(fingerprints, radius))
+    return list(zip(ids, (f"{bits:016x}" for bits in fingerprints), least))
+
+
+def merkle_leaf(row):
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+
+def merkle_tree(nodes, arity):
+    """The top of a tree, and for each of its lowest nodes the siblings before and after it on every level."""
+    proofs, span = [[] for _ in nodes], 1
+    while len(nodes) > 1:
+        runs = [nodes[start : start + arity] for start in range(0, len(nodes), arity)]
+        for number, proof in enumerate(proofs):
+            run, slot = divmod(number // span, arity)
+            proof.append(("".join(runs[run][:slot]), "".join(runs[run][slot + 1 :])))
+        nodes, span = [sha256("".join(run)) for run in runs], span * arity
+    return nodes[0], proofs
+
+
+def merkle_entries(rows, arity=16):
+    """Row, leaf, subroot, root and proof of each row, which begins with its id and its source."""
+    groups = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row[0] is not None, row[0], merkle_leaf(row))):
+        groups[row[1]].append(row)
+    sources = sorted(groups, key=lambda source: (source is not None, (source or "").encode()))
+    trees = [merkle_tree(list(map(merkle_leaf, groups[source])), arity) for source in sources]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], arity)
+    for source, (subroot, proofs), upper in zip(sources, trees, upper_proofs):
+        for row, proof in zip(groups[source], proofs):
+            yield row, merkle_leaf(row), subroot, root, proof + upper
+
+
+def merkle_fold(node, proof):
+    for before, after in proof:
+        node = sha256(before + node + after)
+    return node
+
+
+@cache
+def _aligned_tokenizers():
+    a_file, b_file = (tokenizer_file(name=name) for name in ALIGNED_TOKENIZERS)
+    a = Tokenizer.from_file(a_file)
+    a.encode_special_tokens = True
+    return a, SentencePieceProcessor(model_file=b_file)
+
+
+def aligned_tokens(text):
+    """The token counts, groups and links of a text that each tokenizer encodes in one go."""
+    a, b = _aligned_tokenizers()
+    encoding, b_ids = a.encode(f" {text}", add_special_tokens=False), b.encode(text or "")
+    pieces = [b.id_to_piece(number).replace("\u2581", " ") for number in b_ids]
+    b_bytes = [bytes([int(piece[1:-1], 16)]) if re.fullmatch("<0x..>", piece) else piece.encode() for piece in pieces]
+    if not text or b"".join(b_bytes) != f" {text}".encode():
+        return 0, 0, [], []
+    a_ids, a_ends, b_ends = encoding.ids, *(list(accumulate(map(len, side))) for side in (encoding.tokens, b_bytes))
+    cuts, groups = sorted(set(a_ends) & set(b_ends)), defaultdict(lambda: ([], []))
+    for side, tokens in enumerate((zip(a_ids, a_ends), zip(b_ids, b_ends))):
+        for number, end in tokens:
+            groups[bisect_left(cuts, end)][side].append(number)
+    links = [
+        (a_id, b_id)
+        for a_id, start, end in zip(a_ids, [0, *a_ends], a_ends)
+        for b_id in b_ids[bisect_right(b_ends, start) : bisect_left(b_ends, end) + 1]
+    ]
+    return len(a_ids), len(b_ids), list(groups.values()), links
+
+
+def spelt_groups(groups):
+    return ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
+
+
+def alignment_scores(rows):
+    """Id, the six counts and the groups of each row."""
+    aligned = [aligned_tokens(text) for _, text in rows]
+    holders, highest = Counter(pair for *_, links in aligned for pair in set(links)), Counter()
+    for (a_id, _), count in holders.items():
+        highest[a_id] = max(highest[a_id], count)
+    for (doc_id, _), (n_a, n_b, groups, links) in zip(rows, aligned):
+        n_best = sum(holders[pair] == highest[pair[0]] for pair in links)
+        yield doc_id, n_a, n_b, len(groups), len(links), n_best, sum(map(holders.get, links)), spelt_groups(groups)
