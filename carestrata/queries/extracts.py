@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestrata.jobs import bronze
+from carestrata.jobs import bronze, enrolment
 from carestrata.operators.shape import union_all
+from carestrata.queries import RUN_TIME
 from carestrata.sources import extracts
 from carestrata.sources.feeds import Feeds
+from carestrata.sources.parsed import Sources
 from carestrata.storage.scratch import scratch_warehouse
 
 
@@ -33,3 +35,9 @@ def allergy_extract_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allergy extracts read by header name, whatever columns each delivery has."""
     lines = extracts.entity_lines(_lines(spark, data_dir), "allergies")
     return extracts.bind_by_header(lines, extracts.ALLERGY_HEADERS)
+
+
+def payer_member_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members that each payer covered in each month, and for how long."""
+    sources = Sources.from_tables(spark, data_dir)
+    return enrolment.load_member_months(sources, scratch_warehouse(spark), RUN_TIME.date())[enrolment.MEMBER_MONTHS]
