@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pandas import Timedelta
 from pyspark.sql import SparkSession
 
-from carestrata.jobs import allergy_mart, bronze, documents, master_data, refresh, risk
+from carestrata.jobs import allergy_mart, bronze, documents, enrolment, landing, master_data, refresh, risk
 from carestrata.plans import identity, matching, observations, stays
 from carestrata.queries.catalog import all_queries
 from carestrata.session import build_session
@@ -36,6 +36,7 @@ STREAMS = {
     "denominators": measure_streams.DenominatorStream,
     "medication-errors": measure_streams.MedicationErrorStream,
     "immunization": measure_streams.ImmunizationStream,
+    "measures": measure_streams.RestatementStream,
 }
 
 
@@ -58,9 +59,23 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Store the feeds, unchecked, as raw lines and documents."""
-    sources = _sources(spark, options, ["hl7_files", "ccda_files", "csv_lines"])
-    bronze.load_raw(sources.feeds, Warehouse(spark, options.warehouse))
+    """Store the feeds as raw lines and documents. From landing folders alone, only new and corrected files load."""
+    warehouse = Warehouse(spark, options.warehouse)
+    folders = {feed: folder for feed in landing.RAW_FEEDS if (folder := getattr(options, feed.lower()))}
+    if options.landing:
+        history = landing.load_landing(spark, options.landing, options.warehouse, options.run_time, options.verify)
+    elif folders and not options.tables:
+        history = landing.load_new_files(folders, warehouse, options.run_time, options.verify)
+    else:
+        bronze.load_raw(_sources(spark, options, ["hl7_files", "ccda_files", "csv_lines"]).feeds, warehouse)
+        return
+    history.groupBy("feed", "action").count().orderBy("feed", "action").show()
+
+
+def _members(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild the enrolled members and member months of each payer."""
+    sources = _sources(spark, options, ["csv_lines"])
+    enrolment.load_member_months(sources, Warehouse(spark, options.warehouse), options.run_time.date())
 
 
 def _allergens(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,7 +112,7 @@ def _risk(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep tables current from feed tables and landing folders that grow by new files."""
     fixed = Feeds.from_tables(spark, options.tables) if options.tables else None
-    job = STREAMS[options.name](Warehouse(spark, options.warehouse), fixed=fixed)
+    job = STREAMS[options.name](Warehouse(spark, options.warehouse), fixed=fixed, parts=options.parts)
     given = {"hl7_files": options.hl7, "ccda_files": options.ccda}
     folders = {feed: given[feed] for feed in job.feeds if given.get(feed)}
     others = [feed for feed in job.feeds if feed not in folders]
@@ -136,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument(f"--{feed}", help=f"landing folder of {feed.upper()} files, in place of their tables")
         job.add_argument("--warehouse", required=True, help="folder to write to")
 
-    runs = (_refresh, _land, _reload, _merge, _allergens, _clinical, _risk)
+    runs = (_refresh, _land, _reload, _merge, _allergens, _clinical, _members, _risk)
     jobs = {run: command(run, tables_required=False) for run in runs}
     for job in jobs.values():
         add_places(job, "hl7", "ccda", "csv")
@@ -148,6 +163,8 @@ def _parser() -> argparse.ArgumentParser:
             help="UTC time that the run is as of (default: now); give it again to resume a stopped refresh",
         )
     jobs[_refresh].add_argument("--link", choices=LINKS, help="link patients across feeds for follow-up and ADE")
+    jobs[_land].add_argument("--landing", help="folder with subfolders hl7, ccda, csv, json/<table>, parquet/<table>")
+    jobs[_land].add_argument("--verify", action="store_true", help="read even the files whose size and times stand")
     jobs[_risk].add_argument("--train", action="store_true", help="train and store a model, rather than load it")
 
     stream = command(_stream, tables_required=False)
@@ -155,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     add_places(stream, "hl7", "ccda")
     stream.add_argument("--every", type=Timedelta, help='catch up at an interval such as "5 minutes" (default: once)')
     stream.add_argument("--files-per-batch", type=int, help="most files of each feed in one batch")
+    stream.add_argument("--parts", type=int, help="partitions per month of each table; fixed by the first batch")
 
     query = command(_query, tables_required=True)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")

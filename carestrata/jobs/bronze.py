@@ -2,28 +2,19 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from carestrata.functions.times import wall_clock_literal
-from carestrata.operators.shape import project
-from carestrata.session import concurrently
 from carestrata.sources import ccda, extracts, hl7
-from carestrata.sources.feeds import SCHEMAS, Feeds
-from carestrata.sources.folders import read_landed_table
+from carestrata.sources.feeds import Feeds
 from carestrata.sources.hl7_fields import SEGMENTS
 from carestrata.sources.parsed import Sources
-from carestrata.storage.scratch import scratch_scope, stage, stage_with_digest
-from carestrata.storage.warehouse import BATCH, Tables, Warehouse
-
-log = logging.getLogger(__name__)
+from carestrata.storage.scratch import stage
+from carestrata.storage.warehouse import Tables, Warehouse
 
 HL7_LINES = "hl7_lines"
 CSV_RECORDS = "csv_records"
@@ -51,11 +42,13 @@ def grouped_lines(messages: DataFrame) -> DataFrame:
     return hl7.stamped_lines(messages).withColumn("segment_group", group)
 
 
-def segment_tables(stored_lines: DataFrame, run_time: datetime, layout: str = "standard") -> Tables:
+def segment_tables(
+    stored_lines: DataFrame, run_time: datetime, layout: str = "standard", kept: Sequence[str] = ()
+) -> Tables:
     """The rows of the eleven segment tables, such as `hl7_pid`, each from its own partition of `hl7_lines`."""
     stamp = wall_clock_literal(run_time)
     return {
-        f"hl7_{kind.lower()}": hl7.segment_table(lines, kind, layout).withColumn("process_ts", stamp)
+        f"hl7_{kind.lower()}": hl7.segment_table(lines, kind, layout, kept).withColumn("process_ts", stamp)
         for kind, lines in lines_by_segment(stored_lines).items()
     }
 
@@ -92,44 +85,3 @@ def load_checked(
             f"{table}_quarantine": checked.where("NOT accepted").select(*extracts.LINEAGE, "reject_reason", "raw_line"),
         }
     )
-
-
-class Appended(NamedTuple):
-    """How many rows a delivery added to its table, and how many lines to the quarantine."""
-
-    rows: int
-    rejected: int
-
-
-def append_landed(
-    warehouse: Warehouse, feed: str, table: str, folders: Mapping[str, str], load_time: datetime
-) -> dict[str, Appended]:
-    """Append deliveries of a feed table to `table`, and their damaged lines to `<table>_quarantine`.
-
-    `folders` maps 'json' or 'parquet' to where that delivery landed. Rows gain their `file_format` and the load time.
-    A delivery is known by its contents, so different ones all stay, and one that was loaded before adds nothing.
-    """
-    schema = StructType([field for field in SCHEMAS[feed] if field.name != "load_ts"])
-
-    def append_counted(name: str, rows: DataFrame, batch: str) -> int:
-        appended = Observation()
-        stamped = rows.withColumn("load_ts", wall_clock_literal(load_time))
-        warehouse.append(name, stamped.observe(appended, F.count("*").alias("rows")), batch)
-        return appended.get["rows"]
-
-    def append(file_format: str, folder: str) -> Appended:
-        checked, digest = stage_with_digest(read_landed_table(warehouse.spark, folder, file_format, schema))
-        batch, accepted = f"{file_format}-{digest}", F.isnull("reject_reason")
-        if warehouse.is_complete(f"{table}/{BATCH}={batch}"):
-            log.info("%s is in %s already", folder, table)
-            return Appended(0, 0)
-        damaged = checked.where(~accepted).select(*extracts.LINEAGE, "reject_reason", "raw_line")
-        rejected = append_counted(f"{table}_quarantine", damaged, batch)
-        sound = project(checked.where(accepted), *schema.names, file_format=F.lit(file_format))
-        counts = Appended(append_counted(table, sound, batch), rejected)
-        log.info("From %s to %s: %s", folder, table, counts)
-        return counts
-
-    with scratch_scope(warehouse.spark):
-        counts = concurrently(warehouse.spark, [partial(append, *landed) for landed in folders.items()])
-    return dict(zip(folders, counts))

@@ -1,65 +1,83 @@
-"""Where the rows of each C-CDA delivery are stored, so that a new delivery can take them out again."""
+"""What is stored of each file's latest delivery, so that a new delivery can take it out again."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carestrata.functions.text import ColumnOrName
 from carestrata.operators.lookup import lookup
-from carestrata.storage.parts import PartedTable, partitions_of
-from carestrata.storage.scratch import stage
-from carestrata.storage.warehouse import BATCH, PART, Warehouse
-
-DELIVERIES = "ccda_deliveries"
-# What the log holds for each part in which a delivery may have rows, besides the batch.
-LOGGED = ("file_name", "load_ts", PART)
-
-
-@dataclass(frozen=True)
-class Replaced:
-    """The files that a batch delivers again, and the partitions of other batches that may hold their rows."""
-
-    names: DataFrame
-    partitions: set[str]
-
-    def rows_in(self, table: PartedTable, file: ColumnOrName) -> DataFrame:
-        return lookup(table.read(self.partitions), self.names, {"file_name": file}, "left_semi")
-
-    def remove_from(self, table: PartedTable, file: ColumnOrName) -> None:
-        """Rewrite just the partitions that really hold such rows."""
-        holding = partitions_of(self.rows_in(table, file))
-        table.replace(holding, lookup(table.read(holding), self.names, {"file_name": file}, "left_anti"))
-
-
-def replaced_by(files: DataFrame, warehouse: Warehouse, batch: str | int) -> Replaced | None:
-    """What `files` replace, whatever their load times; None if all their names are new."""
-    earlier = _earlier(files, warehouse, batch)
-    return None if earlier is None else _replaced(earlier)
-
-
-def newest_only(files: DataFrame, warehouse: Warehouse, batch: int) -> tuple[DataFrame, Replaced | None]:
-    """Those of `files` of which no later delivery has been read yet, and what they replace."""
-    earlier = _earlier(files, warehouse, batch)
-    if earlier is None:
-        return files, None
-    stored, read = (rows.groupBy("file_name").agg(F.max("load_ts").alias("latest")) for rows in (earlier, files))
-    outdated = stage(stored.join(read, "file_name").where(stored["latest"] > read["latest"]).select("file_name"))
-    files, earlier = (lookup(rows, outdated, ["file_name"], "left_anti") for rows in (files, earlier))
-    return files, _replaced(earlier)
-
-
-def _earlier(files: DataFrame, warehouse: Warehouse, batch: str | int) -> DataFrame | None:
-    """The log entries that other batches made for the same names, if there are any."""
-    if not warehouse.exists(DELIVERIES):
-        return None
-    log = PartedTable(warehouse, DELIVERIES, files.select("file_name", "load_ts")).read()
-    others = log.where(F.col(BATCH) != str(batch))
-    earlier = stage(lookup(others, files.select("file_name"), ["file_name"], "left_semi"))
-    return None if earlier.isEmpty() else earlier
-
-
-def _replaced(entries: DataFrame) -> Replaced:
-    return Replaced(entries.select("file_name").distinct(), partitions_of(entries))
+from carestrata.operators.shape import project, union_all
+from carestrata.operators.signed import SIGN, negated, signed
+from carestrata.session import concurrently
+from carestrata.storage.parts import PartedTable, Places, Update
+from carestrata.storage.scratch import stage, stage_counted
+from carestrata.storage.warehouse import PART
+
+# The partition that holds all rows of a file, in tables that lie in order of arrival.
+PLACE = "place"
+
+
+def log_table(update: Update, name: str, schema: StructType) -> PartedTable:
+    return update.table(name, schema, key=["file_name"], counts=[SIGN])
+
+
+class DeliveryLog:
+    """A batch's change to a log that is bucketed and sorted by file name, so that it reads only its own files' entries.
+
+    Args:
+        entries: the batch's `file_name` and `load_ts`, with whatever else must be remembered of each delivery.
+        files: just those two columns, if they can be had more cheaply.
+        by_load_time: whether the latest load time decides, even if an earlier delivery comes later.
+
+    Attributes:
+        replaced: the stored entries of the files that the batch replaces, or None if all its names are new.
+    """
+
+    def __init__(
+        self, update: Update, name: str, entries: DataFrame, files: DataFrame | None = None, by_load_time: bool = True
+    ):
+        self.replaced: DataFrame | None = None
+        self._outdated: DataFrame | None = None
+        log, files = log_table(update, name, entries.schema), entries if files is None else files
+        if (places := log.places_of(files)).parts:
+            latest = files.groupBy("file_name").agg(F.max("load_ts").alias("latest"))
+            found = lookup(log.before(places, files.select("file_name")), latest, ["file_name"], "inner")
+            is_newer = F.expr("load_ts > latest") & F.lit(by_load_time)
+            earlier, (newer, older) = stage_counted(found, is_newer, ~is_newer)
+            self._outdated = earlier.where(is_newer).select("file_name") if newer else None
+            self.replaced = self.up_to_date(earlier).drop("latest") if older else None
+        if places.parts or update.is_first:
+            withdrawn = [] if self.replaced is None else [negated(self.replaced)]
+            log.change_at_commit(union_all(signed(self.up_to_date(entries), 1), *withdrawn))
+
+    def up_to_date(self, rows: DataFrame, file: ColumnOrName = "file_name") -> DataFrame:
+        """Rows of the batch, without those of files of which a later delivery is stored already."""
+        return rows if self._outdated is None else lookup(rows, self._outdated, {"file_name": file}, "left_anti")
+
+
+def places_in(entries: DataFrame) -> Places:
+    """There are no more of them than the table has files."""
+    return Places(frozenset(entries.agg(F.collect_set(PLACE)).first()[0]))
+
+
+def replace_files(update: Update, tables: Mapping[str, tuple[DataFrame, str]], replaced: DataFrame | None) -> None:
+    """Add rows to tables that lie in order of arrival, and take out those of the `replaced` files.
+
+    `tables` gives the rows, with their `PART`, and the column that names their file. `replaced` has the `file_name`
+    and `PLACE` of stored deliveries. A place is rewritten only in those tables in which it holds rows of such a file.
+    """
+    places = Places() if replaced is None else places_in(replaced)
+
+    def replace(name: str, rows: DataFrame, file: str) -> None:
+        table = update.table(name, rows.schema, identity=[file, PART])
+        if places.parts:
+            held = table.before(places, project(replaced, **{file: "file_name", PART: PLACE}))
+            rows = union_all(signed(rows, 1), signed(held.select(file, PART).distinct(), -1))
+        table.change_at_commit(rows)
+
+    concurrently(update.warehouse.spark, [partial(replace, name, *table) for name, table in tables.items()])

@@ -3,27 +3,27 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carestrata.functions.times import wall_clock_literal
-from carestrata.jobs.deliveries import DELIVERIES, LOGGED, Replaced, replaced_by
-from carestrata.session import concurrently
+from carestrata.jobs.deliveries import PLACE, DeliveryLog, replace_files
+from carestrata.operators.shape import project
 from carestrata.sources import ccda
 from carestrata.sources.ccda_paths import DOMAINS
-from carestrata.storage.parts import LOG_LEVELS, PartedTable
-from carestrata.storage.scratch import scratch_scope, stage_with_digest
-from carestrata.storage.warehouse import BATCH, PART, Tables, Warehouse, batch_label
+from carestrata.storage.parts import Update
+from carestrata.storage.scratch import scratch_scope, stage_with_digest, staged_file_number
+from carestrata.storage.warehouse import PART, Tables, Warehouse, batch_label
 
 log = logging.getLogger(__name__)
 
-MANIFEST = "ccda_manifest"
+MANIFEST, DELIVERIES = "ccda_manifest", "ccda_deliveries"
 STORED_PARTS = (*DOMAINS, ccda.DEMOGRAPHICS)
+STATUSES = (ccda.PARSED, ccda.REJECTED, ccda.FAILED)
 
 
 def table_name(part: str) -> str:
@@ -32,12 +32,17 @@ def table_name(part: str) -> str:
 
 @dataclass(frozen=True)
 class DocumentLoad:
-    """The outcome of a load: the stored tables by part, this load's manifest rows, and its files per status."""
+    """The outcome of a load: its manifest rows, and its files per status."""
 
-    tables: Tables
+    warehouse: Warehouse
     manifest: DataFrame
     totals: dict[str, int]
 
+    @cached_property
+    def tables(self) -> Tables:
+        """The stored tables by part. Their files are listed only when this is asked for."""
+        return dict(zip(STORED_PARTS, self.warehouse.read_all(map(table_name, STORED_PARTS)).values()))
+
 
 def load_documents(
     files: DataFrame, warehouse: Warehouse, run_time: datetime, keep_others: bool = True
@@ -50,60 +55,28 @@ def load_documents(
     """
     with scratch_scope(warehouse.spark):
         shredded, digest = stage_with_digest(ccda.latest_documents(files, STORED_PARTS))
-        if keep_others:
-            batch = f"{batch_label(run_time)}-{digest}"
-            tables = add_documents(shredded, warehouse, batch, replaced_by(shredded, warehouse, batch))
-        else:
-            batch = batch_label(run_time)
-            tables = _start_afresh(shredded, warehouse, batch)
-        return DocumentLoad(tables, *append_manifest(shredded, warehouse, run_time, batch))
-
-
-def add_documents(documents: DataFrame, warehouse: Warehouse, batch: str | int, replaced: Replaced | None) -> Tables:
-    """Append the rows of staged `documents`, rewrite the partitions that held their files, and return the tables."""
-
-    def store(part: str) -> DataFrame:
-        rows = ccda.part_table(located, part, kept=[PART])
-        table = PartedTable(warehouse, table_name(part), rows)
-        table.finish()
-        warehouse.append(table.name, rows, batch, [PART])
-        if replaced:
-            replaced.remove_from(table, ccda.file_column(part))
-        return table.read().drop(*LOG_LEVELS)
-
-    located = _located(documents)
-    # The log comes first, so that even the rows of a load that never ends can be found and replaced.
-    warehouse.append(DELIVERIES, located.select(*LOGGED), batch)
-    return _for_all_parts(warehouse, store)
-
-
-def _start_afresh(documents: DataFrame, warehouse: Warehouse, batch: str) -> Tables:
-    def store(part: str) -> DataFrame:
-        rows = ccda.part_table(located, part, kept=LOG_LEVELS)
-        PartedTable(warehouse, table_name(part), rows).finish()
-        return warehouse.overwrite(table_name(part), rows, LOG_LEVELS).drop(*LOG_LEVELS)
-
-    located = _located(documents).withColumn(BATCH, F.lit(batch))
-    warehouse.overwrite(DELIVERIES, located.select(*LOGGED, BATCH), [BATCH])
-    return _for_all_parts(warehouse, store)
-
-
-def _located(documents: DataFrame) -> DataFrame:
-    """The documents of one staged file form a part. That bounds what a correction rewrites, and takes no shuffle."""
-    return documents.withColumn(PART, F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("int"))
+        update = Update(warehouse, DELIVERIES, afresh=not keep_others)
+        place = F.concat_ws("_", F.lit(update.number), staged_file_number())
+        add_documents(update, shredded, place, by_load_time=False)
+        update.commit()
+
+        batch, totals = batch_label(run_time) + (f"-{digest}" if keep_others else ""), Observation()
+        counts = [F.count_if(F.col("status") == name).alias(name) for name in STATUSES]
+        manifest = warehouse.append(MANIFEST, attempts(shredded, run_time).observe(totals, *counts), batch)
+    log.info("C-CDA batch %s: %s", batch, totals.get)
+    return DocumentLoad(warehouse, manifest, totals.get)
 
 
-def _for_all_parts(warehouse: Warehouse, store: Callable[[str], DataFrame]) -> Tables:
-    return dict(zip(STORED_PARTS, concurrently(warehouse.spark, [partial(store, part) for part in STORED_PARTS])))
+def add_documents(update: Update, documents: DataFrame, place: Column, by_load_time: bool) -> None:
+    """Put the rows of staged `documents` in their `place` in each table, and take out their earlier deliveries."""
+    located = documents.withColumn(PART, place)
+    entries = project(located, "file_name", "load_ts", **{PLACE: PART})
+    deliveries = DeliveryLog(update, DELIVERIES, entries, by_load_time=by_load_time)
+    located = deliveries.up_to_date(located)
+    rows = {table_name(part): (ccda.part_table(located, part, [PART]), ccda.file_column(part)) for part in STORED_PARTS}
+    replace_files(update, rows, deliveries.replaced)
 
 
-def append_manifest(
-    documents: DataFrame, warehouse: Warehouse, run_time: datetime, batch: str | int
-) -> tuple[DataFrame, dict[str, int]]:
-    """Log one attempt per shredded delivery. Returns the rows written and their number per status."""
-    totals = Observation()
-    counts = [F.count_if(F.col("status") == name).alias(name) for name in (ccda.PARSED, ccda.REJECTED, ccda.FAILED)]
-    attempts = ccda.manifest(documents).withColumn("processed_at", wall_clock_literal(run_time))
-    stored = warehouse.append(MANIFEST, attempts.observe(totals, *counts), batch)
-    log.info("C-CDA batch %s: %s", batch, totals.get)
-    return stored, totals.get
+def attempts(documents: DataFrame, run_time: datetime) -> DataFrame:
+    """One manifest row per shredded delivery."""
+    return ccda.manifest(documents).withColumn("processed_at", wall_clock_literal(run_time))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -32,6 +32,11 @@ def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*map(column, schema))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that whatever is joined to it is never read."""
+    return conform_schema(spark.range(0).limit(0).select(), schema)
+
+
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Arrange rows so that each written file covers a narrow range of `columns` and readers can skip the rest."""
     return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)

@@ -41,6 +41,8 @@ OTHER_GROUP = "other"
 
 # Coverage is measured within each combination of these.
 SLICE = ("gender", "city", "state", "organization_id", "provider_id")
+# Patients, shots, and the patients who appear for the first time: at all, in the month, and in the group.
+COVERAGE_COUNTS = ("patients_vaccinated_in_month", "events_count", "new", "new_to_month", "new_to_group")
 
 SHOT_COLUMNS = (
     "patient_id",
@@ -166,19 +168,24 @@ def coverage(shots: DataFrame) -> DataFrame:
     appearances, so no shot is ever joined to the months after it. Shots are first reduced to one row per patient,
     month and group, which bounds every window by months times groups, however large a slice or a patient is.
     """
+    return coverage_of_counts(coverage_counts(shots_per_patient(shots, F.count("*"))))
+
+
+def shots_per_patient(shots: DataFrame, count: Column) -> DataFrame:
+    """The `count` of dated `shots` per slice, patient, month and vaccine group."""
+    groups = month_of("imm_date").alias("month_start"), _clinical_group().alias("clinical_group")
+    return shots.where("imm_date IS NOT NULL").groupBy(*SLICE, "patient_id", *groups).agg(count.alias("shots"))
+
+
+def coverage_counts(per_patient: DataFrame) -> DataFrame:
+    """The `COVERAGE_COUNTS` per slice, month and group. Those of different patients add up."""
     groups = ("month_start", "clinical_group")
-    dated = shots.where("imm_date IS NOT NULL")
-    per_patient = (
-        project(dated, *SLICE, "patient_id", month_start=month_of("imm_date"), clinical_group=_clinical_group())
-        .groupBy(*SLICE, "patient_id", *groups)
-        .agg(F.count("*").alias("shots"))
-    )
 
     def is_first(*within: str) -> Column:
         return F.row_number().over(Window.partitionBy(*SLICE, "patient_id", *within).orderBy(*groups)) == 1
 
     # The widest window comes first; its shuffle then serves the narrower ones too.
-    per_group = (
+    return (
         per_patient.withColumn("new", is_first())
         .withColumns({"new_to_month": is_first("month_start"), "new_to_group": is_first("clinical_group")})
         .groupBy(*SLICE, *groups)
@@ -188,6 +195,10 @@ def coverage(shots: DataFrame) -> DataFrame:
             *(F.count_if(name).alias(name) for name in ("new", "new_to_month", "new_to_group")),
         )
     )
+
+
+def coverage_of_counts(per_group: DataFrame) -> DataFrame:
+    """`coverage` from the `coverage_counts` of whole slices."""
     totals = per_group.withColumn(
         "patients_ever_to_date", F.sum("new").over(Window.partitionBy(*SLICE).orderBy("month_start"))
     ).withColumns(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.jobs import restatements
 from carestrata.operators.shape import project, union_all
 from carestrata.queries import RUN_TIME
 from carestrata.sources.ccda_paths import DOMAINS
@@ -56,7 +58,7 @@ def stream_silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def events(label: str, table: str, event_ts: str, **columns: str) -> DataFrame:
         shared = {name: name for name in ("mpi_id", "encounter_id", "source_system")}
-        return project(job.silver(table), silver_table=F.lit(label), **shared, event_ts=event_ts, **columns)
+        return project(job.read(table), silver_table=F.lit(label), **shared, event_ts=event_ts, **columns)
 
     return union_all(
         events("encounter", "encounter_union", "admit_ts", end_ts="discharge_ts", event_type="encounter_class"),
@@ -67,19 +69,29 @@ def stream_silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_followup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly follow-up measure, as its stream maintains it."""
-    return _caught_up(FollowupStream, spark, data_dir).gold("followup_monthly")
+    return _caught_up(FollowupStream, spark, data_dir).read("followup_monthly")
 
 
 def stream_med_error_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly medication-error rates, as their stream maintains them."""
-    return _caught_up(MedicationErrorStream, spark, data_dir).gold("med_error_rates_monthly")
+    return _caught_up(MedicationErrorStream, spark, data_dir).read("med_error_rates_monthly")
 
 
 def stream_immunization_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Immunization coverage, as its stream maintains it."""
-    return _caught_up(ImmunizationStream, spark, data_dir).gold("immunization_coverage")
+    return _caught_up(ImmunizationStream, spark, data_dir).read("immunization_coverage")
 
 
 def stream_monthly_denominators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact monthly member and admission counts, as their stream maintains them."""
-    return _caught_up(DenominatorStream, spark, data_dir).gold("monthly_denominators")
+    return _caught_up(DenominatorStream, spark, data_dir).read("monthly_denominators")
+
+
+def kpi_restatement_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which months of three measures are restated, when the last 30 days and then all later rows come as batches."""
+    feeds, warehouse = Feeds.from_tables(spark, data_dir), scratch_warehouse(spark)
+    recent = RUN_TIME - timedelta(days=30)
+    earlier = feeds.loaded_before(recent), feeds.loaded_since(recent).loaded_before(RUN_TIME)
+    for refresh_no, batch in enumerate([*earlier, feeds.loaded_since(RUN_TIME)], 1):
+        restatements.apply_batch(batch, feeds, warehouse, refresh_no)
+    return warehouse.read(restatements.RESTATEMENTS)

@@ -133,7 +133,7 @@ def checked_rows(lines: DataFrame, columns: Sequence[str], delimiter: str = ",",
     )
 
 
-def checked_objects(lines: DataFrame, schema: StructType) -> DataFrame:
+def checked_objects(lines: DataFrame, schema: StructType, kept: Sequence[str] = ()) -> DataFrame:
     """Read lines of one JSON object each against a declared schema, losing none.
 
     A rejected line has a `reject_reason` ('empty', 'malformed', 'not_object' or 'wrong_type'), keeps its `raw_line`
@@ -158,7 +158,7 @@ def checked_objects(lines: DataFrame, schema: StructType) -> DataFrame:
     values = {name: F.when(accepted, F.col("object")[name]) for name in schema.names}
     lineage = {name: F.coalesce(values.get(name, name), name) for name in LINEAGE}
     rejected = {"reject_reason": "reject_reason", "raw_line": F.when(~accepted, F.col("raw_line"))}
-    return project(checked, **values | lineage | rejected)
+    return project(checked, *kept, **values | lineage | rejected)
 
 
 def bind_by_header(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from carestrata.functions.times import wall_clock_literal
-from carestrata.operators.shape import conform_schema
+from carestrata.operators.shape import conform_schema, no_rows
 from carestrata.sources.extracts import ENTITY_COLUMNS, LINEAGE
 
 # The extracts that the measures read, each delivered already split as the table `csv_<entity>`.
@@ -61,7 +61,7 @@ class Feeds:
         def read(name: str) -> DataFrame:
             if name in tables:
                 return conform_schema(tables[name], SCHEMAS[name])
-            return others[name] if others else conform_schema(spark.range(0).limit(0), SCHEMAS[name])
+            return others[name] if others else no_rows(spark, SCHEMAS[name])
 
         return cls(spark, read)
 

@@ -1,19 +1,22 @@
-"""Listing and reading a folder's files on the executors.
+"""Listing and visiting a folder's files on the executors.
 
-Spark's own file sources skip files of zero bytes and names that start with an underscore or a dot, and their streams
-overlook a file that is delivered again. A landing folder must lose none of these, so it is read through Arrow's file
-systems (local or mounted, HDFS, S3, GCS, Azure). No list of files passes through the submitting machine.
+Spark's own file sources skip files of zero bytes and names that start with an underscore or a dot, stop at a name with
+a colon, and in streams overlook a file that is delivered again. A landing folder must lose none of these, so it is read
+through Arrow's file systems (local or mounted, HDFS, S3, GCS, Azure). No list of files passes through the submitting
+machine.
 """
 
 from __future__ import annotations
 
-import codecs
-import io
 import logging
+import os
 import re
+import stat
 import sys
-from collections.abc import Callable, Iterable, Iterator
-from urllib.parse import quote
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby
+from urllib.parse import quote, unquote_to_bytes
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,89 +29,99 @@ from pyspark.sql.types import StructType
 from carestrata.operators.shape import union_all
 from carestrata.session import shuffle_partitions
 from carestrata.storage.location import Location
-from carestrata.storage.scratch import stage
+from carestrata.storage.scratch import stage_counted
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)
 
-LISTING = "name string, modified timestamp_ntz"
+LISTING = "name string, modified timestamp_ntz, size long, stamp string, problem string"
 
+# A file that changed less than this long ago could change again within the same tick of its file system's clock.
+SETTLING_SECONDS = 2
+
+# Marks a name that is not UTF-8, and so is given percent-encoded. No other relative name begins like this.
+_ESCAPED = "./"
 _BATCH_SIZE = 8 << 20
 _BATCH_ROWS = 10_000
 
-# How a document begins in each Unicode encoding: with a byte-order mark or, in UTF-16, with a bare "<".
-_SIGNATURES = {
-    codecs.BOM_UTF8: "utf-8-sig",
-    codecs.BOM_UTF32_LE: "utf-32",
-    codecs.BOM_UTF32_BE: "utf-32",
-    codecs.BOM_UTF16_LE: "utf-16",
-    codecs.BOM_UTF16_BE: "utf-16",
-    b"<\0": "utf-16-le",
-    b"\0<": "utf-16-be",
-}
-_DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?encoding\s*=\s*["']([\w.-]+)""")
-
 
 def list_files(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> DataFrame:
-    """The `LISTING` of the files at any depth that have one of the suffixes. Names are relative, and times in UTC."""
+    """The `LISTING` of the files at any depth that have one of the suffixes. Names are relative, and times in UTC.
+
+    While a file's `stamp` stays the same, so do its bytes; one that has only just changed has none. What cannot be
+    examined has a `problem`, and so has a subfolder that cannot be listed, whose name ends in a slash.
+    """
+    if not Location(spark, folder).exists():
+        raise FileNotFoundError(folder)
 
     def entries(store: fs.FileSystem, root: str, directory: dict) -> Iterator[tuple]:
-        for entry in store.get_file_info(fs.FileSelector(f"{root}/{directory['name']}")):
-            name = directory["name"] + entry.base_name
-            if entry.type == fs.FileType.Directory:
-                yield f"{name}/", None
-            elif name.endswith(suffixes):
-                yield name, entry.mtime_ns // 1000
-
-    is_directory, levels = F.col("name").endswith("/"), []
-    directories = spark.range(1, numPartitions=1).select(F.lit("").alias("name"))
-    while not directories.isEmpty():
-        levels.append(stage(visit_files(directories, folder, entries, LISTING)))
-        directories = levels[-1].where(is_directory)
+        try:
+            found = directory_entries(store, root, directory["name"])
+            yield from (entry for entry in found if entry[0].endswith((*suffixes, "/")))
+        except OSError as error:
+            yield directory["name"] or "/", None, None, None, describe(error)
+
+    is_directory, levels = F.col("name").endswith("/") & F.isnull("problem"), []
+    directories, count = spark.range(1, numPartitions=1).select(F.lit("").alias("name")), 1
+    while count:
+        level, (count,) = stage_counted(visit_files(directories, folder, entries, LISTING, count), is_directory)
+        levels.append(level)
+        directories = level.where(is_directory)
     return union_all(*levels).where(~is_directory)
 
 
-def read_texts(listing: DataFrame, folder: str, decode: Callable[[bytes], str]) -> DataFrame:
-    """A listing, which may be a stream, with each file's `text`. That is null if the file is gone or forbidden."""
-
-    def text(store: fs.FileSystem, root: str, file: dict) -> Iterator[tuple]:
-        stream = open_file(store, f"{root}/{file['name']}")
-        with stream or io.BytesIO() as opened:
-            yield file["name"], file["modified"], decode(opened.read()) if stream else None
-
-    return visit_files(listing, folder, text, f"{LISTING}, text string")
-
-
-def read_lines(listing: DataFrame, folder: str) -> DataFrame:
-    """The `name`, `number` from 1 and `line` of every line of UTF-8 files. One task reads a file, a line at a time."""
+def directory_entries(store: fs.FileSystem, root: str, directory: str) -> Iterator[tuple]:
+    """The `LISTING` of one directory. Local and mounted ones are streamed; Arrow lists any other in one piece."""
+    if not isinstance(store, fs.LocalFileSystem):
+        for entry in store.get_file_info(fs.FileSelector(f"{root}/{directory}")):
+            name = directory + entry.base_name
+            yield _file_entry(name, entry.size, entry.mtime_ns) if entry.is_file else (f"{name}/", *[None] * 4)
+        return
+    with os.scandir(_local_path(root, directory)) as found:
+        for entry in found:
+            name = _as_name(_as_bytes(directory) + entry.name)
+            try:
+                status = entry.stat()
+            except OSError as error:
+                yield name, None, None, None, describe(error)
+                continue
+            if stat.S_ISREG(status.st_mode):
+                yield _file_entry(name, status.st_size, status.st_mtime_ns, status.st_ctime_ns)
+            elif not stat.S_ISDIR(status.st_mode):
+                yield name, None, None, None, "not a regular file"
+            elif not (entry.is_symlink() and _leads_back(entry.path)):
+                yield f"{name}/", None, None, None, None
+
+
+def _file_entry(name: str, size: int, *times_ns: int) -> tuple:
+    """The first time is that of modification, and the last the one that a writer is least able to set back."""
+    is_settled = time.time_ns() - times_ns[-1] > SETTLING_SECONDS * 10**9
+    return name, times_ns[0] // 1000, size, str([size, *times_ns]) if is_settled else None, None
+
+
+def _leads_back(link: bytes) -> bool:
+    return (os.path.realpath(os.path.dirname(link)) + b"/").startswith(os.path.realpath(link).rstrip(b"/") + b"/")
+
+
+def _as_name(relative: bytes) -> str:
+    try:
+        return relative.decode()
+    except UnicodeDecodeError:
+        return _ESCAPED + quote(relative)
 
-    def lines(store: fs.FileSystem, root: str, file: dict) -> Iterator[tuple]:
-        stream = open_file(store, f"{root}/{file['name']}")
-        with io.TextIOWrapper(stream or io.BytesIO(), "utf-8-sig", "replace") as text:
-            for number, line in enumerate(text, 1):
-                yield file["name"], number, line.removesuffix("\n")
 
-    return visit_files(listing, folder, lines, "name string, number long, line string")
+def _as_bytes(name: str) -> bytes:
+    return unquote_to_bytes(name.removeprefix(_ESCAPED)) if name.startswith(_ESCAPED) else name.encode()
 
 
-def decode_utf8(content: bytes) -> str:
-    """Without a byte-order mark, and with invalid bytes replaced, so that one damaged file cannot stop a load."""
-    return content.decode("utf-8-sig", "replace")
+def _local_path(root: str, name: str) -> bytes:
+    return root.encode() + b"/" + _as_bytes(name)
 
 
-def decode_xml(content: bytes) -> str:
-    """By the byte-order mark, else by a declared encoding that fits the bytes, else as UTF-8."""
-    for signature, encoding in _SIGNATURES.items():
-        if content.startswith(signature):
-            return content.decode(encoding, "replace")
-    if declared := _DECLARED_ENCODING.match(content):
-        try:
-            if (text := content.decode(declared[1].decode(), "replace")).startswith("<?xml"):
-                return text.encode(errors="replace").decode()
-        except (LookupError, UnicodeError):
-            log.warning("Unknown encoding %s; reading as UTF-8", declared[1])
-    return decode_utf8(content)
+def describe(error: Exception) -> str:
+    """Why a file could not be read, as valid text."""
+    return f"{type(error).__name__}: {getattr(error, 'strerror', None) or error}".encode(errors="replace").decode()
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -116,28 +129,54 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe="/:@"))
 
 
+def open_listed(store: fs.FileSystem, root: str, name: str) -> pa.NativeFile:
+    """A listed file, for reading at any offset."""
+    is_local = isinstance(store, fs.LocalFileSystem)
+    return pa.PythonFile(open(_local_path(root, name), "rb")) if is_local else store.open_input_file(f"{root}/{name}")
+
+
 def open_file(store: fs.FileSystem, path: str) -> pa.NativeFile | None:
-    """A stream of the file's bytes as stored, or None if it is gone or forbidden."""
+    """A stream of the file's bytes as stored, or None if it cannot be opened."""
     try:
         return store.open_input_stream(path, compression=None)
-    except (FileNotFoundError, PermissionError) as error:
+    except OSError as error:
         log.warning("Cannot read %s: %s", path, error)
         return None
 
 
-def visit_files(entries: DataFrame, folder: str, visit: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:
-    """The rows that `visit(file system, root, entry)` yields, with the entries dealt out over the cluster."""
+def visit_files(
+    entries: DataFrame,
+    folder: str,
+    visit: Callable[..., Iterable[tuple | pa.RecordBatch]],
+    ddl: str,
+    most_tasks: int = sys.maxsize,
+    deal_by: Sequence[str] = ("name",),
+) -> DataFrame:
+    """The rows, or batches, that `visit(file system, root, entry)` yields, with the entries dealt over the cluster."""
     spark, schema = entries.sparkSession, StructType.fromDDL(ddl)
     uri, row_type = Location(spark, folder).uri(), pa.struct(to_arrow_schema(schema))
 
+    def from_rows(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (store, root), rows, size = file_system(uri), [], 0
-        for row in (row for batch in batches for entry in batch.to_pylist() for row in visit(store, root, entry)):
-            rows.append(row)
-            size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
-            if size >= _BATCH_SIZE or len(rows) == _BATCH_ROWS:
-                yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-                rows, size = [], 0
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-
-    return entries.repartition(shuffle_partitions(spark), "name").mapInArrow(visit_all, schema)
+        store, root = file_system(uri)
+        results = chain.from_iterable(visit(store, root, entry) for batch in batches for entry in batch.to_pylist())
+        for kind, some in groupby(results, type):
+            yield from map(from_rows if kind is tuple else pa.concat_batches, _bounded(some))
+
+    tasks = max(1, min(most_tasks, shuffle_partitions(spark)))
+    return entries.repartition(tasks, *deal_by).mapInArrow(visit_all, schema)
+
+
+def _bounded(pieces: Iterable[tuple | pa.RecordBatch]) -> Iterator[list]:
+    held, size = [], 0
+    for piece in pieces:
+        held.append(piece)
+        is_row = isinstance(piece, tuple)
+        size += sum(len(value) for value in piece if isinstance(value, (str, bytes))) if is_row else piece.nbytes
+        if size >= _BATCH_SIZE or len(held) == _BATCH_ROWS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held

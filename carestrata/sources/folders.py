@@ -1,31 +1,30 @@
-"""Landing folders of real files, read into the shapes of the raw feed tables.
+"""Whole landing folders, read into the shapes of the raw feed tables. `jobs.landing` loads only what is new in them.
 
 File names are given relative to the folder. XML is read in its own encoding and other text as UTF-8, with invalid
-bytes replaced, so that one damaged file cannot stop a load.
+bytes replaced. A file that cannot be read at all is logged, and never stops the rest.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
-from carestrata.functions.text import or_default
 from carestrata.functions.times import wall_clock_literal
-from carestrata.operators.lookup import lookup
-from carestrata.operators.shape import project
-from carestrata.sources import extracts, files, hl7
+from carestrata.sources import extracts, files, hl7, scans
 from carestrata.sources.feeds import SCHEMAS, SPLIT_ENTITIES, Feeds
-from carestrata.storage.location import Location
-from carestrata.storage.scratch import stage
+
+log = logging.getLogger(__name__)
 
 SUFFIXES = {"hl7_files": hl7.FILE_SUFFIXES, "ccda_files": (".xml",), "csv_lines": (".csv",)}
-JSON_SUFFIXES = (".json", ".jsonl", ".ndjson")
+READERS = {
+    "hl7_files": scans.texts(scans.decode_utf8, "replace"),
+    "ccda_files": scans.texts(scans.decode_xml, "replace"),
+}
 
-_DECODERS = {"hl7_files": files.decode_utf8, "ccda_files": files.decode_xml}
+_PROBLEMS_LOGGED = 20
 
 
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:
@@ -33,80 +32,37 @@ def file_stream_reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
-def _relative_name(spark: SparkSession, folder: str) -> Column:
-    encoded_path = F.regexp_replace("_metadata.file_path", r"\A[^/]*:(?://[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(Location(spark, folder).absolute_path().rstrip("/")) + 2))
-
-
-def read_whole_files(listing: DataFrame, folder: str, feed: str) -> DataFrame:
-    """The listed files as `hl7_files` or `ccda_files`, each loaded at the time that the listing gives."""
-    texts = files.read_texts(listing, folder, _DECODERS[feed])
-    return texts.select("name", "text", "modified").toDF(*SCHEMAS[feed].names)
+def _scan(spark: SparkSession, folder: str, feed: str, reader: scans.Reader) -> tuple[DataFrame, DataFrame]:
+    """The rows of a folder, and its unreadable files."""
+    scanned = scans.scan(files.list_files(spark, folder, SUFFIXES[feed]), folder, reader)
+    unreadable = scanned.files.where("problem IS NOT NULL")
+    for file in unreadable.take(_PROBLEMS_LOGGED):
+        log.warning("Cannot read %s in %s: %s", file["name"], folder, file["problem"])
+    return scanned.rows, unreadable
 
 
-def _read_folder(spark: SparkSession, folder: str, feed: str, load_time: datetime) -> DataFrame:
-    listing = files.list_files(spark, folder, SUFFIXES[feed])
-    return read_whole_files(listing.withColumn("modified", wall_clock_literal(load_time)), folder, feed)
+def _read_whole_files(spark: SparkSession, folder: str, feed: str, load_time: datetime) -> DataFrame:
+    rows, unreadable = _scan(spark, folder, feed, READERS[feed])
+    texts = rows.select("name", "row.text").union(unreadable.selectExpr("name", "NULL"))
+    return texts.withColumn("load_ts", wall_clock_literal(load_time)).toDF(*SCHEMAS[feed].names)
 
 
 def read_hl7_folder(spark: SparkSession, folder: str, load_time: datetime) -> DataFrame:
-    """A tree of HL7 files as `hl7_files`."""
-    return _read_folder(spark, folder, "hl7_files", load_time)
+    """A tree of HL7 files as `hl7_files`. An unreadable one has null text."""
+    return _read_whole_files(spark, folder, "hl7_files", load_time)
 
 
 def read_ccda_folder(spark: SparkSession, folder: str, load_time: datetime) -> DataFrame:
-    """A tree of XML files in any encoding as `ccda_files`, empty files included."""
-    return _read_folder(spark, folder, "ccda_files", load_time)
-
-
-def read_csv_folder(spark: SparkSession, folder: str, load_time: datetime) -> DataFrame:
-    """A tree of delimited files as `csv_lines`."""
-    return numbered_lines(spark, folder, SUFFIXES["csv_lines"]).withColumn("load_ts", wall_clock_literal(load_time))
-
-
-def numbered_lines(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> DataFrame:
-    """`src_filename`, `src_row_number` from 1 and `raw_line` of a tree of text files.
-
-    Large files stay split across tasks. A task numbers the lines of its block, and the line counts of the file's
-    earlier blocks are added afterwards. The blocks are staged first, which fixes their numbering. Files that
-    Spark's reader hides because of their names are read whole.
-    """
-    glob = f"*{{{','.join(suffixes)}}}"
-    text = spark.read.text(str(folder), pathGlobFilter=glob, recursiveFileLookup=True)
-    lines = stage(
-        project(
-            text,
-            src_filename=_relative_name(spark, folder),
-            block="_metadata.file_block_start",
-            serial=F.monotonically_increasing_id(),
-            raw_line=F.make_valid_utf8("value"),
-        )
-    )
-    earlier = Window.partitionBy("src_filename").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("src_filename", "block").agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
-    shift = or_default(F.sum("lines").over(earlier), 0) + 1 - F.col("first")
-    scanned = project(
-        lookup(lines, project(blocks, "src_filename", "block", shift=shift), ["src_filename", "block"], "inner"),
-        "src_filename",
-        src_row_number=F.col("serial") + F.col("shift"),
-        raw_line="raw_line",
-    )
-    hidden = files.list_files(spark, folder, suffixes).join(project(blocks, name="src_filename"), "name", "left_anti")
-    return scanned.union(files.read_lines(hidden, folder))
-
-
-def read_landed_table(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:
-    """An extract that landed as JSON lines or as Parquet, read against its declared schema.
-
-    A line that cannot be read has a `reject_reason` and keeps its `raw_line`, as in `extracts.checked_objects`.
-    """
-    if file_format == "json":
-        return extracts.checked_objects(numbered_lines(spark, folder, JSON_SUFFIXES), schema)
-    if file_format == "parquet":
-        unrejected = dict.fromkeys(("reject_reason", "raw_line"), F.lit(None).cast("string"))
-        return spark.read.schema(schema).parquet(str(folder)).withColumns(unrejected)
-    raise ValueError(f"Extracts land as 'json' or 'parquet', not {file_format!r}")
+    """A tree of XML files in any encoding as `ccda_files`, empty files included. An unreadable one is null."""
+    return _read_whole_files(spark, folder, "ccda_files", load_time)
+
+
+def read_csv_folder(
+    spark: SparkSession, folder: str, load_time: datetime, block_bytes: int = scans.BLOCK_BYTES
+) -> DataFrame:
+    """A tree of delimited files as `csv_lines`. Files larger than `block_bytes` are split across tasks."""
+    rows, _ = _scan(spark, folder, "csv_lines", scans.lines("replace", block_bytes))
+    return rows.select("name", "number", "row.text", wall_clock_literal(load_time)).toDF(*SCHEMAS["csv_lines"].names)
 
 
 def landed_feeds(

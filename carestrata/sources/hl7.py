@@ -64,11 +64,16 @@ def _line_columns(text: str) -> dict[str, Column]:
     return {"segment_type": F.substring_index(line, "|", 1), "line": line}
 
 
-def raw_lines(files: DataFrame) -> DataFrame:
+def raw_lines(files: DataFrame, *kept: str) -> DataFrame:
     """One row per line, numbered from 1 within its file. A line that is empty or just `NULL` is null."""
-    lines = _accepted(files).select("filename", "load_ts", F.posexplode(_file_lines()).alias("offset", "text"))
-    number = F.col("offset").cast("long") + 1
-    return project(lines, "filename", file_row_number=number, **_line_columns("text"), load_ts="load_ts")
+    lines = _accepted(files).select("filename", "load_ts", *kept, F.posexplode(_file_lines()).alias("offset", "text"))
+    return typed_lines(lines.withColumn("file_row_number", F.col("offset").cast("long") + 1), *kept)
+
+
+def typed_lines(lines: DataFrame, *kept: str) -> DataFrame:
+    """`raw_lines` from lines that are numbered already, each given as `text`."""
+    typed = lines.withColumns(_line_columns("text"))
+    return typed.select("filename", "file_row_number", "segment_type", "line", "load_ts", *kept)
 
 
 def messages(files: DataFrame) -> DataFrame:
@@ -86,14 +91,14 @@ def _message_blocks() -> Column:
     return F.inline(split_before(_file_lines(), lambda line: is_segment(line, "MSH")))
 
 
-def messages_from_lines(lines: DataFrame) -> DataFrame:
+def messages_from_lines(lines: DataFrame, *kept: str) -> DataFrame:
     """`messages` from a stored table of `raw_lines`, such as the one that streaming ingestion fills."""
     opens = (F.col("segment_type") == "MSH") | (F.col("file_row_number") == 1)
     opened = lines.withColumn("first_row", F.when(opens, F.col("file_row_number")))
     in_order = F.sort_array(F.collect_list(F.struct("file_row_number", or_empty("line").alias("text"))))
     return _identified(
         forward_fill(opened, ["filename", "load_ts"], "file_row_number", "first_row")
-        .groupBy("filename", "load_ts", "first_row")
+        .groupBy("filename", "load_ts", *kept, "first_row")
         .agg(in_order["text"].alias("lines"))
     )
 
@@ -150,10 +155,10 @@ def with_fields(lines: DataFrame, kind: str, names: Sequence[str], layout: str =
     return split.withColumns(field_columns(kind, "fields", names, layout)).drop("fields")
 
 
-def segment_table(lines: DataFrame, kind: str, layout: str = "standard") -> DataFrame:
+def segment_table(lines: DataFrame, kind: str, layout: str = "standard", kept: Sequence[str] = ()) -> DataFrame:
     """The full table of one segment type, from `stamped_lines`."""
     names = list(SEGMENTS[kind])
     message_columns = ["patient_id_list"] if kind == "AL1" else []
     return with_fields(lines, kind, names, layout).select(
-        "filename", "file_row_number", "message_id", *names, *message_columns, *PATIENT_COLUMNS
+        "filename", "file_row_number", "message_id", *names, *message_columns, *PATIENT_COLUMNS, *kept
     )

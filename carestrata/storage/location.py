@@ -26,10 +26,6 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
-    def absolute_path(self) -> str:
-        """The path from the root of its file system, without scheme or host."""
-        return self._file_system.makeQualified(self._hadoop_path).toUri().getPath()
-
     def uri(self) -> str:
         """The whole path, with scheme and host."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
@@ -46,6 +42,13 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
+    def files_and_bytes(self) -> tuple[int, int]:
+        """How much this folder holds at any depth."""
+        if not self.exists():
+            return 0, 0
+        summary = self._file_system.getContentSummary(self._hadoop_path)
+        return summary.getFileCount(), summary.getLength()
+
     def has_matches(self) -> bool:
         """Whether anything fits this path, taken as a glob pattern as Spark's readers take it."""
         return bool(self._file_system.globStatus(self._hadoop_path))
@@ -73,6 +76,17 @@ class Location:
         finally:
             stream.close()
 
+    def write_state(self, state: dict) -> None:
+        """Store a small state in this folder. Two notes take turns, so that a stop leaves the old state or the new."""
+        turn = self._latest_state()[0] + 1
+        (self / str(turn % 2)).write_note([turn, state])
+
+    def read_state(self) -> dict:
+        return self._latest_state()[1]
+
+    def _latest_state(self) -> list:
+        return max((self / name).read_note() for name in "01") or [0, {}]
+
 
 class OwnFolder(Location):
     """A folder that this process creates and may therefore remove. It is removed at exit at the latest."""

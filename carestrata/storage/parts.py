@@ -1,71 +1,360 @@
-"""Changing some rows of a large Parquet table by rewriting only the partitions that hold them."""
+"""Keeping large Parquet tables current by touching only the partitions that a batch changes.
+
+A change is a set of *signed* rows: those with `SIGN` 1 are added, and those with -1 taken out. Added rows are appended.
+A partition is rewritten only if it loses a row or has gathered too many small files, which keeps their number bounded.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from carestrata.functions.text import or_default
+from carestrata.operators.lookup import lookup
+from carestrata.operators.shape import no_rows
+from carestrata.operators.signed import SIGN, netted, signed
+from carestrata.session import concurrently, shuffle_partitions
+from carestrata.storage.scratch import stage
+from carestrata.storage.warehouse import BATCH, PART, SLOT, Warehouse
+
+# Keys hash to as many slots as one of Spark's bitmaps holds, so that a task reports its slots in 4 KB.
+SLOTS = 32_768
+# A table without months is cut by key alone, into this many buckets for each part that a month has.
+BUCKETS_PER_PART = 8
+# A partition is compacted when it has this many files, and one more for each `SMALL_FILE_BYTES` that it holds.
+MOST_FILES = 8
+SMALL_FILE_BYTES = 8 << 20
+# Where rows lie in order of arrival, this many successive updates share their partitions.
+UPDATES_PER_GENERATION = 64
+
+# A filter on more slots than this would let Parquet skip nothing.
+_SELECTIVE_SLOTS = SLOTS // 8
+
+
+class Places(NamedTuple):
+    """Where some rows lie. The calendar and the number of parts bound the partitions, and `SLOTS` the slots."""
+
+    parts: frozenset[str] = frozenset()
+    slots: frozenset[int] = frozenset()
+
+    def __or__(self, other: Places) -> Places:
+        return Places(self.parts | other.parts, self.slots | other.slots)
+
+
+class Update:
+    """One batch's changes to the tables of a job. Counts may be added to, since each change is made exactly once.
+
+    All changes are computed from the tables as they were, and stored aside. `commit` notes them and then copies them
+    into place. A stop before the note changes nothing, and after a later one the job's next update does the copying.
+
+    Args:
+        job: names the note. A job has one writer at a time.
+        parts: into how many partitions each month is cut by key. The first update fixes it; by default ten years have
+            about as many as the session has shuffle partitions.
+        afresh: make this a first update, which replaces whatever its tables held.
+
+    Attributes:
+        number: counts the job's updates from 1.
+        marks: what earlier commits recorded, such as how far the input has been read.
+    """
+
+    def __init__(self, warehouse: Warehouse, job: str, parts: int | None = None, afresh: bool = False):
+        self.warehouse, self._note = warehouse, warehouse.root / "_updates" / job
+        self._tables: list[PartedTable] = []
+        state = self._note.read_state()
+        if state.get("pending"):
+            self._finish(state, resumed=True)
+        if afresh and state:
+            self._note.write_state(state := {})
+        self.number, self.marks = state.get("number", 0) + 1, state.get("marks", {})
+        self.parts = state.get("parts") or parts or max(1, shuffle_partitions(warehouse.spark) // 120)
+        self.is_first = self.number == 1
+
+    def table(self, name: str, schema: StructType, **layout) -> PartedTable:
+        self._tables.append(table := PartedTable(self, name, schema, **layout))
+        return table
 
-from carestrata.storage.location import Location
-from carestrata.storage.warehouse import BATCH, PART, Warehouse
+    def change(self, name: str, rows: DataFrame, **layout) -> PartedTable:
+        """The table that has the columns of `rows`, with these as its change."""
+        return self.table(name, rows.schema, **layout).change(rows)
 
-# The partition columns of a log.
-LOG_LEVELS = (BATCH, PART)
+    def arrival_part(self, piece: Column | int = 0) -> Column:
+        """A partition for the rows that this update brings to a table that lies in order of arrival."""
+        return F.concat_ws("_", F.lit(self.number // UPDATES_PER_GENERATION), F.lit(piece))
 
+    def commit(self, **marks: int) -> None:
+        plans = concurrently(self.warehouse.spark, [table.prepare for table in self._tables])
+        pending = {table.name: plan for table, plan in zip(self._tables, plans) if plan}
+        state = {"number": self.number, "parts": self.parts, "marks": self.marks | marks, "pending": pending}
+        self._note.write_state(state)
+        if pending:
+            self._finish(state, resumed=False)
 
-def partitions_of(rows: DataFrame, levels: Sequence[str] = LOG_LEVELS) -> set[str]:
-    """The folders, such as `batch=3/part=0`, in which the rows lie. There are no more of them than of files."""
-    found = rows.select(*levels).dropna().distinct().collect()
-    return {"/".join(f"{level}={row[level]}" for level in levels) for row in found}
+    def _finish(self, state: dict, resumed: bool) -> None:
+        copies = [partial(_copy_in, self.warehouse, name, resumed, **plan) for name, plan in state["pending"].items()]
+        concurrently(self.warehouse.spark, copies)
+        self._note.write_state(state | {"pending": {}})
 
 
 class PartedTable:
-    """A warehouse table with the columns of `like`, partitioned by `levels`. Any Parquet reader sees its true rows."""
-
-    def __init__(self, warehouse: Warehouse, name: str, like: DataFrame, levels: Sequence[str] = LOG_LEVELS):
-        self._warehouse, self.name, self._levels = warehouse, name, levels
-        self._no_rows = like.withColumns({level: F.lit("" if level == BATCH else 0) for level in levels}).limit(0)
-        self._next = f"_next/{name}"
-        self._unfinished = warehouse.root / "_unfinished" / name
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, by default all, after finishing any replacement that was stopped."""
-        self.finish()
-        return self._read(self.name, [""] if partitions is None else partitions)
-
-    def read_parts(self, parts: Collection[int]) -> DataFrame:
-        """The rows of some parts in all batches of a log. Unlike a filter, this lists no file of any other part."""
-        self.finish()
-        root = self._warehouse.root / self.name
-        pattern = root / f"{BATCH}=*/{PART}={{{','.join(map(str, parts))}}}"
-        return self._read_folders(root, [pattern] if parts and pattern.has_matches() else [])
-
-    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Make `rows`, which may be computed from the table, the contents of the given partitions.
-
-        The rows are stored aside, and the partitions are noted, before any of them is touched. A stop before that
-        changes nothing, and after a later one the copying is simply done again.
-        """
-        self.finish()
-        if partitions:
-            self._warehouse.overwrite(self._next, rows.hint("rebalance", *self._levels), self._levels)
-            self._unfinished.write_note(sorted(partitions))
-            self.finish()
-
-    def finish(self) -> None:
-        """Complete a replacement that is under way or was stopped. Call this before writing the table otherwise."""
-        if partitions := self._unfinished.read_note():
-            self._warehouse.overwrite_partitions(self.name, self._read(self._next, partitions), self._levels)
-            for partition in partitions:
-                if not self._warehouse.exists(f"{self._next}/{partition}"):
-                    self._warehouse.overwrite(f"{self.name}/{partition}", self._no_rows.drop(*self._levels))
-            self._unfinished.write_note([])
-
-    def _read(self, table: str, partitions: Collection[str]) -> DataFrame:
-        root = self._warehouse.root / table
-        return self._read_folders(root, [root / partition for partition in partitions if (root / partition).exists()])
-
-    def _read_folders(self, root: Location, folders: Sequence[Location]) -> DataFrame:
-        reader = self._warehouse.spark.read.schema(self._no_rows.schema).option("basePath", root.path)
-        return reader.parquet(*(folder.path for folder in folders)) if folders else self._no_rows
+    """A table as one `Update` sees it.
+
+    Args:
+        key: the columns by which rows are looked up. Their hash picks the partition and orders its files.
+        month: the first day of each row's month, if the table is partitioned by month too. With neither, rows bring
+            their own `PART`.
+        identity: the columns by which a row is taken out; by default all.
+        counts: makes the table a *tally*, whose rows stand for the sums of these columns. Its signed rows are only ever
+            appended, and cancel out when it is read or compacted. Other tables show any Parquet reader their true rows.
+
+    Attributes:
+        changed: the signed rows of this update.
+        touched: their places.
+    """
+
+    def __init__(
+        self,
+        update: Update,
+        name: str,
+        schema: StructType,
+        key: Sequence[str] = (),
+        month: Column | None = None,
+        identity: Sequence[str] = (),
+        counts: Sequence[str] = (),
+    ):
+        self._update, self._warehouse, self.name = update, update.warehouse, name
+        self._key, self._month, self._counts = key, month, counts
+        self._is_placed = not key and month is None
+        self._empty = no_rows(update.warehouse.spark, schema).drop(SIGN)
+        if SIGN in counts:
+            self._empty = signed(self._empty, 1)
+        self._identity = identity or self._empty.columns
+        self._stored_schema = self._located(self._empty).withColumn(BATCH, F.lit(0)).schema.toNullable()
+        self._pending: DataFrame | None = None
+        self._deferred: DataFrame | None = None
+        self._shrunk: Collection[str] = ()
+        self.changed = self._empty if counts else signed(self._empty, 1)
+        self.touched = Places()
+
+    def places_of(self, rows: DataFrame, month: Column | None = None) -> Places:
+        """Where this table keeps the keys of `rows`, in the given month of each or else in its own."""
+        if self._update.is_first:
+            return Places()
+        observed, places = _observing(self._located(rows, month))
+        observed.write.format("noop").mode("overwrite").save()
+        return _places(places)
+
+    def places_like(self, *others: PartedTable) -> Places:
+        """The places, in a table without months, of the keys that have changed in tables with the same key."""
+        slots = frozenset().union(*(other.touched.slots for other in others))
+        return Places(frozenset(str(slot % (self._update.parts * BUCKETS_PER_PART)) for slot in slots), slots)
+
+    def locate(self, rows: DataFrame) -> tuple[DataFrame, Places]:
+        """`stage` and `places_of` in one pass, for rows that are to be looked up."""
+        if self._update.is_first:
+            return rows, Places()
+        observed, places = _observing(self._located(rows))
+        return stage(observed).select(*rows.columns), _places(places)
+
+    def before(self, places: Places | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows in some places, by default all, before the update. With `keys`, those that match one of its rows."""
+        return self._summed(_matching(self._stored(places).select(*self._empty.columns), keys))
+
+    def after(self, places: Places, keys: DataFrame | None = None) -> DataFrame:
+        """As `before`, but with this update's change. A first update has nothing to skip, and ignores the places."""
+        rows = self._without_removed(self._stored(places)).select(*self._empty.columns)
+        if self._pending is not None:
+            added = self._added() if self._update.is_first else _within(self._added(), places)
+            rows = rows.union(added.select(*self._empty.columns))
+        return self._summed(_matching(rows, keys))
+
+    def with_and_without_change(self) -> tuple[DataFrame, DataFrame]:
+        """All rows of the keys that have changed in a tally without months, after the update and before it."""
+        if self._update.is_first:
+            return self.changed, self._empty
+        keys = self.changed.select(*self._key)
+        return self.after(self.touched, keys), self.before(self.touched, keys)
+
+    def added_since(self, number: int, places: Places | None = None) -> DataFrame:
+        """The stored rows that later updates than the one of that number brought."""
+        return self._stored(places).where(F.col(BATCH) > number).select(*self._empty.columns)
+
+    def change(self, rows: DataFrame) -> PartedTable:
+        """Store signed `rows` as this update's one change to the table. Rows that have no sign are added."""
+        rows = self._as_pending(rows)
+        if self._update.is_first:
+            self._pending = stage(rows)
+        else:
+            losing = "false" if self._counts else f"{SIGN} < 0"
+            observed, places = _observing(rows, F.expr(f"collect_set(IF({losing}, {PART}, NULL)) AS shrunk"))
+            pending = self._warehouse.overwrite(_aside(self.name, "change"), observed)
+            self.touched, self._shrunk = _places(places), places.get["shrunk"]
+            if not self.touched.parts:
+                return self
+            self._pending = pending
+        self.changed = self._pending.select(*self.changed.columns)
+        return self
+
+    def change_at_commit(self, rows: DataFrame) -> None:
+        """A `change` that no other step reads. It is computed beside the other writes, and at first not staged."""
+        self._deferred = rows
+
+    def prepare(self) -> dict | None:
+        """Store the new contents of the partitions that must be rewritten, and return the arguments of `_copy_in`."""
+        if self._deferred is not None and self._update.is_first:
+            self._pending = self._as_pending(self._deferred)
+        elif self._deferred is not None:
+            self.change(self._deferred)
+        if self._pending is None:
+            return None
+        added = self._added().select(*self._stored_schema.names)
+        if self._update.is_first:
+            self._warehouse.write(self.name, added if self._is_placed else _arranged(added), [PART])
+            return None
+        rewritten = {part for part in self.touched.parts if part in self._shrunk or self._is_crowded(part)}
+        filled = Places()
+        if rewritten:
+            kept = self._without_removed(_read(self._warehouse, self.name, self._stored_schema, rewritten))
+            rows = kept.unionByName(added.where(_is_among(PART, rewritten)))
+            if self._counts:
+                rows = netted(rows.withColumn(BATCH, F.lit(self._update.number)), self._counts)
+            observed, places = _observing(rows)
+            self._warehouse.write(_aside(self.name, "rewritten"), observed)
+            filled = _places(places)
+        return {
+            "columns": self._stored_schema.toDDL(),
+            "number": self._update.number,
+            "is_tally": bool(self._counts),
+            "appended": sorted(self.touched.parts - rewritten),
+            "is_rewritten": bool(filled.parts),
+            "emptied": sorted(rewritten - filled.parts),
+        }
+
+    def _located(self, rows: DataFrame, month: Column | None = None) -> DataFrame:
+        if self._is_placed:
+            return rows
+        parts, pieces = self._update.parts, []
+        if self._month is not None:
+            label = F.substring_index((self._month if month is None else month).cast("string"), "-", 2)
+            pieces.append(or_default(label, "undated"))
+        if self._key:
+            rows = rows.withColumn(SLOT, F.expr(f"int(pmod(xxhash64({', '.join(self._key)}), {SLOTS}))"))
+            pieces.append(F.expr(f"{SLOT} % {parts if pieces else parts * BUCKETS_PER_PART}"))
+        return rows.withColumn(PART, F.concat_ws("_", *pieces))
+
+    def _as_pending(self, rows: DataFrame) -> DataFrame:
+        if not self._counts:
+            rows = rows.withColumn(SIGN, F.col(SIGN).cast("long")) if SIGN in rows.columns else signed(rows, 1)
+        located = self._located(self._summed(rows.select(*self.changed.columns)))
+        return located.withColumn(BATCH, F.lit(self._update.number))
+
+    def _added(self) -> DataFrame:
+        return self._pending if self._counts else self._pending.where(f"{SIGN} > 0")
+
+    def _stored(self, places: Places | None) -> DataFrame:
+        parts = () if self._update.is_first else None if places is None else places.parts
+        rows = _read(self._warehouse, self.name, self._stored_schema, parts)
+        return _within(rows, places) if parts else rows
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return netted(rows, self._counts) if self._counts else rows
+
+    def _without_removed(self, stored: DataFrame) -> DataFrame:
+        if not self._shrunk:
+            return stored
+        removed = self._pending.where(f"{SIGN} < 0").select(*self._identity)
+        return lookup(stored, removed, self._identity, "left_anti", nulls_match=True)
+
+    def _is_crowded(self, part: str) -> bool:
+        files, size = (self._warehouse.root / self.name / f"{PART}={part}").files_and_bytes()
+        return files >= MOST_FILES + size // SMALL_FILE_BYTES
+
+
+def rows_of_update(warehouse: Warehouse, table: str, schema: StructType, number: int) -> DataFrame:
+    """The rows that one update brought to a log that lies in the default `Update.arrival_part`."""
+    part = f"{number // UPDATES_PER_GENERATION}_0"
+    rows = _read(warehouse, table, StructType([*schema]).add(BATCH, "integer"), [part])
+    return rows.where(F.col(BATCH) == number).drop(BATCH, PART)
+
+
+def _aside(table: str, purpose: str) -> str:
+    return f"_pending/{table}/{purpose}"
+
+
+def _observing(located: DataFrame, *more: Column) -> tuple[DataFrame, Observation]:
+    """Have the next write of the rows report their `_places`, which spares a job."""
+    slots = f"bitmap_construct_agg({SLOT if SLOT in located.columns else 0}) AS slots"
+    places = Observation()
+    return located.observe(places, F.expr(f"collect_set({PART}) AS parts"), F.expr(slots), *more), places
+
+
+def _places(observation: Observation) -> Places:
+    seen = observation.get
+    slots = np.flatnonzero(np.unpackbits(np.frombuffer(seen["slots"], np.uint8), bitorder="little"))
+    return Places(frozenset(seen["parts"]), frozenset(slots.tolist()))
+
+
+def _is_among(column: str, values: Collection[str | int]) -> Column:
+    return F.expr(f"{column} IN ({', '.join(map(repr, sorted(values)))})" if values else "false")
+
+
+def _within(rows: DataFrame, places: Places) -> DataFrame:
+    rows = rows.where(_is_among(PART, places.parts))
+    is_selective = SLOT in rows.columns and len(places.slots) <= _SELECTIVE_SLOTS
+    return rows.where(_is_among(SLOT, places.slots)) if is_selective else rows
+
+
+def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else lookup(rows, keys, keys.columns, "left_semi", nulls_match=True)
+
+
+def _read(warehouse: Warehouse, table: str, schema: StructType, parts: Collection[str] | None) -> DataFrame:
+    """Some partitions, or all. Unlike a filter, a pattern lists no file of any other partition."""
+    root = warehouse.root / table
+    pattern = root / (f"{PART}=*" if parts is None else f"{PART}={{{','.join(sorted(parts))}}}")
+    if (parts is None or parts) and pattern.has_matches():
+        return warehouse.spark.read.schema(schema).option("basePath", root.path).parquet(pattern.path)
+    return no_rows(warehouse.spark, schema)
+
+
+def _arranged(rows: DataFrame) -> DataFrame:
+    """Few files per partition, in which a filter on slots can skip most row groups and pages."""
+    return rows.hint("rebalance", PART).sortWithinPartitions(PART, *{SLOT}.intersection(rows.columns))
+
+
+def _copy_in(
+    warehouse: Warehouse,
+    table: str,
+    resumed: bool,
+    columns: str,
+    number: int,
+    is_tally: bool,
+    appended: list[str],
+    is_rewritten: bool,
+    emptied: list[str],
+) -> None:
+    """Apply what `PartedTable.prepare` stored aside. Doing so again, in whole or in part, changes nothing more."""
+    spark, schema = warehouse.spark, StructType.fromDDL(columns)
+
+    def aside(purpose: str, stored: str) -> DataFrame:
+        return spark.read.schema(stored).parquet((warehouse.root / _aside(table, purpose)).path)
+
+    if appended:
+        rows = aside("change", columns) if is_tally else aside("change", f"{columns}, {SIGN} long").where(f"{SIGN} > 0")
+        rows = rows.where(_is_among(PART, appended)).select(*schema.names)
+        if resumed:
+            # Any append also commits the finished tasks of a stopped one. Those must surface before rows are compared.
+            warehouse.extend_partitions(table, no_rows(spark, schema), [PART])
+            arrived = _read(warehouse, table, schema, appended).where(F.col(BATCH) == number)
+            rows = rows.exceptAll(arrived.select(*schema.names))
+        warehouse.extend_partitions(table, _arranged(rows), [PART])
+    if is_rewritten:
+        warehouse.overwrite_partitions(table, _arranged(aside("rewritten", columns)), [PART])
+    for part in emptied:
+        warehouse.write(f"{table}/{PART}={part}", no_rows(spark, schema).drop(PART))

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.session import concurrently
@@ -73,6 +73,13 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return scratch_warehouse(rows.sparkSession).overwrite("staged", rows, partition_by)
 
 
+def stage_counted(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
+    """`stage`, and how many of the rows meet each condition, in one pass."""
+    counts = Observation()
+    observed = rows.observe(counts, *(F.count_if(test).alias(str(n)) for n, test in enumerate(conditions)))
+    return stage(observed), [counts.get[str(n)] for n in range(len(conditions))]
+
+
 def stage_with_digest(rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
     """`stage`, and a digest of the rows that does not depend on their order. It tells one delivery from another."""
     total = Observation()
@@ -84,3 +91,8 @@ def stage_with_digest(rows: DataFrame, partition_by: Sequence[str] = ()) -> tupl
 def stage_all(*tables: DataFrame) -> list[DataFrame]:
     """`stage` several independent tables side by side."""
     return concurrently(tables[0].sparkSession, [partial(stage, rows) for rows in tables])
+
+
+def staged_file_number() -> Column:
+    """Which file of a staged table a row is in. That cuts it into pieces of bounded size without a shuffle."""
+    return F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("int")

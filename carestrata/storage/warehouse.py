@@ -1,4 +1,4 @@
-"""A folder of Parquet tables, with three ways of writing that are all safe to repeat after a stop."""
+"""A folder of Parquet tables, with ways of writing that are all safe to repeat after a stop."""
 
 from __future__ import annotations
 
@@ -13,8 +13,8 @@ from carestrata.storage.location import Location
 
 Tables = dict[str, DataFrame]
 
-# The partition columns of appended tables, and of tables that are rewritten in parts. `read` hides both.
-BATCH, PART = "batch", "part"
+# The batch that brought a row, its partition, the hash of its key, and the file that it landed in. `read` hides them.
+HIDDEN = BATCH, PART, SLOT, DELIVERY = "batch", "part", "slot", "delivery"
 
 _VERSIONS = "_versions"
 # How Spark names the partition of a null value.
@@ -27,13 +27,14 @@ def batch_label(run_time: datetime) -> str:
 
 
 class Warehouse:
-    """Tables under one root folder. Every write returns the rows as read back from storage.
+    """Tables under one root folder. The first three ways of writing return the rows as read back from storage.
 
     A table keeps to one way of writing:
 
     * `overwrite` for tables that can be rebuilt from their inputs: `<table>/`
     * `append` for logs: `<table>/batch=<label>/`
     * `publish` for tables that must stay readable while their successor is computed: `<table>/copy_0|1/`
+    * `parts.Update` for large tables that small batches change: `<table>/part=<month or bucket>/`
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -41,7 +42,11 @@ class Warehouse:
         self.root = Location(spark, root)
 
     def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        return self._write(self.root / table, rows, partition_by)
+        return self._stored(self.root / table, rows, partition_by)
+
+    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """`overwrite` that does not list the files afterwards."""
+        self._write(self.root / table, rows, partition_by)
 
     def overwrite_all(self, tables: Mapping[str, DataFrame]) -> Tables:
         """Overwrite several tables that do not depend on each other, side by side."""
@@ -50,13 +55,17 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame, batch: str | int, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add a batch of rows. Writing the same batch again replaces it, so a replay never doubles rows."""
-        return self._write(self.root / table / f"{BATCH}={batch}", rows, partition_by)
+        return self._stored(self.root / table / f"{BATCH}={batch}", rows, partition_by)
 
     def overwrite_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Overwrite the partitions in which `rows` lie, and leave the others."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet((self.root / table).path, partitionBy=list(partition_by))
 
+    def extend_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Add files to partitions. That is not safe to repeat by itself; `parts.Update` makes it so."""
+        rows.write.mode("append").parquet((self.root / table).path, partitionBy=list(partition_by))
+
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table by rows that may be computed from it.
 
@@ -64,7 +73,7 @@ class Warehouse:
         written, and then a note makes it current; a stop before that leaves the table as it was.
         """
         version = self._version(table) + 1
-        stored = self._write(self._copy(table, version), rows)
+        stored = self._stored(self._copy(table, version), rows)
         (self.root / table / _VERSIONS / str(version % 2)).write_note([version])
         return stored
 
@@ -86,11 +95,7 @@ class Warehouse:
         return (self._copy(table, version) if version else self.root / table).path
 
     def read(self, table: str) -> DataFrame:
-        return self.read_log(table).drop(BATCH, PART)
-
-    def read_log(self, table: str) -> DataFrame:
-        """An appended table with the `batch` that brought each row."""
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.parquet(self.path(table)).drop(*HIDDEN)
 
     def read_all(self, tables: Iterable[str]) -> Tables:
         names = list(tables)
@@ -111,11 +116,14 @@ class Warehouse:
     def _copy(self, table: str, version: int) -> Location:
         return self.root / table / f"copy_{version % 2}"
 
-    def _write(self, folder: Location, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def _stored(self, folder: Location, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        self._write(folder, rows, partition_by)
+        return self.spark.read.schema(rows.schema).parquet(folder.path)
+
+    def _write(self, folder: Location, rows: DataFrame, partition_by: Sequence[str]) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(folder.path, partitionBy=list(partition_by) or None)
         if partition_by and not any("=" in name for name in folder.names()):
             # A partitioned write of no rows leaves no file, and with it no schema for later readers.
             empty = folder / "/".join(f"{name}={_NULL_PARTITION}" for name in partition_by)
             rows.drop(*partition_by).limit(0).write.parquet(empty.path)
-        return self.spark.read.schema(rows.schema).parquet(folder.path)

@@ -6,18 +6,24 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from carestrata.operators.shape import union_all
+from carestrata.jobs.ledger import LOADED, QUARANTINED, RELOADED, Ledger, Receipt
+from carestrata.operators.shape import no_rows, project, union_all
+from carestrata.session import concurrently
 from carestrata.sources.feeds import SCHEMAS, Feeds, table_path
-from carestrata.sources.files import LISTING, list_files
-from carestrata.sources.folders import SUFFIXES, file_stream_reader, read_whole_files
+from carestrata.sources.files import list_files
+from carestrata.sources.folders import READERS, SUFFIXES, file_stream_reader
 from carestrata.storage.location import Location
+from carestrata.storage.parts import Update
 from carestrata.storage.scratch import scratch_scope, stage
-from carestrata.storage.warehouse import Warehouse
+from carestrata.storage.warehouse import Tables, Warehouse
+
+QUARANTINE = "unreadable_files"
 
 Streams = Mapping[str, DataFrame]
 
@@ -39,76 +45,98 @@ def table_streams(
 
 
 class StreamJob(ABC):
-    """A streaming job over the feed tables named in `feeds`.
+    """A streaming job over the feed tables named in `feeds`, which gets each micro-batch as ordinary `Feeds`.
+
+    All its streams travel in one query, so one checkpoint gives a consistent cut. Each batch is one `Update`, which
+    records the batch's id; one that Spark replays after a stop is finished, but not applied again.
 
     Args:
         warehouse: the job keeps its tables and its checkpoint in a folder of its `name` in there.
         fixed: where tables that are not streamed, such as lookups, come from.
         run_time: the time that rows are stamped with; by default the clock at each batch.
+        parts: see `Update`.
     """
 
     name: str
     feeds: tuple[str, ...]
 
-    def __init__(self, warehouse: Warehouse, fixed: Feeds | None = None, run_time: datetime | None = None):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        fixed: Feeds | None = None,
+        run_time: datetime | None = None,
+        parts: int | None = None,
+    ):
         self.warehouse = Warehouse(warehouse.spark, (warehouse.root / self.name).path)
-        self._fixed = fixed
-        self._run_time = run_time
+        self._fixed, self._run_time, self._parts = fixed, run_time, parts
 
     @property
     def run_time(self) -> datetime:
         return self._run_time or datetime.now(timezone.utc)
 
+    @abstractmethod
+    def process(self, feeds: Feeds, update: Update) -> None:
+        """Work out the changes of one micro-batch."""
+
+    def after_batch(self) -> None:
+        """Called whenever all input so far has been committed."""
+
     def start(self, streams: Streams, interval: str | None = None) -> StreamingQuery:
-        """Start on a stream for each of `feeds`: until all that has arrived is done, or else every `interval`."""
+        """Start on streams of some of `feeds`: until all that has arrived is done, or else every `interval`."""
+        names = [name for name in self.feeds if name in streams]
+        tagged = union_all(*(streams[name].withColumn("feed", F.lit(name)) for name in names))
+        writer = tagged.writeStream.foreachBatch(partial(self._handle, names))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         checkpoint = (self.warehouse.root / "_checkpoint").path
-        return self._writer(streams).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def catch_up(self, streams: Streams | None = None, **folders: str) -> None:
         """Process all input not seen before, and return when that is done.
 
-        `hl7_files` and `ccda_files` may be given as landing folders. A delivery there is a name with a modification
-        time, which becomes its load time, so a corrected file is loaded again. Move files in once they are whole.
+        `hl7_files` and `ccda_files` may be given as landing folders. A delivery there is a name with its bytes: a file
+        that was only touched adds nothing, and a corrected one is loaded again. Its modification time becomes its load
+        time. Files that cannot be read are listed in the table `unreadable_files`, and tried again in each run.
         """
-        watched = {feed: self._watch(feed, folder) for feed, folder in folders.items()}
-        self.start({**(streams or {}), **watched}).awaitTermination()
-
-    def _watch(self, feed: str, folder: str) -> DataFrame:
-        """Add the folder's unseen deliveries to a table of sightings, and stream the files that this table names."""
-        spark, sightings = self.warehouse.spark, self.warehouse.root / "_sightings" / feed
-        with scratch_scope(spark):
-            unseen = list_files(spark, folder, SUFFIXES[feed])
-            if sightings.exists():
-                seen = spark.read.schema(LISTING).parquet(sightings.path)
-                unseen = stage(unseen.join(seen, seen.columns, "left_anti"))
-            if not (sightings.exists() and unseen.isEmpty()):
-                unseen.write.mode("append").parquet(sightings.path)
-        return read_whole_files(file_stream_reader(spark).schema(LISTING).parquet(sightings.path), folder, feed)
-
-    @abstractmethod
-    def _writer(self, streams: Streams) -> DataStreamWriter: ...
-
-
-class BatchwiseJob(StreamJob):
-    """A job that gets each micro-batch as `Feeds` and runs the ordinary batch plans on it.
-
-    All its feeds travel in one query, so one checkpoint gives a consistent cut.
-    """
-
-    @abstractmethod
-    def process(self, feeds: Feeds, batch: int) -> None:
-        """Apply one micro-batch. It may be called again with the same rows and number after a stop."""
-
-    def _writer(self, streams: Streams) -> DataStreamWriter:
-        tagged = (streams[name].withColumn("feed", F.lit(name)) for name in self.feeds)
-        return union_all(*tagged).writeStream.foreachBatch(self._handle)
-
-    def _handle(self, rows: DataFrame, batch: int) -> None:
+        if streams:
+            self.start(streams).awaitTermination()
+        if folders:
+            with scratch_scope(self.warehouse.spark):
+                self._load_folders(folders, self._update())
+        self.after_batch()
+
+    def _update(self) -> Update:
+        return Update(self.warehouse, "batches", self._parts)
+
+    def _handle(self, names: list[str], rows: DataFrame, batch: int) -> None:
+        with scratch_scope(self.warehouse.spark):
+            update = self._update()
+            if batch > update.marks.get("batch", -1):
+                if len(names) > 1:
+                    # Spark hands a batch over as one opaque scan, so reading one feed of it would read them all.
+                    rows = stage(rows, partition_by=["feed"])
+                self._process({name: rows.where(F.col("feed") == name) for name in names}, update)
+                update.commit(batch=batch)
+        self.after_batch()
+
+    def _load_folders(self, folders: Mapping[str, str], update: Update) -> None:
+        def receive(feed: str) -> Receipt:
+            listing = list_files(self.warehouse.spark, folders[feed], SUFFIXES[feed])
+            return Ledger(f"loaded_{feed}", READERS[feed]).receive(update, listing, folders[feed], F.col("modified"))
+
+        receipts = dict(zip(folders, concurrently(self.warehouse.spark, [partial(receive, feed) for feed in folders])))
+        outcomes = union_all(*(receipt.outcomes.withColumn("feed", F.lit(feed)) for feed, receipt in receipts.items()))
+        unreadable = outcomes.where(F.col("action") == QUARANTINED)
+        self.warehouse.write(QUARANTINE, project(unreadable, "feed", "file_name", "reason"))
+        tables = {
+            feed: receipt.rows.select("name", "row.text", "load_ts").toDF(*SCHEMAS[feed].names)
+            for feed, receipt in receipts.items()
+            if receipt.totals[LOADED] or receipt.totals[RELOADED]
+        }
+        if tables or update.is_first:
+            self._process(tables, update)
+        update.commit()
+
+    def _process(self, tables: Tables, update: Update) -> None:
         spark = self.warehouse.spark
-        with scratch_scope(spark):
-            if len(self.feeds) > 1:
-                # Spark hands a batch over as one opaque scan, so reading one feed of it would read them all.
-                rows = stage(rows, partition_by=["feed"])
-            tables = {name: rows.where(F.col("feed") == name) for name in self.feeds}
-            self.process(Feeds.from_frames(spark, tables, self._fixed), batch)
+        absent = {name: no_rows(spark, SCHEMAS[name]) for name in self.feeds if name not in tables}
+        self.process(Feeds.from_frames(spark, tables | absent, self._fixed), update)

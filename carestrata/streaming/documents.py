@@ -5,41 +5,47 @@ from __future__ import annotations
 from collections import Counter
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from carestrata.jobs.deliveries import newest_only
-from carestrata.jobs.documents import MANIFEST, STORED_PARTS, add_documents, append_manifest, table_name
+from carestrata.jobs.documents import MANIFEST, STATUSES, STORED_PARTS, add_documents, attempts, table_name
 from carestrata.operators.shape import union_all
 from carestrata.sources import ccda
 from carestrata.sources.feeds import Feeds
-from carestrata.storage.scratch import stage
-from carestrata.streaming.base import BatchwiseJob, Streams
+from carestrata.storage.parts import Update
+from carestrata.storage.scratch import stage, stage_counted, staged_file_number
+from carestrata.storage.warehouse import PART, Warehouse
+from carestrata.streaming.base import StreamJob, Streams
 
 
-class DocumentStream(BatchwiseJob):
+class DocumentStream(StreamJob):
     """Shreds only new deliveries, and logs every attempt in the manifest.
 
-    The latest delivery of each name decides, whatever order they come in. A batch appends its rows, and rewrites only
-    those earlier partitions that hold rows of a file which it replaces.
+    The latest delivery of each name decides, whatever order they come in. A batch looks up its own names in the
+    delivery log, appends its rows, and rewrites only those partitions that hold rows of a file which it replaces.
 
     Attributes:
-        totals: the deliveries that the latest run has handled, per status.
+        totals: the deliveries that have been handled since the latest `catch_up` began, per status.
     """
 
     name = "stream_ccda_silver"
     feeds = ("ccda_files",)
-    totals: Counter[str]
 
-    def start(self, streams: Streams, interval: str | None = None) -> StreamingQuery:
+    def __init__(self, warehouse: Warehouse, **options):
+        super().__init__(warehouse, **options)
+        self.totals: Counter[str] = Counter()
+
+    def catch_up(self, streams: Streams | None = None, **folders: str) -> None:
         self.totals = Counter()
-        return super().start(streams, interval)
-
-    def process(self, feeds: Feeds, batch: int) -> None:
-        shredded = stage(ccda.shred(feeds["ccda_files"], STORED_PARTS))
-        newest, replaced = newest_only(shredded, self.warehouse, batch)
-        add_documents(stage(ccda.latest_of(newest)), self.warehouse, batch, replaced)
-        _, totals = append_manifest(shredded, self.warehouse, self.run_time, batch)
-        self.totals.update(totals)
+        super().catch_up(streams, **folders)
+
+    def process(self, feeds: Feeds, update: Update) -> None:
+        statuses = (F.col("status") == name for name in STATUSES)
+        shredded, counts = stage_counted(ccda.shred(feeds["ccda_files"], STORED_PARTS), *statuses)
+        place = update.arrival_part(staged_file_number())
+        add_documents(update, stage(ccda.latest_of(shredded)), place, by_load_time=True)
+        logged = attempts(shredded, self.run_time).withColumn(PART, update.arrival_part())
+        update.table(MANIFEST, logged.schema).change_at_commit(logged)
+        self.totals.update(dict(zip(STATUSES, counts)))
 
     def manifest(self) -> DataFrame:
         return self.warehouse.read(MANIFEST)

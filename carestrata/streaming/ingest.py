@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from carestrata.jobs import bronze
+from carestrata.jobs.deliveries import PLACE, DeliveryLog, log_table, places_in, replace_files
 from carestrata.operators.shape import project, union_all
-from carestrata.session import concurrently
 from carestrata.sources import ccda, hl7
-from carestrata.sources.feeds import SCHEMAS
+from carestrata.sources.feeds import SCHEMAS, Feeds
 from carestrata.sources.folders import file_stream_reader
-from carestrata.storage.warehouse import Warehouse
-from carestrata.streaming.base import StreamJob, Streams
+from carestrata.storage.parts import Update
+from carestrata.storage.scratch import scratch_scope, stage, staged_file_number
+from carestrata.storage.warehouse import PART, Warehouse
+from carestrata.streaming.base import StreamJob
+
+_DELIVERIES = "hl7_deliveries"
+_LOGGED = f"file_name string, load_ts timestamp_ntz, {PLACE} string, update_no int"
 
 # The column that says most about each type of segment, and its time if it has one.
 _MAIN_COLUMNS = {
@@ -34,46 +37,39 @@ _MAIN_COLUMNS = {
 
 
 class Hl7Ingest(StreamJob):
-    """Appends the lines of new HL7 files to `hl7_raw_lines`, through Spark's exactly-once file sink."""
+    """Appends the lines of new HL7 files to `hl7_raw_lines`. A later delivery of a name replaces its lines."""
 
     name = "stream_hl7_ingest"
     feeds = ("hl7_files",)
     table = "hl7_raw_lines"
 
-    def _writer(self, streams: Streams) -> DataStreamWriter:
-        writer = hl7.raw_lines(streams["hl7_files"]).writeStream.format("parquet")
-        # With no limit on a stored file, the lines of one HL7 file stay together and reach `read_stream` together.
-        return writer.options(path=self.warehouse.path(self.table), maxRecordsPerFile=0)
+    def process(self, feeds: Feeds, update: Update) -> None:
+        files = stage(feeds["hl7_files"]).withColumn(PART, update.arrival_part(staged_file_number()))
+        entries = files.select("filename", "load_ts", PART, F.lit(update.number))
+        log = DeliveryLog(update, _DELIVERIES, entries.toDF(*StructType.fromDDL(_LOGGED).names))
+        lines = hl7.raw_lines(log.up_to_date(files, "filename"), PART)
+        replace_files(update, {self.table: (lines, "filename")}, log.replaced)
 
     def read(self) -> DataFrame:
         return self.warehouse.read(self.table)
 
-    def read_stream(self) -> DataFrame:
-        """The stored lines as a stream, to feed `SegmentStream`."""
-        reader = file_stream_reader(self.warehouse.spark).schema(hl7.RAW_LINES)
-        return reader.parquet(self.warehouse.path(self.table))
 
+class SegmentStream(Hl7Ingest):
+    """Ingestion that also keeps `hl7_lines` and the eleven segment tables current, from the stored raw lines alone.
 
-class SegmentStream(StreamJob):
-    """Keeps `hl7_lines` and the eleven segment tables current, from the lines that `Hl7Ingest` has stored.
+    It has its own note of how far it has read those, so it takes over from plain ingestion at any time.
 
-    `catch_up` takes HL7 files and runs the ingestion first. `start` takes that job's `read_stream` as `hl7_raw_lines`.
+    Attributes:
+        segments: where these twelve tables lie.
     """
 
-    name = "stream_hl7_segments"
-    feeds = Hl7Ingest.feeds
-
     def __init__(self, warehouse: Warehouse, **options):
         super().__init__(warehouse, **options)
-        self.ingest = Hl7Ingest(warehouse, **options)
-
-    def catch_up(self, streams: Streams | None = None, **folders: str) -> None:
-        self.ingest.catch_up(streams, **folders)
-        super().catch_up({Hl7Ingest.table: self.ingest.read_stream()})
+        self.segments = Warehouse(warehouse.spark, (warehouse.root / "stream_hl7_segments").path)
 
     def overview(self) -> DataFrame:
         """The rows of all eleven stored tables, each with its place, its `main_value` and its `event_ts`."""
-        tables = self.warehouse.read_all(f"hl7_{kind.lower()}" for kind in _MAIN_COLUMNS).values()
+        tables = self.segments.read_all(f"hl7_{kind.lower()}" for kind in _MAIN_COLUMNS).values()
         place = {name: name for name in ("filename", "file_row_number", "message_id", "patient_id")}
         return union_all(
             *(
@@ -82,28 +78,35 @@ class SegmentStream(StreamJob):
             )
         )
 
-    def _writer(self, streams: Streams) -> DataStreamWriter:
-        return streams[Hl7Ingest.table].writeStream.foreachBatch(self._append)
-
-    def _append(self, raw_lines: DataFrame, batch: int) -> None:
-        stamped = bronze.grouped_lines(hl7.messages_from_lines(raw_lines))
-        lines = self.warehouse.append(bronze.HL7_LINES, stamped, batch, ["segment_group"])
-        tables = bronze.segment_tables(lines, self.run_time)
-        concurrently(self.warehouse.spark, [partial(self.warehouse.append, *table, batch) for table in tables.items()])
+    def after_batch(self) -> None:
+        ingestion, update = self._update(), Update(self.segments, "batches", self._parts)
+        done, stored = update.marks.get("ingested", 0), ingestion.number - 1
+        if stored == done:
+            return
+        with scratch_scope(self.segments.spark):
+            logged = log_table(ingestion, _DELIVERIES, StructType.fromDDL(_LOGGED)).before()
+            files = stage(logged.where(F.col("update_no") > done).select("file_name", "load_ts", PLACE))
+            raw = ingestion.table(self.table, StructType.fromDDL(f"{hl7.RAW_LINES}, {PART} string"))
+            messages = hl7.messages_from_lines(raw.added_since(done, places_in(files)), PART)
+            lines = stage(bronze.grouped_lines(messages.hint("rebalance", PART)), partition_by=["segment_group"])
+            tables = {bronze.HL7_LINES: lines, **bronze.segment_tables(lines, self.run_time, kept=[PART])}
+            log = DeliveryLog(update, _DELIVERIES, files, by_load_time=False)
+            replace_files(update, {name: (rows, "filename") for name, rows in tables.items()}, log.replaced)
+            update.commit(ingested=stored)
 
 
 class DocumentIngest(StreamJob):
-    """Appends each new XML delivery, unchanged and not yet validated, to `ccda_raw_documents`."""
+    """Appends each new XML delivery, unchanged and not yet validated, to `ccda_raw_documents`.
+
+    Its files are never rewritten, so that other streams can follow the table.
+    """
 
     name = "stream_ccda_ingest"
     feeds = ("ccda_files",)
     table = "ccda_raw_documents"
 
-    def _writer(self, streams: Streams) -> DataStreamWriter:
-        return ccda.deliveries(streams["ccda_files"]).writeStream.foreachBatch(self._append)
-
-    def _append(self, deliveries: DataFrame, batch: int) -> None:
-        self.warehouse.append(self.table, deliveries, batch)
+    def process(self, feeds: Feeds, update: Update) -> None:
+        self.warehouse.append(self.table, ccda.deliveries(feeds["ccda_files"]), update.number)
 
     def read(self) -> DataFrame:
         """The stored deliveries, in the shape of the `ccda_files` feed."""

@@ -1,174 +1,98 @@
-"""Keeping the measures equal to their definitions while rows keep arriving.
-
-Lookups and the patient map are taken as fixed. After changing one, start the job again in an empty folder.
-"""
+"""Streams that keep silver tables and measures equal to their definitions, through the steps of `incremental`."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from carestrata.functions.times import month_of
-from carestrata.operators.lookup import lookup
-from carestrata.plans import encounters, followup, immunization, medication_errors
-from carestrata.plans.medication_errors import cancellation_id
+from carestrata.incremental import denominators, followup, immunization, medication_errors
+from carestrata.incremental.changes import signed_inputs
+from carestrata.jobs import restatements
 from carestrata.session import concurrently
-from carestrata.sources.parsed import ARRIVAL, CCDA, Sources
-from carestrata.storage.parts import LOG_LEVELS, partitions_of
-from carestrata.storage.scratch import stage
-from carestrata.storage.warehouse import PART, Tables, Warehouse
-from carestrata.streaming.silver import SilverBatch, SilverStream
+from carestrata.sources.feeds import Feeds
+from carestrata.sources.parsed import ARRIVAL, Sources
+from carestrata.storage.parts import Update
+from carestrata.storage.warehouse import Tables, Warehouse
+from carestrata.streaming.base import StreamJob
 
-_ORDER_TABLES = ("med_cancelled_requests", "med_orders")
-_PATIENT_TABLES = ("med_medications", "med_allergies", "med_diagnoses", "med_stays")
 
+class MeasureStream(StreamJob):
+    def read(self, table: str) -> DataFrame:
+        return self.warehouse.read(table).drop(ARRIVAL)
 
-class EventStream(SilverStream):
+
+class EventStream(MeasureStream):
     """Keeps `encounter_union`, `discharge_notifications` and `post_discharge_contacts` current."""
 
     name = "stream_silver_events"
     feeds = ("csv_encounters", "csv_careplans", "hl7_files", "ccda_files")
-    reads = followup.READS
-    keys = dict.fromkeys(followup.SILVER_TABLES, ("mpi_id",))
 
     def __init__(self, warehouse: Warehouse, patient_map: DataFrame | None = None, **options):
         super().__init__(warehouse, **options)
         self._patient_map = patient_map
 
-    def silver_tables(self, sources: Sources) -> Tables:
-        return {name: plan(sources, self._patient_map) for name, plan in followup.SILVER_TABLES.items()}
+    def process(self, feeds: Feeds, update: Update) -> None:
+        followup.keep_events(update, self._changes(feeds, update))
 
+    def _changes(self, feeds: Feeds, update: Update) -> Tables:
+        return signed_inputs(update, feeds, followup.READS, partial(followup.inputs, patient_map=self._patient_map))
 
-class FollowupStream(EventStream):
-    """Also keeps `followup_flags` and `followup_monthly` current, recomputing only what a batch can change.
 
-    That is single encounters rather than whole patients, since a placeholder patient is named in nearly every batch.
-    """
+class FollowupStream(EventStream):
+    """Also keeps `followup_flags` and `followup_monthly` current."""
 
     name = "stream_followup"
 
-    def refresh_gold(self, batch: SilverBatch, sources: Sources) -> None:
-        affected = batch.affecting(*followup.SILVER_TABLES)
-        silver = followup.Silver(*map(affected.scan, followup.SILVER_TABLES))
-        if batch.number > 0:
-            changed = followup.Silver(*(batch.changes[table].rows() for table in followup.SILVER_TABLES))
-            affected = affected.narrowed_to(followup.encounters_affected(changed, silver))
-            silver = followup.evidence_for(stage(affected.among(silver.notifications)), silver)
-        flags = followup.accountable_flags(followup.flags_from_silver(silver), silver)
-        counts = followup.monthly_counts(affected.replace_in("followup_flags", flags), PART)
-        affected.rewrite_parts("followup_counts", counts)
-        self.warehouse.publish("followup_monthly", followup.monthly_shares(self.gold("followup_counts")))
+    def process(self, feeds: Feeds, update: Update) -> None:
+        followup.keep_monthly(update, self._changes(feeds, update))
 
 
-class DenominatorStream(SilverStream):
-    """Keeps the exact `monthly_denominators` current, recounting only the months of each batch."""
+class DenominatorStream(MeasureStream):
+    """Keeps the exact `monthly_denominators` current."""
 
     name = "stream_denominators"
     feeds = ("csv_encounters", "hl7_files", "ccda_files")
-    reads = encounters.READS
-    keys = {"monthly_visits": ("month_start",)}
 
-    def silver_tables(self, sources: Sources) -> Tables:
-        """Each month, patient and encounter once per batch, or once per document, which may be replaced later."""
-        stayed = encounters.stays(encounters.silver_encounters(sources), ARRIVAL).where("start_dt IS NOT NULL")
-        document = F.when(F.col(f"{ARRIVAL}.feed") == CCDA, F.col(f"{ARRIVAL}.file")).alias("document")
-        visits = stayed.groupBy(month_of("start_dt").alias("month_start"), "patient_key", "term", document)
-        return {"monthly_visits": visits.agg(F.min(ARRIVAL).alias(ARRIVAL)).drop("document")}
+    def process(self, feeds: Feeds, update: Update) -> None:
+        changes = signed_inputs(update, feeds, denominators.READS, denominators.inputs)
+        denominators.keep_denominators(update, changes[denominators.STAYS])
+
 
-    def refresh_gold(self, batch: SilverBatch, sources: Sources) -> None:
-        self._refresh_denominators(batch)
+class MedicationErrorStream(MeasureStream):
+    """Keeps `med_error_fact`, `med_error_rates_monthly` and the denominators current. Needs the rules among `fixed`."""
 
-    def _refresh_denominators(self, batch: SilverBatch) -> DataFrame:
-        months = batch.affecting("monthly_visits")
-        stayed = months.read("monthly_visits")[0].withColumnRenamed("month_start", "start_dt")
-        months.replace_in("monthly_denominators", encounters.monthly_denominators(stayed))
-        return self.gold("monthly_denominators")
+    name = "stream_medication_errors"
+    feeds = ("csv_medications", "csv_allergies", "csv_conditions", *DenominatorStream.feeds)
 
+    def process(self, feeds: Feeds, update: Update) -> None:
+        def inputs(sources: Sources) -> Tables:
+            return medication_errors.inputs(sources) | denominators.inputs(sources)
 
-class MedicationErrorStream(DenominatorStream):
-    """Also keeps `med_error_fact` and `med_error_rates_monthly` current. Needs the rule table among `fixed`.
+        changes = signed_inputs(update, feeds, medication_errors.READS + denominators.READS, inputs)
+        medication_errors.keep_rates(update, changes, feeds["contraindication_rules"], fact_time=self.run_time)
 
-    An error's `in_horizon` is as of the last batch that touched its patient.
-    """
 
-    name = "stream_medication_errors"
-    feeds = ("csv_medications", "csv_allergies", "csv_conditions", *DenominatorStream.feeds)
-    reads = medication_errors.READS + encounters.READS
-    keys = {
-        **dict.fromkeys(_ORDER_TABLES, ("error_id",)),
-        **dict.fromkeys(_PATIENT_TABLES, ("patient_key",)),
-        **DenominatorStream.keys,
-    }
-
-    def silver_tables(self, sources: Sources) -> Tables:
-        inputs = {name: plan(sources) for name, (plan, _) in medication_errors.INPUTS.items()}
-        inputs |= {name: inputs[name].withColumn("error_id", cancellation_id()) for name in _ORDER_TABLES}
-        inputs["med_stays"] = encounters.stays(encounters.silver_encounters(sources), ARRIVAL)
-        return inputs | super().silver_tables(sources)
-
-    def refresh_gold(self, batch: SilverBatch, sources: Sources) -> None:
-        rules = sources.feeds["contraindication_rules"]
-        _, denominators = concurrently(
-            self.warehouse.spark, [lambda: self._refresh_fact(batch, rules), lambda: self._refresh_denominators(batch)]
-        )
-        counts = self.gold("med_error_counts").groupBy("month_start")
-        monthly = counts.agg(F.sum("med_error_events").alias("med_error_events"))
-        rates = medication_errors.monthly_rates(monthly, denominators)
-        self.warehouse.publish("med_error_rates_monthly", rates)
-
-    def _refresh_fact(self, batch: SilverBatch, rules: DataFrame) -> None:
-        orders = batch.affecting(*_ORDER_TABLES)
-        requests, transactions = orders.read(*_ORDER_TABLES)
-        cancelled = medication_errors.cancelled_order_errors(requests, transactions)
-        cancelled = orders.replace_in("med_cancelled_orders", cancelled)
-
-        # A cancellation can pass from one requesting patient to another, so all of them count as affected.
-        patients = batch.affecting(*_PATIENT_TABLES, also=[requests])
-        prescribed, allergic, diagnosed, stayed = patients.read(*_PATIENT_TABLES)
-        errors = medication_errors.all_errors(
-            medication_errors.drug_allergy_errors(prescribed, allergic),
-            medication_errors.contraindication_errors(prescribed, diagnosed, rules),
-            patients.among(cancelled),
-        )
-        fact = patients.replace_in("med_error_fact", medication_errors.error_fact(stage(errors), stayed, self.run_time))
-        patients.rewrite_parts("med_error_counts", medication_errors.monthly_errors(fact, PART))
-
-
-class ImmunizationStream(SilverStream):
-    """Keeps `immunization_enriched` and `immunization_coverage` current, recomputing the slices of each batch.
+class ImmunizationStream(MeasureStream):
+    """Keeps `immunization_enriched` and `immunization_coverage` current.
 
     Needs `csv_patients` and `csv_encounters` among `fixed`.
     """
 
     name = "stream_immunization"
     feeds = ("csv_immunizations", "ccda_files")
-    reads = immunization.READS
-    keys = {"immunization_union": immunization.SLICE}
-
-    def silver_tables(self, sources: Sources) -> Tables:
-        return {"immunization_union": immunization.immunization_union(sources)}
-
-    def refresh_gold(self, batch: SilverBatch, sources: Sources) -> None:
-        concurrently(self.warehouse.spark, [lambda: self._refresh_coverage(batch), lambda: self._refresh_shots(batch)])
 
-    def _refresh_coverage(self, batch: SilverBatch) -> None:
-        slices = batch.affecting("immunization_union")
-        (shots,) = slices.read("immunization_union")
-        slices.replace_in("immunization_coverage", immunization.coverage(shots))
+    def process(self, feeds: Feeds, update: Update) -> None:
+        shots = signed_inputs(update, feeds, immunization.READS, immunization.inputs)[immunization.SHOTS]
+        steps = immunization.keep_coverage, immunization.keep_enriched_shots
+        concurrently(self.warehouse.spark, [partial(step, update, shots) for step in steps])
 
-    def _refresh_shots(self, batch: SilverBatch) -> None:
-        """Shots are appended. A new description can rename an unlisted code; then its partitions are rewritten."""
 
-        def least_descriptions(shots: DataFrame) -> DataFrame:
-            return shots.groupBy(*LOG_LEVELS, "code").agg(F.min("description").alias("description"))
+class RestatementStream(MeasureStream):
+    """Makes each micro-batch one refresh of `restatements.apply_batch`. Needs `restatements.FIXED` among `fixed`."""
 
-        def enriched(shots: DataFrame) -> DataFrame:
-            return immunization.enriched_shots(shots, vaccines, *LOG_LEVELS)
+    name = "stream_measures"
+    feeds = restatements.INPUTS
 
-        described = batch.derive("vaccine_descriptions", "immunization_union", least_descriptions)
-        vaccines = stage(immunization.dim_vaccine(described))
-        before, renamed = self.warehouse.published("dim_vaccine", like=vaccines), set()
-        if before is not None:
-            renamed = partitions_of(lookup(described, before.subtract(vaccines), ["code"], "left_semi"))
-        batch.derive("immunization_enriched", "immunization_union", enriched, outdated=renamed)
-        self.warehouse.publish("dim_vaccine", vaccines)
+    def process(self, feeds: Feeds, update: Update) -> None:
+        restatements.restate(update, feeds, self._fixed or feeds)

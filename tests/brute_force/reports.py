@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
-from datetime import date, timedelta
+from calendar import monthrange
+from collections import Counter, defaultdict
+from datetime import date, datetime, timedelta
 from functools import cached_property
 
 from tests.brute_force.medications import Medications
 from tests.brute_force.messages import piece
-from tests.brute_force.values import CDA, HL7, ISO, RUN_TIME, distinct, grouped, instant, known, month, trim
+from tests.brute_force.values import CDA, HL7, ISO, RUN_TIME, day, distinct, grouped, instant, known, month, trim, wall
 from tests.brute_force.visits import rows_of
 
 REFRESHED = {
@@ -21,6 +22,13 @@ REFRESHED = {
         med_error_fact med_error_rates_monthly dim_vaccine dim_date dim_location immunization_coverage""",
 }
 
+# The monthly measures whose restatements are logged, with their keys.
+RESTATED = {
+    "followup_monthly": "kpi_month provider_id facility_id payer_id",
+    "med_error_rates_monthly": "month_start",
+    "immunization_coverage": "year month clinical_group gender city state organization_id provider_id",
+}
+
 
 def _same_as(name):
     return property(lambda self: getattr(self, name))
@@ -232,3 +240,39 @@ class Reports(Medications):
             (name, layer, len(getattr(self, name))) for layer, names in REFRESHED.items() for name in names.split()
         ]
         return rows_of("table_name layer row_count", found)
+
+    @cached_property
+    def payer_member_months(self):
+        covered = defaultdict(set)
+        for row in grouped(self.csv_bronze_load, "entity")["payer_transitions",]:
+            patient, _, start, end, payer = (None if text in ("", "NULL") else text for text in row["field_values"][:5])
+            first, last = day(wall(start, ISO)), day(wall(end, ISO)) if end else date.max
+            if first and last and not {patient, payer} & {None, "Unknown"}:
+                for ordinal in range(first.toordinal(), min(last.toordinal() + 1, RUN_TIME.toordinal())):
+                    covered[payer, date.fromordinal(ordinal).replace(day=1)].add((patient, ordinal))
+        found = [
+            (payer, start, len(dict(days)), len(days), len(days) / monthrange(start.year, start.month)[1])
+            for (payer, start), days in covered.items()
+        ]
+        return rows_of("payer_id month_start members member_days member_months", found)
+
+    @cached_property
+    def kpi_restatement_log(self):
+        found, published = [], defaultdict(dict)
+        for refresh_no, until in enumerate([datetime(2024, 12, 2), RUN_TIME, datetime.max], 1):
+            arrived = {
+                name: [row for row in rows if row.get("load_ts", datetime.min) < until]
+                for name, rows in self.tables.items()
+            }
+            described = {name: self.tables[name] for name in ("csv_patients", "csv_encounters")}
+            runs = [type(self)(arrived)] * 2 + [type(self)(arrived | described)]
+            for (table, key), run in zip(RESTATED.items(), runs):
+                old, new = published[table], dict(grouped(getattr(run, table), *key.split()))
+                months = defaultdict(Counter)
+                for one in {*old, *new}:
+                    outcome = 0 if one not in old else 2 if one not in new else 1 if old[one] != new[one] else 3
+                    months[date(*one[:2], 1) if key.startswith("year") else one[0]][outcome] += 1
+                found += [(refresh_no, table, start, *(n[kind] for kind in range(4))) for start, n in months.items()]
+                published[table] = new
+        columns = "refresh_no table_name month_start rows_inserted rows_updated rows_deleted rows_unchanged"
+        return rows_of(columns, found)

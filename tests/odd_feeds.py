@@ -221,6 +221,13 @@ def _ccda_files(draw: _Draws) -> Rows:
     return files
 
 
+def _coverage_spans() -> list[str]:
+    days = ["", "NULL", "2023-02-30", "2022-12-31T23:00:00Z", "2023-03-01", "2024-02-29", "2025-01-01", "9999-12-31"]
+    fields = ["P1", "P1", "P2", "p2", "P3", "", "Unknown"], [""], days, days, ["A", "A", "B", "NULL"]
+    draw = random.Random(2)
+    return [",".join(map(draw.choice, fields)) for _ in range(60)]
+
+
 def _csv_lines(draw: _Draws) -> Rows:
     def line(*values, width):
         fields = [*values, "", "NULL", '"NULL"', '"a,""b"""', ' "x', '"q"tail"', " pad\t", '""', "é"]
@@ -234,6 +241,7 @@ def _csv_lines(draw: _Draws) -> Rows:
         *csv_file("a/allergies.csv", 'code, Patient ,"START",SEVERITY1,CODE', *data("P1", width=5)),
         *csv_file("b/allergies.csv", *data("P1", width=5), first_row=2),
         *csv_file("c/allergies.csv", None, "P1,2"),
+        *csv_file("spans/payer_transitions.csv", "header", *_coverage_spans()),
         *csv_file("a/Patients.csv", "header", "skipped"),
         *csv_file("a/old_payers.csv", "header", "skipped"),
         *csv_file("a/payers.csv.csv", "header", "skipped"),

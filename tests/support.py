@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from carestrata import Warehouse
 from carestrata.sources.feeds import SCHEMAS
+from carestrata.storage import parts
 
 Rows = list[dict]
 
@@ -107,3 +108,32 @@ def stopping_at(table: str) -> Iterator[None]:
 
     with mock.patch.object(Warehouse, "_write", stop), pytest.raises(Exception, match="stopped for the test"):
         yield
+
+
+@contextmanager
+def stopping_halfway_through_commit(table: str) -> Iterator[None]:
+    """Expect the block to be stopped once an update has been copied into all its tables but the named one."""
+    copy_in = parts._copy_in
+
+    def stop(warehouse, name, *arguments, **plan):
+        if name == table:
+            raise InterruptedError("stopped for the test")
+        return copy_in(warehouse, name, *arguments, **plan)
+
+    with mock.patch.object(parts, "_copy_in", stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
+@contextmanager
+def stored_files_read() -> Iterator[dict[Path, int]]:
+    """The files of parted tables that the block lists for reading, with their sizes."""
+    read, sizes = parts._read, {}
+
+    def note(*arguments):
+        rows = read(*arguments)
+        paths = [Path(uri.removeprefix("file://")) for uri in rows.inputFiles()]
+        sizes.update({path: path.stat().st_size for path in paths})
+        return rows
+
+    with mock.patch.object(parts, "_read", note):
+        yield sizes

@@ -9,10 +9,11 @@ from pathlib import Path
 import pytest
 
 from carestrata import Feeds, Sources
+from carestrata.jobs import landing
 from carestrata.sources import ccda, ccda_paths, extracts, folders, hl7, xml_paths
 from tests.brute_force.values import utc
 from tests.builders import LOADED, ccda_file, csv_file, document, hl7_file, msh, section, segment, sources_of
-from tests.support import assert_rows, collect, settings_of, write_files
+from tests.support import assert_rows, collect, write_files
 
 ADMISSION = (
     msh("M1"),
@@ -121,14 +122,13 @@ def test_xml_folder_round_trip_with_empty_files_and_awkward_names(spark, tmp_pat
 def test_csv_lines_are_numbered_exactly_when_a_file_is_split_across_tasks(spark, tmp_path):
     lines = [f"{number},{'é' * (number % 7)}" if number % 50 else "" for number in range(1, 3000)]
     folder = write_files(tmp_path, {"a/claims.csv": "\r\n".join(lines), "b/claims.csv": "header\nonly\n"})
-    with settings_of(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        numbered = folders.read_csv_folder(spark, folder, LOADED).drop("load_ts")
+    numbered = folders.read_csv_folder(spark, folder, LOADED, block_bytes=4000).drop("load_ts")
     expected = [("a/claims.csv", number, line) for number, line in enumerate(lines, 1)]
     assert_rows(numbered, [*expected, ("b/claims.csv", 1, "header"), ("b/claims.csv", 2, "only")])
 
 
-def test_unknown_feed_tables_and_formats_are_refused(spark):
+def test_unknown_feed_tables_and_formats_are_refused(spark, warehouse):
     with pytest.raises(ValueError, match="hl7_file"):
         Feeds.from_frames(spark, {"hl7_file": spark.range(1)})
     with pytest.raises(ValueError, match="avro"):
-        folders.read_landed_table(spark, "anywhere", "avro", spark.range(1).schema)
+        landing.append_landed(warehouse, "csv_encounters", "landed", {"avro": "anywhere"}, LOADED)

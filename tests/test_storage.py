@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
-from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from carestrata.storage.location import OwnFolder
-from carestrata.storage.parts import PartedTable
 from carestrata.storage.scratch import scratch_scope, shared_folder, stage, stage_all
-from tests.support import assert_rows, parquet_files
+from tests.support import assert_rows
 
 
 def test_overwrite_replaces_all_partitions_and_keeps_the_schema_of_no_rows(spark, warehouse):
@@ -65,18 +63,11 @@ def test_an_existing_folder_is_never_taken_for_scratch(spark, tmp_path):
         OwnFolder(spark, str(tmp_path))
 
 
-def test_a_replacement_that_stops_halfway_is_finished_by_the_next_reader(spark, warehouse):
-    numbers = spark.range(6).selectExpr("id", "int(id % 3) AS part")
-    warehouse.overwrite("numbers", numbers, ["part"])
-    table, changed = PartedTable(warehouse, "numbers", numbers, ["part"]), ["part=0", "part=1"]
-    untouched = parquet_files(warehouse.path("numbers/part=2"))
-
-    def lose_a_partition(*_):
-        warehouse.overwrite("numbers/part=0", spark.range(0))
-        raise InterruptedError
-
-    with mock.patch.object(warehouse, "overwrite_partitions", lose_a_partition), pytest.raises(InterruptedError):
-        table.replace(changed, table.read(changed).where("id = 3"))
-    assert_rows(table.read(), [(3, 0), (2, 2), (5, 2)])
-    assert_rows(spark.read.parquet(warehouse.path("numbers")), [(3, 0), (2, 2), (5, 2)])
-    assert parquet_files(warehouse.path("numbers/part=2")) == untouched
+def test_a_state_that_was_cut_short_leaves_the_one_before(warehouse):
+    note = warehouse.root / "state"
+    assert note.read_state() == {}
+    for number in range(1, 4):
+        note.write_state({"number": number})
+    for name in ("1", ".1.crc"):
+        Path(note.path, name).write_bytes(b"")
+    assert note.read_state() == {"number": 2}

@@ -11,6 +11,7 @@ import pytest
 
 from carestrata import Feeds
 from carestrata.operators.shape import union_all
+from carestrata.operators.signed import netted
 from carestrata.sources.ccda_paths import DOMAINS
 from carestrata.sources.hl7_fields import SEGMENTS
 from carestrata.streaming.base import table_streams
@@ -19,8 +20,17 @@ from carestrata.streaming.ingest import DocumentIngest, Hl7Ingest, SegmentStream
 from carestrata.streaming.measures import DenominatorStream, FollowupStream, ImmunizationStream, MedicationErrorStream
 from tests.brute_force import BruteForce
 from tests.brute_force.values import RUN_TIME, utc
-from tests.builders import LOADED, ccda_file, document, extract, section
-from tests.support import assert_rows, parquet_files, read_tables, stopping_at, write_files, write_tables
+from tests.builders import LOADED, ccda_file, document, extract, msh, section, segment
+from tests.support import (
+    assert_rows,
+    parquet_files,
+    read_tables,
+    stopping_at,
+    stopping_halfway_through_commit,
+    stored_files_read,
+    write_files,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +42,8 @@ def all_rows(odd, data_root) -> BruteForce:
 
 def stored(job, table):
     """A table as any Parquet reader sees it."""
-    return job.warehouse.spark.read.parquet(job.warehouse.path(table)).drop("batch", "part", "arrival")
+    warehouse = getattr(job, "segments", job.warehouse)
+    return warehouse.spark.read.parquet(warehouse.path(table)).drop("batch", "part", "slot", "arrival")
 
 
 def check_hl7_ingest(job, expected):
@@ -58,19 +69,19 @@ def check_documents(job, expected):
 def check_followup(job, expected):
     for table in ("encounter_union", "discharge_notifications", "post_discharge_contacts"):
         assert_rows(stored(job, table), getattr(expected, table))
-    assert_rows(job.gold("followup_flags").drop("provider_id", "facility_id", "payer_id"), expected.followup_flags)
-    assert_rows(job.gold("followup_monthly"), expected.followup_monthly)
+    assert_rows(job.read("followup_flags").drop("provider_id", "facility_id", "payer_id"), expected.followup_flags)
+    assert_rows(job.read("followup_monthly"), expected.followup_monthly)
 
 
 def check_medication_errors(job, expected):
-    assert_rows(job.gold("monthly_denominators"), expected.stream_monthly_denominators)
+    assert_rows(job.read("monthly_denominators"), expected.stream_monthly_denominators)
     for table in ("med_error_fact", "med_error_rates_monthly"):
-        assert_rows(job.gold(table), getattr(expected, table))
+        assert_rows(job.read(table), getattr(expected, table))
 
 
 def check_immunization(job, expected):
     for table in ("immunization_enriched", "immunization_coverage"):
-        assert_rows(job.gold(table), getattr(expected, table))
+        assert_rows(job.read(table), getattr(expected, table))
 
 
 @pytest.mark.parametrize(
@@ -125,12 +136,13 @@ def test_the_latest_delivery_decides_even_if_it_is_broken_or_read_first(spark, w
     )
     job = DenominatorStream(warehouse)
     job.catch_up(table_streams(spark, tmp_path, job.feeds, files_per_batch=1))
-    assert_rows(job.gold("monthly_denominators").selectExpr("month(month_start)", "members", "admissions"), [(2, 1, 1)])
-    assert_rows(stored(job, "monthly_visits").selectExpr("month(month_start)"), [(2,)])
+    assert_rows(job.read("monthly_denominators").selectExpr("month(month_start)", "members", "admissions"), [(2, 1, 1)])
+    visits = netted(stored(job, "monthly_visits")).selectExpr("month(month_start)", "measure", "sign")
+    assert_rows(visits, [(2, "members", 1), (2, "admissions", 1), (2, "listed", 1)])
 
     # A correction that is stopped after its silver rows were replaced must still empty the month that it left.
     write_tables(tmp_path, {"ccda_files": [ccda_file("b.xml", visit(20240405), later)]}, "3")
-    with stopping_at("monthly_denominators"):
+    with stopping_halfway_through_commit("monthly_denominators"):
         job.catch_up(table_streams(spark, tmp_path, job.feeds))
     job.catch_up(table_streams(spark, tmp_path, job.feeds))
     assert_rows(stored(job, "monthly_denominators").selectExpr("month(month_start)"), [(4,)])
@@ -151,24 +163,25 @@ def test_a_small_batch_for_the_busiest_patient_leaves_the_other_parts_alone(spar
     before = {table: parquet_files(job.warehouse.path(table)) for table in ("encounter_union", "followup_flags")}
     job.catch_up(table_streams(spark, write_tables(tmp_path / "feeds", {"csv_encounters": visit}, "2"), job.feeds))
 
-    for table, files in before.items():
-        assert len(parts_with(files)) > 4 and len(parts_with(files ^ parquet_files(job.warehouse.path(table)))) == 1
+    assert all(len(parts_with(files)) > 4 for files in before.values())
+    changed = [parts_with(files ^ parquet_files(job.warehouse.path(table))) for table, files in before.items()]
+    assert changed[0] == {"part=2024-05_0"} and changed[1] <= changed[0]
     grown = BruteForce(all_rows.tables | {"csv_encounters": read_tables(tmp_path / "feeds")["csv_encounters"]})
-    assert_rows(job.gold("followup_monthly"), grown.followup_monthly)
+    assert_rows(job.read("followup_monthly"), grown.followup_monthly)
 
 
-def test_new_shots_are_appended_and_only_a_renamed_code_is_rewritten(spark, warehouse, tmp_path):
+def test_new_shots_are_appended_and_only_the_months_of_a_renamed_code_are_rewritten(spark, warehouse, tmp_path):
     job = ImmunizationStream(warehouse)
 
-    def deliver(code, description):
-        shot = extract({"patient": "A", "date_raw": "2024-01-05", "code": code, "description": description})
+    def deliver(code, description, day):
+        shot = extract({"patient": "A", "date_raw": day, "code": code, "description": description})
         feeds = write_tables(tmp_path / "feeds", {"csv_immunizations": shot}, description)
         job.catch_up(table_streams(spark, feeds, job.feeds))
         return parquet_files(job.warehouse.path("immunization_enriched"))
 
-    untouched = deliver("y", "Other")
-    deliver("x", "Second")
-    assert untouched <= deliver("x", "First")
+    untouched = deliver("y", "Other", "2024-01-05")
+    deliver("x", "Second", "2024-02-05")
+    assert untouched <= deliver("x", "First", "2024-01-05")
     names = stored(job, "immunization_enriched").select("code", "vaccine_name")
     assert_rows(names, [("y", "Other"), ("x", "First"), ("x", "First")])
 
@@ -196,6 +209,57 @@ def test_watching_a_folder_of_hl7_files(warehouse, tmp_path):
     assert_rows(job.read().where("segment_type = 'NTE'").select("load_ts"), [(LOADED,)])
 
 
+def test_a_touched_hl7_file_adds_nothing_and_a_corrected_one_replaces_its_rows(warehouse, tmp_path):
+    def message(*notes):
+        return "\r".join([msh(), *(f"NTE|1||{note}" for note in notes)])
+
+    job = SegmentStream(warehouse)
+    first = {"same.hl7": message("same"), "fixed.hl7": message("wrong", "gone"), "emptied.hl7": message("gone")}
+    job.catch_up(hl7_files=(folder := write_files(tmp_path / "in", first)))
+    loaded = job.read().where("filename = 'same.hl7'").collect()
+
+    write_files(tmp_path / "in", first | {"fixed.hl7": message("right"), "emptied.hl7": ""})
+    # Restored from a backup, the correction is older than what it corrects.
+    os.utime(tmp_path / "in/fixed.hl7", (utc(LOADED).timestamp(),) * 2)
+    for table in ("hl7_raw_lines", "hl7_nte"):
+        with stopping_halfway_through_commit(table):
+            job.catch_up(hl7_files=folder)
+    job.catch_up(hl7_files=folder)
+
+    assert_rows(job.read().where("filename = 'same.hl7'"), loaded)
+    keys = [(name, number) for name in ("same.hl7", "fixed.hl7") for number in (1, 2)]
+    for lines in (job.read(), stored(job, "hl7_lines")):
+        assert_rows(lines.select("filename", "file_row_number"), keys)
+    assert_rows(stored(job, "hl7_nte").select("comment"), [("same",), ("right",)])
+
+
+def test_a_measure_follows_a_corrected_hl7_file_and_waits_for_an_unreadable_one(warehouse, tmp_path):
+    def visit(day):
+        return "\r".join([msh(), "PID|1||P1", segment("PV1", {19: "V1", 44: day})])
+
+    job, folder = DenominatorStream(warehouse), write_files(tmp_path / "in", {"09:00.hl7": visit("20240105")})
+    os.symlink(tmp_path / "absent", os.fsencode(folder) + b"/caf\xe9.hl7")
+    job.catch_up(hl7_files=folder)
+    reason = "FileNotFoundError: No such file or directory"
+    assert_rows(job.read("unreadable_files"), [("hl7_files", "./caf%E9.hl7", reason)])
+    assert_rows(job.read("monthly_denominators").selectExpr("month(month_start)", "members"), [(1, 1)])
+
+    write_files(tmp_path, {"absent": visit("20240305"), "in/09:00.hl7": visit("20240205")})
+    job.catch_up(hl7_files=folder)
+    assert_rows(job.read("unreadable_files"), [])
+    assert_rows(job.read("monthly_denominators").selectExpr("month(month_start)", "members"), [(2, 1), (3, 1)])
+
+
+def test_a_batch_of_one_document_reads_one_bucket_of_the_log_and_no_table(spark, warehouse, tmp_path):
+    job, doc = DocumentStream(warehouse), document(section("Problems", "<observation/>"))
+    for part, names in (("many", range(100)), ("one", ["new"])):
+        feeds = write_tables(tmp_path, {"ccda_files": [ccda_file(f"{name}.xml", doc) for name in names]}, part)
+        with stored_files_read() as read:
+            job.catch_up(table_streams(spark, feeds, job.feeds))
+    assert [file.parents[1].name for file in read] == ["ccda_deliveries"]
+    assert len(parquet_files(job.warehouse.path("ccda_deliveries"))) == 9 and job.read("problems").count() == 101
+
+
 def test_watching_a_folder_of_documents_stores_empty_files_once(warehouse, tmp_path):
     job = DocumentIngest(warehouse)
     for texts in ({"1.xml": "<a", "empty.xml": ""}, {"x/2.xml": "<b/>"}, {}):
@@ -229,6 +293,6 @@ def test_a_running_stream_refreshes_as_files_arrive(spark, warehouse, tmp_path):
             # The first wait can end with a look at the folder that began before the delivery.
             query.processAllAvailable()
             query.processAllAvailable()
-            assert_rows(job.gold("monthly_denominators").select("members"), [(members,)])
+            assert_rows(job.read("monthly_denominators").select("members"), [(members,)])
     finally:
         query.stop()
