@@ -1,7 +1,7 @@
 """Language identification by word-first backoff (Jauhiainen, Lindén and Jauhiainen, VarDial 2016).
 
 A word that some language knows is scored by its log frequency in each language. Any other word is scored by its
-longest character n-grams that some language knows, trying ever shorter ones. A text's score is the sum over its words.
+longest character n-grams that some language knows, trying ever shorter ones. A text's score is the mean over its words.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.llm.batches import (
@@ -27,17 +27,20 @@ from carestrata.llm.batches import (
     word_hashes,
 )
 from carestrata.llm.documents import unused_name, whole_text
-from carestrata.llm.staging import stage
+from carestrata.llm.staging import stage, with_offset
+from carestrata.operators.shape import project
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
-MODEL_ENTRIES = 500_000
+SAMPLE_BYTES = 32 << 20
 
 _ASCII_NON_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 # In place of an n-gram length: whole words.
 _WORD = 0
 # A language that lacks a feature is taken to use it this many times less often than the rarest feature of its kind.
 _UNSEEN_PENALTY = 10.0
+# What a training row counts for besides its text, so that the number of sampled rows is bounded too.
+_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -55,22 +58,21 @@ class LanguageModel:
     entry_gains: np.ndarray
 
 
-def train_language_model(docs: DataFrame, model_entries: int = MODEL_ENTRIES) -> LanguageModel:
-    """Learn from the whole `text` of every row that has a `lang`; repeated rows count each time.
+def train_language_model(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> LanguageModel:
+    """Learn from a `training_sample` of the rows that have a `lang`; repeated rows count each time.
 
-    All words and n-grams are counted on the cluster. The model keeps the most frequent of each language and kind, in
-    equal shares of `model_entries`, which bounds what is collected and broadcast.
+    The model keeps every word and n-gram of that sample, whose size so bounds what is collected and broadcast.
     """
-    labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
+    labelled = training_sample(docs, sample_bytes)
     words = labelled.mapInArrow(_count_words, "lang string, text string, uses long")
     words = words.groupBy("lang", "text").agg(F.sum("uses").alias("uses"))
     features = words.mapInArrow(_count_features, "lang string, kind int, feature long, uses long")
-    counts = stage(features.groupBy("lang", "kind", "feature").agg(F.sum("uses").alias("uses")))
+    counts = features.groupBy("lang", "kind", "feature").agg(F.sum("uses").alias("uses"))
 
-    sizes = counts.where(F.col("kind") == _WORD).groupBy("lang").agg(F.sum("uses").alias("words"))
-    languages = [row.lang for row in sorted(sizes.collect(), key=lambda row: (-row.words, row.lang))]
-    share = model_entries // (max(len(languages), 1) * (LONGEST_NGRAM + 1))
-    entries = _most_frequent(counts, share).toArrow().to_pandas().sort_values(["feature", "lang"])
+    entries = counts.toArrow().to_pandas().sort_values(["feature", "lang"])
+    sizes = entries[entries["kind"] == _WORD].groupby("lang")["uses"].sum()
+    languages = sorted(sizes.index, key=lambda lang: (-sizes[lang], lang))
+    entries["frequency"] = entries["uses"] / entries.groupby(["lang", "kind"])["uses"].transform("sum")
     unseen = entries.groupby("kind")["frequency"].transform("min") / _UNSEEN_PENALTY
     hashes, starts = np.unique(entries["feature"].to_numpy(), return_index=True)
     return LanguageModel(
@@ -82,8 +84,28 @@ def train_language_model(docs: DataFrame, model_entries: int = MODEL_ENTRIES) ->
     )
 
 
+def training_sample(docs: DataFrame, sample_bytes: int) -> DataFrame:
+    """The `lang` and whole `text` of all labelled rows if they fit in `sample_bytes`, and else of a repeatable draw.
+
+    Small languages are taken whole, and the others share the rest equally. A text is drawn while its language's share
+    is not used up, unless it is larger than that share. So the sample is never more than twice `sample_bytes`.
+    """
+    labelled = project(docs.where("lang IS NOT NULL"), lang=F.col("lang").cast("string"), text=whole_text())
+    draw, size = F.xxhash64("lang", "text"), F.sum(F.octet_length("text") + _ROW_BYTES)
+    sizes = stage(labelled.groupBy("lang", draw.alias("draw")).agg(size.alias("size")))
+    totals = sorted(total for _, total in sizes.groupBy("lang").agg(F.sum("size")).collect())
+    while totals and totals[0] * len(totals) <= sample_bytes:
+        sample_bytes -= totals.pop(0)
+    if not totals:
+        return labelled
+    share = sample_bytes // len(totals)
+    placed = with_offset(sizes.where(F.col("size") <= share), ["draw"], F.col("size"), per=["lang"])
+    drawn = placed.where(F.col("offset") < share).select("draw")
+    return labelled.join(F.broadcast(drawn), draw == F.col("draw"), "left_semi")
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add or replace `lang_pred` and `lang_score`, its posterior probability, on every row. Only `text` is read.
+    """Add or replace `lang_pred` and `lang_score`, its probability for an average word. Only `text` is read.
 
     Texts of any length are read whole. One that is null or has no letter, or any text if the model learned nothing,
     is `und` with score 0. A tie, as for an unknown script, goes to the language with the most training text.
@@ -128,21 +150,6 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield from pa.table(counted).to_batches()
 
 
-def _most_frequent(counts: DataFrame, share: int) -> DataFrame:
-    """At most `share` features per language and kind, with relative frequencies. Equal counts stay or go together.
-
-    The cut is read from a histogram of the counts, so that no task has to sort a language's whole vocabulary.
-    """
-    histogram = counts.groupBy("lang", "kind", "uses").count()
-    rank = F.sum("count").over(Window.partitionBy("lang", "kind").orderBy(F.desc("uses")))
-    fewest = F.min(F.when(F.col("rank") <= share, F.col("uses")))
-    total = F.sum(F.col("uses") * F.col("count"))
-    cuts = histogram.withColumn("rank", rank).groupBy("lang", "kind").agg(fewest.alias("fewest"), total.alias("total"))
-    # Each cut that remains stands for at least one entry of the bounded model.
-    kept = counts.join(F.broadcast(cuts.dropna()), ["lang", "kind"]).where("uses >= fewest")
-    return kept.select("lang", "kind", "feature", (F.col("uses") / F.col("total")).alias("frequency"))
-
-
 class _Scorer:
     def __init__(self, model: LanguageModel):
         self.model = model
@@ -170,7 +177,7 @@ class _Scorer:
             own = entry_languages == language
             per_word = np.bincount(entry_words[own], gains[own], len(words.vocabulary))
             columns.append(list_sums(per_word[words.codes], words.bounds))
-        return np.column_stack(columns)
+        return np.column_stack(columns) / np.maximum(np.diff(words.bounds), 1)[:, None]
 
     def _known_features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of word and feature number: the word itself if it is known, else its longest known n-grams."""

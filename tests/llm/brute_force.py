@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -196,3 +197,34 @@ def alignment_scores(rows):
     for (doc_id, _), (n_a, n_b, groups, links) in zip(rows, aligned):
         n_best = sum(holders[pair] == highest[pair[0]] for pair in links)
         yield doc_id, n_a, n_b, len(groups), len(links), n_best, sum(map(holders.get, links)), spelt_groups(groups)
+
+
+def language_scores(training, texts):
+    """The best language and its score for each text, from pairs of language and text."""
+
+    def split(text):
+        return re.findall(r"[^\W\d_]+", text.lower())
+
+    def features(word, length):
+        padded = f" {word} " if length > 1 else word
+        return [padded[i : i + length] for i in range(len(padded) - length + 1)] if length else [word]
+
+    counts = [defaultdict(Counter) for _ in range(5)]
+    for (lang, word), uses in Counter((lang, word) for lang, text in training for word in split(text)).items():
+        for length, languages in enumerate(counts):
+            for feature in features(word, length):
+                languages[lang][feature] += uses
+    totals = [{lang: own.total() for lang, own in languages.items()} for languages in counts]
+    floors = [min(min(own.values()) / own.total() for own in languages.values()) / 10 for languages in counts]
+
+    @cache
+    def gain(word, lang):
+        for n in (0, 4, 3, 2, 1):
+            if known := [one for one in features(word, n) if any(one in own for own in counts[n].values())]:
+                shares = (counts[n][lang][one] / totals[n][lang] or floors[n] for one in known)
+                return sum(math.log(share / floors[n]) for share in shares) / len(known)
+        return 0
+
+    for words in map(split, texts):
+        odds = {lang: math.exp(sum(gain(word, lang) for word in words) / len(words)) for lang in counts[0] if words}
+        yield (max(odds, key=odds.get), max(odds.values()) / sum(odds.values())) if odds else ("und", 0)

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestrata.llm import quality, queries
-from carestrata.llm.documents import read_table
-from carestrata.llm.language_id import identify_languages, train_language_model
+from carestrata.llm.language_id import identify_languages, train_language_model, training_sample
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, assert_extras_kept, documents, prose
 from tests.support import assert_rows, collect, frame
 
@@ -32,12 +32,17 @@ def labels(spark, rows):
     return frame(spark, "doc_id long, quality int", rows)
 
 
-def test_held_out_languages_are_recognised(spark, corpus_dir, corpus):
+def test_held_out_languages_are_recognised_as_by_a_plain_backoff_scorer(spark, corpus_dir, corpus):
     rows = collect(queries.document_languages(spark, corpus_dir))
     assert {row["doc_id"]: row["held_out"] for row in rows} == {doc_id: is_held_out(doc_id) for doc_id in corpus}
     assert np.mean([row["lang_pred"] == corpus[row["doc_id"]]["lang"] for row in rows if row["held_out"]]) >= 0.98
     assert all(0 <= row["score"] <= 1 for row in rows)
 
+    training = [(row["lang"], row["text"]) for doc_id, row in corpus.items() if not is_held_out(doc_id)]
+    languages, scores = zip(*brute_force.language_scores(training, [corpus[row["doc_id"]]["text"] for row in rows]))
+    assert tuple(row["lang_pred"] for row in rows) == languages
+    assert [row["score"] for row in rows] == pytest.approx(scores, abs=1e-5)
+
 
 def test_known_words_decide_and_unseen_ones_back_off_to_ever_shorter_ngrams(spark):
     model = train_language_model(frame(spark, "lang string, text string", SENTENCES))
@@ -59,8 +64,11 @@ def test_known_words_decide_and_unseen_ones_back_off_to_ever_shorter_ngrams(spar
     assert_extras_kept(identified)
 
 
-def test_the_language_model_keeps_to_its_bound_and_may_be_empty(spark, corpus_dir):
-    assert 0 < len(train_language_model(read_table(spark, corpus_dir, "documents"), 400).entry_gains) <= 400
+def test_the_language_sample_keeps_to_its_bound_spares_small_languages_and_may_be_empty(spark):
+    common = [(lang, f"{n:036}") for lang in ("en", "es") for n in range(200)]
+    rows = [*common, ("en", "long " * 9000), *[("de", "x" * 36)] * 2]
+    sample = training_sample(frame(spark, "lang string, text string", rows), 4200)
+    assert_rows(sample.groupBy("lang").count(), [("en", 20), ("es", 20), ("de", 2)])
     empty = train_language_model(frame(spark, "lang string, text string", SENTENCES[3:]))
     assert_rows(identify_languages(documents(spark, [(1, "text")]), empty).select("lang_pred"), [("und",)])
 
