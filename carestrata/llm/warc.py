@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.text import classify, empty_to_null, or_empty
-from carestrata.llm.web_pages import PAGE_SCHEMA, read_pages
+from carestrata.llm import web_pages
+from carestrata.llm.web_pages import MOST_INFLATED_BYTES, PAGE_SCHEMA
 from carestrata.operators.shape import project
 
 _CRLF = "\r\n"
@@ -23,20 +25,20 @@ _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, most_inflated_bytes: int = MOST_INFLATED_BYTES) -> DataFrame:
     """For each response, a `metadata` record of JSON and a `conversion` record of its plain text.
 
     Both refer to the response and repeat its URI and date. The metadata names the conversion as concurrent, and keeps
     all WARC and HTTP headers in order, the stated and computed digests, the title and the links. Ids follow from the
-    response, so a rerun or a repeated row gives the same records. Payloads of any length are converted whole, and an
-    empty one gives empty text.
+    response, so a rerun or a repeated row gives the same records. Payloads are converted whole, and an empty one gives
+    empty text. The exception is a compressed one that inflates beyond `most_inflated_bytes`, which gets no conversion.
 
     Columns: `warc_type`, `record_id`, `refers_to`, `target_uri`, `source_payload_digest`, `block_digest`, `problem`
-    and `record`. A response that is not text gets metadata only; one that is cut short or fails its digest is still
+    and `record`. A response without readable text gets metadata only; one cut short or failing its digest is still
     converted; `problem` says so. A null or unreadable record, or a response without an id, gives one row with its
     `problem` and no record. Records of other types give none, as does an empty table. Other columns are ignored.
     """
-    source = _responses(records)
+    source = _responses(records, most_inflated_bytes)
     page, has_text, usable = F.col("page"), F.isnotnull("page.text"), F.isnotnull("id") & F.isnotnull("type")
     problem = classify(
         [
@@ -49,7 +51,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     )
     metadata = F.struct(
         _fields("head").alias("warc_headers"),
-        F.substring_index("http_head", _CRLF, 1).alias("http_status"),
+        F.regexp_extract("http_head", r"[^\r\n]*", 0).alias("http_status"),
         _fields("http_head").alias("http_headers"),
         "block_digest",
         "payload_digest",
@@ -132,8 +134,13 @@ def with_digest(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(f"{column}_sha1", F.sha1(column)).withColumn(f"{column}_digest", digest)
 
 
-def _responses(records: DataFrame) -> DataFrame:
+def _responses(records: DataFrame, most_inflated_bytes: int) -> DataFrame:
     """Responses taken apart, and unreadable records with a null `type`."""
+
+    @F.arrow_udf(PAGE_SCHEMA)
+    def read_pages(payloads: pa.Array, content_types: pa.Array, codings: pa.Array) -> pa.Array:
+        return web_pages.read_pages(payloads, content_types, codings, most_inflated_bytes)
+
     parts = _split_head(project(records, message=F.col("record").cast("binary")), "message", "head", "rest")
     length = _field("head", "Content-Length").try_cast("int")
     is_record = F.col("head").startswith("WARC/") & (length >= 0)
@@ -151,15 +158,21 @@ def _responses(records: DataFrame) -> DataFrame:
     )
     content_type = or_empty(_field(F.coalesce("http_head", "head"), "Content-Type"))
     codings = F.concat_ws(",", _field("http_head", "Content-Encoding"), _field("http_head", "Transfer-Encoding"))
-    read = split.withColumn("page", F.arrow_udf(read_pages, PAGE_SCHEMA)("payload", content_type, codings))
+    read = split.withColumn("page", read_pages("payload", content_type, codings))
     return with_digest(with_digest(read, "block"), "payload")
 
 
 def _split_head(rows: DataFrame, message: str, head: str, body: str) -> DataFrame:
-    """Cut bytes at the first blank line into a text `head`, with folded lines joined, and the bytes of the `body`."""
-    cut = rows.withColumn(head, F.substring_index(F.col(message).cast("string"), _BLANK_LINE, 1))
-    rest = F.substring(message, F.octet_length(head) + len(_BLANK_LINE) + 1, F.length(message))
-    return cut.withColumns({head: F.regexp_replace(F.make_valid_utf8(head), r"\r\n[ \t]+", " "), body: rest})
+    """Cut bytes at the first blank line into a text `head`, with folded lines joined, and the bytes of the `body`.
+
+    Lines may end in CRLF or, as from some servers, in a bare LF.
+    """
+    before_crlf = F.substring_index(F.col(message).cast("string"), "\n\r\n", 1)
+    cut = rows.withColumn(head, F.substring_index(before_crlf, "\n\n", 1))
+    blank_line = F.octet_length(head) + 2
+    start = blank_line + F.when(F.substring(message, blank_line, F.lit(1)) == F.lit(b"\r"), 2).otherwise(1)
+    unfolded = F.regexp_replace(F.make_valid_utf8(head), r"\r?\n[ \t]+", " ")
+    return cut.withColumns({head: unfolded, body: F.substring(message, start, F.length(message))})
 
 
 def _field(head: Column | str, name: str) -> Column:

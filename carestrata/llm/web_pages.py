@@ -6,6 +6,7 @@ import codecs
 import re
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from html import unescape
 
 import pyarrow as pa
@@ -13,61 +14,102 @@ import pyarrow as pa
 PAGE_SCHEMA = "title string, text string, links array<string>, problem string"
 _PAGE = pa.struct({"title": pa.string(), "text": pa.string(), "links": pa.list_(pa.string()), "problem": pa.string()})
 
-# A payload that inflates beyond this is reported as a compression bomb rather than allowed to end the task.
+# A record is one value in memory, so a payload that inflates beyond this is reported rather than left to end the task.
 MOST_INFLATED_BYTES = 256 << 20
 
+# Arrow's names for the content codings that zlib does not read.
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+_GZIP_SIGNATURE = b"\x1f\x8b"
+_PIECE_BYTES = 1 << 20
+
 # Elements that begin or end a line of text.
 _BLOCK_ELEMENTS = frozenset(
     "address article aside blockquote br caption dd div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
     "hr li main nav ol option p pre section table td th tr ul".split()
 )
-# Markup that is never closed runs to the end, as in a browser, which also keeps the search linear.
+# Markup that is never closed runs to the end, as in a browser, which also keeps the search linear. A tag that closes
+# itself, as in XHTML and SVG, hides no text.
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (?P<raw>script|style|template|title)(?=[\s/>])[^>]*>? (?P<content>.*?) (?:</(?P=raw)\s*>|\Z)
+           | (?P<raw>script|style|template|title)(?=[\s/>])[^>]*>? (?:(?<=/>)|(?P<content>.*?)(?:</(?P=raw)\s*>|\Z))
            | /?(?P<name>[a-z][^\s/>]*) (?P<attributes>(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*) >?
            | [!?][^>]*>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _LINK = re.compile(r"""\s(?:href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
-_CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
+_CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
+_DECLARED_CHARSET = re.compile(rb"""<(?:meta\s[^<>]*?charset|\?xml\s[^<>]*?encoding)\s*=\s*["']?([\w-]+)""", re.I)
 _CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+) *(?:;[^\n]*)?\r?\n")
 
 
-def read_pages(payloads: pa.Array, content_types: pa.Array, codings: pa.Array) -> pa.Array:
-    """One `PAGE_SCHEMA` value per payload. `text` is null, and `problem` says why, if there is no text to be had."""
+def read_pages(
+    payloads: pa.Array, content_types: pa.Array, codings: pa.Array, most_bytes: int = MOST_INFLATED_BYTES
+) -> pa.Array:
+    """One `PAGE_SCHEMA` value per payload. If its `text` is null or only a part of the page, `problem` says why."""
     responses = zip(payloads, content_types.to_pylist(), codings.to_pylist())
-    pages = [_page(payload.as_py(), kind.lower(), coding.lower()) for payload, kind, coding in responses]
+    pages = [_page(payload.as_py(), kind.lower(), coding.lower(), most_bytes) for payload, kind, coding in responses]
     return pa.array(pages, _PAGE)
 
 
-def _page(payload: bytes | None, content_type: str, codings: str) -> tuple | None:
+def _page(payload: bytes | None, content_type: str, codings: str, most_bytes: int) -> tuple | None:
     if payload is None:
         return None
     is_html = not content_type or "html" in content_type
     if not is_html and not content_type.startswith("text/plain"):
         return None, None, [], "not text"
     try:
-        text = _characters(_content(payload, codings), content_type)
-    except (ValueError, zlib.error):
+        content, is_whole = _content(payload, codings, most_bytes)
+    except OverflowError:
+        return None, None, [], "inflates beyond the limit"
+    except (ValueError, OSError, zlib.error):
         return None, None, [], "unreadable content coding"
-    return (*_read_html(text), None) if is_html else (None, text, [], None)
-
-
-def _content(payload: bytes, codings: str) -> bytes:
-    """Undo the content and transfer codings, which are listed in the order in which they were applied."""
-    for coding in reversed(codings.replace(",", " ").split()):
-        if coding == "chunked":
-            # Some crawlers join the chunks but leave the header.
-            payload = b"".join(_chunks(payload)) if _CHUNK_HEAD.match(payload) else payload
-        elif coding in ("gzip", "x-gzip", "deflate"):
-            inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-            payload = inflater.decompress(payload, MOST_INFLATED_BYTES)
-            if inflater.unconsumed_tail:
-                raise ValueError("compression bomb")
-        elif coding != "identity":
-            raise ValueError(coding)
-    return payload
+    text = _characters(content, content_type)
+    return *(_read_html(text) if is_html else (None, text, [])), None if is_whole else "content coding cut short"
+
+
+def _content(payload: bytes, codings: str, most_bytes: int) -> tuple[bytes, bool]:
+    """Undo the codings, which are listed in the order in which they were applied, and say if all came to their end."""
+    is_whole = True
+    for coding in reversed(codings.replace(",", " ").split() if payload else []):
+        # Some crawlers join the chunks but leave the header.
+        if coding == "identity" or coding == "chunked" and not _CHUNK_HEAD.match(payload):
+            continue
+        pieces, size = [], 0
+        try:
+            for piece in _decoded_pieces(payload, coding):
+                pieces.append(piece)
+                if (size := size + len(piece)) > max(most_bytes, len(payload)):
+                    raise OverflowError
+        except EOFError:
+            is_whole = False
+        payload = b"".join(pieces)
+    return payload, is_whole
+
+
+def _decoded_pieces(payload: bytes, coding: str) -> Iterator[bytes]:
+    """Raises EOFError after the last piece of a payload that was cut short."""
+    if coding == "chunked":
+        return _chunks(payload)
+    if coding in _ARROW_CODECS:
+        stream = pa.CompressedInputStream(pa.BufferReader(payload), _ARROW_CODECS[coding])
+        return iter(partial(stream.read, _PIECE_BYTES), b"")
+    if coding not in ("gzip", "x-gzip", "deflate"):
+        raise ValueError(coding)
+    # Many servers send deflate without its zlib header, which names method 8 and is a multiple of 31.
+    header = int.from_bytes(payload[:2], "big")
+    is_bare = coding == "deflate" and not payload.startswith(_GZIP_SIGNATURE) and (header >> 8 & 15 != 8 or header % 31)
+    return _inflated(payload, -zlib.MAX_WBITS if is_bare else zlib.MAX_WBITS | 32)
+
+
+def _inflated(payload: bytes, window_bits: int) -> Iterator[bytes]:
+    inflater = zlib.decompressobj(window_bits)
+    while not inflater.eof:
+        yield (piece := inflater.decompress(payload, _PIECE_BYTES))
+        payload = inflater.unconsumed_tail
+        if inflater.unused_data.startswith(_GZIP_SIGNATURE):
+            inflater, payload = zlib.decompressobj(window_bits), inflater.unused_data
+        elif not (piece or payload or inflater.eof):
+            raise EOFError
 
 
 def _chunks(payload: bytes) -> Iterator[bytes]:
@@ -75,16 +117,18 @@ def _chunks(payload: bytes) -> Iterator[bytes]:
     while (head := _CHUNK_HEAD.match(payload, position)) and (size := int(head[1], 16)):
         position = min(head.end() + size, len(payload))
         yield payload[head.end() : position]
+    if not head:
+        raise EOFError
 
 
 def _characters(content: bytes, content_type: str) -> str:
-    """Decode by the byte-order mark, else the HTTP header, else a declaration in the first kilobyte, else as UTF-8."""
+    """Decode by the byte-order mark, else the HTTP header, else the page's first declaration, else as UTF-8."""
     if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         return content.decode("utf-16", "replace")
-    declared = _CHARSET.search(content_type) or _CHARSET.search(content[:1024].decode("latin-1"))
+    declared = _CHARSET.search(content_type.encode()) or _DECLARED_CHARSET.search(content)
     if declared and not content.startswith(codecs.BOM_UTF8):
         try:
-            return content.decode(declared[1], "replace").encode(errors="replace").decode()
+            return content.decode(declared[1].decode(), "replace").encode(errors="replace").decode()
         except (LookupError, UnicodeError):
             pass
     return content.decode("utf-8-sig", "replace")
@@ -96,7 +140,7 @@ def _read_html(html: str) -> tuple[str | None, str, list[str]]:
         lines[-1].append(html[position : markup.start()])
         position = markup.end()
         raw, content, name, attributes = markup.groups()
-        if raw and raw.lower() == "title" and title is None:
+        if content is not None and raw.lower() == "title" and title is None:
             title = _plain(content)
         if name and name.lower() in _BLOCK_ELEMENTS:
             lines.append([])

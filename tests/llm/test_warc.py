@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 from email import message_from_bytes
 
 import pyarrow as pa
@@ -41,9 +42,9 @@ def parsed(whole: bytes) -> tuple[dict, bytes]:
     return headers, block
 
 
-def derived(spark, records):
+def derived(spark, records, **options):
     rows = [(one, "clash", "clash") for one in records]
-    return warc.derive_records(frame(spark, "record binary, block string, head string", rows))
+    return warc.derive_records(frame(spark, "record binary, block string, head string", rows), **options)
 
 
 def test_both_records_are_linked_and_keep_the_source_headers_and_digests(spark):
@@ -63,7 +64,7 @@ def test_both_records_are_linked_and_keep_the_source_headers_and_digests(spark):
 
 
 def test_odd_responses_are_converted_or_reported(spark):
-    zipped = gzip.compress(b"<p>zipped")
+    zipped, bomb = gzip.compress(b"<p>zipped"), gzip.compress(bytes(3_000_001))
     chunked = b"3\r\n%s\r\n%x\r\n%s\r\n0\r\n\r\n" % (zipped[:3], len(zipped) - 3, zipped[3:])
     cases = {
         record("<coded>", chunked, "Transfer-Encoding: chunked\r\nContent-Encoding: gzip"): (None, b"zipped"),
@@ -74,9 +75,21 @@ def test_odd_responses_are_converted_or_reported(spark):
         record("<forged>", b"x", extra=f"WARC-Payload-Digest: {digest(b'y')}\r\n"): ("digest mismatch", b"x"),
         record("<image>", b"\xff\xd8", "Content-Type: image/jpeg"): ("not text", None),
         record("<broken>", b"no gzip", "Content-Encoding: gzip"): ("unreadable content coding", None),
+        record("<bare-lf>", b"two", "Content-Type: text/plain\n\none"): (None, b"one\r\n\r\ntwo"),
+        record("<xhtml>", b'<script src="a.js"/>kept<svg><title/></svg> too'): (None, b"kept too"),
+        record("<late>", b" " * 5000 + b"<meta charset=latin-1>caf\xe9", "A: b"): (None, "café".encode()),
+        record("<members>", zipped * 2, "Content-Encoding: gzip"): (None, b"zipped\nzipped"),
+        record("<half>", zipped[:-11], "Content-Encoding: gzip"): ("content coding cut short", b"zipp"),
+        record("<torn>", b"9\r\nwhole", "Transfer-Encoding: chunked"): ("content coding cut short", b"whole"),
+        record("<zlib>", zlib.compress(b"text"), "Content-Encoding: deflate"): (None, b"text"),
+        record("<bare>", zlib.compress(b"text", wbits=-15), "Content-Encoding: deflate"): (None, b"text"),
+        record("<br>", pa.compress(b"text", "brotli", asbytes=True), "Content-Encoding: br"): (None, b"text"),
+        record("<bad-br>", b"no brotli", "Content-Encoding: br"): ("unreadable content coding", None),
+        record("<large>", gzip.compress(b"a" * 3_000_000), "Content-Encoding: gzip"): (None, b"a" * 3_000_000),
+        record("<bomb>", bomb, "Content-Encoding: gzip"): ("inflates beyond the limit", None),
     }
     unusable = [None, b"", b"\xff junk", record(""), record("<request>", kind="request")]
-    by_source = grouped(collect(derived(spark, [*cases, *unusable])), "refers_to")
+    by_source = grouped(collect(derived(spark, [*cases, *unusable], most_inflated_bytes=3_000_000)), "refers_to")
     reports = sorted((row["problem"], row["record"]) for row in by_source.pop((None,)))
     assert reports == [("no record id", None)] + [("not a WARC record", None)] * 3
     assert len(by_source) == len(cases)
