@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from carestrata.operators.signed import SIGN, difference, signed
 from carestrata.sources import ccda
 from carestrata.sources.feeds import Feeds
 from carestrata.sources.parsed import ARRIVAL, CSV, Reads, Sources
-from carestrata.storage.parts import PartedTable, Update
+from carestrata.storage.parts import PartedTable, Places, Update
 from carestrata.storage.warehouse import Tables
 
 _FILE = f"IF({ARRIVAL}.feed = '{CSV}', NULL, {ARRIVAL}.file)"
@@ -25,10 +25,13 @@ def signed_inputs(update: Update, feeds: Feeds, reads: Reads, plans: Callable[[S
     `plans` gives the rows by table, each with its `arrival`. The delivery log keeps what every file has contributed,
     so taking that out again neither parses the old file nor searches any table for it.
     """
-    # Every row is read twice, by the measures and by the log.
-    tables = plans(Sources(feeds).parsed_once(reads, reads))
     named = ccda.deliveries(feeds["ccda_files"]), feeds["hl7_files"].withColumnRenamed("filename", "file_name")
     files = union_all(*(rows.select("file_name", "load_ts") for rows in named))
+    if not update.is_first and files.isEmpty():
+        return {name: signed(rows, 1) for name, rows in plans(Sources(feeds).without_files(reads)).items()}
+
+    # Every row is read twice, by the measures and by the log.
+    tables = plans(Sources(feeds).parsed_once(reads, reads))
     delivery = {"file_name": f"{ARRIVAL}.file", "load_ts": f"{ARRIVAL}.load_ts"}
     contributed = (
         project(rows.where(f"{ARRIVAL}.feed != '{CSV}'"), **delivery, **{name: F.struct(*rows.columns)})
@@ -52,9 +55,8 @@ def weighted(counts: DataFrame, *names: str) -> DataFrame:
 
 
 def add_counts(
-    table: PartedTable, deltas: DataFrame, keys: Sequence[str], total: Callable[[DataFrame], DataFrame]
+    table: PartedTable, places: Places, deltas: DataFrame, total: Callable[[DataFrame], DataFrame]
 ) -> PartedTable:
-    """Replace the rows of the keys in `deltas` by the `total` of old rows and deltas, where that makes a difference."""
-    deltas, places = table.locate(deltas)
-    old = table.before(places, deltas.select(*keys))
+    """Replace the rows of some months by the `total` of those rows and `deltas`, where that makes a difference."""
+    old = table.before(places)
     return table.change(difference(total(union_all(old, deltas)), old))

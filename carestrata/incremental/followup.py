@@ -68,7 +68,7 @@ def keep_monthly(update: Update, changes: Mapping[str, DataFrame]) -> PartedTabl
         return followup.monthly_shares(rows).where("disch_notif_cnt > 0")
 
     monthly = update.table("followup_monthly", total(deltas).schema, month=F.col("kpi_month"), identity=MONTHLY_KEY)
-    return add_counts(monthly, deltas, MONTHLY_KEY, total)
+    return add_counts(monthly, monthly.places_like(flags), deltas, total)
 
 
 def _month_in_reach(time: str, direction: int) -> Column:
@@ -76,10 +76,15 @@ def _month_in_reach(time: str, direction: int) -> Column:
     return utc_month(F.expr(f"{time} + {direction} * INTERVAL {followup.WINDOW_HOURS + 2} HOURS"))
 
 
-def _hashed(encounters: DataFrame, *kept: str) -> DataFrame:
-    """An encounter as eight bytes. Two that share them only make each other's months be read."""
-    known = encounters.where(is_identified("mpi_id") & F.isnotnull("encounter_id"))
-    return project(known, *kept, encounter=F.xxhash64(*_ENCOUNTER))
+def _with_hash(encounters: DataFrame) -> DataFrame:
+    """Add `encounter`, as eight bytes. Two that share them only make each other's months be read."""
+    return encounters.withColumn("encounter", F.xxhash64(*_ENCOUNTER))
+
+
+def _listing(rows: DataFrame) -> DataFrame:
+    """Encounters without a patient or an id match nothing, so their notifications never need to be found again."""
+    known = rows.where(is_identified("mpi_id") & F.isnotnull("encounter_id"))
+    return _with_hash(known).select("encounter", "month", SIGN)
 
 
 def _keep_months(update: Update, changes: Mapping[str, DataFrame]) -> _Months:
@@ -93,74 +98,85 @@ def _keep_months(update: Update, changes: Mapping[str, DataFrame]) -> _Months:
         project(contacts, "mpi_id", SIGN, "month", kind=F.lit("contact")),
     )
     tallies = [
-        ("notification_months", _hashed(notices, SIGN, "month"), "encounter"),
-        ("encounter_months", _hashed(evidence, SIGN, "month"), "encounter"),
+        ("notification_months", _listing(notices), "encounter"),
+        ("encounter_months", _listing(evidence), "encounter"),
         ("patient_months", per_patient.where(is_identified("mpi_id") & F.isnotnull("month")), "mpi_id"),
     ]
-    steps = [partial(update.change, name, rows, key=[key], counts=[SIGN]) for name, rows, key in tallies]
-    return _Months(*concurrently(update.warehouse.spark, steps))
 
+    def keep(name: str, rows: DataFrame, key: str) -> PartedTable:
+        tally = update.table(name, rows.schema, key=[key], counts=[SIGN])
+        (tally.change_at_commit if update.is_first else tally.change)(rows)
+        return tally
 
-def _keep_flags(update: Update, events: Events, months: _Months) -> PartedTable:
-    def flags_of(silver: Silver) -> DataFrame:
-        return followup.accountable_flags(followup.flags_from_silver(silver), silver)
+    return _Months(*concurrently(update.warehouse.spark, [partial(keep, *tally) for tally in tallies]))
 
+
+def _keep_flags(update: Update, events: Events, months: _Months) -> PartedTable:
     spark, changed = update.warehouse.spark, Silver(*(table.changed.drop(SIGN) for table in events))
     layout = {"key": ["mpi_id"], "month": utc_month("notif_ts"), "identity": [*_ENCOUNTER, "notif_ts"]}
     if update.is_first:
-        return update.change("followup_flags", flags_of(changed), **layout)
+        flags = followup.accountable_flags(followup.flags_from_silver(changed), changed)
+        return update.change("followup_flags", flags, **layout)
 
     patients = union_all(*(rows.select("mpi_id") for rows in changed))
-    calendar = stage(months.patients.after(months.patients.places_like(*events), patients))
-    discharged, (waiting, contacted) = concurrently(
-        spark, [partial(_discharge_places, events, calendar), partial(_waiting_places, events, calendar)]
+    calendar = months.patients.after(months.patients.places_like(*events), patients)
+    by_visits, (by_contacts, waiting) = concurrently(
+        spark, [partial(step, events, changed, calendar) for step in (_affected_by_visits, _affected_by_contacts)]
     )
-    nearby = Silver(*(table.after(places) for table, places in zip(events, (discharged, waiting, contacted))))
-    affected = stage(followup.encounters_affected(changed, nearby).distinct())
-
-    places = events.notifications.touched | waiting | _listed_places(events.notifications, months.notified, affected)
-    notifications = stage(events.notifications.after(places, affected))
-    stayed, contacted = concurrently(
-        spark,
-        [
-            partial(_listed_places, events.encounters, months.evidence, notifications),
-            partial(_next_contact_places, events.contacts, calendar, notifications),
-        ],
-    )
-    current = Silver(events.encounters.after(stayed), notifications, events.contacts.after(contacted))
-    recomputed = flags_of(followup.evidence_for(notifications, current))
+    keys, buckets = months.notified.locate(_with_hash(by_visits.union(by_contacts).distinct()))
+    affected, hashes = keys.select(*_ENCOUNTER), keys.select("encounter")
+    notified = months.notified.after(buckets, hashes)
+    evidence = months.evidence.after(buckets, notified.select("encounter"))
+
+    def listed(table: PartedTable, tally: DataFrame) -> Places:
+        return table.places_of(keys.join(tally, "encounter"), F.col("month"))
+
+    def find_notifications() -> tuple[Places, DataFrame]:
+        places = events.notifications.touched | waiting | listed(events.notifications, notified)
+        return places, stage(events.notifications.after(places, affected))
+
+    def find_contacts() -> DataFrame:
+        contacts = events.contacts.after(_next_contact_places(events.contacts, calendar, notifications), patients)
+        return stage(followup.first_contacts(notifications, contacts))
+
+    def find_readmits() -> tuple[Silver, DataFrame]:
+        silver = followup.evidence_for(notifications, changed._replace(encounters=events.encounters.after(stayed)))
+        return silver, followup.early_readmits(silver.encounters)
+
+    steps = [find_notifications, partial(listed, events.encounters, evidence)]
+    (places, notifications), stayed = concurrently(spark, steps)
+    contacted, (silver, readmits) = concurrently(spark, [find_contacts, find_readmits])
+    recomputed = followup.accountable_flags(followup.followup_flags(contacted, readmits), silver)
     flags = update.table("followup_flags", recomputed.schema, **layout)
     return flags.change(difference(recomputed, flags.before(places, affected)))
 
 
-def _listed_places(table: PartedTable, months: PartedTable, encounters: DataFrame) -> Places:
-    """The places in `table` that a tally of months lists for some encounters."""
-    keys = _hashed(encounters, "mpi_id").distinct()
-    listed = months.after(months.places_of(keys), keys.select("encounter"))
-    return table.places_of(keys.join(listed, "encounter"), F.col("month"))
-
-
-def _discharge_places(events: Events, calendar: DataFrame) -> Places:
-    """Where the stays lie that ended shortly before a changed admission, however long before it they began."""
+def _affected_by_visits(events: Events, changed: Silver, calendar: DataFrame) -> DataFrame:
+    """A stay that ended shortly before a changed admission lies in one of two months, unless it began earlier."""
     near = F.explode(F.array(utc_month("admit_ts"), _month_in_reach("admit_ts", -1)))
-    ends = project(events.encounters.changed.where("admit_ts IS NOT NULL"), "mpi_id", month=near)
+    ends = project(changed.encounters.where("admit_ts IS NOT NULL"), "mpi_id", month=near)
     long_stays = calendar.where("kind = 'stay'").join(ends, ["mpi_id", "month"], "left_semi")
-    return events.encounters.places_of(ends.union(long_stays.select("mpi_id", "begun")), F.col("month"))
+    places = events.encounters.places_of(ends.union(long_stays.select("mpi_id", "begun")), F.col("month"))
+    return followup.affected_by_visits(changed, events.encounters.after(places))
 
 
-def _waiting_places(events: Events, calendar: DataFrame) -> tuple[Places, Places]:
-    """Where the notifications lie to which a changed contact may be the first, and the contacts that decide it.
+def _affected_by_contacts(events: Events, changed: Silver, calendar: DataFrame) -> tuple[DataFrame, Places]:
+    """The encounters, and where their notifications lie.
 
-    Notifications before the patient's previous month with a contact have their first contact by then.
+    Notifications before the patient's previous month with a contact have had their first contact by then.
     """
     if not events.contacts.touched.parts:
-        return Places(), Places()
-    dated = _with_calendar(events.contacts.changed, "contact_ts", calendar)
-    reach = dated.withColumn("previous", F.expr("array_max(filter(contact, other -> other < month))"))
-    since = "explode(filter(notice, other -> other BETWEEN coalesce(previous, other) AND month)) AS month"
-    waiting = reach.selectExpr("mpi_id", since)
-    contacted = reach.selectExpr("mpi_id", "explode(array_compact(array(month, previous))) AS month")
-    return events.notifications.places_of(waiting, F.col("month")), events.contacts.places_of(contacted, F.col("month"))
+        return changed.contacts.select(*_ENCOUNTER), Places()
+    dated = _with_calendar(changed.contacts, "contact_ts", calendar)
+    reach = stage(dated.withColumn("previous", F.expr("array_max(filter(contact, other -> other < month))")))
+
+    def places(table: PartedTable, months: str) -> Places:
+        return table.places_of(reach.selectExpr("mpi_id", f"explode({months}) AS month"), F.col("month"))
+
+    waiting = places(events.notifications, "filter(notice, other -> other BETWEEN coalesce(previous, other) AND month)")
+    contacts = events.contacts.after(places(events.contacts, "array_compact(array(month, previous))"))
+    nearby = changed._replace(notifications=events.notifications.after(waiting), contacts=contacts)
+    return followup.affected_by_contacts(changed.contacts, nearby), waiting
 
 
 def _next_contact_places(contacts: PartedTable, calendar: DataFrame, notifications: DataFrame) -> Places:

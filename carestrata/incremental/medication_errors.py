@@ -58,7 +58,7 @@ def _keep_errors(update: Update, changes: Mapping[str, DataFrame], rules: DataFr
         current.where(F.col("input") == name) for name in ("med_medications", "med_allergies", "med_diagnoses")
     )
     numbers, is_request = orders.changed.select(*_ERROR), F.col("input") == "med_cancelled_requests"
-    ordered = orders.after(orders.touched, numbers)
+    ordered, earlier = orders.with_and_without_change()
     found = plans.all_errors(
         plans.drug_allergy_errors(prescribed, allergic),
         plans.contraindication_errors(prescribed, diagnosed, rules),
@@ -68,15 +68,15 @@ def _keep_errors(update: Update, changes: Mapping[str, DataFrame], rules: DataFr
     errors = update.table("med_errors", found.schema, key=_PATIENT, counts=[SIGN])
     by_rule = errors.before(profiles.touched, profiles.changed.select(*_PATIENT)).where(F.col("source_system") != HL7)
     # A cancellation is stored under one of the patients who had requested its order.
-    cancelled = errors.before(errors.places_of(orders.before(orders.touched, numbers).where(is_request)), numbers)
+    cancelled = errors.before(errors.places_of(earlier.where(is_request)), numbers)
     return errors.change(difference(found, by_rule.union(cancelled).drop(SIGN)))
 
 
 def _keep_monthly(update: Update, errors: PartedTable, denominators: PartedTable) -> PartedTable:
     """`med_error_rates_monthly`, in the months that gained or lost an error, a member or an admission."""
-    moved = weighted(plans.monthly_errors(errors.changed, SIGN), "med_error_events")
-    deltas = union_all(moved, denominators.changed.select("month_start"))
-    volumes = denominators.after(denominators.places_of(deltas))
+    deltas = weighted(plans.monthly_errors(errors.changed, SIGN), "med_error_events")
+    places = denominators.touched | denominators.places_of(deltas)
+    volumes = denominators.after(places)
 
     def total(rows: DataFrame) -> DataFrame:
         counts = rows.groupBy("month_start").agg(F.sum("med_error_events").alias("med_error_events"))
@@ -84,7 +84,7 @@ def _keep_monthly(update: Update, errors: PartedTable, denominators: PartedTable
 
     layout = {"month": F.col("month_start"), "identity": ["month_start"]}
     rates = update.table("med_error_rates_monthly", total(deltas).schema, **layout)
-    return add_counts(rates, deltas, ["month_start"], total)
+    return add_counts(rates, places, deltas, total)
 
 
 def _keep_fact(update: Update, errors: PartedTable, changed_stays: DataFrame, run_time: datetime) -> PartedTable:
@@ -133,23 +133,21 @@ def _stacked(changes: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _keep_profiles(update: Update, changes: Mapping[str, DataFrame]) -> tuple[PartedTable, DataFrame]:
-    """The tally of profiles, and the whole profiles of the patients in whose something has changed."""
+    """The tally of profiles, and those of them in which something has changed, whole."""
     named = {
         name: changes[name].dropna(subset=[*_PATIENT, "term"])
         for name in ("med_medications", "med_allergies", "med_diagnoses")
     }
     month = month_of("start_dt")
     drugs = update.change("med_medications", named["med_medications"], key=_PATIENT, month=month, identity=[ARRIVAL])
-    terms, latest = drugs.changed.select(*_PATIENT, "term"), F.max("start_dt").alias("start_dt")
     after, before = (
-        read(drugs.touched, terms).groupBy(*terms.columns, month.alias("month")).agg(latest)
-        for read in (drugs.after, drugs.before)
+        rows.groupBy(*_PATIENT, "term", month.alias("month")).agg(F.max("start_dt").alias("start_dt"))
+        for rows in drugs.with_and_without_change("term")
     )
     entries = _stacked(named | {"med_medications": difference(after, before)}).drop(ARRIVAL, "month")
     profiles = update.change("med_profiles", entries, key=_PATIENT, counts=[SIGN])
-    if update.is_first:
-        return profiles, profiles.changed
-    return profiles, stage(profiles.after(profiles.touched, profiles.changed.select(*_PATIENT)))
+    current, _ = profiles.with_and_without_change()
+    return profiles, stage(current) if profiles.touched.parts else current
 
 
 def _keep_orders(update: Update, changes: Mapping[str, DataFrame]) -> PartedTable:

@@ -208,14 +208,21 @@ def encounters_affected(changed: Silver, current: Silver) -> DataFrame:
     Those are the changed encounters and notifications themselves, the discharges shortly before a changed admission,
     and the notifications to which a changed contact is, or was, the first. All other flags of a patient stand.
     """
-    discharged = _around(current.encounters, "discharge_ts", changed.encounters, "admit_ts", step=-1)
-    known = _of_patients(current.contacts, changed.contacts)
-    contacts = union_all(known, changed.contacts.withColumn("is_changed", F.lit(True)))
+    return affected_by_visits(changed, current.encounters).union(affected_by_contacts(changed.contacts, current))
+
+
+def affected_by_visits(changed: Silver, encounters: DataFrame) -> DataFrame:
+    discharged = _around(encounters, "discharge_ts", changed.encounters, "admit_ts", step=-1)
+    affected = changed.encounters, changed.notifications, discharged
+    return union_all(*(rows.select(*_ENCOUNTER_KEY) for rows in affected))
+
+
+def affected_by_contacts(changed: DataFrame, current: Silver) -> DataFrame:
+    contacts = union_all(_of_patients(current.contacts, changed), changed.withColumn("is_changed", F.lit(True)))
     kinds = {"first": F.lit(True), "first_changed": F.col("is_changed")}
-    notified = _of_patients(current.notifications.select(*_ENCOUNTER_KEY, "notif_ts"), changed.contacts)
+    notified = _of_patients(current.notifications.select(*_ENCOUNTER_KEY, "notif_ts"), changed)
     linked = next_event_times(notified, contacts, ["mpi_id"], "notif_ts", "contact_ts", kinds, inclusive=True)
-    affected = changed.encounters, changed.notifications, discharged, linked.where("first = first_changed")
-    return union_all(*(rows.select(*_ENCOUNTER_KEY) for rows in affected))
+    return linked.where("first = first_changed").select(*_ENCOUNTER_KEY)
 
 
 def evidence_for(notifications: DataFrame, current: Silver) -> Silver:

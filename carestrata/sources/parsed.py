@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.functions.reuse import built_once
-from carestrata.operators.shape import spread
+from carestrata.operators.shape import no_rows, spread
 from carestrata.session import concurrently
 from carestrata.sources import ccda, extracts, hl7
 from carestrata.sources.feeds import SPLIT_ENTITIES, Feeds
@@ -97,6 +97,13 @@ class Sources:
         )
         return replace(self, lines={**self.lines, **lines}, documents={**self.documents, **documents})
 
+    def without_files(self, reads: Reads) -> Sources:
+        """Sources in which what the plans read of HL7 and C-CDA is known to be empty, so that nothing is parsed."""
+        spark, shredded = self.feeds.spark, ccda.shred(self.feeds["ccda_files"], reads.parts)
+        lines = dict.fromkeys(reads.segments, no_rows(spark, hl7.stamped_lines(self.messages).schema))
+        documents = {part: no_rows(spark, ccda.part_table(shredded, part).schema) for part in set(reads.parts)}
+        return replace(self, lines=lines, documents=documents)
+
     def _staged_lines(self, kinds: list[str]) -> dict[str, DataFrame]:
         if len(kinds) < 2:
             return {}

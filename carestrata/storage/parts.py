@@ -7,7 +7,8 @@ A partition is rewritten only if it loses a row or has gathered too many small f
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -134,6 +135,7 @@ class PartedTable:
         self._empty = no_rows(update.warehouse.spark, schema).drop(SIGN)
         if SIGN in counts:
             self._empty = signed(self._empty, 1)
+        self._columns = [f"`{name}`" for name in self._empty.columns]
         self._identity = identity or self._empty.columns
         self._stored_schema = self._located(self._empty).withColumn(BATCH, F.lit(0)).schema.toNullable()
         self._pending: DataFrame | None = None
@@ -151,9 +153,12 @@ class PartedTable:
         return _places(places)
 
     def places_like(self, *others: PartedTable) -> Places:
-        """The places, in a table without months, of the keys that have changed in tables with the same key."""
-        slots = frozenset().union(*(other.touched.slots for other in others))
-        return Places(frozenset(str(slot % (self._update.parts * BUCKETS_PER_PART)) for slot in slots), slots)
+        """Where a table that is cut by month alone, or by key alone, has the months or keys that changed in others."""
+        touched = reduce(or_, (other.touched for other in others))
+        if self._month is not None:
+            return Places(frozenset(part.partition("_")[0] for part in touched.parts))
+        buckets = self._update.parts * BUCKETS_PER_PART
+        return Places(frozenset(str(slot % buckets) for slot in touched.slots), touched.slots)
 
     def locate(self, rows: DataFrame) -> tuple[DataFrame, Places]:
         """`stage` and `places_of` in one pass, for rows that are to be looked up."""
@@ -163,27 +168,32 @@ class PartedTable:
         return stage(observed).select(*rows.columns), _places(places)
 
     def before(self, places: Places | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The rows in some places, by default all, before the update. With `keys`, those that match one of its rows."""
-        return self._summed(_matching(self._stored(places).select(*self._empty.columns), keys))
+        """The rows in some places, by default all, before the update. With `keys`, those that match one of them."""
+        if self._update.is_first or places is not None and not places.parts:
+            return self._empty
+        return self._summed(_matching(self._stored(places).selectExpr(self._columns), keys))
 
     def after(self, places: Places, keys: DataFrame | None = None) -> DataFrame:
         """As `before`, but with this update's change. A first update has nothing to skip, and ignores the places."""
-        rows = self._without_removed(self._stored(places)).select(*self._empty.columns)
-        if self._pending is not None:
-            added = self._added() if self._update.is_first else _within(self._added(), places)
-            rows = rows.union(added.select(*self._empty.columns))
+        if self._update.is_first:
+            return _matching(self.changed.selectExpr(self._columns), keys)
+        if not places.parts:
+            return self._empty
+        rows = self._without_removed(self._stored(places)).selectExpr(self._columns)
+        if self.touched.parts & places.parts:
+            rows = rows.union(_within(self._added(), places).selectExpr(self._columns))
         return self._summed(_matching(rows, keys))
 
-    def with_and_without_change(self) -> tuple[DataFrame, DataFrame]:
-        """All rows of the keys that have changed in a tally without months, after the update and before it."""
+    def with_and_without_change(self, *more: str) -> tuple[DataFrame, DataFrame]:
+        """The touched partitions' rows that agree with a changed one in its key and `more`: after, and before."""
         if self._update.is_first:
-            return self.changed, self._empty
-        keys = self.changed.select(*self._key)
+            return self.after(self.touched), self._empty
+        keys = self.changed.select(*self._key, *more)
         return self.after(self.touched, keys), self.before(self.touched, keys)
 
     def added_since(self, number: int, places: Places | None = None) -> DataFrame:
         """The stored rows that later updates than the one of that number brought."""
-        return self._stored(places).where(F.col(BATCH) > number).select(*self._empty.columns)
+        return self._stored(places).where(F.col(BATCH) > number).selectExpr(self._columns)
 
     def change(self, rows: DataFrame) -> PartedTable:
         """Store signed `rows` as this update's one change to the table. Rows that have no sign are added."""
