@@ -3,7 +3,7 @@
 One tree over a whole corpus would prune nothing, as the OR of unrelated bitmaps is all ones. So the corpus becomes a
 forest. Equal sets are taken once. Each set joins the tree of the most central set with which it shares a rare shingle,
 which puts near copies, and pages made from one template, under tight signatures. Every tree is traversed against itself
-and against the trees with which it shares a rare shingle; no others can hold a link (see `shingles`).
+and against its neighbours (see `root_pairs`); only trees that share a rare shingle can hold a link (see `shingles`).
 
 Words are split at ASCII white space, with A-Z lower-cased. A text's set is its distinct runs of `width` words,
 compared by 64-bit hash. A shorter text is one shingle. A text that is null or has no words links with nothing.
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.llm.documents import distinct_documents_except
+from carestrata.llm.root_pairs import neighbouring_trees
 from carestrata.llm.shingles import reduced_sets
 from carestrata.llm.signature_trees import PAGE_SETS, build_pages, page_share, reaches, traverse
 from carestrata.llm.staging import releasing_shuffles, stage, stage_result
@@ -100,7 +101,7 @@ def _join(docs: DataFrame, width: int, similarity: float, page_sets: int, spanni
     )
     members = stage(_tree_members(sets).join(project(unsettled, "shared", set="row"), "set"))
     pages = build_pages(_with_anchors(members, threshold, page_sets), members.select("set", "shared"), page_sets)
-    return rows, sets, traverse(pages, _neighbouring_trees(members), threshold, spanning)
+    return rows, sets, traverse(pages, neighbouring_trees(members, threshold), threshold, spanning)
 
 
 def _tree_members(sets: DataFrame) -> DataFrame:
@@ -120,10 +121,3 @@ def _with_anchors(members: DataFrame, threshold: Fraction, page_sets: int) -> Da
     overlap = F.size(F.array_intersect("shared", "pivot_shared")).cast("long")
     anchors = project(compared, "set", anchored=reaches(overlap, F.col("size"), F.col("pivot_size"), threshold))
     return stage(members.select("set", "tree", "size", "n_shared").join(anchors, "set", "left").fillna(False))
-
-
-def _neighbouring_trees(members: DataFrame) -> DataFrame:
-    """Pairs of trees with a rare shingle in common. The holders of one mostly pick one pivot, so these are few."""
-    held = members.select("tree", F.explode("keys").alias("key")).distinct()
-    pairs = lookup(project(held, "key", left_tree="tree"), project(held, "key", right_tree="tree"), ["key"], "inner")
-    return pairs.where("left_tree < right_tree").drop("key")

@@ -1,15 +1,21 @@
 from __future__ import annotations
 
+import random
 from fractions import Fraction
 
 import pytest
 
-from carestrata.llm import jaccard_join, shingles, signature_trees
+from carestrata.llm import jaccard_join, root_pairs, shingles, signature_trees
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, assert_extras_kept, documents, edited, prose, words
 from tests.support import assert_rows, frame
 
 
+def templated(seed: int, paragraphs: int = 12) -> str:
+    """Ten of some paragraphs that all such pages draw from."""
+    return " ".join(prose(400 + n, 12) for n in random.Random(seed).sample(range(paragraphs), 10))
+
+
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     drift, template, long = words(1, 200), prose(2, 80), prose(3, 30_000)
@@ -20,6 +26,7 @@ def rows() -> list[tuple]:
         *(f"{template} {prose(100 + n, n)}" for n in range(1, 25)),
         *(prose(200 + n, 30 + n, vocabulary=2) for n in range(15)),
         *(prose(300 + n, 60) for n in range(10)),
+        *(text for n in range(25) for text in (templated(n), edited(templated(n), n, n % 4))),
         *(long, edited(long, 1, 300), long[: len(long) // 2]),
         # Of 20 four-word shingles, 17 are just enough and 16 are not.
         *(" ".join(exact), " ".join(exact[:20]), " ".join(exact[4:])),
@@ -54,6 +61,20 @@ def test_traversal_prunes_by_bits_and_sizes_and_meets_a_mass_of_near_copies_in_l
     assert_rows(signature_trees.page_pairs(pages, roots, Fraction(4, 5), True), [(0, 0, 0, n) for n in range(1, 8)])
 
 
+def test_of_many_trees_with_one_rare_shingle_only_those_that_may_link_are_paired(spark):
+    draw = random.Random(1)
+    originals = [[draw.getrandbits(63) for _ in range(size)] for size in range(20, 300, 3)]
+    sets = [{7, *tokens[: round(share * len(tokens))]} for tokens in originals for share in (1, 0.85)]
+    trees = [0 if n % 3 == 0 else n for n in range(len(sets))]
+    members = frame(
+        spark,
+        "set long, tree long, size long, n_shared long, keys array<long>, shared array<long>",
+        [(n, trees[n], len(own), len(own), [7, 8], list(own)) for n, own in enumerate(sets)],
+    )
+    found = root_pairs.neighbouring_trees(members, Fraction(4, 5), group_tokens=9000)
+    assert_rows(found.distinct(), {tuple(sorted((trees[i], trees[j]))) for i, j in brute_force.similar_rows(sets, 0.8)})
+
+
 def test_an_original_is_more_central_than_its_edits_excerpts_and_extensions(spark):
     original = prose(6, 200)
     variants = [original[:600], f"{original} {prose(7, 20)}", *(edited(original, n, 1) for n in range(20))]
