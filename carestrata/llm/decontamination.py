@@ -2,8 +2,9 @@
 
 The corpus is indexed in segments of a few megabytes, with one row per segment and term that lists the term's
 positions. No list and no group is larger than a segment, however frequent a word or a passage is. A search shuffles
-only the lists of benchmark terms. In each segment it takes the positions of every window's rarest term, shifts them
-by that term's offset, and intersects them with the lists of the other terms, from rare to common.
+only the lists of benchmark terms. In each segment it takes the positions of each distinct window's rarest term, shifts
+them by that term's offset, and intersects them with the lists of the other terms, from rare to common. Only the merged
+matches of a window are then given to the items that hold it.
 
 A word is a run of ASCII letters and digits and non-ASCII characters, with A-Z lower-cased.
 """
@@ -11,17 +12,17 @@ A word is a run of ASCII letters and digits and non-ASCII characters, with A-Z l
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from carestrata.llm.batches import as_bytes, as_lists, chunks, from_bytes, owners_of, ranges, segments, split_words
 from carestrata.llm.documents import drop_documents, key_type, keyed_texts, whole_text
-from carestrata.llm.staging import stage, stage_result
+from carestrata.llm.staging import stage, stage_result, with_offset
 from carestrata.operators.shape import project, union_all
 
 WINDOW_WORDS = 10
@@ -35,6 +36,15 @@ _CANDIDATES_AT_ONCE = 1 << 20
 _ITEM_BYTES = 64
 
 
+class _Windows(NamedTuple):
+    """Distinct windows as rows of numbers into `terms`, filled up with -1, and the list of `items` of each."""
+
+    terms: pa.Array
+    rows: np.ndarray
+    items: np.ndarray
+    item_bounds: np.ndarray
+
+
 def build_index(docs: DataFrame) -> DataFrame:
     """The postings of whole texts: `segment`, `term`, `positions` (32-bit little-endian) and, once per segment, `docs`.
 
@@ -121,46 +131,47 @@ def _indexed_rows(directories: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    items = project(benchmark, "item_id", text=whole_text())
-    schema, block, size = to_arrow_schema(items.schema), [], 0
-    for item in items.toLocalIterator():
-        if size >= block_bytes:
-            yield pa.Table.from_pylist(block, schema)
-            block, size = [], 0
-        block.append(item.asDict())
-        size += len(item.text.encode()) + _ITEM_BYTES
-    yield pa.Table.from_pylist(block, schema)
+    """A benchmark of several blocks is sorted by text, so that items with one opening share their block."""
+    items, size = project(benchmark, "item_id", text=whole_text()), F.octet_length("text") + _ITEM_BYTES
+    total = items.agg(F.sum(size)).first()[0] or 0
+    if total <= block_bytes:
+        yield items.toArrow()
+        return
+    placed = stage(with_offset(items, ["text", "item_id"], size).selectExpr("*", f"offset div {block_bytes} AS block"))
+    for (block,) in placed.select("block").distinct().collect():
+        yield placed.where(F.col("block") == block).toArrow()
 
 
 def _search(index: DataFrame, items: pa.Table, window: int, slop: int, schema: str) -> DataFrame:
-    spark = index.sparkSession
-    terms, windows, window_items = _windows(items["text"], window)
-    shared = spark.sparkContext.broadcast((terms, windows, window_items, items["item_id"]))
+    spark, windows = index.sparkSession, _windows(items["text"], window)
+    shared = spark.sparkContext.broadcast((*windows, items["item_id"]))
 
     def search_segment(lists: pa.Table) -> pa.Table:
-        terms, windows, window_items, item_ids = shared.value
-        segment = _Segment(lists, terms)
-        item, start, end = segment.spans(windows, window_items, slop)
+        *searched, item_ids = shared.value
+        segment = _Segment(lists, searched[0])
+        item, start, end = segment.spans(_Windows(*searched), slop)
         row = segment.row_at(start)
         first = segment.doc_bounds[row]
         found = [segment.id + row, segment.docs.take(row), item_ids.take(item), start - first, end - first]
         return pa.table(found, ["row", "doc", "item_id", "start", "end"])
 
-    wanted = spark.createDataFrame(pa.table({"term": pa.concat_arrays([pa.array([_DIRECTORY]), terms])}))
+    wanted = spark.createDataFrame(pa.table({"term": pa.concat_arrays([pa.array([_DIRECTORY]), windows.terms])}))
     lists = index.join(F.broadcast(wanted), "term", "left_semi")
     matches = stage(lists.groupBy("segment").applyInArrow(search_segment, schema))
     shared.unpersist()
     return matches
 
 
-def _windows(texts: pa.ChunkedArray, width: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The items' terms, their windows as rows of term numbers that are filled up with -1, and each window's item."""
+def _windows(texts: pa.ChunkedArray, width: int) -> _Windows:
     terms, codes, bounds = split_words(texts, _SEPARATORS)
     lengths = np.diff(bounds)
     counts = np.maximum(lengths - width + 1, lengths > 0)
     items = np.repeat(np.arange(len(lengths)), counts)
     words = ranges(bounds[:-1], counts)[:, None] + np.arange(width)
-    return terms, np.where(words < bounds[items + 1, None], codes.take(words, mode="clip"), -1), items
+    windows = np.where(words < bounds[items + 1, None], codes.take(words, mode="clip"), -1)
+    distinct, numbers = np.unique(windows, axis=0, return_inverse=True)
+    holders = np.unique(numbers.ravel() << 32 | items)
+    return _Windows(terms, distinct, holders & 0xFFFFFFFF, np.searchsorted(holders, np.arange(len(distinct) + 1) << 32))
 
 
 class _Segment:
@@ -180,17 +191,20 @@ class _Segment:
     def row_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.doc_bounds, positions, "right") - 1
 
-    def spans(self, windows: np.ndarray, items: np.ndarray, slop: int) -> np.ndarray:
+    def spans(self, searched: _Windows, slop: int) -> np.ndarray:
         """Three rows: the item, start and end of each run of overlapping matches."""
         # The extra entry is read for the filler -1, which thereby sorts after all terms.
-        frequencies = np.append(np.diff(self.term_bounds), len(self.postings))[windows]
-        possible = frequencies.all(axis=1)
-        windows, items, frequencies = windows[possible], items[possible], frequencies[possible]
-        found = [np.empty((3, 0), np.int64)]
+        counts, possible = np.append(np.diff(self.term_bounds), len(self.postings)), np.arange(len(searched.rows))
+        for terms in searched.rows.T:
+            possible = possible[counts[terms[possible]] > 0]
+        windows = searched.rows[possible]
+        frequencies, found = counts[windows], [np.empty((3, 0), np.int64)]
         for chunk in chunks(frequencies.min(axis=1) * (slop + 1), _CANDIDATES_AT_ONCE):
             window, start = self._intersect(windows[chunk], np.argsort(frequencies[chunk], axis=1), slop)
-            window, start, end = self._in_order(windows[chunk], window, start, slop)
-            found.append(_merged(items[chunk][window], start, end))
+            window, start, end = _merged(*self._in_order(windows[chunk], window, start, slop))
+            first, last = (searched.item_bounds[possible[chunk][window] + side] for side in (0, 1))
+            items = searched.items[ranges(first, last - first)]
+            found.append(_merged(items, np.repeat(start, last - first), np.repeat(end, last - first)))
         return np.hstack(found)
 
     def _next(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:

@@ -43,6 +43,14 @@ def test_matches_equal_those_of_a_scan(spark, slop):
     assert_rows(found.drop("doc"), expected)
 
 
+def test_a_window_that_many_items_hold_many_times_is_searched_once(spark):
+    opening = prose(4, 12)
+    items = [(-1, "0 " * 20_000), *((n, f"{opening} number {n}") for n in range(10_000))]
+    docs = documents(spark, [(1, "0 " * 100_000), (2, f"{opening} number 7 and more"), (3, "0 number 7")])
+    found = decontamination.measure_contamination(docs, benchmark(spark, items))
+    assert_rows(found.selectExpr("doc_id", "n_hit", "size(item_ids)"), [(1, 100_000, 1), (2, 14, 10_000), (3, 0, 0)])
+
+
 def test_a_stored_index_is_searched_in_blocks_and_gives_word_spans(spark, warehouse):
     docs = documents(spark, [(1, "a b c d e f"), (2, "d e a b")])
     index = warehouse.overwrite("index", decontamination.build_index(docs))
