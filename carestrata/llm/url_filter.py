@@ -49,6 +49,8 @@ SOFT_TERMS = {
     "torrent": 1.5,
     "win": 0.5,
 }
+SOFT_LIMIT = 2.0
+MOST_BYTES = 16 << 20
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _HITS = pa.struct({"strict": pa.list_(pa.string()), "soft": pa.list_(pa.string()), "weight": pa.float64()})
@@ -60,7 +62,23 @@ class Vocabulary:
 
     strict: tuple[str, ...]
     soft: Mapping[str, float]
-    soft_limit: float = 2.0
+    soft_limit: float = SOFT_LIMIT
+
+    @classmethod
+    def from_table(cls, terms: DataFrame, soft_limit: float = SOFT_LIMIT, most_bytes: int = MOST_BYTES) -> Vocabulary:
+        """From rows of `term` and `weight`, such as a published list. A term without a weight is strict.
+
+        Terms are trimmed and lower-cased, and null or blank ones ignored. Of repeated ones the severest counts. Every
+        task holds the whole vocabulary, so one of more than `most_bytes` is refused.
+        """
+        named = project(terms, term=F.lower(F.trim("term")), weight=F.col("weight").cast("double")).where("term != ''")
+        severest = F.when(F.count("weight") == F.count("*"), F.max("weight"))
+        listed = stage(named.groupBy("term").agg(severest.alias("weight")))
+        if (listed.agg(F.sum(F.octet_length("term"))).first()[0] or 0) > most_bytes:
+            raise ValueError(f"The vocabulary is larger than {most_bytes} bytes.")
+        weights = dict(zip(*listed.toArrow().to_pydict().values()))
+        soft = {term: weight for term, weight in weights.items() if weight is not None}
+        return cls(tuple(sorted(weights.keys() - soft)), soft, soft_limit)
 
 
 VOCABULARY = Vocabulary(STRICT_TERMS, SOFT_TERMS)
@@ -83,10 +101,11 @@ def judge_urls(
     URLs of any length are read whole. Repeated rows and other columns stay, and an empty table gives no rows.
     """
     url = F.make_valid_utf8(F.coalesce(F.col("url").cast("string"), F.lit("")))
+    shared = pages.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     @F.arrow_udf("strict array<string>, soft array<string>, weight double")
     def find_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = _automaton(vocabulary)
+        automaton = _automaton(Vocabulary(**shared.value))
         for urls in batches:
             yield pa.array([_hits(automaton, unquote(url).lower()) for url in urls.to_pylist()], _HITS)
 
@@ -127,7 +146,9 @@ def _with_joined_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
     fitting = salted_lookup(stage(cut), listed, ["rule"], "inner", spread_by=["host", "path"])
     longest = F.max(F.struct("length", F.length("domain"), "rule", "verdict"))
     best = fitting.groupBy("host", "path").agg(*(longest[name].alias(name) for name in ("rule", "verdict")))
-    return salted_lookup(pages.drop("rule", "verdict"), stage(best), ["host", "path"])
+    # The caller's columns travel in a struct, where none can clash with a working column of the join.
+    packed = project(pages.drop("rule", "verdict"), "host", "path", page=F.struct("*"))
+    return salted_lookup(packed, stage(best), ["host", "path"]).select("page.*", "rule", "verdict")
 
 
 def _checked_table(rules: DataFrame) -> DataFrame:

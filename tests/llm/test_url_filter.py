@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+import re
 from itertools import product
 
 import pytest
@@ -100,3 +102,23 @@ def test_an_empty_vocabulary_allows_all_and_a_malformed_rule_is_refused(spark, a
     assert_rows(judge_urls(urls, as_rules({}), Vocabulary((), {})).select("verdict"), [("allow",)])
     with pytest.raises(ValueError, match="example.org"):
         judge_urls(urls, as_rules({"example.org": "block"}))
+
+
+def test_a_large_vocabulary_from_a_table_equals_a_plain_scan_and_working_names_are_free(spark):
+    draw = random.Random(8)
+    names = ["".join(letters) for letters in product("abcdefghij", repeat=5)]
+    weights = {name: draw.choice([None, *[0.5, 1.0, 1.5] * 5]) for name in names}
+    odd = [(None, 1.0), (" ", None), (f" {names[0].upper()} ", 0.0)]
+    terms = frame(spark, "term string, weight double", [*weights.items(), *odd])
+    urls = ["http://x.org/" + "".join(draw.choice(names) + draw.choice("-/z") for _ in range(4)) for _ in range(300)]
+
+    def verdict(url):
+        found = [weights[word] for word in set(re.findall("[a-z]+", url)) if word in weights]
+        return "block" if None in found or len(found) > 1 and sum(found) >= 2 else "allow"
+
+    pages = frame(spark, "url string, _salt int, _salts int, _hot_key int", [(url, 1, 2, 3) for url in urls])
+    rules = frame(spark, "rule string, verdict string", [("net/", "block")])
+    judged = judge_urls(pages, rules, Vocabulary.from_table(terms))
+    assert_rows(judged.select(*pages.columns, "verdict"), [(url, 1, 2, 3, verdict(url)) for url in urls])
+    with pytest.raises(ValueError, match="larger"):
+        Vocabulary.from_table(terms, most_bytes=1000)
