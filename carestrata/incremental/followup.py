@@ -13,7 +13,7 @@ from carestrata.functions.text import is_identified
 from carestrata.functions.times import utc_month
 from carestrata.incremental.changes import add_counts, weighted
 from carestrata.operators.shape import project, union_all
-from carestrata.operators.signed import SIGN, difference
+from carestrata.operators.signed import SIGN, difference, netted
 from carestrata.plans import followup
 from carestrata.plans.followup import Silver
 from carestrata.session import concurrently
@@ -105,7 +105,9 @@ def _keep_months(update: Update, changes: Mapping[str, DataFrame]) -> _Months:
 
     def keep(name: str, rows: DataFrame, key: str) -> PartedTable:
         tally = update.table(name, rows.schema, key=[key], counts=[SIGN])
-        (tally.change_at_commit if update.is_first else tally.change)(rows)
+        if not update.is_first:
+            return tally.change(rows)
+        tally.change_at_commit(netted(rows))
         return tally
 
     return _Months(*concurrently(update.warehouse.spark, [partial(keep, *tally) for tally in tallies]))

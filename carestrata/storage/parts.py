@@ -197,22 +197,10 @@ class PartedTable:
 
     def change(self, rows: DataFrame) -> PartedTable:
         """Store signed `rows` as this update's one change to the table. Rows that have no sign are added."""
-        rows = self._as_pending(rows)
-        if self._update.is_first:
-            self._pending = stage(rows)
-        else:
-            losing = "false" if self._counts else f"{SIGN} < 0"
-            observed, places = _observing(rows, F.expr(f"collect_set(IF({losing}, {PART}, NULL)) AS shrunk"))
-            pending = self._warehouse.overwrite(_aside(self.name, "change"), observed)
-            self.touched, self._shrunk = _places(places), places.get["shrunk"]
-            if not self.touched.parts:
-                return self
-            self._pending = pending
-        self.changed = self._pending.select(*self.changed.columns)
-        return self
+        return self._store(self._as_pending(self._summed(rows.selectExpr(self._columns)) if self._counts else rows))
 
     def change_at_commit(self, rows: DataFrame) -> None:
-        """A `change` that no other step reads. It is computed beside the other writes, and at first not staged."""
+        """A `change` that no other step reads. It is made beside the other writes, and a tally's is not netted."""
         self._deferred = rows
 
     def prepare(self) -> dict | None:
@@ -220,7 +208,7 @@ class PartedTable:
         if self._deferred is not None and self._update.is_first:
             self._pending = self._as_pending(self._deferred)
         elif self._deferred is not None:
-            self.change(self._deferred)
+            self._store(self._as_pending(self._deferred))
         if self._pending is None:
             return None
         added = self._added().select(*self._stored_schema.names)
@@ -258,10 +246,23 @@ class PartedTable:
             pieces.append(F.expr(f"{SLOT} % {parts if pieces else parts * BUCKETS_PER_PART}"))
         return rows.withColumn(PART, F.concat_ws("_", *pieces))
 
+    def _store(self, rows: DataFrame) -> PartedTable:
+        if self._update.is_first:
+            self._pending = stage(rows)
+        else:
+            losing = "false" if self._counts else f"{SIGN} < 0"
+            observed, places = _observing(rows, F.expr(f"collect_set(IF({losing}, {PART}, NULL)) AS shrunk"))
+            pending = self._warehouse.overwrite(_aside(self.name, "change"), observed)
+            self.touched, self._shrunk = _places(places), places.get["shrunk"]
+            if not self.touched.parts:
+                return self
+            self._pending = pending
+        self.changed = self._pending.select(*self.changed.columns)
+        return self
+
     def _as_pending(self, rows: DataFrame) -> DataFrame:
-        if not self._counts:
-            rows = rows.withColumn(SIGN, F.col(SIGN).cast("long")) if SIGN in rows.columns else signed(rows, 1)
-        located = self._located(self._summed(rows.select(*self.changed.columns)))
+        rows = rows.withColumn(SIGN, F.col(SIGN).cast("long")) if SIGN in rows.columns else signed(rows, 1)
+        located = self._located(rows.select(*self.changed.columns))
         return located.withColumn(BATCH, F.lit(self._update.number))
 
     def _added(self) -> DataFrame:

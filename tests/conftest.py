@@ -8,7 +8,7 @@ import pytest
 from carestrata import Warehouse, build_session
 from tests.brute_force import BruteForce
 from tests.odd_feeds import odd_tables
-from tests.support import write_tables
+from tests.support import settings_of, write_tables
 
 JVM_OPTIONS = (
     "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m -XX:MetaspaceSize=1g "
@@ -28,12 +28,21 @@ def spark(tmp_path_factory):
         # Thousands of tiny jobs run sooner with the quick compiler and a small, fixed young generation.
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }
     session = build_session("carestrata-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def interpreted(spark):
+    """For jobs of hundreds of stages over a few rows, which end sooner if Spark compiles no code for them."""
+    with settings_of(spark, {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample feeds at each scale."""

@@ -37,6 +37,8 @@ from tests.support import (
     write_tables,
 )
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 MEASURES = (followup, denominators, medication_errors, immunization)
 RULES = [{"drug_text_or_code": "Drug1", "contra_dx_code": "D1", "rule_id": "R1", "rule_desc": None}]
 

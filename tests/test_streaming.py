@@ -32,6 +32,8 @@ from tests.support import (
     write_tables,
 )
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 
 @pytest.fixture(scope="module")
 def all_rows(odd, data_root) -> BruteForce:

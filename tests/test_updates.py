@@ -24,6 +24,8 @@ from tests.support import (
     stored_files_read,
 )
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 EVENTS = "id long, month date, sign int"
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
