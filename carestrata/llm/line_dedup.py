@@ -164,7 +164,7 @@ def remove_repeated_lines(
     Replaces `text`, and adds or replaces `n_lines` (before) and `n_dropped`; other columns stay. Lines shorter than
     `min_length` always stay, and so do all copies of a line in its owner. Null text is one empty line, and texts of
     any length are read whole. Rows that share an id count as one document and are each answered; null is the least
-    id. An empty table gives no rows. The corpus enters the index in `batches` ranges of ids, largest first.
+    id. An empty table gives no rows. Ids must be numbers, and enter the index in `batches` ranges, largest first.
     """
     shares = [n / batches for n in range(1, batches)]
     cuts = docs.approxQuantile("doc_id", shares, 0.001) if shares else []

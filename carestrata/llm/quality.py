@@ -67,7 +67,8 @@ def train_quality_model(
 
     The model is fitted on a repeatable random sample of whole texts: at most `sample_rows` of them and `sample_bytes`
     in all, which bounds what is collected. Null ids, other labels and documents with conflicting labels are left out,
-    and repeated rows count once. With no examples at all, every score is 0.5.
+    and repeated rows count once. The draw ends at the first text that no longer fits, so raise `sample_bytes` where
+    texts run to megabytes. With no examples at all, every score is 0.5.
     """
     sample = training_sample(docs, labels, sample_rows, sample_bytes)
     bags = project(sample, "place", "label", bag=F.arrow_udf(_feature_bags, "array<binary>")("text")).collect()

@@ -16,7 +16,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, sha256
 from tests.support import assert_rows, collect
 
-FRAGMENTS = [*" \n\t\r\x00\x1c\x85\xa0᠎  　.,;'-_7aBé記😀́�", "  ", "'s", "the", " of"]
+FRAGMENTS = [*" \n\t\r\x00\x1c\x85\xa0\u180e\u2003\u2028\u3000.,;'-_7aBé記😀\u0301�", "  ", "'s", "the", " of"]
 SPECIAL = ["<|endoftext|>", "<s>", "</s>", "<unk>", "<0x41>"]
 ROWS = [
     *ODD_DOCUMENTS,

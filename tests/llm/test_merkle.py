@@ -14,7 +14,7 @@ SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 WORKING_NAMES = [*CLASHING, "tree", "position", "digest", "run", "before", "after", "proof", "root", "shown", "_salt"]
 
 # Sizes at and around whole runs and levels. The last two names sort one way in UTF-8 and the other way in UTF-16.
-GROUP_SIZES = {None: 2, "": 1, "a": 16, "B": 17, "hot": 257, "￮": 15, "\U0001f600": 33}
+GROUP_SIZES = {None: 2, "": 1, "a": 16, "B": 17, "hot": 257, "\uffee": 15, "\U0001f600": 33}
 
 
 def rows_of(sizes):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +104,18 @@ def test_junk_goes_wherever_it_starts_and_odd_rows_get_scores(spark, training_do
     assert scored.where("doc_id IN (9001, 9002, 9003)").select("score").distinct().count() == 1
 
 
+def test_scores_equal_a_plain_forward_pass_over_the_features_that_training_sees(spark):
+    draw, texts = np.random.default_rng(2), [prose(1, 300, vocabulary=9), *(text or "" for _, text in ODD_DOCUMENTS)]
+    model = quality.QualityModel(*(draw.normal(size=shape) for shape in ((quality._REPEAT + 1, 4), (4, 2), 2)))
+    expected = []
+    for features, shares in next(quality._feature_bags([pa.array(texts)])).to_pylist():
+        hidden = np.frombuffer(shares, np.float32) @ model.embeddings[np.frombuffer(features, np.int32)]
+        odds = np.exp(hidden @ model.output + model.bias)
+        expected.append(odds[1] / odds.sum())
+    scored = quality.score_quality(documents(spark, enumerate(texts)), model).orderBy("doc_id")
+    assert [row["score"] for row in scored.collect()] == pytest.approx(expected, abs=1e-6)
+
+
 def test_the_training_sample_keeps_to_its_bounds_and_may_be_empty(spark, training_docs):
     marks = labels(spark, [(n, 1) for n in range(120)])
     assert quality.training_sample(training_docs, marks, 7, 10**6).count() == 7

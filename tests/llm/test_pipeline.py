@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from carestrata.llm.queries import tokenizer_file
 from carestrata.llm.staging import stage
 from tests.llm.corpora import ODD_DOCUMENTS, assert_extras_kept, documents, edited, prose
 from tests.support import assert_rows, frame
@@ -38,3 +40,21 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         assert_rows(docs.select("doc_id", "text"), rows)
     assert_extras_kept(docs, "token_ids")
     assert_rows(docs.where("n_tokens = 0 OR n_tokens != size(token_ids)").select("doc_id"), [(9002,), (9003,)])
+
+
+def test_a_whole_run_reads_a_very_long_text_to_its_end(spark, tmp_path):
+    long, passage = prose(1, 150_000), prose(77, 15)
+    kept = [(1, long), *((n, prose(n, 120)) for n in range(10, 30))]
+    junk = [(n, prose(n, 120).replace(" ", "$$ ")) for n in range(100, 120)]
+    rows = [*kept, *junk, (0, long), (2, edited(long, 1, 50)), (3, f"{prose(3, 150_000)} {passage}")]
+    tables = {
+        "documents": ("doc_id long, text string", rows),
+        "labels": ("doc_id long, quality int", [(doc_id, int(doc_id < 100)) for doc_id, _ in kept[1:] + junk]),
+        "benchmark": ("item_id long, text string", [(1, passage)]),
+    }
+    for name, table in tables.items():
+        frame(spark, *table).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    expected = [(doc_id, tokenizer.encode(text, add_special_tokens=False).ids) for doc_id, text in kept]
+    assert_rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "token_ids"), expected)

@@ -13,14 +13,23 @@ from concurrent.futures import ProcessPoolExecutor, ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from carestrata import build_session
-from carestrata.llm import queries
+from carestrata.llm import merkle, queries
+from carestrata.llm.documents import read_table
 from carestrata.session import concurrently
 from tests.conftest import JVM_OPTIONS
 
+
+def verified_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    docs = read_table(spark, corpus_dir, "documents")
+    return merkle.build_manifest(docs).verify(docs)
+
+
 SHUFFLING = [
+    verified_documents,
+    queries.fingerprint_duplicates,
     queries.exact_duplicates,
     queries.document_languages,
     queries.benchmark_contamination,
@@ -28,6 +37,7 @@ SHUFFLING = [
     queries.near_duplicates,
     queries.quality_scores,
     queries.repeated_lines,
+    queries.tokenizer_alignment,
 ]
 
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left, bisect_right
 from itertools import product
 
 import numpy as np
@@ -46,9 +47,18 @@ def test_odd_rows_ties_and_fewer_rows_than_shards(spark, rows):
     assert_extras_kept(assigned, "shard")
 
 
-def test_all_sample_documents_are_placed_and_measured(spark, corpus_dir, corpus):
+def test_all_sample_documents_are_measured_and_placed_as_by_a_plain_sort(spark, corpus_dir, corpus):
     rows = collect(queries.document_shards(spark, corpus_dir))
     assert_even_and_gapless(rows, queries.SHARDS)
     texts = {doc_id: row["text"].encode() for doc_id, row in corpus.items()}
     measured = {row["doc_id"]: (row["size"], row["text_crc32"]) for row in rows}
     assert measured == {doc_id: (len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()}
+
+    def cells(name):
+        values = sorted(row[name] for row in corpus.values())
+        middles = ((bisect_left(values, row[name]) + bisect_right(values, row[name])) // 2 for row in corpus.values())
+        return np.array([middle * 256 // len(values) for middle in middles])
+
+    curve = dict(zip(corpus, sharding.hilbert_index(list(map(cells, sharding.DIMENSIONS)), 8)))
+    in_order = sorted(corpus, key=lambda doc_id: (curve[doc_id], *map(corpus[doc_id].get, sharding.DIMENSIONS), doc_id))
+    assert [row["doc_id"] for row in sorted(rows, key=lambda row: (row["shard"], row["slot"]))] == in_order
