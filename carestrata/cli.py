@@ -41,15 +41,18 @@ STREAMS = {
 
 
 def _sources(spark: SparkSession, options: argparse.Namespace, needed: Sequence[str]) -> Sources:
-    """The feeds from their landing folders, and the other `needed` tables, checked, from the table folder."""
+    """The feeds from their raw tables or landing folders, and other `needed` tables, checked, from the table folder."""
     folders = {"hl7": options.hl7, "ccda": options.ccda, "csv": options.csv}
-    if not options.tables and not any(folders.values()):
-        raise SystemExit("Give --tables or at least one landing folder.")
+    if not (options.tables or options.raw or any(folders.values())):
+        raise SystemExit("Give --tables, --raw or at least one landing folder.")
+    raw = options.raw and Warehouse(spark, options.raw)
+    landed = {feed for feed in folders if folders[feed] or raw and raw.exists(landing.RAW_FEEDS[feed.upper()].table)}
     tables = None
     if options.tables:
-        check_tables(spark, options.tables, [name for name in needed if not folders.get(name.split("_")[0])])
+        check_tables(spark, options.tables, [name for name in needed if name.split("_")[0] not in landed])
         tables = Feeds.from_tables(spark, options.tables)
-    return Sources(landed_feeds(spark, options.run_time, *folders.values(), others=tables), options.hl7_layout)
+    feeds = landed_feeds(spark, options.run_time, *folders.values(), others=tables)
+    return landing.raw_sources(raw, feeds, options.hl7_layout) if raw else Sources(feeds, options.hl7_layout)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -155,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     jobs = {run: command(run, tables_required=False) for run in runs}
     for job in jobs.values():
         add_places(job, "hl7", "ccda", "csv")
+        job.add_argument("--raw", help="warehouse of the land command, whose raw tables are read in place of feeds")
         job.add_argument("--hl7-layout", choices=LAYOUTS, default="standard")
         job.add_argument(
             "--run-time",

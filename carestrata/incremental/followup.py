@@ -156,7 +156,7 @@ def _keep_flags(update: Update, events: Events, months: _Months) -> PartedTable:
 def _affected_by_visits(events: Events, changed: Silver, calendar: DataFrame) -> DataFrame:
     """A stay that ended shortly before a changed admission lies in one of two months, unless it began earlier."""
     near = F.explode(F.array(utc_month("admit_ts"), _month_in_reach("admit_ts", -1)))
-    ends = project(changed.encounters.where("admit_ts IS NOT NULL"), "mpi_id", month=near)
+    ends = project(changed.encounters.where("admit_ts IS NOT NULL"), "mpi_id", month=near).distinct()
     long_stays = calendar.where("kind = 'stay'").join(ends, ["mpi_id", "month"], "left_semi")
     places = events.encounters.places_of(ends.union(long_stays.select("mpi_id", "begun")), F.col("month"))
     return followup.affected_by_visits(changed, events.encounters.after(places))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from carestrata.operators.shape import project, union_all
 from carestrata.operators.signed import SIGN, difference, negated, signed
 from carestrata.plans import immunization as plans
 from carestrata.plans.immunization import COVERAGE_COUNTS, SLICE
+from carestrata.sources.feeds import Feeds
 from carestrata.sources.parsed import ARRIVAL, Sources
 from carestrata.storage.parts import PartedTable, Update
 from carestrata.storage.scratch import stage
@@ -22,7 +25,14 @@ COVERAGE_KEY = ("year", "month", "clinical_group", *SLICE)
 
 
 def inputs(sources: Sources) -> Tables:
-    return {SHOTS: stage(plans.immunization_union(sources))}
+    """The batch's shots. Of the fixed patients and encounters, only the rows that they name are shuffled."""
+    feeds, shots = sources.feeds, sources.feeds["csv_immunizations"]
+    named = {
+        table: lookup(feeds[table], project(shots, id=column).distinct(), ["id"], "left_semi")
+        for table, column in (("csv_patients", "patient"), ("csv_encounters", "encounter"))
+    }
+    narrowed = replace(sources, feeds=Feeds.from_frames(feeds.spark, named, feeds))
+    return {SHOTS: stage(plans.immunization_union(narrowed))}
 
 
 def coverage_month() -> Column:

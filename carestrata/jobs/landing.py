@@ -23,9 +23,10 @@ from carestrata.jobs.ledger import Ledger, Receipt
 from carestrata.operators.shape import project, union_all
 from carestrata.session import concurrently
 from carestrata.sources import extracts, hl7, scans
-from carestrata.sources.feeds import SCHEMAS
+from carestrata.sources.feeds import SCHEMAS, Feeds
 from carestrata.sources.files import list_files
-from carestrata.sources.folders import SUFFIXES
+from carestrata.sources.folders import SUFFIXES, csv_feeds
+from carestrata.sources.parsed import Sources
 from carestrata.storage.location import Location
 from carestrata.storage.parts import Places, Update, rows_of_update
 from carestrata.storage.scratch import scratch_scope, stage_counted
@@ -124,6 +125,15 @@ def load_new_files(
     return rows_of_update(warehouse, HISTORY, StructType.fromDDL(_HISTORY_COLUMNS), update.number)
 
 
+def raw_sources(warehouse: Warehouse, others: Feeds | None = None, layout: str = "standard") -> Sources:
+    """The raw tables as the input of any other job. Feeds without one, and the lookups, come from `others`."""
+    stored = {name: warehouse.read(feed.table) for name, feed in RAW_FEEDS.items() if warehouse.exists(feed.table)}
+    tables = csv_feeds(stored["CSV"]) if "CSV" in stored else {}
+    if "CCDA" in stored:
+        tables["ccda_files"] = stored["CCDA"]
+    return Sources(Feeds.from_frames(warehouse.spark, tables, others), layout, raw_lines=stored.get("HL7"))
+
+
 def append_landed(
     warehouse: Warehouse, feed: str, table: str, folders: Mapping[str, str], load_time: datetime, verify: bool = False
 ) -> dict[str, Appended]:

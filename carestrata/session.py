@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     # Feed rows are whole files, so small batches keep memory low and let the JVM and Python work at the same time.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Up to this many values of a list are compared with the page indexes of Parquet, which makes key lookups cheap.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "420",
     # A full refresh has several hundred distinct stages, and streams repeat theirs in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes wide plans slow to build.

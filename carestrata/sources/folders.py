@@ -65,6 +65,11 @@ def read_csv_folder(
     return rows.select("name", "number", "row.text", wall_clock_literal(load_time)).toDF(*SCHEMAS["csv_lines"].names)
 
 
+def csv_feeds(lines: DataFrame) -> dict[str, DataFrame]:
+    """All CSV feed tables, from raw lines alone."""
+    return {"csv_lines": lines} | {f"csv_{entity}": extracts.read_entity(lines, entity) for entity in SPLIT_ENTITIES}
+
+
 def landed_feeds(
     spark: SparkSession,
     load_time: datetime,
@@ -80,6 +85,5 @@ def landed_feeds(
     if ccda_folder:
         tables["ccda_files"] = read_ccda_folder(spark, ccda_folder, load_time)
     if csv_folder:
-        tables["csv_lines"] = lines = read_csv_folder(spark, csv_folder, load_time)
-        tables |= {f"csv_{entity}": extracts.read_entity(lines, entity) for entity in SPLIT_ENTITIES}
+        tables |= csv_feeds(read_csv_folder(spark, csv_folder, load_time))
     return Feeds.from_frames(spark, tables, others)

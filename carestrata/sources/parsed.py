@@ -50,12 +50,14 @@ class Sources:
         layout: where HL7 fields stand, one of `hl7_fields.LAYOUTS`.
         lines: stored HL7 `stamped_lines` by segment type.
         documents: stored C-CDA tables by part.
+        raw_lines: stored HL7 `raw_lines`, in place of the files.
     """
 
     feeds: Feeds
     layout: str = "standard"
     lines: Mapping[str, DataFrame] = field(default_factory=dict)
     documents: Mapping[str, DataFrame] = field(default_factory=dict)
+    raw_lines: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> Sources:
@@ -70,6 +72,8 @@ class Sources:
     @cached_property
     def messages(self) -> DataFrame:
         """The HL7 messages, each with all its lines."""
+        if self.raw_lines is not None:
+            return hl7.messages_from_lines(self.raw_lines)
         return hl7.messages(spread(self.feeds["hl7_files"]))
 
     def segment(self, kind: str, *columns: str) -> DataFrame:

@@ -34,8 +34,8 @@ SMALL_FILE_BYTES = 8 << 20
 # Where rows lie in order of arrival, this many successive updates share their partitions.
 UPDATES_PER_GENERATION = 64
 
-# A filter on more slots than this would let Parquet skip nothing.
-_SELECTIVE_SLOTS = SLOTS // 8
+# A filter on more lists of slots than this would cost more than it saves.
+_MOST_SLOT_LISTS = 16
 
 
 class Places(NamedTuple):
@@ -58,7 +58,7 @@ class Update:
         job: names the note. A job has one writer at a time.
         parts: into how many partitions each month is cut by key. The first update fixes it; by default ten years have
             about as many as the session has shuffle partitions.
-        afresh: make this a first update, which replaces whatever its tables held.
+        afresh: start over, replacing whatever the tables held. Otherwise a job refuses tables that it did not begin.
 
     Attributes:
         number: counts the job's updates from 1.
@@ -71,13 +71,16 @@ class Update:
         state = self._note.read_state()
         if state.get("pending"):
             self._finish(state, resumed=True)
-        if afresh and state:
-            self._note.write_state(state := {})
+        if afresh:
+            self._note.write_state(state := {"number": 0})
+        self._has_begun = bool(state)
         self.number, self.marks = state.get("number", 0) + 1, state.get("marks", {})
         self.parts = state.get("parts") or parts or max(1, shuffle_partitions(warehouse.spark) // 120)
         self.is_first = self.number == 1
 
     def table(self, name: str, schema: StructType, **layout) -> PartedTable:
+        if not self._has_begun and self.warehouse.exists(name):
+            raise FileExistsError(f"{self.warehouse.path(name)} was written by another job.")
         self._tables.append(table := PartedTable(self, name, schema, **layout))
         return table
 
@@ -90,6 +93,8 @@ class Update:
         return F.concat_ws("_", F.lit(self.number // UPDATES_PER_GENERATION), F.lit(piece))
 
     def commit(self, **marks: int) -> None:
+        if not self._has_begun:
+            self._note.write_state({"number": 0})
         plans = concurrently(self.warehouse.spark, [table.prepare for table in self._tables])
         pending = {table.name: plan for table, plan in zip(self._tables, plans) if plan}
         state = {"number": self.number, "parts": self.parts, "marks": self.marks | marks, "pending": pending}
@@ -107,7 +112,7 @@ class PartedTable:
     """A table as one `Update` sees it.
 
     Args:
-        key: the columns by which rows are looked up. Their hash picks the partition and orders its files.
+        key: the columns by which rows are looked up. A partition holds a range of their hash, and is sorted by it.
         month: the first day of each row's month, if the table is partitioned by month too. With neither, rows bring
             their own `PART`.
         identity: the columns by which a row is taken out; by default all.
@@ -158,12 +163,10 @@ class PartedTable:
         if self._month is not None:
             return Places(frozenset(part.partition("_")[0] for part in touched.parts))
         buckets = self._update.parts * BUCKETS_PER_PART
-        return Places(frozenset(str(slot % buckets) for slot in touched.slots), touched.slots)
+        return Places(frozenset(str(slot * buckets // SLOTS) for slot in touched.slots), touched.slots)
 
     def locate(self, rows: DataFrame) -> tuple[DataFrame, Places]:
-        """`stage` and `places_of` in one pass, for rows that are to be looked up."""
-        if self._update.is_first:
-            return rows, Places()
+        """`stage` and `places_of` in one pass."""
         observed, places = _observing(self._located(rows))
         return stage(observed).select(*rows.columns), _places(places)
 
@@ -243,7 +246,7 @@ class PartedTable:
             pieces.append(or_default(label, "undated"))
         if self._key:
             rows = rows.withColumn(SLOT, F.expr(f"int(pmod(xxhash64({', '.join(self._key)}), {SLOTS}))"))
-            pieces.append(F.expr(f"{SLOT} % {parts if pieces else parts * BUCKETS_PER_PART}"))
+            pieces.append(F.expr(f"{SLOT} * {parts if pieces else parts * BUCKETS_PER_PART}L div {SLOTS}"))
         return rows.withColumn(PART, F.concat_ws("_", *pieces))
 
     def _store(self, rows: DataFrame) -> PartedTable:
@@ -316,13 +319,16 @@ def _is_among(column: str, values: Collection[str | int]) -> Column:
 
 
 def _within(rows: DataFrame, places: Places) -> DataFrame:
-    rows = rows.where(_is_among(PART, places.parts))
-    is_selective = SLOT in rows.columns and len(places.slots) <= _SELECTIVE_SLOTS
-    return rows.where(_is_among(SLOT, places.slots)) if is_selective else rows
+    """Parquet skips pages only for lists up to the session's threshold, so slots are given as several such lists."""
+    rows, slots = rows.where(_is_among(PART, places.parts)), sorted(places.slots)
+    size = int(rows.sparkSession.conf.get("spark.sql.parquet.pushdown.inFilterThreshold"))
+    if SLOT not in rows.columns or not 0 < len(slots) <= size * _MOST_SLOT_LISTS:
+        return rows
+    return rows.where(reduce(or_, (_is_among(SLOT, slots[n : n + size]) for n in range(0, len(slots), size))))
 
 
 def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    return rows if keys is None else lookup(rows, keys, keys.columns, "left_semi", nulls_match=True)
+    return rows if keys is None else lookup(rows, keys.distinct(), keys.columns, "left_semi", nulls_match=True)
 
 
 def _read(warehouse: Warehouse, table: str, schema: StructType, parts: Collection[str] | None) -> DataFrame:

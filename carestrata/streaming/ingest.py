@@ -81,18 +81,21 @@ class SegmentStream(Hl7Ingest):
     def after_batch(self) -> None:
         ingestion, update = self._update(), Update(self.segments, "batches", self._parts)
         done, stored = update.marks.get("ingested", 0), ingestion.number - 1
-        if stored == done:
-            return
-        with scratch_scope(self.segments.spark):
-            logged = log_table(ingestion, _DELIVERIES, StructType.fromDDL(_LOGGED)).before()
-            files = stage(logged.where(F.col("update_no") > done).select("file_name", "load_ts", PLACE))
-            raw = ingestion.table(self.table, StructType.fromDDL(f"{hl7.RAW_LINES}, {PART} string"))
-            messages = hl7.messages_from_lines(raw.added_since(done, places_in(files)), PART)
-            lines = stage(bronze.grouped_lines(messages.hint("rebalance", PART)), partition_by=["segment_group"])
-            tables = {bronze.HL7_LINES: lines, **bronze.segment_tables(lines, self.run_time, kept=[PART])}
-            log = DeliveryLog(update, _DELIVERIES, files, by_load_time=False)
-            replace_files(update, {name: (rows, "filename") for name, rows in tables.items()}, log.replaced)
-            update.commit(ingested=stored)
+        if stored > done:
+            with scratch_scope(self.segments.spark):
+                logged = log_table(ingestion, _DELIVERIES, StructType.fromDDL(_LOGGED)).before()
+                files = stage(logged.where(F.col("update_no") > done).select("file_name", "load_ts", PLACE))
+                if (places := places_in(files)).parts or update.is_first:
+                    raw = ingestion.table(self.table, StructType.fromDDL(f"{hl7.RAW_LINES}, {PART} string"))
+                    self._cut_segments(update, files, raw.added_since(done, places))
+                update.commit(ingested=stored)
+
+    def _cut_segments(self, update: Update, files: DataFrame, raw_lines: DataFrame) -> None:
+        messages = hl7.messages_from_lines(raw_lines, PART).hint("rebalance", PART)
+        lines = stage(bronze.grouped_lines(messages), partition_by=["segment_group"])
+        tables = {bronze.HL7_LINES: lines, **bronze.segment_tables(lines, self.run_time, kept=[PART])}
+        log = DeliveryLog(update, _DELIVERIES, files, by_load_time=False)
+        replace_files(update, {name: (rows, "filename") for name, rows in tables.items()}, log.replaced)
 
 
 class DocumentIngest(StreamJob):

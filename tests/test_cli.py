@@ -9,8 +9,10 @@ import pytest
 
 from carestrata.cli import main
 from carestrata.jobs import risk
-from tests.builders import administration, document, msh, section, segment
-from tests.support import assert_rows, collect, write_files
+from tests.builders import administration, document, extract, msh, section, segment
+from tests.support import assert_rows, collect, write_files, write_tables
+
+pytestmark = pytest.mark.usefixtures("interpreted")
 
 
 def test_a_refresh_from_landing_folders_links_a_patient_across_feeds(spark, warehouse, tmp_path):
@@ -33,6 +35,30 @@ def test_a_refresh_from_landing_folders_links_a_patient_across_feeds(spark, ware
     assert_rows(spark.sql("SELECT file_name, reason FROM ccda_manifest"), [("empty.xml", "empty input")])
 
 
+def test_other_jobs_read_the_raw_tables_of_several_landings(warehouse, tmp_path):
+    def visit(discharged):
+        return "\r".join([msh(), "PID|1||H1||Doe^Sam||19800229|F", segment("PV1", {44: "20240101", 45: discharged})])
+
+    extracts = {
+        "csv/patients.csv": "header\nC1,1980-02-29,,,,,,Sam,Doe,,,,,,F\n",
+        "csv/encounters.csv": "header\nE1,2024-01-03,2024-01-05,C1\n",
+    }
+    for files in ({"hl7/a.hl7": visit("20240102")}, extracts | {"hl7/a.hl7": visit("20240104")}):
+        main(["land", "--landing", write_files(tmp_path / "in", files), "--warehouse", warehouse.path("raw")])
+    main(["clinical", "--raw", warehouse.path("raw"), "--warehouse", warehouse.root.path])
+    (stay,) = collect(warehouse.read("patient_stays"))
+    assert sorted(value.day for value in stay.values() if isinstance(value, datetime)) == [1, 5]
+
+
+def test_the_measures_stream_logs_its_restatements(warehouse, tmp_path):
+    shot = extract({"patient": "A", "date_raw": "2024-01-05", "code": "140"})
+    feeds = write_tables(tmp_path, {"csv_immunizations": shot, "csv_patients": extract({"id": "A", "gender": "F"})})
+    main(["stream", "measures", "--tables", feeds, "--warehouse", warehouse.root.path, "--parts", "3"])
+    logged = warehouse.read("stream_measures/kpi_restatement_log").drop("month_start")
+    assert_rows(logged, [(1, "immunization_coverage", 1, 0, 0, 0)])
+    assert_rows(warehouse.read("stream_measures/immunization_coverage").select("gender"), [("F",)])
+
+
 def test_reloading_a_folder_of_documents(warehouse, tmp_path):
     folder = write_files(
         tmp_path / "in", {"a.xml": document(section("Medications", administration('<code code="7"/>')))}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 
@@ -137,8 +138,9 @@ def test_a_thousand_patients_read_the_same_events_whatever_the_history(spark, tm
         times = {"start_raw": (left - timedelta(days=1)).isoformat(), "stop_raw": left.isoformat()}
         called = (left + timedelta(hours=5)).isoformat()
         lines = (line for one in patients[::5] for line in discharge(one, f"{one}-{name}", left))
+        visits = ({"id": f"{one}-{name}", "patient": one} | times for one in patients)
         return {
-            "csv_encounters": extract(*({"id": f"{one}-{name}", "patient": one} | times for one in patients), name=name),
+            "csv_encounters": extract(*visits, name=name),
             "csv_careplans": extract(*({"patient": one, "start_raw": called} for one in patients[::2]), name=name),
             "hl7_files": [hl7_file(f"{name}.hl7", *lines)],
         }
@@ -149,22 +151,26 @@ def test_a_thousand_patients_read_the_same_events_whatever_the_history(spark, tm
         followup.keep_monthly(update, signed_inputs(update, feeds, followup.READS, followup.inputs))
         update.commit()
 
-    def bytes_read_after(months: int) -> tuple[int, int]:
-        warehouse = Warehouse(spark, str(tmp_path / f"warehouse{months}"))
+    def with_history(months: int) -> Warehouse:
         for month in range(months):
             history = write_tables(tmp_path / f"history{months}", month_of_care(month, f"{month:02}"), str(month))
-        apply(warehouse, history)
-        before = parquet_files(warehouse.root.path)
-        with stored_files_read() as read:
-            apply(warehouse, batch)
-        changed = {file for file in before ^ parquet_files(warehouse.root.path) if "_pending" not in file.parts}
-        assert {file.parent.name[5:12] for file in changed if "-" in file.parent.name} == {"2024-12"}
-        assert_rows(warehouse.read("followup_monthly/part=2024-12").select("disch_notif_cnt"), [(400,)])
-        in_months = sum(size for file, size in read.items() if "-" in file.parent.name)
-        return in_months, sum(read.values()) - in_months
-
-    batch = write_tables(tmp_path / "batch", month_of_care(0, "latest-batch"))
-    (events, tallies), (more_events, more_tallies) = bytes_read_after(3), bytes_read_after(30)
+        apply(warehouse := Warehouse(spark, str(tmp_path / f"warehouses/{months}")), history)
+        return warehouse
+
+    def bytes_read(warehouse: Warehouse) -> tuple[int, int]:
+        own = {file: size for file, size in read.items() if file.is_relative_to(warehouse.root.path)}
+        in_months = sum(size for file, size in own.items() if "-" in file.parent.name)
+        return in_months, sum(own.values()) - in_months
+
+    warehouses = concurrently(spark, [partial(with_history, months) for months in (3, 30)])
+    batch, before = write_tables(tmp_path / "batch", month_of_care(0, "latest")), parquet_files(tmp_path / "warehouses")
+    with stored_files_read() as read:
+        concurrently(spark, [partial(apply, warehouse, batch) for warehouse in warehouses])
+
+    changed = before ^ parquet_files(tmp_path / "warehouses")
+    assert {file.parent.name[5:12] for file in changed if "-" in file.parent.name} == {"2024-12"}
+    assert_rows(warehouses[1].read("followup_monthly").groupBy("disch_notif_cnt").count(), [(200, 29), (400, 1)])
+    (events, tallies), (more_events, more_tallies) = map(bytes_read, warehouses)
     assert more_events < 1.05 * events
     assert more_tallies - tallies < 25 * 27_000, "Only the narrow tallies grow, by a few bytes per encounter."
 

@@ -9,6 +9,7 @@ from datetime import date
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,11 +102,29 @@ def test_a_lookup_lists_one_partition_and_hands_its_slots_to_parquet(spark, ware
         found = table.after(table.touched)
     assert_rows(found, [(7, JANUARY)] * 2)
     assert len(read) == 1 and len(parquet_files(warehouse.path("events"))) == 8
+    slots = pq.read_table(*read)["slot"].to_pylist()
+    assert len(slots) > 5 and slots == sorted(slots)
     assert "EqualTo(slot," in found._jdf.queryExecution().executedPlan().toString()
 
 
-def test_starting_afresh_and_without_rows_leaves_readable_tables(warehouse):
-    apply(warehouse, 0, [(0, JANUARY, 1)])
+def test_a_lookup_of_many_keys_reads_only_their_pages_of_a_large_tally(spark, warehouse):
+    def tally(update):
+        return update.table("tally", spark.range(0).schema, key=["id"], counts=[SIGN])
+
+    tally(first := Update(warehouse, "job")).change_at_commit(spark.range(1_000_000))
+    first.commit()
+    table, keys = tally(Update(warehouse, "job")), spark.range(12)
+    found = table.added_since(0, table.places_of(keys))
+    assert {row["id"] for row in found.collect()} >= set(range(12))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 300_000
+
+
+def test_a_foreign_table_is_replaced_only_by_starting_afresh_and_no_rows_leave_it_readable(spark, warehouse):
+    warehouse.overwrite("events", spark.range(1))
+    with pytest.raises(FileExistsError, match="another job"):
+        apply(warehouse, 0, [(0, JANUARY, 1)])
+    assert_rows(warehouse.read("events"), [(0,)])
     assert Update(warehouse, "job", afresh=True).is_first
     for batch, rows in enumerate([[], [], [(1, FEBRUARY, 1)]]):
         apply(warehouse, batch, rows)
