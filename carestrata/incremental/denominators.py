@@ -47,4 +47,4 @@ def keep_denominators(update: Update, stays: DataFrame) -> PartedTable:
         return totals.where("listed > 0").drop("listed")
 
     table = update.table("monthly_denominators", total(deltas).schema, month=month, identity=["month_start"])
-    return add_counts(table, table.places_like(visits), deltas, total)
+    return add_counts(table, table.places_like(visits.touched), deltas, total)

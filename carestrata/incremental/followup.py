@@ -43,6 +43,10 @@ class _Months(NamedTuple):
     evidence: PartedTable
     patients: PartedTable
 
+    def of_patients(self, places: Places, rows: DataFrame) -> DataFrame:
+        """The entries of the patients of some rows, from the places that these have in a silver table."""
+        return self.patients.after(self.patients.places_like(places), rows.select("mpi_id"))
+
 
 def inputs(sources: Sources, patient_map: DataFrame | None = None) -> Tables:
     return {name: plan(sources, patient_map) for name, plan in followup.SILVER_TABLES.items()}
@@ -68,7 +72,7 @@ def keep_monthly(update: Update, changes: Mapping[str, DataFrame]) -> PartedTabl
         return followup.monthly_shares(rows).where("disch_notif_cnt > 0")
 
     monthly = update.table("followup_monthly", total(deltas).schema, month=F.col("kpi_month"), identity=MONTHLY_KEY)
-    return add_counts(monthly, monthly.places_like(flags), deltas, total)
+    return add_counts(monthly, monthly.places_like(flags.touched), deltas, total)
 
 
 def _month_in_reach(time: str, direction: int) -> Column:
@@ -120,74 +124,68 @@ def _keep_flags(update: Update, events: Events, months: _Months) -> PartedTable:
         flags = followup.accountable_flags(followup.flags_from_silver(changed), changed)
         return update.change("followup_flags", flags, **layout)
 
-    patients = union_all(*(rows.select("mpi_id") for rows in changed))
-    calendar = months.patients.after(months.patients.places_like(*events), patients)
-    by_visits, (by_contacts, waiting) = concurrently(
-        spark, [partial(step, events, changed, calendar) for step in (_affected_by_visits, _affected_by_contacts)]
-    )
+    steps = [partial(step, events, changed, months) for step in (_affected_by_visits, _affected_by_contacts)]
+    by_visits, (by_contacts, waiting) = concurrently(spark, steps)
     keys, buckets = months.notified.locate(_with_hash(by_visits.union(by_contacts).distinct()))
-    affected, hashes = keys.select(*_ENCOUNTER), keys.select("encounter")
-    notified = months.notified.after(buckets, hashes)
-    evidence = months.evidence.after(buckets, notified.select("encounter"))
-
-    def listed(table: PartedTable, tally: DataFrame) -> Places:
-        return table.places_of(keys.join(tally, "encounter"), F.col("month"))
-
-    def find_notifications() -> tuple[Places, DataFrame]:
-        places = events.notifications.touched | waiting | listed(events.notifications, notified)
-        return places, stage(events.notifications.after(places, affected))
+    affected, listed = keys.select(*_ENCOUNTER), _listed_places(events.notifications, months.notified, keys, buckets)
+    places = events.notifications.touched | waiting | listed
+    notifications, buckets = months.evidence.locate(_with_hash(events.notifications.after(places, affected)))
 
     def find_contacts() -> DataFrame:
-        contacts = events.contacts.after(_next_contact_places(events.contacts, calendar, notifications), patients)
+        """A first contact lies in its notification's month, or in the patient's next month with a contact."""
+        dated = _with_calendar(notifications, "notif_ts", months.of_patients(places, notifications))
+        both = "array_compact(array(month, array_min(filter(contact, other -> other > month))))"
+        contacts = events.contacts.after(_in_months(events.contacts, dated, both), notifications.select("mpi_id"))
         return stage(followup.first_contacts(notifications, contacts))
 
     def find_readmits() -> tuple[Silver, DataFrame]:
-        silver = followup.evidence_for(notifications, changed._replace(encounters=events.encounters.after(stayed)))
+        stays = events.encounters.after(_listed_places(events.encounters, months.evidence, notifications, buckets))
+        silver = followup.evidence_for(notifications, changed._replace(encounters=stays))
         return silver, followup.early_readmits(silver.encounters)
 
-    steps = [find_notifications, partial(listed, events.encounters, evidence)]
-    (places, notifications), stayed = concurrently(spark, steps)
     contacted, (silver, readmits) = concurrently(spark, [find_contacts, find_readmits])
     recomputed = followup.accountable_flags(followup.followup_flags(contacted, readmits), silver)
     flags = update.table("followup_flags", recomputed.schema, **layout)
     return flags.change(difference(recomputed, flags.before(places, affected)))
 
 
-def _affected_by_visits(events: Events, changed: Silver, calendar: DataFrame) -> DataFrame:
+def _listed_places(table: PartedTable, tally: PartedTable, encounters: DataFrame, buckets: Places) -> Places:
+    """The places in `table` that a tally, in whose `buckets` they lie, lists for some encounters."""
+    keys = encounters.select("mpi_id", "encounter").distinct()
+    return table.places_of(keys.join(tally.after(buckets, keys.select("encounter")), "encounter"), F.col("month"))
+
+
+def _in_months(table: PartedTable, patients: DataFrame, months: str) -> Places:
+    return table.places_of(patients.selectExpr("mpi_id", f"explode({months}) AS month"), F.col("month"))
+
+
+def _affected_by_visits(events: Events, changed: Silver, months: _Months) -> DataFrame:
     """A stay that ended shortly before a changed admission lies in one of two months, unless it began earlier."""
     near = F.explode(F.array(utc_month("admit_ts"), _month_in_reach("admit_ts", -1)))
     ends = project(changed.encounters.where("admit_ts IS NOT NULL"), "mpi_id", month=near).distinct()
+    calendar = months.of_patients(events.encounters.touched, changed.encounters)
     long_stays = calendar.where("kind = 'stay'").join(ends, ["mpi_id", "month"], "left_semi")
     places = events.encounters.places_of(ends.union(long_stays.select("mpi_id", "begun")), F.col("month"))
     return followup.affected_by_visits(changed, events.encounters.after(places))
 
 
-def _affected_by_contacts(events: Events, changed: Silver, calendar: DataFrame) -> tuple[DataFrame, Places]:
+def _affected_by_contacts(events: Events, changed: Silver, months: _Months) -> tuple[DataFrame, Places]:
     """The encounters, and where their notifications lie.
 
     Notifications before the patient's previous month with a contact have had their first contact by then.
     """
     if not events.contacts.touched.parts:
         return changed.contacts.select(*_ENCOUNTER), Places()
+    calendar = months.of_patients(events.contacts.touched, changed.contacts)
     dated = _with_calendar(changed.contacts, "contact_ts", calendar)
     reach = stage(dated.withColumn("previous", F.expr("array_max(filter(contact, other -> other < month))")))
-
-    def places(table: PartedTable, months: str) -> Places:
-        return table.places_of(reach.selectExpr("mpi_id", f"explode({months}) AS month"), F.col("month"))
-
-    waiting = places(events.notifications, "filter(notice, other -> other BETWEEN coalesce(previous, other) AND month)")
-    contacts = events.contacts.after(places(events.contacts, "array_compact(array(month, previous))"))
+    since = "filter(notice, other -> other BETWEEN coalesce(previous, other) AND month)"
+    waiting = _in_months(events.notifications, reach, since)
+    contacts = events.contacts.after(_in_months(events.contacts, reach, "array_compact(array(month, previous))"))
     nearby = changed._replace(notifications=events.notifications.after(waiting), contacts=contacts)
     return followup.affected_by_contacts(changed.contacts, nearby), waiting
 
 
-def _next_contact_places(contacts: PartedTable, calendar: DataFrame, notifications: DataFrame) -> Places:
-    """A notification's first contact lies in its own month, or in the patient's next month with a contact."""
-    both = "explode(array_compact(array(month, array_min(filter(contact, other -> other > month))))) AS month"
-    dated = _with_calendar(notifications, "notif_ts", calendar)
-    return contacts.places_of(dated.selectExpr("mpi_id", both), F.col("month"))
-
-
 def _with_calendar(rows: DataFrame, time: str, calendar: DataFrame) -> DataFrame:
     """Each patient and `month` of the rows, with all the patient's months that have a `contact` or a `notice`."""
     kinds = (F.expr(f"collect_set(month) FILTER (WHERE kind = '{kind}') AS {kind}") for kind in ("contact", "notice"))

@@ -67,7 +67,8 @@ def keep_enriched_shots(update: Update, shots: DataFrame) -> PartedTable:
     dimension = update.change("dim_vaccine", difference(vaccines, plans.dim_vaccine(earlier)), key=["code"])
 
     arrived = plans.enriched_shots(shots, vaccines, ARRIVAL, SIGN)
-    enriched = update.table("immunization_enriched", arrived.schema, key=["code"], month=month, identity=[ARRIVAL])
+    layout = {"key": ["code"], "month": month, "identity": [ARRIVAL, "code"]}
+    enriched = update.table("immunization_enriched", arrived.schema, **layout)
     renamed = dimension.changed.where(f"{SIGN} < 0").select("code")
     misnamed = enriched.before(enriched.places_of(earlier.join(renamed, "code"), F.col("month")), renamed)
     staying = lookup(misnamed, shots.where(f"{SIGN} < 0").select(ARRIVAL), [ARRIVAL], "left_anti")

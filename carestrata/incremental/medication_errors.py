@@ -105,14 +105,14 @@ def _keep_fact(update: Update, errors: PartedTable, changed_stays: DataFrame, ru
     if not update.is_first:
         reach = F.struct(_padded("start_dt", -1).alias("low"), _padded("coalesce(end_dt, start_dt)", 1).alias("high"))
         reaches = stays.changed.groupBy(*_PATIENT).agg(F.collect_set(reach).alias("reaches"))
-        known = errors.after(errors.places_like(stays), reaches.select(*_PATIENT)).join(reaches, _PATIENT)
+        known = errors.after(errors.places_like(stays.touched), reaches.select(*_PATIENT)).join(reaches, _PATIENT)
         month = month_of("incident_datetime")
         reached = known.where(F.exists("reaches", lambda months: month.between(months["low"], months["high"])))
         linked = stage(linked.union(reached.select(*linked.columns)).distinct())
 
     around = F.explode(F.array(_padded("incident_datetime", -1), _padded("incident_datetime", 1)))
     asked = project(linked, *_PATIENT, asked=around).dropna().distinct()
-    lasting = long_stays.after(long_stays.places_like(stays, errors), asked.select(*_PATIENT))
+    lasting = long_stays.after(long_stays.places_like(stays.touched | errors.touched), asked.select(*_PATIENT))
     months = asked.groupBy(*_PATIENT).agg(F.collect_set("asked").alias("asked"))
     begun = lasting.join(months, _PATIENT).where("exists(asked, one -> one BETWEEN month AND last)")
     nearby = stays.after(stays.places_of(asked.union(begun.select(*_PATIENT, "month")), F.col("asked")))

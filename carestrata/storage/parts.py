@@ -36,6 +36,8 @@ UPDATES_PER_GENERATION = 64
 
 # A filter on more lists of slots than this would cost more than it saves.
 _MOST_SLOT_LISTS = 16
+# A lookup in a tally reads about a page per key, so its pages are small.
+_TALLY_OPTIONS = {"parquet.page.row.count.limit": "256"}
 
 
 class Places(NamedTuple):
@@ -134,7 +136,7 @@ class PartedTable:
         identity: Sequence[str] = (),
         counts: Sequence[str] = (),
     ):
-        self._update, self._warehouse, self.name = update, update.warehouse, name
+        self._update, self._warehouse, self.name = update, _writing(update.warehouse, bool(counts)), name
         self._key, self._month, self._counts = key, month, counts
         self._is_placed = not key and month is None
         self._empty = no_rows(update.warehouse.spark, schema).drop(SIGN)
@@ -157,13 +159,12 @@ class PartedTable:
         observed.write.format("noop").mode("overwrite").save()
         return _places(places)
 
-    def places_like(self, *others: PartedTable) -> Places:
-        """Where a table that is cut by month alone, or by key alone, has the months or keys that changed in others."""
-        touched = reduce(or_, (other.touched for other in others))
+    def places_like(self, other: Places) -> Places:
+        """Where a table that is cut by month alone, or by key alone, has the months or keys of another's places."""
         if self._month is not None:
-            return Places(frozenset(part.partition("_")[0] for part in touched.parts))
+            return Places(frozenset(part.partition("_")[0] for part in other.parts))
         buckets = self._update.parts * BUCKETS_PER_PART
-        return Places(frozenset(str(slot * buckets // SLOTS) for slot in touched.slots), touched.slots)
+        return Places(frozenset(str(slot * buckets // SLOTS) for slot in other.slots), other.slots)
 
     def locate(self, rows: DataFrame) -> tuple[DataFrame, Places]:
         """`stage` and `places_of` in one pass."""
@@ -184,7 +185,7 @@ class PartedTable:
             return self._empty
         rows = self._without_removed(self._stored(places)).selectExpr(self._columns)
         if self.touched.parts & places.parts:
-            rows = rows.union(_within(self._added(), places).selectExpr(self._columns))
+            rows = rows.union(self._added().where(_is_among(PART, places.parts)).selectExpr(self._columns))
         return self._summed(_matching(rows, keys))
 
     def with_and_without_change(self, *more: str) -> tuple[DataFrame, DataFrame]:
@@ -274,7 +275,7 @@ class PartedTable:
     def _stored(self, places: Places | None) -> DataFrame:
         parts = () if self._update.is_first else None if places is None else places.parts
         rows = _read(self._warehouse, self.name, self._stored_schema, parts)
-        return _within(rows, places) if parts else rows
+        return _in_slots(rows, sorted(places.slots)) if parts else rows
 
     def _summed(self, rows: DataFrame) -> DataFrame:
         return netted(rows, self._counts) if self._counts else rows
@@ -297,6 +298,10 @@ def rows_of_update(warehouse: Warehouse, table: str, schema: StructType, number:
     return rows.where(F.col(BATCH) == number).drop(BATCH, PART)
 
 
+def _writing(warehouse: Warehouse, is_tally: bool) -> Warehouse:
+    return Warehouse(warehouse.spark, warehouse.root.path, _TALLY_OPTIONS) if is_tally else warehouse
+
+
 def _aside(table: str, purpose: str) -> str:
     return f"_pending/{table}/{purpose}"
 
@@ -318,9 +323,8 @@ def _is_among(column: str, values: Collection[str | int]) -> Column:
     return F.expr(f"{column} IN ({', '.join(map(repr, sorted(values)))})" if values else "false")
 
 
-def _within(rows: DataFrame, places: Places) -> DataFrame:
+def _in_slots(rows: DataFrame, slots: Sequence[int]) -> DataFrame:
     """Parquet skips pages only for lists up to the session's threshold, so slots are given as several such lists."""
-    rows, slots = rows.where(_is_among(PART, places.parts)), sorted(places.slots)
     size = int(rows.sparkSession.conf.get("spark.sql.parquet.pushdown.inFilterThreshold"))
     if SLOT not in rows.columns or not 0 < len(slots) <= size * _MOST_SLOT_LISTS:
         return rows
@@ -357,7 +361,7 @@ def _copy_in(
     emptied: list[str],
 ) -> None:
     """Apply what `PartedTable.prepare` stored aside. Doing so again, in whole or in part, changes nothing more."""
-    spark, schema = warehouse.spark, StructType.fromDDL(columns)
+    spark, schema, warehouse = warehouse.spark, StructType.fromDDL(columns), _writing(warehouse, is_tally)
 
     def aside(purpose: str, stored: str) -> DataFrame:
         return spark.read.schema(stored).parquet((warehouse.root / _aside(table, purpose)).path)

@@ -35,11 +35,14 @@ class Warehouse:
     * `append` for logs: `<table>/batch=<label>/`
     * `publish` for tables that must stay readable while their successor is computed: `<table>/copy_0|1/`
     * `parts.Update` for large tables that small batches change: `<table>/part=<month or bucket>/`
+
+    `options` are given to the Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = Location(spark, root)
+        self._options = options or {}
 
     def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         return self._stored(self.root / table, rows, partition_by)
@@ -59,12 +62,13 @@ class Warehouse:
 
     def overwrite_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Overwrite the partitions in which `rows` lie, and leave the others."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **self._options)
         writer.parquet((self.root / table).path, partitionBy=list(partition_by))
 
     def extend_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Add files to partitions. That is not safe to repeat by itself; `parts.Update` makes it so."""
-        rows.write.mode("append").parquet((self.root / table).path, partitionBy=list(partition_by))
+        writer = rows.write.mode("append").options(**self._options)
+        writer.parquet((self.root / table).path, partitionBy=list(partition_by))
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table by rows that may be computed from it.
@@ -121,7 +125,7 @@ class Warehouse:
         return self.spark.read.schema(rows.schema).parquet(folder.path)
 
     def _write(self, folder: Location, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **self._options)
         writer.parquet(folder.path, partitionBy=list(partition_by) or None)
         if partition_by and not any("=" in name for name in folder.names()):
             # A partitioned write of no rows leaves no file, and with it no schema for later readers.
