@@ -9,6 +9,7 @@ from carestrata import Warehouse, build_session
 from tests.brute_force import BruteForce
 from tests.odd_feeds import odd_tables
 from tests.support import settings_of, write_tables
+from tests.workers import run_in_workers
 
 JVM_OPTIONS = (
     "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m -XX:MetaspaceSize=1g "
@@ -16,6 +17,10 @@ JVM_OPTIONS = (
 )
 
 
+def pytest_runtestloop(session):
+    return run_in_workers(session)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving and a half-hour offset, since no result may depend on the zone."""
