@@ -8,7 +8,6 @@ per document (see `pivot_tables`).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import islice, repeat
 
 import numpy as np
