@@ -15,7 +15,6 @@ from carestrata.functions.arrays import let, split_before
 from carestrata.functions.reuse import built_once
 from carestrata.functions.text import ColumnOrName, or_empty
 from carestrata.operators.fill import forward_fill
-from carestrata.operators.shape import project
 from carestrata.sources.hl7_fields import SEGMENTS, component, field_columns, repetitions, split_line
 
 FILE_SUFFIXES = (".hl7", ".txt")
