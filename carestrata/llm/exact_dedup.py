@@ -31,12 +31,12 @@ _PROBE_ONE_IN = 32
 
 
 def find_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per document: `doc`, `doc_id`, `identity`, `keep_id`, `group_size`, `kept` and `text_sha256`.
+    """Per row of `docs`: `doc`, `doc_id`, `identity`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     Texts are equal if they are identical after lower-casing A-Z, and the largest `doc_id` of a group is kept. Null
     text equals empty text. Texts of any length are compared whole. A null id is less than any other. Rows that repeat
-    both id and text are one document; if ids tie otherwise, `doc` decides, so exactly one document of a group is
-    kept. Other columns are ignored, and an empty table gives no rows.
+    both id and text each count in `group_size` and are answered alike; if ids tie otherwise, `doc` decides. Other
+    columns are ignored, and an empty table gives no rows.
     """
     named = stage(_identities(docs, block_bytes))
     groups = named.groupBy("identity").agg(F.max("doc").alias("keeper"), F.count("*").alias("group_size"))
@@ -59,16 +59,24 @@ def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
 
 
 def _identities(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """The `doc`, `text_sha256` and `identity` of every row."""
     items, probe = (_blocks(rows, block_bytes) for rows in (docs, docs.where(_is_probed(document_key()))))
-    finished = []
+    levels = []
     for level in range(_LEVELS):
         named = stage(_named(items, probe))
-        whole, longer = named.where("width = 1"), named.where("width > 1")
-        finished.append(project(whole, "doc", "text_sha256", identity=F.col("name") * _LEVELS + level))
-        if longer.isEmpty():
+        levels.append(named.withColumn("identity", F.col("name") * _LEVELS + level))
+        if (longer := named.where("width > 1")).isEmpty():
             break
         items, probe = _pairs(longer), _pairs(longer.where(_is_probed(F.col("doc"))))
-    return union_all(*finished).distinct()
+
+    blocks, *paired = levels
+    short = blocks.where("width = 1").select("doc", "text_sha256", "identity")
+    if not paired:
+        return short
+    # Pairing makes one of repeated rows, but each of them has a first block of its own.
+    first_blocks = blocks.where("width > 1 AND position = 0").select("doc", "text_sha256")
+    finished = union_all(*(named.where("width = 1").select("doc", "identity") for named in paired))
+    return union_all(short, salted_lookup(first_blocks, finished, ["doc"], "inner"))
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
@@ -97,9 +105,7 @@ def _pairs(named: DataFrame) -> DataFrame:
     is_left = F.col("position") % 2 == 0
     left, right = (F.max(F.when(side, F.col("name"))) for side in (is_left, ~is_left))
     halves = F.shiftright("position", 1).alias("position"), F.shiftright(F.col("width") + 1, 1).alias("width")
-    return named.groupBy("doc", *halves).agg(
-        F.struct(left.alias("left"), right.alias("right")).alias("value"), F.max("text_sha256").alias("text_sha256")
-    )
+    return named.groupBy("doc", *halves).agg(F.struct(left.alias("left"), right.alias("right")).alias("value"))
 
 
 def _named(items: DataFrame, probe: DataFrame) -> DataFrame:
@@ -119,7 +125,7 @@ def _named(items: DataFrame, probe: DataFrame) -> DataFrame:
     bucket = F.when(is_rare, _bucket("value")).otherwise(_bucket("doc", "position"))
     marked = items.join(F.broadcast(frequent_names), "value", "left")
     dealt = marked.withColumns({"bucket": bucket, "value": F.when(is_rare, F.col("value"))})
-    return project(dealt, "doc", "position", "width", "text_sha256", name=F.coalesce("frequent_name", sorted_name))
+    return project(dealt, *items.drop("value").columns, name=F.coalesce("frequent_name", sorted_name))
 
 
 def _is_probed(doc: Column) -> Column:

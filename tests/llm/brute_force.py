@@ -23,9 +23,9 @@ def _largest(ids):
 
 
 def exact_groups(rows):
-    """Id, kept id and group size of each distinct row."""
+    """Id, kept id and group size of each row."""
     groups = defaultdict(list)
-    for doc_id, text in set(rows):
+    for doc_id, text in rows:
         groups[lowered(text)].append(doc_id)
     return [(doc_id, _largest(ids), len(ids)) for ids in groups.values() for doc_id in ids]
 

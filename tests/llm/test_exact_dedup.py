@@ -17,11 +17,20 @@ def test_texts_are_equal_only_if_every_block_is_in_its_place(spark):
     columns = ["doc_id", "keep_id", "group_size"]
     assert_same_rows(columns, found, [dict(zip(columns, row)) for row in brute_force.exact_groups(rows)])
     digests = {sha256(lowered(text)) for _, text in rows}
-    assert sorted(row["text_sha256"] for row in found if row["kept"]) == sorted(digests)
+    keepers = {tuple(row["doc"].values()): row["text_sha256"] for row in found if row["kept"]}
+    assert sorted(keepers.values()) == sorted(digests)
     assert len({row["identity"] for row in found}) == len(digests)
     assert any(row["identity"] < 0 for row in found), "The mass of copies must take the path of frequent values."
 
 
+def test_repeated_rows_are_each_answered_and_counted(spark):
+    long = "several blocks " * 5
+    rows = [(1, "short")] * 2 + [(2, "SHORT")] + [(3, long)] * 3 + [(None, long.upper())] * 2
+    found = exact_dedup.find_exact_duplicates(documents(spark, rows), block_bytes=32)
+    expected = [(1, 2, 3, False)] * 2 + [(2, 2, 3, True)] + [(3, 3, 5, True)] * 3 + [(None, 3, 5, False)] * 2
+    assert_rows(found.select("doc_id", "keep_id", "group_size", "kept"), expected)
+
+
 def test_one_row_of_each_group_stays_with_its_columns_after_one_more_shuffle(spark, capsys):
     rows = [(1, "Copy"), (2, "copy"), (2, "copy"), (None, "COPY"), (3, None), (4, ""), (None, "alone")]
     kept = exact_dedup.drop_exact_duplicates(documents(spark, rows))
