@@ -37,6 +37,8 @@ THRESHOLD = 0.3
 SAMPLE_ROWS = 10_000
 SAMPLE_BYTES = 12 << 20
 
+# A text that would take more than one in this many of the sample's bytes is drawn only after all shorter ones.
+_OVERSIZED_ONE_IN = 32
 _BUCKETS = 1 << 18
 # The feature of repeated words comes after the hashed ones.
 _REPEAT = _BUCKETS
@@ -67,8 +69,8 @@ def train_quality_model(
 
     The model is fitted on a repeatable random sample of whole texts: at most `sample_rows` of them and `sample_bytes`
     in all, which bounds what is collected. Null ids, other labels and documents with conflicting labels are left out,
-    and repeated rows count once. The draw ends at the first text that no longer fits, so raise `sample_bytes` where
-    texts run to megabytes. With no examples at all, every score is 0.5.
+    and repeated rows count once. Texts of over a 32nd of `sample_bytes` get only the room that the others leave,
+    shortest first, so a few of them cannot crowd out thousands. With no examples at all, every score is 0.5.
     """
     sample = training_sample(docs, labels, sample_rows, sample_bytes)
     bags = project(sample, "place", "label", bag=F.arrow_udf(_feature_bags, "array<binary>")("text")).collect()
@@ -110,7 +112,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, most_rows: int, most_byt
     agreed = project(votes.where(F.col("vote").isin(0, 1)), "doc_id", label=F.col("vote").cast("int"))
     sizes = project(docs, "doc_id", doc=document_key(), size=F.octet_length(whole_text()))
     candidates = sizes.where(F.col("size") <= most_bytes).distinct().join(agreed, "doc_id")
-    order = [F.xxhash64("doc"), "doc"]
+    oversize = F.when(F.col("size") > most_bytes // _OVERSIZED_ONE_IN, F.col("size")).otherwise(0)
+    order = [oversize, F.xxhash64("doc"), "doc"]
     drawn = candidates.orderBy(*order).limit(most_rows).withColumn("place", F.sum("size").over(Window.orderBy(*order)))
     chosen = drawn.where(F.col("place") <= most_bytes).select("doc", "label", "place")
     return project(docs, doc=document_key(), text=whole_text()).join(F.broadcast(chosen), "doc").distinct().drop("doc")

@@ -122,3 +122,10 @@ def test_the_training_sample_keeps_to_its_bounds_and_may_be_empty(spark, trainin
     assert 0 < sum(len(row["text"]) for row in collect(quality.training_sample(training_docs, marks, 99, 1000))) <= 1000
     untrained = quality.train_quality_model(training_docs, labels(spark, []))
     assert_rows(quality.score_quality(training_docs, untrained).select("score").distinct(), [(0.5,)])
+
+
+def test_oversized_texts_get_only_the_room_that_the_others_leave(spark):
+    texts = [f"{n:010}" for n in range(100)] + ["x" * size for size in (1500, 1600, 2900, 3000, 3100, 5000)]
+    docs, marks = documents(spark, enumerate(texts)), labels(spark, [(n, 1) for n in range(len(texts))])
+    sample = quality.training_sample(docs, marks, 1000, 3200)
+    assert_rows(sample.groupBy(F.length("text").alias("size")).count(), [(10, 100), (1500, 1)])
