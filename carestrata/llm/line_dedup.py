@@ -37,7 +37,8 @@ class LineIndex:
     """For each `line_hash`, the number of `documents` that hold the line, and its `owner`.
 
     The owner is the largest id in the first batch that brought the line. The index lives in `folder` and can be opened
-    again by a later application, which then uses the `buckets` and `fan_in` that it was made with.
+    again by a later application, which then uses the `buckets` and `fan_in` that it was made with. New runs take the
+    folders of compacted ones, so what is read from the index holds only until the next `add`.
     """
 
     def __init__(self, folder: Warehouse, buckets: int | None = None, fan_in: int = FAN_IN):
@@ -73,7 +74,7 @@ class LineIndex:
             counted = self._write(counted, scratch_warehouse(self._spark).root)
             new = self.unseen(counted.select("line_hash", "owner"))
             own = counted.drop("owner").join(new.hint("merge"), "line_hash", "left")
-            self._write(_merged(*compacted, own), self._root / _run_name(target))
+            self._write(_merged(*compacted, own), self._folder(target))
         (self._root / "_batches" / str(batch)).touch()
 
     def unseen(self, lines: DataFrame) -> DataFrame:
@@ -96,6 +97,10 @@ class LineIndex:
             size *= self._fan_in
         return runs
 
+    def _folder(self, run: range) -> Location:
+        """By the run's level and its place there. No current run has the place of the one that is being written."""
+        return self._root / f"run_{run.start // len(run) % self._fan_in}_of_size_{len(run)}"
+
     def _write(self, entries: DataFrame, folder: Location) -> DataFrame:
         writer = entries.repartition(self._buckets, "line_hash").write.format("parquet").mode("overwrite")
         with self._catalog_entry() as table, releasing_shuffles(self._spark):
@@ -104,7 +109,7 @@ class LineIndex:
             return self._spark.table(table)
 
     def _read(self, run: range) -> DataFrame:
-        quoted = (self._root / _run_name(run)).uri().replace("\\", "\\\\").replace("'", "\\'")
+        quoted = self._folder(run).uri().replace("\\", "\\\\").replace("'", "\\'")
         with self._catalog_entry() as table:
             self._spark.sql(
                 f"CREATE TABLE {table} (line_hash binary, documents long, owner long) USING parquet "
@@ -180,10 +185,6 @@ def _lines() -> Column:
     return F.split(whole_text(), "\n")
 
 
-def _run_name(run: range) -> str:
-    return f"run_{run.start}_to_{run.stop - 1}"
-
-
 def _merged(*runs: DataFrame) -> DataFrame:
     """Runs, oldest first, as one. Counts add up, and only the run that first held a line names an owner.
 
