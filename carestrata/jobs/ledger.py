@@ -1,7 +1,8 @@
 """Telling the new and corrected files of a growing folder from those that have been loaded already.
 
 A delivery is known by its name and the digest of its bytes, so touching or uploading a file again loads nothing. The
-ledger also keeps each file's stamp from the listing, and a file whose stamp has not moved is not even opened.
+ledger also keeps each file's stamp from the listing, and a file whose stamp has not moved is not even opened. Such files
+take part in that one comparison only; every later step costs what has changed.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from pyspark.sql.types import StructType
 from carestrata.functions.text import classify
 from carestrata.jobs.deliveries import PLACE
 from carestrata.operators.lookup import lookup
-from carestrata.operators.shape import project
+from carestrata.operators.shape import no_rows, project, union_all
 from carestrata.operators.signed import SIGN, difference
 from carestrata.sources import scans
 from carestrata.storage.parts import Update
-from carestrata.storage.scratch import stage, stage_counted
+from carestrata.storage.scratch import stage_counted
 from carestrata.storage.warehouse import PART
 
 ACTIONS = QUARANTINED, LOADED, SKIPPED, RELOADED = "quarantined", "loaded", "skipped", "reloaded"
@@ -74,11 +75,16 @@ class Ledger:
         ledger = update.table(self.name, StructType.fromDDL(_ENTRY), key=["name"], counts=[SIGN])
         entries, origin = ledger.before().drop(SIGN), F.lit(folder if self.per_folder else "")
         known = project(entries.where(F.col("origin") == origin), "name", known=F.struct(*entries.columns))
-        compared = stage(listing.join(known, "name", "left"))
-        doubtful = compared.where(F.expr("(stamp = known.stamp) IS NOT TRUE") | F.lit(self.verify))
-        scanned = scans.scan(doubtful, folder, self.reader)
+        is_settled = F.expr("(stamp = known.stamp) IS TRUE") & F.lit(not self.verify)
+        compared, (n_settled, n_doubtful) = stage_counted(listing.join(known, "name", "left"), is_settled, ~is_settled)
+        as_before = {name: f"known.{name}" for name in ("file_md5", "stored_rows")}
+        settled, doubtful = compared.where(is_settled), compared.where(~is_settled)
+        unopened = project(settled, action=F.lit(SKIPPED), **as_before, file_name="name", reason="problem")
+        if not n_doubtful:
+            return Receipt(unopened, dict.fromkeys(ACTIONS, 0) | {SKIPPED: n_settled}, self._no_rows(update), None)
 
-        read = compared.drop("problem").join(scanned.files, "name", "left")
+        scanned = scans.scan(doubtful, folder, self.reader)
+        read = doubtful.drop("problem").join(scanned.files, "name", "left")
         copies = project(entries.where(F.col("origin") != origin), "name", "file_md5", is_copy=F.lit(True)).distinct()
         read = read.join(copies.where(F.lit(self.per_folder)), ["name", "file_md5"], "left")
         rules = {
@@ -89,6 +95,7 @@ class Ledger:
         read = read.withColumn("action", classify([(F.expr(test), name) for name, test in rules.items()], SKIPPED))
         judged, counts = stage_counted(read, *(F.col("action") == name for name in ACTIONS))
         totals = dict(zip(ACTIONS, counts))
+        totals[SKIPPED] += n_settled
 
         is_stored, is_quarantined = F.col("action").isin(LOADED, RELOADED), F.col("action") == QUARANTINED
         places = (judged.where(is_stored).agg(F.sum("size")).first()[0] or 0) // PLACE_BYTES + 1
@@ -108,9 +115,14 @@ class Ledger:
 
         arrived = project(judged.where(is_stored), "name", "load_ts", **{PART: PLACE})
         reloaded = project(judged.where(F.col("action") == RELOADED), file_name="name", **{PLACE: f"known.{PLACE}"})
+        opened = project(judged, "action", "file_md5", "stored_rows", file_name="name", reason="problem")
         return Receipt(
-            project(judged, "action", "file_md5", "stored_rows", file_name="name", reason="problem"),
+            union_all(opened, unopened),
             totals,
             lookup(scanned.rows, arrived, ["name"], "inner"),
             reloaded if totals[RELOADED] else None,
         )
+
+    def _no_rows(self, update: Update) -> DataFrame:
+        columns = f"name string, number long, row struct<{self.reader.columns}>, load_ts timestamp_ntz, {PART} string"
+        return no_rows(update.warehouse.spark, StructType.fromDDL(columns))
