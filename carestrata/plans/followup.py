@@ -153,7 +153,7 @@ def first_contacts(
     """
     if "mpi_id" in keys:
         contacts = contacts.where(is_identified("mpi_id"))
-    notified = notifications.select(*_ENCOUNTER_KEY, "notif_ts").distinct()
+    notified = stage(notifications.select(*_ENCOUNTER_KEY, "notif_ts").distinct())
     kinds = {"first_contact_ts": F.lit(True), "first_follow_up_ts": F.col("contact_type") == FOLLOW_UP}
     linked = next_event_times(notified, contacts, keys, "notif_ts", "contact_ts", kinds, inclusive=True)
     types = [(F.expr("first_follow_up_ts = first_contact_ts"), FOLLOW_UP), (F.isnotnull("first_contact_ts"), OTHER)]
