@@ -115,15 +115,21 @@ def _risk(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep tables current from feed tables and landing folders that grow by new files."""
     fixed = Feeds.from_tables(spark, options.tables) if options.tables else None
-    job = STREAMS[options.name](Warehouse(spark, options.warehouse), fixed=fixed, parts=options.parts)
+    warehouse = Warehouse(spark, options.warehouse)
+    job = STREAMS[options.name](warehouse, fixed=fixed, parts=options.parts)
+    if options.follow_xml and (options.ccda or options.name == "xml" or "ccda_files" not in job.feeds):
+        raise SystemExit("--follow-xml takes the place of --ccda, for the streams that shred documents.")
     given = {"hl7_files": options.hl7, "ccda_files": options.ccda}
     folders = {feed: given[feed] for feed in job.feeds if given.get(feed)}
-    others = [feed for feed in job.feeds if feed not in folders]
+    followed = ingest.DocumentIngest.feeds if options.follow_xml else ()
+    others = [feed for feed in job.feeds if feed not in (*folders, *followed)]
     if others and not options.tables:
         raise SystemExit(f"Give --tables for {', '.join(others)}.")
     while True:
         started = time.monotonic()
         job.catch_up(table_streams(spark, options.tables, others, options.files_per_batch), **folders)
+        if followed:
+            job.follow(ingest.DocumentIngest(warehouse))
         if not options.every:
             return
         time.sleep(max(0, started + options.every.total_seconds() - time.monotonic()))
@@ -174,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, tables_required=False)
     stream.add_argument("name", choices=STREAMS)
     add_places(stream, "hl7", "ccda")
+    stream.add_argument("--follow-xml", action="store_true", help="take the documents that the xml stream has stored")
     stream.add_argument("--every", type=Timedelta, help='catch up at an interval such as "5 minutes" (default: once)')
     stream.add_argument("--files-per-batch", type=int, help="most files of each feed in one batch")
     stream.add_argument("--parts", type=int, help="partitions per month of each table; fixed by the first batch")

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.jobs.deliveries import DeliveryLog
+from carestrata.jobs.deliveries import DeliveryLog, latest_hl7_files
 from carestrata.operators.shape import project, union_all
 from carestrata.operators.signed import SIGN, difference, signed
 from carestrata.sources import ccda
@@ -30,6 +30,8 @@ def signed_inputs(update: Update, feeds: Feeds, reads: Reads, plans: Callable[[S
     if not update.is_first and files.isEmpty():
         return {name: signed(rows, 1) for name, rows in plans(Sources(feeds).without_files(reads)).items()}
 
+    if reads.segments:
+        feeds = Feeds.from_frames(feeds.spark, {"hl7_files": latest_hl7_files(feeds["hl7_files"])}, feeds)
     # Every row is read twice, by the measures and by the log.
     tables = plans(Sources(feeds).parsed_once(reads, reads))
     delivery = {"file_name": f"{ARRIVAL}.file", "load_ts": f"{ARRIVAL}.load_ts"}

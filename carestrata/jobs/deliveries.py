@@ -7,23 +7,26 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from carestrata.functions.text import ColumnOrName
 from carestrata.operators.lookup import lookup
+from carestrata.operators.ranking import keep_best
 from carestrata.operators.shape import project, union_all
 from carestrata.operators.signed import SIGN, negated, signed
 from carestrata.session import concurrently
-from carestrata.storage.parts import PartedTable, Places, Update
-from carestrata.storage.scratch import stage_counted
+from carestrata.storage.parts import Places, Update
+from carestrata.storage.scratch import stage, stage_counted
 from carestrata.storage.warehouse import PART
 
 # The partition that holds all rows of a file, in tables that lie in order of arrival.
 PLACE = "place"
 
 
-def log_table(update: Update, name: str, schema: StructType) -> PartedTable:
-    return update.table(name, schema, key=["file_name"], counts=[SIGN])
+def latest_hl7_files(files: DataFrame) -> DataFrame:
+    """One delivery per name, for a batch that holds both a file and its correction. Only then are texts shuffled."""
+    if files.groupBy("filename").count().where("count > 1").isEmpty():
+        return files
+    return stage(keep_best(files, ["filename"], [F.desc("load_ts"), F.desc("file_text")]))
 
 
 class DeliveryLog:
@@ -43,7 +46,8 @@ class DeliveryLog:
     ):
         self.replaced: DataFrame | None = None
         self._outdated: DataFrame | None = None
-        log, files = log_table(update, name, entries.schema), entries if files is None else files
+        log = update.table(name, entries.schema, key=["file_name"], counts=[SIGN])
+        files = entries if files is None else files
         if (places := log.places_of(files)).parts:
             latest = files.groupBy("file_name").agg(F.max("load_ts").alias("latest"))
             found = lookup(log.before(places, files.select("file_name")), latest, ["file_name"], "inner")

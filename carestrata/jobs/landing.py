@@ -28,7 +28,7 @@ from carestrata.sources.files import list_files
 from carestrata.sources.folders import SUFFIXES, csv_feeds
 from carestrata.sources.parsed import Sources
 from carestrata.storage.location import Location
-from carestrata.storage.parts import Places, Update, rows_of_update
+from carestrata.storage.parts import Places, Update, rows_of_updates
 from carestrata.storage.scratch import scratch_scope, stage_counted
 from carestrata.storage.warehouse import DELIVERY, PART, Warehouse
 
@@ -122,7 +122,7 @@ def load_new_files(
         receipts = concurrently(warehouse.spark, [partial(load, name) for name in folders])
         _record(update, HISTORY, dict(zip(folders, receipts)), run_time)
         update.commit()
-    return rows_of_update(warehouse, HISTORY, StructType.fromDDL(_HISTORY_COLUMNS), update.number)
+    return rows_of_updates(warehouse, HISTORY, StructType.fromDDL(_HISTORY_COLUMNS), update.number, update.number)
 
 
 def raw_sources(warehouse: Warehouse, others: Feeds | None = None, layout: str = "standard") -> Sources:

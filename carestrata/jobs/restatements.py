@@ -18,7 +18,7 @@ from carestrata.operators.signed import SIGN
 from carestrata.session import concurrently
 from carestrata.sources.feeds import SPLIT_ENTITIES, Feeds
 from carestrata.sources.parsed import Reads, Sources
-from carestrata.storage.parts import PartedTable, Update, rows_of_update
+from carestrata.storage.parts import PartedTable, Update, rows_of_updates
 from carestrata.storage.scratch import scratch_scope
 from carestrata.storage.warehouse import PART, Tables, Warehouse
 
@@ -89,7 +89,7 @@ def restate(update: Update, batch: Feeds, fixed: Feeds) -> None:
 
 
 def _logged(warehouse: Warehouse, refresh_no: int) -> DataFrame:
-    return rows_of_update(warehouse, RESTATEMENTS, StructType.fromDDL(_COLUMNS), refresh_no)
+    return rows_of_updates(warehouse, RESTATEMENTS, StructType.fromDDL(_COLUMNS), refresh_no, refresh_no)
 
 
 def _outcomes(table: PartedTable, month: Column, key: Sequence[str]) -> DataFrame:
@@ -102,7 +102,9 @@ def _outcomes(table: PartedTable, month: Column, key: Sequence[str]) -> DataFram
 
 def _log_outcomes(update: Update, *outcomes: DataFrame) -> None:
     """The last refresh's entries say how many rows each month had, so no table is counted."""
-    earlier = _logged(update.warehouse, update.number - 1)
+    # A look at a folder that finds nothing new is an update too, but it logs nothing.
+    earlier = _logged(update.warehouse, update.marks.get("restated", update.number - 1))
+    update.marks["restated"] = update.number
     sizes = project(earlier, "table_name", "month_start", rows=F.expr("rows_inserted + rows_updated + rows_unchanged"))
     months = union_all(sizes.where("rows > 0"), *outcomes).fillna(0).groupBy("table_name", "month_start")
     entries = months.agg(

@@ -21,6 +21,7 @@ from carestrata.operators.lookup import lookup
 from carestrata.operators.shape import no_rows
 from carestrata.operators.signed import SIGN, netted, signed
 from carestrata.session import concurrently, shuffle_partitions
+from carestrata.storage.location import Location
 from carestrata.storage.scratch import stage
 from carestrata.storage.warehouse import BATCH, PART, SLOT, Warehouse
 
@@ -64,11 +65,11 @@ class Update:
 
     Attributes:
         number: counts the job's updates from 1.
-        marks: what earlier commits recorded, such as how far the input has been read.
+        marks: what earlier commits recorded, such as how far the input has been read. Any step may add to them.
     """
 
     def __init__(self, warehouse: Warehouse, job: str, parts: int | None = None, afresh: bool = False):
-        self.warehouse, self._note = warehouse, warehouse.root / "_updates" / job
+        self.warehouse, self._note = warehouse, _note_of(warehouse, job)
         self._tables: list[PartedTable] = []
         state = self._note.read_state()
         if state.get("pending"):
@@ -291,11 +292,24 @@ class PartedTable:
         return files >= MOST_FILES + size // SMALL_FILE_BYTES
 
 
-def rows_of_update(warehouse: Warehouse, table: str, schema: StructType, number: int) -> DataFrame:
-    """The rows that one update brought to a log that lies in the default `Update.arrival_part`."""
-    part = f"{number // UPDATES_PER_GENERATION}_0"
-    rows = _read(warehouse, table, StructType([*schema]).add(BATCH, "integer"), [part])
-    return rows.where(F.col(BATCH) == number).drop(BATCH, PART)
+def rows_of_updates(warehouse: Warehouse, table: str, schema: StructType, first: int, last: int) -> DataFrame:
+    """The rows that a run of updates brought to a table in order of arrival. Only their generations are listed."""
+    parts = [f"{number}_*" for number in range(first // UPDATES_PER_GENERATION, last // UPDATES_PER_GENERATION + 1)]
+    rows = _read(warehouse, table, StructType([*schema]).add(BATCH, "integer"), parts)
+    return rows.where(F.col(BATCH).between(first, last)).drop(BATCH, PART)
+
+
+def finished_updates(warehouse: Warehouse, job: str) -> int | None:
+    """How many updates a job has made, or None while one is being copied in. While the number stands, so do its files.
+
+    Unlike `Update`, this writes nothing, so it is safe beside the job's writer.
+    """
+    state = _note_of(warehouse, job).read_state()
+    return None if state.get("pending") else state.get("number", 0)
+
+
+def _note_of(warehouse: Warehouse, job: str) -> Location:
+    return warehouse.root / "_updates" / job
 
 
 def _writing(warehouse: Warehouse, is_tally: bool) -> Warehouse:

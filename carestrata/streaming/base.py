@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from carestrata.sources.feeds import SCHEMAS, Feeds, table_path
 from carestrata.sources.files import list_files
 from carestrata.sources.folders import READERS, SUFFIXES, file_stream_reader
 from carestrata.storage.location import Location
-from carestrata.storage.parts import Update
+from carestrata.storage.parts import Update, finished_updates
 from carestrata.storage.scratch import scratch_scope, stage
 from carestrata.storage.warehouse import Tables, Warehouse
 
@@ -28,6 +29,13 @@ QUARANTINE = "unreadable_files"
 Streams = Mapping[str, DataFrame]
 
 
+class Arrivals(NamedTuple):
+    """New rows of feed tables, and the number of the last update that brought any of them."""
+
+    tables: Tables
+    reached: int
+
+
 def table_streams(
     spark: SparkSession, folder: str, names: Iterable[str], files_per_batch: int | None = None
 ) -> Streams:
@@ -104,9 +112,31 @@ class StreamJob(ABC):
                 self._load_folders(folders, self._update())
         self.after_batch()
 
+    def follow(self, ingestion: StreamJob) -> None:
+        """Process, as one batch, the feed rows that an ingestion has stored since this job last followed it.
+
+        Any number of jobs can follow one ingestion, also while it runs, and none lists its earlier history. If it is in
+        the middle of a commit, or was stopped there, its rows wait for a later call.
+        """
+        if not set(ingestion.feeds) <= set(self.feeds):
+            raise ValueError(f"{self.name} does not read what {ingestion.name} stores.")
+        with scratch_scope(self.warehouse.spark):
+            update = self._update()
+            if arrivals := ingestion.arrivals_after(update.marks.get(ingestion.name, 0)):
+                self._process(arrivals.tables, update)
+                update.commit(**{ingestion.name: arrivals.reached})
+        self.after_batch()
+
+    def arrivals_after(self, done: int) -> Arrivals | None:
+        """For a job that stores its feeds unchanged: a staged copy of what its updates after number `done` brought."""
+        raise TypeError(f"{self.name} stores no feed table that could be followed.")
+
     def _update(self) -> Update:
         return Update(self.warehouse, "batches", self._parts)
 
+    def _finished_updates(self) -> int | None:
+        return finished_updates(self.warehouse, "batches")
+
     def _handle(self, names: list[str], rows: DataFrame, batch: int) -> None:
         with scratch_scope(self.warehouse.spark):
             update = self._update()

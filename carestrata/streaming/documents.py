@@ -24,7 +24,7 @@ class DocumentStream(StreamJob):
     delivery log, appends its rows, and rewrites only those partitions that hold rows of a file which it replaces.
 
     Attributes:
-        totals: the deliveries that have been handled since the latest `catch_up` began, per status.
+        totals: the deliveries that have been handled since the latest `catch_up` or `follow` began, per status.
     """
 
     name = "stream_ccda_silver"
@@ -38,6 +38,10 @@ class DocumentStream(StreamJob):
         self.totals = Counter()
         super().catch_up(streams, **folders)
 
+    def follow(self, ingestion: StreamJob) -> None:
+        self.totals = Counter()
+        super().follow(ingestion)
+
     def process(self, feeds: Feeds, update: Update) -> None:
         statuses = (F.col("status") == name for name in STATUSES)
         shredded, counts = stage_counted(ccda.shred(feeds["ccda_files"], STORED_PARTS), *statuses)

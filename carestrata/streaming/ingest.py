@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carestrata.jobs import bronze
-from carestrata.jobs.deliveries import PLACE, DeliveryLog, log_table, places_in, replace_files
+from carestrata.jobs.deliveries import PLACE, DeliveryLog, latest_hl7_files, places_in, replace_files
+from carestrata.operators.ranking import keep_best
 from carestrata.operators.shape import project, union_all
 from carestrata.sources import ccda, hl7
 from carestrata.sources.feeds import SCHEMAS, Feeds
-from carestrata.sources.folders import file_stream_reader
-from carestrata.storage.parts import Update
+from carestrata.storage.parts import Update, rows_of_updates
 from carestrata.storage.scratch import scratch_scope, stage, staged_file_number
 from carestrata.storage.warehouse import PART, Warehouse
-from carestrata.streaming.base import StreamJob
+from carestrata.streaming.base import Arrivals, StreamJob
 
-_DELIVERIES = "hl7_deliveries"
+# The same entries by file name, to find what a correction replaces, and in order of arrival, to find what is new.
+_DELIVERIES, _ARRIVALS = "hl7_deliveries", "hl7_arrivals"
 _LOGGED = f"file_name string, load_ts timestamp_ntz, {PLACE} string, update_no int"
 
 # The column that says most about each type of segment, and its time if it has one.
@@ -44,9 +45,12 @@ class Hl7Ingest(StreamJob):
     table = "hl7_raw_lines"
 
     def process(self, feeds: Feeds, update: Update) -> None:
-        files = stage(feeds["hl7_files"]).withColumn(PART, update.arrival_part(staged_file_number()))
+        files = latest_hl7_files(stage(feeds["hl7_files"])).withColumn(PART, update.arrival_part(staged_file_number()))
         entries = files.select("filename", "load_ts", PART, F.lit(update.number))
-        log = DeliveryLog(update, _DELIVERIES, entries.toDF(*StructType.fromDDL(_LOGGED).names))
+        entries = entries.toDF(*StructType.fromDDL(_LOGGED).names)
+        log = DeliveryLog(update, _DELIVERIES, entries)
+        arrived = log.up_to_date(entries).withColumn(PART, update.arrival_part())
+        update.table(_ARRIVALS, arrived.schema).change_at_commit(arrived)
         lines = hl7.raw_lines(log.up_to_date(files, "filename"), PART)
         replace_files(update, {self.table: (lines, "filename")}, log.replaced)
 
@@ -83,8 +87,8 @@ class SegmentStream(Hl7Ingest):
         done, stored = update.marks.get("ingested", 0), ingestion.number - 1
         if stored > done:
             with scratch_scope(self.segments.spark):
-                logged = log_table(ingestion, _DELIVERIES, StructType.fromDDL(_LOGGED)).before()
-                files = stage(logged.where(F.col("update_no") > done).select("file_name", "load_ts", PLACE))
+                arrived = rows_of_updates(self.warehouse, _ARRIVALS, StructType.fromDDL(_LOGGED), done + 1, stored)
+                files = stage(keep_best(arrived, ["file_name"], [F.desc("update_no")]).drop("update_no"))
                 if (places := places_in(files)).parts or update.is_first:
                     raw = ingestion.table(self.table, StructType.fromDDL(f"{hl7.RAW_LINES}, {PART} string"))
                     self._cut_segments(update, files, raw.added_since(done, places))
@@ -101,7 +105,7 @@ class SegmentStream(Hl7Ingest):
 class DocumentIngest(StreamJob):
     """Appends each new XML delivery, unchanged and not yet validated, to `ccda_raw_documents`.
 
-    Its files are never rewritten, so that other streams can follow the table.
+    Small files are compacted, which a file stream would take for new deliveries. Other jobs `follow` this one instead.
     """
 
     name = "stream_ccda_ingest"
@@ -109,14 +113,17 @@ class DocumentIngest(StreamJob):
     table = "ccda_raw_documents"
 
     def process(self, feeds: Feeds, update: Update) -> None:
-        self.warehouse.append(self.table, ccda.deliveries(feeds["ccda_files"]), update.number)
+        arrived = ccda.deliveries(feeds["ccda_files"]).withColumn(PART, update.arrival_part(F.spark_partition_id()))
+        update.table(self.table, arrived.schema).change_at_commit(arrived)
 
     def read(self) -> DataFrame:
         """The stored deliveries, in the shape of the `ccda_files` feed."""
         return self.warehouse.read(self.table)
 
-    def read_stream(self) -> DataFrame:
-        """The stored deliveries as a stream, to feed the jobs that shred them."""
-        schema = SCHEMAS["ccda_files"]
-        reader = file_stream_reader(self.warehouse.spark).schema(schema)
-        return reader.parquet(self.warehouse.path(self.table), recursiveFileLookup=True)
+    def arrivals_after(self, done: int) -> Arrivals | None:
+        while (stored := self._finished_updates()) is not None and stored > done:
+            rows = stage(rows_of_updates(self.warehouse, self.table, SCHEMAS["ccda_files"], done + 1, stored))
+            # A compaction during the read could have hidden a partition from it.
+            if self._finished_updates() == stored:
+                return Arrivals({"ccda_files": rows}, stored)
+        return None

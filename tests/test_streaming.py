@@ -17,7 +17,13 @@ from carestrata.sources.hl7_fields import SEGMENTS
 from carestrata.streaming.base import table_streams
 from carestrata.streaming.documents import DocumentStream
 from carestrata.streaming.ingest import DocumentIngest, Hl7Ingest, SegmentStream
-from carestrata.streaming.measures import DenominatorStream, FollowupStream, ImmunizationStream, MedicationErrorStream
+from carestrata.streaming.measures import (
+    DenominatorStream,
+    FollowupStream,
+    ImmunizationStream,
+    MedicationErrorStream,
+    RestatementStream,
+)
 from tests.brute_force import BruteForce
 from tests.brute_force.values import RUN_TIME, utc
 from tests.builders import LOADED, ccda_file, document, extract, msh, section, segment
@@ -252,6 +258,19 @@ def test_a_measure_follows_a_corrected_hl7_file_and_waits_for_an_unreadable_one(
     assert_rows(job.read("monthly_denominators").selectExpr("month(month_start)", "members"), [(2, 1), (3, 1)])
 
 
+def test_restatements_count_unchanged_rows_after_a_run_that_loaded_nothing(warehouse, tmp_path):
+    def shot(day):
+        material = '<manufacturedProduct><manufacturedMaterial><code code="08"/></manufacturedMaterial>'
+        entry = f'<effectiveTime value="{day}"/><consumable>{material}</manufacturedProduct></consumable>'
+        return document(section("Immunizations", f"<substanceAdministration>{entry}</substanceAdministration>"))
+
+    job = RestatementStream(warehouse)
+    for texts in ({"a.xml": shot(20240105)}, {"a.xml": shot(20240105)}, {"b.xml": shot(20240205)}):
+        job.catch_up(ccda_files=write_files(tmp_path / "in", texts))
+    latest = job.read("kpi_restatement_log").where("refresh_no > 1")
+    assert_rows(latest.selectExpr("month(month_start)", "rows_inserted", "rows_unchanged"), [(1, 0, 1), (2, 1, 0)])
+
+
 def test_a_batch_of_one_document_reads_one_bucket_of_the_log_and_no_table(spark, warehouse, tmp_path):
     job, doc = DocumentStream(warehouse), document(section("Problems", "<observation/>"))
     for part, names in (("many", range(100)), ("one", ["new"])):
@@ -274,7 +293,7 @@ def test_the_bronze_documents_feed_the_silver_stream_and_a_repeated_delivery_cou
     bronze, silver = DocumentIngest(warehouse), DocumentStream(warehouse)
     for part in ("first", "again"):
         bronze.catch_up(table_streams(spark, write_tables(tmp_path, {"ccda_files": [delivery]}, part), bronze.feeds))
-        silver.catch_up({"ccda_files": bronze.read_stream()})
+        silver.follow(bronze)
     assert silver.manifest().count() == 2
     assert_rows(silver.read("problems").select("file_name", "entry_no"), [("a.xml", 1)])
 
