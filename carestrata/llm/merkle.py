@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carestrata.llm.staging import releasing_shuffles, stage, with_offset
 from carestrata.operators.lookup import lookup, salted_lookup
-from carestrata.operators.shape import project
+from carestrata.operators.shape import project, union_all
 from carestrata.storage.scratch import scratch_scope, scratch_warehouse
 from carestrata.storage.warehouse import Warehouse
 
@@ -91,8 +91,7 @@ class Manifest:
 
     def subroots(self) -> DataFrame:
         """The `subroot` of each `group`. Comparing those of two releases shows which groups changed."""
-        name = F.when(F.col("child_tree") != "", F.substr("child_tree", F.lit(2)))
-        return project(self._level(_SUBROOTS, 0), group=name, subroot="digest")
+        return project(self._level(_SUBROOTS, 0), group=_group_of("child_tree"), subroot="digest")
 
     def proofs(self) -> DataFrame:
         """`doc_id`, `leaf`, `subroot`, `root` and `proof` of every row that the manifest was built from."""
@@ -132,6 +131,30 @@ class Manifest:
         shown = project(docs, digest=leaf_digest(self.fields)).distinct()
         return project(lookup(self._level(_LEAVES, 0), shown, ["digest"], "left_anti"), "doc_id", leaf="digest")
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """The `group`, `doc_id` and `change` of each document that was 'added', 'removed' or 'altered' since a release.
+
+        Neither release's texts are needed, and the leaves of a group whose subroot stands are not compared. A document
+        that moved to another group is removed from one and added to the other. Rows that share an id, null included,
+        are one document, which is altered if any of them differs or their number does.
+        """
+        if self.fields != earlier.fields:
+            raise ValueError("The manifests cover different fields, so their leaves cannot be compared.")
+
+        def both(base: str) -> DataFrame:
+            sides = (self, 1), (earlier, -1)
+            return union_all(*(manifest._level(base, 0).withColumn("side", F.lit(side)) for manifest, side in sides))
+
+        unmatched = both(_SUBROOTS).groupBy("child_tree", "digest").count().where("count = 1")
+        leaves = lookup(both(_LEAVES), stage(project(unmatched, tree="child_tree").distinct()), ["tree"], "left_semi")
+        copies = leaves.groupBy("tree", "doc_id", "digest").agg(
+            F.expr("count_if(side > 0) AS now"), F.expr("count_if(side < 0) AS was")
+        )
+        change = F.expr("""CASE WHEN sum(was) = 0 THEN 'added' WHEN sum(now) = 0 THEN 'removed'
+            WHEN bool_or(now != was) THEN 'altered' END AS change""")
+        changed = copies.groupBy("tree", "doc_id").agg(change).where("change IS NOT NULL")
+        return project(changed, group=_group_of("tree"), doc_id="doc_id", change="change")
+
     def _level(self, base: str, height: int) -> DataFrame:
         more = "" if height else f", doc_id {self._id_type}" if base == _LEAVES else ", child_tree string"
         return self._store.spark.read.schema(_NODE + more).parquet((self._store.root / _table(base, height)).path)
@@ -166,6 +189,10 @@ def _digest(*parts: Column | str) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
+def _group_of(tree: str) -> Column:
+    return F.when(F.col(tree) != "", F.substr(tree, F.lit(2)))
+
+
 def _table(base: str, height: int) -> str:
     return f"{base}_level_{height}" if height else base
 

@@ -108,3 +108,18 @@ def test_an_empty_table_has_no_root_and_verifies_nothing(spark):
 def test_an_arity_below_two_is_refused(spark):
     with pytest.raises(ValueError, match="two nodes"):
         merkle.build_manifest(table(spark, []), arity=1)
+
+
+def test_two_releases_are_compared_without_their_texts(spark):
+    def manifest(rows, fields=("doc_id", "source", "text")):
+        return merkle.build_manifest(frame(spark, "doc_id long, source string, text string", rows), fields=fields)
+
+    same = [(1, "still", "one"), (2, "news", "two"), (None, "news", "no id"), (3, None, "twice")]
+    old = manifest([*same, (4, "news", None), (5, "news", "moves"), (6, "", "goes")])
+    new = manifest([*same, (4, "news", ""), (5, "blog", "moves"), (7, "news", "comes"), (3, None, "twice")])
+    moved = [("news", 5, "removed"), ("blog", 5, "added")]
+    others = [(None, 3, "altered"), ("news", 4, "altered"), ("", 6, "removed"), ("news", 7, "added")]
+    assert_rows(new.changes_since(old), moved + others)
+    assert_rows(new.changes_since(new), [])
+    with pytest.raises(ValueError, match="different fields"):
+        new.changes_since(manifest([], ["text"]))
