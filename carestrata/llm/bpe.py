@@ -2,7 +2,8 @@
 
 A word is held as an array of its parts and an array with the merge rank at each boundary between them. The least rank
 is found by a scan, that boundary is deleted, and the two ranks beside it are looked up again, until no boundary has a
-rank. Words with equally many parts are stacked into one matrix, so each step serves thousands of them.
+rank. Words with equally many parts are stacked into one matrix, so each step serves thousands of them. A word is first
+cut between any two bytes that no merge joins, which changes no token and makes short words of unspaced scripts.
 
 Vocabularies are `tokenizer.json` files of byte-level BPE models, with or without word ends. The `tokenizers` package
 only normalises and splits text that is not a plain word, since its Unicode tables define those steps.
@@ -108,10 +109,13 @@ class Encoder:
         model = definition["model"]
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        ranks = {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(merges)}
-        self._pairs = pd.Index(list(ranks), np.int64)
-        self._pair_ranks = np.array([*ranks.values(), _NO_RANK], np.int32)
+        self._rank_of = {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(merges)}
+        self._pairs = pd.Index(list(self._rank_of), np.int64)
+        self._pair_ranks = np.array([*self._rank_of.values(), _NO_RANK], np.int32)
         self._merged = np.array([ids[left + right] for left, right in merges], np.int32)
+        self._stay_apart = np.ones((256, 256), bool)
+        for left, right in merges:
+            self._stay_apart[_BYTE_OF[ord(left[-1])], _BYTE_OF[ord(right[0])]] = False
         letters = [chr(point) for point in sorted(_BYTE_OF, key=_BYTE_OF.get)]
         self._inner_ids = np.array([ids[letter] for letter in letters], np.int32)
         self._last_ids = np.array([ids[letter + suffix] for letter in letters], np.int32)
@@ -158,7 +162,16 @@ class Encoder:
         parts = self._inner_ids[data]
         parts[bounds[1:] - 1] = self._last_ids[data[bounds[1:] - 1]]
         parts[bounds[list(specials)]] = list(specials.values())
-        return parts, bounds, np.concatenate([np.flatnonzero(is_plain), np.array(owners, np.int64)])
+        word_stretches = np.concatenate([np.flatnonzero(is_plain), np.array(owners, np.int64)])
+        cuts = self._lasting_boundaries(data, bounds)
+        return parts, cuts, np.repeat(word_stretches, np.diff(np.searchsorted(cuts, bounds)))
+
+    def _lasting_boundaries(self, data: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
+        """The bounds of words and the places within them that no merge can delete. Each side merges on its own."""
+        lasts = np.zeros(len(data) + 1, bool)
+        lasts[1:-1] = self._stay_apart[data[:-1], data[1:]]
+        lasts[word_bounds] = True
+        return np.flatnonzero(lasts)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) << 32 | right
@@ -205,8 +218,7 @@ class Encoder:
         """The same merges in the same order. Deleted parts become -1, and outdated heap entries are skipped."""
 
         def rank(left: int, right: int) -> int:
-            pair = left << 32 | right
-            return int(self._pair_ranks[self._pairs.get_loc(pair)]) if pair in self._pairs else _NO_RANK
+            return self._rank_of.get(left << 32 | right, _NO_RANK)
 
         parts = [-1, *parts, -1]
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))

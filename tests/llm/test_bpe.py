@@ -5,6 +5,7 @@ import json
 import os
 import random
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,16 @@ def test_ids_equal_those_of_the_tokenizers_package_on_hard_text(vocabulary):
         assert own.tolist() == encoding.ids, repr(text)
 
 
+def test_unspaced_scripts_are_merged_as_short_words(vocabulary):
+    draw, letters = random.Random(2), [*map(chr, range(0x4E00, 0x5A00)), *map(chr, range(0x3041, 0x3097))]
+    texts = ["".join(draw.choices(letters, k=length)) for length in (1, 40, 43, 50, 500, 20_000)]
+    encoder = bpe.Encoder(json.loads(vocabulary.read_text()))
+    with mock.patch.object(encoder, "_merge_long_word", side_effect=AssertionError("A word stayed long.")):
+        ids, bounds = encoder.encode(pa.array(texts))
+    expected = Tokenizer.from_file(str(vocabulary)).encode_batch(texts, add_special_tokens=False)
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [encoding.ids for encoding in expected]
+
+
 def test_odd_rows_are_encoded_and_decoded(spark, vocabulary):
     tokenizer, rows = Tokenizer.from_file(str(vocabulary)), [(1, prose(1, 50_000) + "<|endoftext|>"), *ODD_DOCUMENTS]
     decoded = bpe.decode(bpe.encode(documents(spark, rows), str(vocabulary)), str(vocabulary))
