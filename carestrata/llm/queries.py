@@ -82,7 +82,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     size, checksum = F.octet_length(whole_text()).cast("long") + 1, F.crc32(whole_text())
     described = project(docs, "doc_id", *sharding.DIMENSIONS, size=size, text_crc32=checksum)
     return project(
-        sharding.assign_shards(described, SHARDS),
+        sharding.assign_shards(described, SHARDS, staged=True),
         "doc_id",
         "size",
         "text_crc32",

@@ -22,7 +22,7 @@ CELL_BITS = 8
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, dimensions: Sequence[str] = DIMENSIONS, bits: int = CELL_BITS
+    docs: DataFrame, shards: int, dimensions: Sequence[str] = DIMENSIONS, bits: int = CELL_BITS, staged: bool = False
 ) -> DataFrame:
     """Add or replace `curve_index`, `shard` (from 0) and `slot` (gapless from 0 in each shard) on every row.
 
@@ -30,6 +30,9 @@ def assign_shards(
     of any orderable type, cut into `2**bits` cells, with null lowest. Rows in one cell are ordered by their
     dimensions and then by `doc_id`, null first, and rows that tie in all of these take adjacent places. Texts and
     other columns are carried along unread. An empty table gives no rows.
+
+    Sorting by range reads its input twice. With `staged`, the rows are first stored with their place on the curve, so
+    that both are computed once. That pays for narrow rows, and not for those that carry their texts.
     """
     if shards < 1 or bits > 16 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("Needs at least one shard, at most 16 bits per dimension and 1 to 63 bits in all.")
@@ -43,6 +46,7 @@ def assign_shards(
     rows = project(docs, row=F.struct("*"), **bounds)
     # The input partition comes last in the order so that even copies of one row can be told apart and split up.
     rows = project(rows, "row", curve_index=curve_index(*cells), origin=F.spark_partition_id())
+    rows = stage(rows) if staged else rows
     order = ["curve_index", *(F.col("row")[name] for name in (*dimensions, "doc_id")), "origin"]
     ranked = with_offset(rows, order, F.lit(1)).withColumn("shard", F.expr(f"int(offset * {shards} div total)"))
     slot = F.expr(f"offset - (shard * total + {shards - 1}) div {shards}")
