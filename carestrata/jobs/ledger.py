@@ -1,8 +1,8 @@
 """Telling the new and corrected files of a growing folder from those that have been loaded already.
 
 A delivery is known by its name and the digest of its bytes, so touching or uploading a file again loads nothing. The
-ledger also keeps each file's stamp from the listing, and a file whose stamp has not moved is not even opened. Such files
-take part in that one comparison only; every later step costs what has changed.
+ledger also keeps each file's stamp from the listing, and a file whose stamp has not moved is not even opened. Such
+files take part in that one comparison only; every later step costs what has changed.
 """
 
 from __future__ import annotations
