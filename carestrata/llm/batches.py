@@ -89,6 +89,17 @@ def bounded(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     return (texts[chunk] for texts in batches for chunk in _text_chunks(texts))
 
 
+def refilled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with about `BATCH_BYTES` of `text` in every batch but the last, however they arrive."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        pieces = [rows[chunk] for chunk in _text_chunks(rows["text"])]
+        yield from pieces[:-1]
+        held = pieces[-1:]
+    yield from held
+
+
 def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """A task's rows in bounded segments, each with an id. Id plus row number is unique across all tasks."""
     row = TaskContext.get().partitionId() << 36

@@ -20,7 +20,7 @@ from carestrata.llm.documents import distinct_documents_except
 from carestrata.llm.root_pairs import neighbouring_trees
 from carestrata.llm.shingles import reduced_sets
 from carestrata.llm.signature_trees import PAGE_SETS, build_pages, page_share, reaches, traverse
-from carestrata.llm.staging import releasing_shuffles, stage, stage_result
+from carestrata.llm.staging import large_rows, releasing_shuffles, stage, stage_result
 from carestrata.operators.components import component_labels
 from carestrata.operators.lookup import lookup, salted_lookup
 from carestrata.operators.shape import project
@@ -89,7 +89,13 @@ def _join(docs: DataFrame, width: int, similarity: float, page_sets: int, spanni
     """All rows with their sets, the distinct sets that may have a partner, and the links between those."""
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("Needs shingles of at least one word, and a threshold above 0 and at most 1.")
-    threshold = Fraction(similarity).limit_denominator(10**9)
+    with large_rows(docs.sparkSession):
+        return _staged_join(docs, width, Fraction(similarity).limit_denominator(10**9), page_sets, spanning)
+
+
+def _staged_join(
+    docs: DataFrame, width: int, threshold: Fraction, page_sets: int, spanning: bool
+) -> tuple[DataFrame, ...]:
     rows = stage(reduced_sets(docs, width, threshold).withColumn("n_shared", F.size("shared").cast("long")))
     unsettled = rows.where("n_shared > 0")
     sets = stage(
@@ -101,7 +107,7 @@ def _join(docs: DataFrame, width: int, similarity: float, page_sets: int, spanni
     )
     members = stage(_tree_members(sets).join(project(unsettled, "shared", set="row"), "set"))
     pages = build_pages(_with_anchors(members, threshold, page_sets), members.select("set", "shared"), page_sets)
-    return rows, sets, traverse(pages, neighbouring_trees(members, threshold), threshold, spanning)
+    return rows, sets, stage(traverse(pages, neighbouring_trees(members, threshold), threshold, spanning))
 
 
 def _tree_members(sets: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +28,12 @@ from carestrata.llm.batches import (
     as_bytes,
     as_lists,
     bounds_of,
+    chunks,
     extended,
     from_bytes,
     list_sums,
     ranges,
+    refilled,
     segments,
     split_words,
     word_hashes,
@@ -41,12 +44,22 @@ from carestrata.session import shuffle_partitions
 
 # One hash range is counted at a time, and there is one for this much text at least.
 _TEXT_PER_RANGE = 4 * BATCH_BYTES
+# Shingling takes some twenty times the memory of its text, so a segment is shingled in pieces of this size.
+_TEXT_AT_ONCE = 1 << 19
+# Likewise for the hash table that sums a range's keys.
+_KEYS_AT_ONCE = 100_000
 # Frequencies are logarithms in one byte, which at this resolution tells apart counts up to 2**42.
 _STEPS_PER_DOUBLING = 6
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's shingles, as values and bounds."""
+    pieces = [_shingled(texts[chunk], width) for chunk in chunks(pc.binary_length(texts).to_numpy(), _TEXT_AT_ONCE)]
+    shingles, sizes = map(np.concatenate, zip(*pieces or [_shingled(texts, width)]))
+    return shingles, bounds_of(sizes)
+
+
+def _shingled(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts, WHITE_SPACE)
     hashes, lengths = word_hashes(words.vocabulary)[words.codes], np.diff(words.bounds)
     counts = np.maximum(lengths - width + 1, lengths > 0)
@@ -60,7 +73,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     is_new = np.ones(len(shingles) + 1, bool)
     is_new[1:-1] = shingles[1:] != shingles[:-1]
     is_new[bounds] = True
-    return shingles[is_new[:-1]], bounds_of(is_new[:-1])[bounds]
+    return shingles[is_new[:-1]], np.diff(bounds_of(is_new[:-1])[bounds])
 
 
 def reduced_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -105,7 +118,7 @@ def reduced_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each segment as one compressed value, which is half the size that its rows would have in a shuffle."""
-    for segment, rows in segments(batches):
+    for segment, rows in segments(refilled(batches)):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
             writer.write_batch(rows)
@@ -127,10 +140,15 @@ def _counts_by_range(segment: int, keys: np.ndarray) -> pa.RecordBatch:
 def _sum_range(asked: pa.Table) -> pa.Table:
     """Answer each segment with one byte per key: the log of its total count, which is 0 only for a count of one."""
     keys, bounds = from_bytes(asked["keys"], "<u4")
-    numbers = pa.array(keys).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(numbers, from_bytes(asked["counts"], "<u4")[0])
-    frequencies = np.minimum(_STEPS_PER_DOUBLING * np.log2(totals), 255).astype(np.uint8)
-    return asked.select(["range", "segment"]).append_column("frequencies", as_bytes(frequencies[numbers], bounds))
+    counts, frequencies = from_bytes(asked["counts"], "<u4")[0], np.empty(len(keys), np.uint8)
+    shares = len(keys) // _KEYS_AT_ONCE + 1
+    share_of = keys % shares
+    for share in range(shares):
+        own = np.flatnonzero(share_of == share)
+        numbers = pa.array(keys[own]).dictionary_encode().indices.to_numpy()
+        totals = np.bincount(numbers, counts[own])
+        frequencies[own] = np.minimum(_STEPS_PER_DOUBLING * np.log2(totals), 255).astype(np.uint8)[numbers]
+    return asked.select(["range", "segment"]).append_column("frequencies", as_bytes(frequencies, bounds))
 
 
 def _reduced(

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
-from carestrata.llm import jaccard_join, root_pairs, shingles, signature_trees
+from carestrata.llm import batches, jaccard_join, root_pairs, shingles, signature_trees, staging
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, assert_extras_kept, documents, edited, prose, words
 from tests.support import assert_rows, frame
@@ -94,3 +96,37 @@ def test_one_row_of_each_component_stays_and_wordless_texts_all_do(spark):
 def test_a_threshold_that_links_everything_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         jaccard_join.find_near_duplicates(documents(spark, []), threshold=0)
+
+
+def test_shingle_sets_are_read_few_at_a_time_and_never_broadcast_by_file_size(spark, monkeypatch, capsys):
+    def inspect(members):
+        if "keys" not in members.columns:
+            return staging.stage(members)
+        members.explain()
+        assert "Broadcast" not in capsys.readouterr().out
+        assert int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) <= 8
+        raise InterruptedError
+
+    before = spark.conf.getAll
+    monkeypatch.setattr(jaccard_join, "stage", inspect)
+    with pytest.raises(InterruptedError):
+        jaccard_join.find_near_duplicates(documents(spark, [(n, edited(prose(9, 300), n, 1)) for n in range(5)]))
+    assert spark.conf.getAll.items() - before.items() <= {(staging._CLEANUP_SETTING, "false")}
+
+
+def test_a_segment_is_shingled_in_a_few_times_the_memory_of_its_text():
+    texts = pa.array([prose(n, 1000) for n in range(7)] * 100)
+    one = shingles.shingle_sets(texts[:7], 4)[0]
+    tracemalloc.start()
+    values, bounds = shingles.shingle_sets(texts, 4)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert values.tolist() == one.tolist() * 100 and bounds.tolist() == list(range(0, 997 * 701, 997))
+    assert peak < 5 * texts.nbytes
+
+
+@pytest.mark.parametrize("count, sizes", [(0, []), (1, [1]), (10, [4, 4, 2])])
+def test_small_batches_are_refilled_without_losing_a_row(count, sizes):
+    arriving = (pa.record_batch({"n": [n], "text": ["a" * (batches.BATCH_BYTES // 4)]}) for n in range(count))
+    found = [batch["n"].to_pylist() for batch in batches.refilled(arriving)]
+    assert list(map(len, found)) == sizes and sum(found, []) == list(range(count))
