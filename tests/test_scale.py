@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,8 @@ from carestrata.operators.containment import contained_terms, join_contained
 from carestrata.operators.lookup import lookup, salted_lookup
 from carestrata.operators.ranking import keep_best
 from carestrata.plans import allergies, encounters, followup, identity, immunization, medication_errors, readmission
-from carestrata.sources import hl7
+from carestrata.session import ARROW_BATCH_SETTING
+from carestrata.sources import hl7, xml_paths
 from tests.brute_force.values import RUN_TIME
 from tests.builders import hl7_file, msh, sources_of
 from tests.support import assert_rows, frame, settings_of
@@ -157,3 +159,26 @@ def test_one_file_with_fifty_thousand_messages(spark):
     sources = sources_of(spark, hl7_files=[hl7_file("batch.hl7", *[msh(), "PID|1||P1", "NTE|1"] * 50_000)])
     notes = sources.segment("NTE").groupBy("patient_id").agg(F.count("*"), F.max("message_row"))
     assert_rows(notes, [("P1", 50_000, 149_998)])
+
+
+def test_xml_is_parsed_a_few_megabytes_at_a_time_in_a_plain_session(spark):
+    plain = spark.newSession()
+    plain.conf.unset(ARROW_BATCH_SETTING)
+    texts = plain.range(300, numPartitions=1).selectExpr("concat('<a>', id, repeat(' ', 100000), '</a>') AS doc")
+    read = xml_paths.project_xml(texts, "doc", xml_paths.Record(number=xml_paths.Text()), {})
+    assert_rows(read.select("doc.content.number"), [(str(n),) for n in range(300)])
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    assert texts.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 5 << 20
+
+
+def test_a_chosen_batch_size_stays_and_its_results_are_handed_on_in_pieces(spark):
+    shape = xml_paths.Record(number=xml_paths.Text())
+    with settings_of(spark, {ARROW_BATCH_SETTING: "32m"}):
+        xml_paths.project_xml(spark.range(1).selectExpr("'<a/>' AS doc"), "doc", shape, {})
+        assert spark.conf.get(ARROW_BATCH_SETTING) == "32m"
+    pieces = list(xml_paths._read_texts(pa.array([f"<a>{n:<600000}</a>" for n in range(5)]), shape, {}))
+    assert [piece for piece, _ in pieces] == [slice(0, 2), slice(2, 4), slice(4, 5)]
+    assert [result[-1] for _, results in pieces for result in results] == [(str(n),) for n in range(5)]
