@@ -48,7 +48,8 @@ class DocumentStream(StreamJob):
         place = update.arrival_part(staged_file_number())
         add_documents(update, stage(ccda.latest_of(shredded)), place, by_load_time=True)
         logged = attempts(shredded, self.run_time).withColumn(PART, update.arrival_part())
-        update.table(MANIFEST, logged.schema).change_at_commit(logged)
+        # A file from every parsing task would make the very next batch compact the manifest.
+        update.table(MANIFEST, logged.schema).change_at_commit(logged.hint("rebalance", PART))
         self.totals.update(dict(zip(STATUSES, counts)))
 
     def manifest(self) -> DataFrame:
