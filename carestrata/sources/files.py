@@ -44,6 +44,8 @@ SETTLING_SECONDS = 2
 _ESCAPED = "./"
 _BATCH_SIZE = 8 << 20
 _BATCH_ROWS = 10_000
+# What a batch takes besides its values. For that of a small file, this is most of its memory.
+_BATCH_OVERHEAD = 16 << 10
 
 
 def list_files(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> DataFrame:
@@ -173,8 +175,10 @@ def _bounded(pieces: Iterable[tuple | pa.RecordBatch]) -> Iterator[list]:
     held, size = [], 0
     for piece in pieces:
         held.append(piece)
-        is_row = isinstance(piece, tuple)
-        size += sum(len(value) for value in piece if isinstance(value, (str, bytes))) if is_row else piece.nbytes
+        if isinstance(piece, tuple):
+            size += sum(len(value) for value in piece if isinstance(value, (str, bytes)))
+        else:
+            size += piece.nbytes + _BATCH_OVERHEAD
         if size >= _BATCH_SIZE or len(held) == _BATCH_ROWS:
             yield held
             held, size = [], 0

@@ -51,6 +51,7 @@ _DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?encoding\s*=\s*["']([\w.-]+)"
 _LINE_END = re.compile(rb"\r\n|\r|\n")
 _SEARCH_BYTES = 1 << 16
 _ROWS_AT_ONCE = 10_000
+_TEXT_AT_ONCE = 1 << 20
 
 
 class Reader(NamedTuple):
@@ -189,10 +190,19 @@ def _whole_lines(file: pa.NativeFile, start: int, end: int) -> bytes:
     return _read_range(file, first, _line_start(file, end, file.size())) if first < end else b""
 
 
-def _split_lines(errors: str, content: bytes, _file: pa.NativeFile, start: int, _end: int) -> list[pa.RecordBatch]:
-    text = content.decode("utf-8" if start else "utf-8-sig", errors).replace("\r\n", "\n").replace("\r", "\n")
-    found = pc.split_pattern(pa.array([text.removesuffix("\n")] if text else [], pa.string()), "\n")
-    return pa.table({"text": found.flatten()}).to_batches(_ROWS_AT_ONCE)
+def _split_lines(errors: str, content: bytes, _file: pa.NativeFile, start: int, _end: int) -> Iterator[pa.RecordBatch]:
+    """Decoding and splitting copy a text several times, so they take some whole lines at a time."""
+    content, first = content if start else content.removeprefix(codecs.BOM_UTF8), 0
+    while first < len(content):
+        line_end = _LINE_END.search(content, first + _TEXT_AT_ONCE)
+        last = line_end.end() if line_end else len(content)
+        try:
+            text = content[first:last].decode("utf-8", errors).replace("\r\n", "\n").replace("\r", "\n")
+        except UnicodeDecodeError as error:
+            raise UnicodeDecodeError("utf-8", content, first + error.start, first + error.end, error.reason) from None
+        found = pc.split_pattern(pa.array([text.removesuffix("\n")], pa.string()), "\n")
+        yield from pa.table({"text": found.flatten()}).to_batches(_ROWS_AT_ONCE)
+        first = last
 
 
 def _row_groups(
