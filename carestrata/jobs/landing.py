@@ -113,7 +113,7 @@ def load_new_files(
         ledger = Ledger(f"{feed.table}_files", feed.reader, feed.keeps_earlier, verify=verify)
         listing = list_files(warehouse.spark, folder, feed.suffixes)
         receipt = ledger.receive(update, listing, folder, wall_clock_literal(run_time))
-        rows = feed.shape(receipt.rows).hint("rebalance", PART)
+        rows = receipt.gathered(feed.shape(receipt.rows))
         replace_files(update, {feed.table: (rows, feed.file_column)}, None if feed.keeps_earlier else receipt.replaced)
         return receipt
 
@@ -162,7 +162,7 @@ def append_landed(
             checked = extracts.checked_objects(_csv_lines(rows, DELIVERY), schema, kept)
         else:
             checked = rows.selectExpr("row.*", *kept, "string(NULL) AS reject_reason", "string(NULL) AS raw_line")
-        checked = checked.withColumn("file_format", F.lit(file_format)).hint("rebalance", PART)
+        checked = receipt.gathered(checked.withColumn("file_format", F.lit(file_format)))
         replaced = receipt.replaced and receipt.replaced.withColumn("file_name", path("file_name"))
         return receipt, replaced, *stage_counted(checked, accepted, ~accepted)
 

@@ -20,7 +20,7 @@ from carestrata.operators.lookup import lookup
 from carestrata.operators.shape import no_rows, project, union_all
 from carestrata.operators.signed import SIGN, difference
 from carestrata.sources import scans
-from carestrata.storage.parts import Update
+from carestrata.storage.parts import SMALL_FILE_BYTES, Update
 from carestrata.storage.scratch import stage_counted
 from carestrata.storage.warehouse import PART
 
@@ -42,12 +42,18 @@ class Receipt:
         totals: the number of files per action.
         rows: those of the loaded and reloaded files as in `scans.Scan`, with their `load_ts` and `PART`.
         replaced: the `file_name` and `PLACE` of the deliveries that are reloaded, if there are any.
+        has_small_files: whether the files of `rows` are small on average.
     """
 
     outcomes: DataFrame
     totals: Mapping[str, int]
     rows: DataFrame
     replaced: DataFrame | None
+    has_small_files: bool = True
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """What was made of `rows`, ready to be stored in few files. The rows of large files lie together already."""
+        return rows.hint("rebalance", PART) if self.has_small_files else rows
 
 
 @dataclass(frozen=True)
@@ -98,7 +104,8 @@ class Ledger:
         totals[SKIPPED] += n_settled
 
         is_stored, is_quarantined = F.col("action").isin(LOADED, RELOADED), F.col("action") == QUARANTINED
-        places = (judged.where(is_stored).agg(F.sum("size")).first()[0] or 0) // PLACE_BYTES + 1
+        n_bytes = judged.where(is_stored).agg(F.sum("size")).first()[0] or 0
+        places = n_bytes // PLACE_BYTES + 1
         earlier_rows = F.coalesce("known.stored_rows", F.lit(0))
         stored = {
             "load_ts": (F.greatest(load_ts, F.expr("known.load_ts + INTERVAL 1 MICROSECOND")), F.col("known.load_ts")),
@@ -121,6 +128,7 @@ class Ledger:
             totals,
             lookup(scanned.rows, arrived, ["name"], "inner"),
             reloaded if totals[RELOADED] else None,
+            n_bytes <= SMALL_FILE_BYTES * (totals[LOADED] + totals[RELOADED]),
         )
 
     def _no_rows(self, update: Update) -> DataFrame:

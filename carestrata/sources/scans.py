@@ -111,7 +111,8 @@ def scan(listing: DataFrame, folder: str, reader: Reader) -> Scan:
     read_block = partial(_read_block, reader, to_arrow_schema(StructType.fromDDL(ddl)))
     read = stage(files.visit_files(blocks, folder, read_block, ddl, deal_by=["name", "start"]))
 
-    summaries = read.where("digest IS NOT NULL OR problem IS NOT NULL").drop("row")
+    # Stored apart, the summaries are known to be small, and the rows are not shuffled just to meet them.
+    summaries = stage(read.where("digest IS NOT NULL OR problem IS NOT NULL").drop("row"))
     digests = F.array_join(F.sort_array(F.collect_list(F.struct("start", "digest")))["digest"], "")
     digest = F.when(F.count("*") == 1, digests).otherwise(F.concat_ws("-", F.md5(F.unhex(digests)), F.count("*")))
     outcomes = summaries.groupBy("name").agg(
