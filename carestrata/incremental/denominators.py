@@ -36,9 +36,12 @@ def keep_denominators(update: Update, stays: DataFrame) -> PartedTable:
     month = F.col("month_start")
     visits = update.change("monthly_visits", ids.where("id IS NOT NULL"), key=["id"], month=month, counts=[SIGN])
 
-    stored = visits.before(visits.touched, visits.changed.drop(SIGN)).withColumn("stored", F.col(SIGN))
-    step = F.expr(f"int(sum({SIGN}) > 0) - count(stored) AS step")
-    steps = union_all(visits.changed, stored).groupBy("month_start", "measure", "id").agg(step)
+    if update.is_first:
+        steps = visits.changed.withColumn("step", F.expr(f"int({SIGN} > 0)"))
+    else:
+        stored = visits.before(visits.touched, visits.changed.drop(SIGN)).withColumn("stored", F.col(SIGN))
+        step = F.expr(f"int(sum({SIGN}) > 0) - count(stored) AS step")
+        steps = union_all(visits.changed, stored).groupBy("month_start", "measure", "id").agg(step)
     sums = (F.expr(f"sum(IF(measure = '{name}', step, 0)) AS {name}") for name in _COUNTED)
     deltas = steps.groupBy("month_start").agg(*sums)
 

@@ -63,8 +63,8 @@ def keep_events(update: Update, changes: Mapping[str, DataFrame]) -> Events:
 
 def keep_monthly(update: Update, changes: Mapping[str, DataFrame]) -> PartedTable:
     """`keep_events`, then `followup_flags`, and then `followup_monthly` from just the flags that changed."""
-    steps = [partial(step, update, changes) for step in (keep_events, _keep_months)]
-    flags = _keep_flags(update, *concurrently(update.warehouse.spark, steps))
+    events = keep_events(update, changes)
+    flags = _keep_flags(update, events, _keep_months(update, events))
     counts = followup.monthly_counts(flags.changed, SIGN)
     deltas = weighted(counts, "disch_notif_cnt", "eligible_cnt", "followup_48h_cnt")
 
@@ -91,8 +91,8 @@ def _listing(rows: DataFrame) -> DataFrame:
     return _with_hash(known).select("encounter", "month", SIGN)
 
 
-def _keep_months(update: Update, changes: Mapping[str, DataFrame]) -> _Months:
-    stays, notices, contacts = (changes[name].withColumn("month", utc_month(time)) for name, time in _TIMES.items())
+def _keep_months(update: Update, events: Events) -> _Months:
+    stays, notices, contacts = (table.changed.withColumn("month", utc_month(_TIMES[table.name])) for table in events)
     afterwards = F.array_compact(F.array(utc_month("discharge_ts"), _month_in_reach("discharge_ts", 1)))
     evidence = stays.withColumn("month", F.explode(F.array_union(F.array("month"), afterwards)))
     ended = project(stays, "mpi_id", SIGN, kind=F.lit("stay"), month=utc_month("discharge_ts"), begun="month")
@@ -121,7 +121,10 @@ def _keep_flags(update: Update, events: Events, months: _Months) -> PartedTable:
     spark, changed = update.warehouse.spark, Silver(*(table.changed.drop(SIGN) for table in events))
     layout = {"key": ["mpi_id"], "month": utc_month("notif_ts"), "identity": [*_ENCOUNTER, "notif_ts"]}
     if update.is_first:
-        flags = followup.accountable_flags(followup.flags_from_silver(changed), changed)
+        notified = changed._replace(encounters=stage(followup.notified_encounters(changed).select(*followup.EVIDENCE)))
+        contacted = followup.first_contacts(changed.notifications, changed.contacts)
+        readmits = followup.early_readmits(notified.encounters, admissions=changed.encounters)
+        flags = followup.accountable_flags(followup.followup_flags(contacted, readmits), notified)
         return update.change("followup_flags", flags, **layout)
 
     steps = [partial(step, events, changed, months) for step in (_affected_by_visits, _affected_by_contacts)]
@@ -140,7 +143,7 @@ def _keep_flags(update: Update, events: Events, months: _Months) -> PartedTable:
 
     def find_readmits() -> tuple[Silver, DataFrame]:
         stays = events.encounters.after(_listed_places(events.encounters, months.evidence, notifications, buckets))
-        silver = followup.evidence_for(notifications, changed._replace(encounters=stays))
+        silver = followup.evidence_for(notifications, changed._replace(encounters=stays.select(*followup.EVIDENCE)))
         return silver, followup.early_readmits(silver.encounters)
 
     contacted, (silver, readmits) = concurrently(spark, [find_contacts, find_readmits])

@@ -48,9 +48,11 @@ class DeliveryLog:
         self._outdated: DataFrame | None = None
         log = update.table(name, entries.schema, key=["file_name"], counts=[SIGN])
         files = entries if files is None else files
-        if (places := log.places_of(files)).parts:
+        places, names = log.places_of(files), files.select("file_name")
+        # Entries are wide and most names are new, so the names alone decide which entries are read.
+        if (known := log.places_holding(places, names)).parts:
             latest = files.groupBy("file_name").agg(F.max("load_ts").alias("latest"))
-            found = lookup(log.before(places, files.select("file_name")), latest, ["file_name"], "inner")
+            found = lookup(log.before(known, names), latest, ["file_name"], "inner")
             is_newer = F.expr("load_ts > latest") & F.lit(by_load_time)
             earlier, (newer, older) = stage_counted(found, is_newer, ~is_newer)
             self._outdated = earlier.where(is_newer).select("file_name") if newer else None

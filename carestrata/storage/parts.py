@@ -160,6 +160,12 @@ class PartedTable:
         observed.write.format("noop").mode("overwrite").save()
         return _places(places)
 
+    def places_holding(self, places: Places, keys: DataFrame) -> Places:
+        """Where, among some places, a table that is cut by key alone has stored any of `keys`. Only keys are read."""
+        if not places.parts:
+            return places
+        return self.places_of(_matching(self._stored(places).select(*self._key).distinct(), keys))
+
     def places_like(self, other: Places) -> Places:
         """Where a table that is cut by month alone, or by key alone, has the months or keys of another's places."""
         if self._month is not None:
@@ -340,11 +346,19 @@ def _is_among(column: str, values: Collection[str | int]) -> Column:
 def _in_slots(rows: DataFrame, slots: Sequence[int]) -> DataFrame:
     """Parquet skips pages only for lists up to the session's threshold, so slots are given as several such lists."""
     size = int(rows.sparkSession.conf.get("spark.sql.parquet.pushdown.inFilterThreshold"))
-    if SLOT not in rows.columns or not 0 < len(slots) <= size * _MOST_SLOT_LISTS:
+    if SLOT not in rows.columns or not 0 < len(slots) < SLOTS:
         return rows
+    if len(slots) > size * _MOST_SLOT_LISTS:
+        return rows.where(_is_marked(slots))
     return rows.where(reduce(or_, (_is_among(SLOT, slots[n : n + size]) for n in range(0, len(slots), size))))
 
 
+def _is_marked(slots: Sequence[int]) -> Column:
+    """A test against a bitmap. It skips no page, but keeps the rows of other slots out of joins and shuffles."""
+    words = np.packbits(np.isin(np.arange(SLOTS), slots), bitorder="little").view("<i8")
+    return F.expr(f"getbit(array({', '.join(f'{word}L' for word in words)})[int({SLOT} div 64)], {SLOT} % 64) = 1")
+
+
 def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else lookup(rows, keys.distinct(), keys.columns, "left_semi", nulls_match=True)
 
