@@ -15,6 +15,7 @@ from tests.support import write_tables
 DOCUMENTS = 150
 QUERIES = [
     "medication_errors.med_error_rates_monthly",
+    "medication_errors.med_error_fact",
 ]
 
 
