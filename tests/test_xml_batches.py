@@ -16,6 +16,7 @@ DOCUMENTS = 150
 QUERIES = [
     "medication_errors.med_error_rates_monthly",
     "medication_errors.med_error_fact",
+    "streams.stream_med_error_refresh",
 ]
 
 
