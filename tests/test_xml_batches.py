@@ -17,6 +17,7 @@ QUERIES = [
     "medication_errors.med_error_rates_monthly",
     "medication_errors.med_error_fact",
     "streams.stream_med_error_refresh",
+    "reports.dq_missing_values",
 ]
 
 
