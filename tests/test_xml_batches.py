@@ -18,6 +18,7 @@ QUERIES = [
     "medication_errors.med_error_fact",
     "streams.stream_med_error_refresh",
     "reports.dq_missing_values",
+    "followup.followup_by_master_id",
 ]
 
 
