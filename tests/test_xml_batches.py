@@ -19,6 +19,7 @@ QUERIES = [
     "streams.stream_med_error_refresh",
     "reports.dq_missing_values",
     "followup.followup_by_master_id",
+    "followup.followup_monthly",
 ]
 
 
