@@ -21,6 +21,7 @@ QUERIES = [
     "followup.followup_by_master_id",
     "followup.followup_monthly",
     "readmission.readmission_fact",
+    "streams.stream_followup_refresh",
 ]
 
 
