@@ -22,6 +22,7 @@ QUERIES = [
     "followup.followup_monthly",
     "readmission.readmission_fact",
     "streams.stream_followup_refresh",
+    "documents.ccda_silver_load",
 ]
 
 
