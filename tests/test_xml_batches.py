@@ -23,6 +23,7 @@ QUERIES = [
     "readmission.readmission_fact",
     "streams.stream_followup_refresh",
     "documents.ccda_silver_load",
+    "followup.readmit_48h",
 ]
 
 
