@@ -24,6 +24,7 @@ QUERIES = [
     "streams.stream_followup_refresh",
     "documents.ccda_silver_load",
     "followup.readmit_48h",
+    "documents.ccda_demographics",
 ]
 
 
